@@ -1,0 +1,43 @@
+"""A many-to-many join whose work stays even when one key has most of the members."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MEMBERS_PER_SHARD = 1_000
+# Bounds the broadcast list of crowded keys. Any key beyond it has under 0.01% of the members,
+# and is joined whole.
+MAX_CROWDED_KEYS = 10_000
+
+
+def fan_out(
+    rows: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    members_per_shard: int = MEMBERS_PER_SHARD,
+) -> DataFrame:
+    """Give every member all rows of its key: the inner join of the two on ``on``.
+
+    Adaptive execution splits a join partition by the size of its input, but here it is the
+    output that is lopsided. So the members of a crowded key are dealt into shards, and only
+    that key's rows are copied, once per shard. ``members`` is read twice; pass a stored frame.
+    """
+    on = list(on)
+    crowded = F.broadcast(
+        members.groupBy(*on)
+        .agg(F.expr(f"INT(ceil(count(*) / {members_per_shard})) AS _shards"))
+        .where("_shards > 1")
+        .orderBy(F.desc("_shards"), *on)
+        .limit(MAX_CROWDED_KEYS)
+    )
+    shards = F.expr("coalesce(_shards, 1)")
+    dealt = members.join(crowded, on, "left").withColumn(
+        "_shard", F.pmod(F.xxhash64(*members.columns), shards).cast("int")
+    )
+    copied = rows.join(crowded, on, "left").withColumn(
+        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
+    )
+    return copied.drop("_shards").join(dealt.drop("_shards"), [*on, "_shard"]).drop("_shard")
