@@ -28,6 +28,11 @@ def iso_year(date: str) -> Column:
     return F.expr(f"extract(YEAROFWEEK FROM {date})")
 
 
+def week_start(date: str) -> Column:
+    """The Monday of a date's ISO week."""
+    return F.expr(f"date_sub({date}, weekday({date}))")
+
+
 def year_week(date: str) -> Column:
     """The label of a date's ISO week, like ``2025-W01``. Labels sort in order of time."""
     return F.expr(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from airshed.rules import VALID_FLAG_WORDS
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0           "
-    "     　"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
@@ -44,7 +44,7 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def number(text: Column | str) -> Column:
+def number(text: Column | str, allow_negative: bool = True) -> Column:
     """The finite decimal number that the text spells in ASCII digits, else null.
 
     A plain cast would also accept ``1f``, ``0x1p3``, ``NaN`` and ``inf``.
@@ -52,14 +52,15 @@ def number(text: Column | str) -> Column:
     text = _column(text)
     tidy = trimmed(text)
     value = tidy.try_cast("double")
+    in_range = value.between(-sys.float_info.max if allow_negative else 0.0, sys.float_info.max)
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).when(
-        tidy.rlike(_DECIMAL) & (F.abs(value) < math.inf), value
+        tidy.rlike(_DECIMAL) & in_range, value
     )
 
 
 def coordinate(text: Column | str) -> Column:
     """Like ``number``, but every comma is read as a decimal point."""
-    return number(F.translate(text, ",", "."))
+    return number(F.replace(text, F.lit(","), F.lit(".")))
 
 
 def whole_number(text: Column | str) -> Column:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _keep_one(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[str, Column], Column],
-) -> DataFrame:
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    chosen = [choose(name, rank).alias(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*chosen)
+def _keep_one(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    others = ", ".join(f"`{name}`" for name in frame.columns if name not in keys)
+    chosen = F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) AS _chosen")
+    return frame.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")
 
 
 def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,12 +20,12 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     As an aggregate, it lets each task reduce its copies of a key before the shuffle, however
     many there are.
     """
-    return _keep_one(frame, keys, order, F.min_by)
+    return _keep_one(frame, keys, order, "min_by")
 
 
 def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that comes last by ``order``, which must be unique within a key."""
-    return _keep_one(frame, keys, order, F.max_by)
+    return _keep_one(frame, keys, order, "max_by")
 
 
 def surplus_rows(frame: DataFrame, keys: Sequence[str]) -> int:

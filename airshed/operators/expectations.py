@@ -1,4 +1,4 @@
-"""Data-quality rules, counted together so that one failure never hides another."""
+"""Data-quality rules: a reason for each rejected row, and counts of broken rules per table."""
 
 from __future__ import annotations
 
@@ -7,22 +7,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# SQL conditions by name, in the order in which they are tested.
+Rules = Mapping[str, str]
 
-def rows_breaking(rule: Column | str) -> Column:
+
+def first_that_applies(cases: Rules, otherwise: str | None = None) -> Column:
+    """The name of the first condition that is true."""
+    branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in cases.items())
+    return F.expr(f"CASE {branches} ELSE {repr(otherwise) if otherwise else 'NULL'} END")
+
+
+def screen(frame: DataFrame, faults: Rules) -> tuple[DataFrame, DataFrame]:
+    """The rows that have none of the faults, and the others with their first as ``reason``."""
+    judged = frame.withColumn("reason", first_that_applies(faults))
+    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+
+
+def rows_breaking(rule: str) -> Column:
     """An aggregate: the rows for which a condition is false or unknown."""
-    condition = F.expr(rule) if isinstance(rule, str) else rule
-    return F.count_if(~condition.eqNullSafe(True))
+    return F.expr(f"count_if(({rule}) IS NOT TRUE)")
 
 
 def evaluate(frame: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """One row of ``check_name`` and ``violations`` per aggregate in ``checks``, from one pass."""
-    counts = frame.agg(*(count.cast("bigint").alias(name) for name, count in checks.items()))
-    return counts.unpivot([], list(checks), "check_name", "violations").fillna(0, ["violations"])
+    counts = frame.agg(*(count.alias(name) for name, count in checks.items()))
+    return counts.unpivot([], list(checks), "check_name", "violations").selectExpr(
+        "check_name", "BIGINT(coalesce(violations, 0)) AS violations"
+    )
 
 
-def expect(
-    frame: DataFrame, rules: Mapping[str, Column | str], unique_key: Sequence[str]
-) -> DataFrame:
+def expect(frame: DataFrame, rules: Rules, unique_key: Sequence[str]) -> DataFrame:
     """Test every row against the rules, and ``unique_key`` as the rule ``key_unique``.
 
     The result has one row per rule: ``check_name``, ``rows_checked``, ``violations`` and

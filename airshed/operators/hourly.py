@@ -20,39 +20,46 @@ LAST_HOUR = HOURS[-1]
 _SECONDS_PER_HOUR = 3600
 
 
-def merge_copies(days: DataFrame, keys: Sequence[str], origin: str = "row_id") -> DataFrame:
-    """Merge the copies of each day: every hour takes the value with the smallest origin.
+def is_packed(readings: DataFrame) -> bool:
+    """Whether a frame holds day rows, as opposed to one row per hour."""
+    return "hourly" in readings.columns
 
-    The result's ``origins`` array tells where each hour came from. Pass ``origin="origins"`` to
-    merge rows that were merged before; the outcome does not depend on the order or on repeats.
+
+def merge_copies(days: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Merge the copies of each day: every hour takes the value with the smallest ``row_id``.
+
+    The result's ``origins`` array tells which row each hour came from, and takes the place of
+    ``row_id`` when merged rows are merged again. The outcome does not depend on the order or on
+    repeats. Days without any value are left out.
     """
-    sources = [f"origins[{hour}]" if origin == "origins" else origin for hour in HOURS]
-    ranks = [f"IF(hourly[{hour}] IS NULL, NULL, {sources[hour]})" for hour in HOURS]
+    origin = "origins[{}]" if "origins" in days.columns else "row_id"
+    ranks = [f"IF(hourly[{hour}] IS NULL, NULL, {origin.format(hour)})" for hour in HOURS]
     values = ", ".join(f"min_by(hourly[{hour}], {ranks[hour]})" for hour in HOURS)
     origins = ", ".join(f"min({rank})" for rank in ranks)
-    return days.groupBy(*keys).agg(
-        F.expr(f"array({values}) AS hourly"), F.expr(f"array({origins}) AS origins")
+    return (
+        days.groupBy(*keys)
+        .agg(F.expr(f"array({values}) AS hourly"), F.expr(f"array({origins}) AS origins"), *measures)
+        .where("array_max(hourly) IS NOT NULL")
     )
 
 
-def unpack_hours(days: DataFrame) -> DataFrame:
-    """One row per hour that has a value, with ``hour``, ``value`` and the instant ``epoch_s``.
+def hour_values(days: DataFrame) -> DataFrame:
+    """One row per hour that has a value: the day's columns with ``hour`` and ``value``."""
+    # A plain posexplode would make Spark compute the array twice more, to test it for emptiness.
+    cells = days.selectExpr("*", "posexplode_outer(hourly) AS (hour, value)")
+    return cells.where("value IS NOT NULL").drop("hourly")
 
-    Merged day rows also give each hour its ``origin``.
-    """
+
+def unpack_hours(days: DataFrame) -> DataFrame:
+    """Like ``hour_values``, with each hour's instant as ``epoch_s``."""
     # Time-zone rules are consulted per day, and per hour only on the days the clocks change.
     midnight = local_epoch("date", 0)
     steady = local_epoch("date", LAST_HOUR) - midnight == LAST_HOUR * _SECONDS_PER_HOUR
     by_offset = F.expr(f"_midnight + hour * {_SECONDS_PER_HOUR}")
-    added = {"epoch_s": F.coalesce(by_offset, local_epoch("date", "hour"))}
-    if "origins" in days.columns:
-        added["origin"] = F.expr("origins[hour]")
     return (
-        days.withColumn("_midnight", F.when(steady, midnight))
-        .selectExpr("*", "posexplode_outer(hourly) AS (hour, value)")
-        .where("value IS NOT NULL")
-        .withColumns(added)
-        .drop("hourly", "origins", "_midnight")
+        hour_values(days.withColumn("_midnight", F.when(steady, midnight)))
+        .withColumn("epoch_s", F.coalesce(by_offset, local_epoch("date", "hour")))
+        .drop("_midnight")
     )
 
 
@@ -66,10 +73,10 @@ def value_sum(values: str = "hourly") -> Column:
     return F.expr(f"aggregate({values}, 0D, (total, v) -> total + coalesce(v, 0D))")
 
 
-def hour_mask() -> Column:
-    """The hours that have a value as a bit set, which ``bit_or`` can merge over any group."""
+def hour_mask(condition: str = "v IS NOT NULL") -> Column:
+    """The hours whose value ``v`` meets a condition, as a bit set that ``bit_or`` can merge."""
     return F.expr(
-        "aggregate(transform(hourly, (v, h) -> IF(v IS NULL, 0, shiftleft(1, h))),"
+        f"aggregate(transform(hourly, (v, h) -> IF({condition}, shiftleft(1, h), 0)),"
         " 0, (mask, bit) -> mask | bit)"
     )
 
@@ -82,3 +89,8 @@ def first_hour(mask: str) -> Column:
 def last_hour(mask: str) -> Column:
     """The largest hour in a bit set; null if it is empty."""
     return F.expr(f"IF({mask} = 0, NULL, length(bin({mask})) - 1)")
+
+
+def repeated_hours() -> Column:
+    """An aggregate over the unpacked rows of one day: how many repeat an hour."""
+    return F.expr("count(*) - bit_count(bit_or(shiftleft(1L, hour)))")

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.balance import fan_out
 from airshed.operators.components import connected_components
-from airshed.operators.fanout import fan_out
 from airshed.operators.nearest import nearest
 from airshed.session import materialize
 

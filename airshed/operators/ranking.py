@@ -1,16 +1,28 @@
-"""Running totals and exact quantiles that never bring a large group into one task."""
+"""Top rows, running totals and exact quantiles that never bring a large group into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.session import materialize
 
 # Spark's own percentile holds a group's distinct values in one task; it is used up to this many.
-MAX_VALUES_IN_MEMORY = 100_000
+MAX_VALUES_IN_MEMORY = 200_000
+
+
+def top_rows(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``position`` from 1.
+
+    Spark applies a limit of this form in every task before the shuffle, so a group of any size
+    sends only that many rows per task.
+    """
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumn("position", position).where(f"position <= {count}")
 
 
 def with_running_total(
@@ -41,39 +53,60 @@ def with_running_total(
     return ranges.join(starts, [*by, "_range"]).withColumn("before", before).drop("_range", "_start")
 
 
-def exact_quantiles(
-    frame: DataFrame,
-    value: str,
-    fractions: Mapping[str, float],
+def value_counts(
+    frame: DataFrame, value: str, by: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    """Each group's distinct non-null ``value`` with the ``weight`` of its rows, stored."""
+    return materialize(
+        frame.where(f"{value} IS NOT NULL")
+        .selectExpr(*by, f"{value} AS value", f"{weight} AS weight")
+        .groupBy(*by, "value")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+
+
+def _fractions(quantiles: Mapping[str, float]) -> str:
+    return f"array({', '.join(f'{float(fraction)!r}D' for fraction in quantiles.values())})"
+
+
+def describe(
+    counts: DataFrame,
+    quantiles: Mapping[str, float],
     by: Sequence[str] = (),
-    weight: str | None = None,
     max_values_in_memory: int = MAX_VALUES_IN_MEMORY,
 ) -> DataFrame:
-    """Per group, one column per entry of ``fractions``: that linearly interpolated quantile.
+    """Exact statistics of ``value_counts``, in which a value counts ``weight`` times.
 
-    A row counts ``weight`` times, and null values not at all. The columns ``by`` must not be
-    null. Without them the result is a single row, even for no input.
+    Per group: ``value_count``, ``value_mean``, ``value_min``, ``value_max`` and one column per
+    entry of ``quantiles``, linearly interpolated. The columns ``by`` must not be null. Without
+    them the result is a single row, even for no input.
     """
-    counts = materialize(
-        frame.where(f"{value} IS NOT NULL")
-        .groupBy(*by, F.col(value).alias("_value"))
-        .agg(F.expr(f"sum({weight or 1}) AS _count"))
-    )
+    moments = [
+        F.expr("coalesce(sum(weight), 0) AS value_count"),
+        F.expr("sum(value * weight) / sum(weight) AS value_mean"),
+        F.expr("min(value) AS value_min"),
+        F.expr("max(value) AS value_max"),
+    ]
     largest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_values_in_memory:
-        wanted = ", ".join(f"{float(fraction)!r}D" for fraction in fractions.values())
-        return (
-            counts.groupBy(*by)
-            .agg(F.expr(f"percentile(_value, array({wanted}), _count) AS _quantiles"))
-            .selectExpr(*by, *(f"_quantiles[{i}] AS {name}" for i, name in enumerate(fractions)))
-        )
+        found = f"percentile(value, {_fractions(quantiles)}, weight)"
+        columns = [F.expr(f"{found}[{i}] AS {name}") for i, name in enumerate(quantiles)]
+        return counts.groupBy(*by).agg(*moments, *columns)
 
     def at_rank(rank: str) -> str:
-        return f"max(_value) FILTER (WHERE {rank} >= before AND {rank} < before + _count)"
+        return f"max(value) FILTER (WHERE {rank} >= before AND {rank} < before + weight)"
 
-    quantiles = []
-    for name, fraction in fractions.items():
+    columns = []
+    for name, fraction in quantiles.items():
         rank = f"(total - 1) * {float(fraction)!r}D"
         below, above = at_rank(f"floor({rank})"), at_rank(f"ceil({rank})")
-        quantiles.append(F.expr(f"{below} + ({above} - {below}) * max({rank} % 1) AS {name}"))
-    return with_running_total(counts, "_count", ["_value"], by).groupBy(*by).agg(*quantiles)
+        columns.append(F.expr(f"{below} + ({above} - {below}) * max({rank} % 1) AS {name}"))
+    return with_running_total(counts, "weight", ["value"], by).groupBy(*by).agg(*moments, *columns)
+
+
+def approximate_quantiles(
+    value: str, quantiles: Mapping[str, float], rank_error: float
+) -> list[Column]:
+    """Aggregates that read the quantiles off one sketch, each within ``rank_error`` of its rank."""
+    sketch = f"approx_percentile({value}, {_fractions(quantiles)}, {round(1 / rank_error)})"
+    return [F.expr(f"{sketch}[{i}] AS {name}") for i, name in enumerate(quantiles)]

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import date
 
 TIME_ZONE = "Europe/Madrid"
 HOURS_PER_DAY = 24
@@ -24,6 +22,8 @@ WHITELIST = ("pm10", "pm25", "pm1", "no", "no2", "o3", "so2", "co", "benzene", "
 KEY_POLLUTANTS = ("no2", "pm10", "o3")
 OZONE_CODE = "9"
 NO2_CODE = "8"
+# Codes whose names are verified after every use of a code book.
+VERIFIED_CODES = {"10": "pm10", "38": "pm25", "8": "no2"}
 
 # Network code, name and largest plausible daily mean of each pollutant. These apply when a run
 # is given no code book and bounds of its own; the smallest plausible value is 0 for all.
@@ -66,11 +66,11 @@ class Box:
     min_y: float
     max_y: float
 
-    def contains(self, x: str, y: str) -> Column:
-        """Whether the point in the two named columns is inside; false if a coordinate is null."""
-        return F.expr(
-            f"({x} BETWEEN {self.min_x} AND {self.max_x}"
-            f" AND {y} BETWEEN {self.min_y} AND {self.max_y}) IS TRUE"
+    def contains(self, x: str = "lon", y: str = "lat") -> str:
+        """SQL for whether the point in two columns is inside; false if a coordinate is null."""
+        return (
+            f"(({x} BETWEEN {self.min_x} AND {self.max_x}"
+            f" AND {y} BETWEEN {self.min_y} AND {self.max_y}) IS TRUE)"
         )
 
 
@@ -80,6 +80,8 @@ REGION_DEGREES = Box(-10, 10, 39, 45)
 REGION_METRES = Box(200_000, 800_000, 4_400_000, 4_800_000)
 MAP_ENVELOPE = Box(-1, 3.5, 40, 42.5)
 
+DEFAULT_MUNICIPALITY = "barcelona"
+DEFAULT_POLLUTANT = "no2"
 LATEST_WEEK = "latest"
 
 
@@ -93,13 +95,22 @@ def week_label(week: str) -> str | None:
     return f"{match[1]}-W{match[2]}"
 
 
+def week_dates(week: str) -> list[date]:
+    """The dates of the week ``YYYY-WW``; none if that year has no such week."""
+    year, number = map(int, week.split("-"))
+    try:
+        return [date.fromisocalendar(year, number, day) for day in range(1, 8)]
+    except ValueError:
+        return []
+
+
 @dataclass(frozen=True)
 class Settings:
     """What a user chooses for a run: whose schools, how complete a day, and which map."""
 
-    municipality: str = "barcelona"
+    municipality: str = DEFAULT_MUNICIPALITY
     min_coverage_pct: float = MIN_COVERAGE_PCT
-    pollutant: str = "no2"
+    pollutant: str = DEFAULT_POLLUTANT
     week: str = LATEST_WEEK
 
     def __post_init__(self) -> None:

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.rules import HOURS_PER_DAY, STANDARD_POLLUTANTS
+from airshed.session import small_frame
 
 VALUE_COLUMNS = tuple(f"h{n:02d}" for n in range(1, HOURS_PER_DAY + 1))
 FLAG_COLUMNS = tuple(f"v{n:02d}" for n in range(1, HOURS_PER_DAY + 1))
@@ -112,20 +113,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(path)
 
 
-def spread(rows: DataFrame, key: str, scan: DataFrame) -> DataFrame:
-    """Share rows out over all cores by a unique key, if their scan has too few splits for that.
-
-    Parsing costs several times as much as reading, so this pays for a small input. A large
-    input already has a split for every core and is left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else rows
-
-
 def standard_pollutants(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The built-in code book and bounds, for runs that bring none of their own."""
-    pollutants = spark.createDataFrame(
-        STANDARD_POLLUTANTS, "pollutant_code string, pollutant_name string, max_value double"
+    pollutants = small_frame(
+        spark, STANDARD_POLLUTANTS, "pollutant_code string, pollutant_name string, max_value double"
     )
     return (
         pollutants.select("pollutant_code", "pollutant_name"),

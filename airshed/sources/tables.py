@@ -106,7 +106,8 @@ class Table:
         folder = f"data-{uuid.uuid4().hex}"
         writer = frame.write
         if part is not None:
-            writer = frame.withColumn(_PART, part).write.partitionBy(_PART)
+            # Rebalancing gives a small part one file and splits a large one over many tasks.
+            writer = frame.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
         writer.save(f"{self.folder.path}/{folder}", format, **_FORMAT_OPTIONS[format])
         parts = {_WHOLE: folder}
         if part is not None:
@@ -145,29 +146,35 @@ class Table:
         """Publish ``frame`` in place of the named parts; one that gets no rows disappears."""
         self._publish_over(self.draft(frame, part), names, **notes)
 
-    def upsert(
+    def merge(
         self,
         changes: DataFrame,
-        keys: Sequence[str],
         part: Column,
-        resolve: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
         **notes: Any,
     ) -> list[str]:
         """Merge rows into the table and return the names of the parts that they touch.
 
-        ``resolve`` gets the changes together with the stored rows of the same keys, and returns
-        the rows to keep. Other rows of a touched part are copied, and other parts are not read.
-        ``changes`` is read more than once; pass a stored frame.
+        ``combine`` gets the changes together with the stored rows of those parts, and returns
+        the rows to keep. Other parts are neither read nor written. ``changes`` is read twice;
+        pass a stored frame.
         """
         touched = part_names(changes, part)
-        stored = self.read(parts=touched) if self.exists() else changes.where(F.lit(False))
-        changed_keys = changes.select(*keys).distinct()
-        contested = stored.join(changed_keys, list(keys), "left_semi")
-        unchanged = stored.join(changed_keys, list(keys), "left_anti")
-        merged = resolve(changes.unionByName(contested)).unionByName(unchanged)
-        self.write_parts(merged, part, touched, **notes)
+        if self.exists():
+            changes = combine(changes.unionByName(self.read(parts=touched)))
+        self.write_parts(changes, part, touched, **notes)
         return touched
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, part: Column, **notes: Any) -> None:
+        """In one version, delete the rows that match a row of ``keys`` and insert ``rows``.
+
+        Every new row must have one of the keys. Only the parts that the keys fall into are read
+        and written. ``keys`` is read twice; pass a stored frame.
+        """
+        touched = part_names(keys, part)
+        others = self.read(parts=touched).join(keys, keys.columns, "left_anti")
+        self.write_parts(rows.unionByName(others), part, touched, **notes)
+
 
 def part_names(frame: DataFrame, part: Column) -> list[str]:
     """The parts that a frame's rows fall into. Parts are calendar periods, so there are few."""
