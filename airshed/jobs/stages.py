@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airshed.functions.text import identifier
-from airshed.jobs.workspace import Workspace, verdict_lines
+from airshed.jobs.workspace import Workspace, figure_lines, verdict_lines
 from airshed.operators.balance import spread
 from airshed.operators.dedup import surplus_rows
 from airshed.operators.hourly import merge_copies, repeated_hours, value_count
@@ -284,8 +284,7 @@ def publish_quality_report(
 ) -> DataFrame:
     """Publish the counts, verdict and statistics of flagged daily exposure."""
     report, violations = quality.quality_report(flagged, min_coverage_pct, weight)
-    figures = [f"{name}: {value}" for name, value in report.first().asDict().items()]
-    return out.report("qc_report", report, [*verdict_lines(violations), *figures])
+    return out.report("qc_report", report, verdict_lines(violations) + figure_lines(report.first()))
 
 
 def publish_weekly_exposure(

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.expectations import Rules, rows_breaking
@@ -49,6 +49,11 @@ def verdict_lines(violations: Mapping[str, int]) -> list[str]:
     ]
 
 
+def figure_lines(figures: Row) -> list[str]:
+    """A line for each figure of a row."""
+    return [f"{name}: {value}" for name, value in figures.asDict().items()]
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The tables under ``path``, with their ``quarantine/``, ``reports/`` and ``exports/``.
