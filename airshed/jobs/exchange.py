@@ -13,6 +13,7 @@ from airshed.plans.places import decode_layer, encode_layer, tag_crs
 from airshed.plans.readings import DAY_KEY, SERIES_KEY, long_readings
 from airshed.rules import week_label
 from airshed.session import materialize, together
+from airshed.sources.tables import by_part
 
 WEEKLY_LAYERS = "weekly_layers"
 
@@ -57,8 +58,8 @@ def publish_weekly_layers(
     weeks = served.select("station_id", *layers.LAYER_KEY, "value_week", "schools")
     styled = materialize(layers.with_style(weeks, "schools").drop("schools"))
     markers = tag_crs(exposure.for_schools(styled, school_map, "lon", "lat"))
-    table = out.table(WEEKLY_LAYERS)
-    table.publish(table.draft(markers, F.concat_ws("_", *layers.LAYER_KEY)))
+    table, layer = out.table(WEEKLY_LAYERS), F.concat_ws("_", *layers.LAYER_KEY)
+    table.publish(table.draft(by_part(markers, layer), layer))
     return markers
 
 

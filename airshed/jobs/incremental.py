@@ -18,7 +18,7 @@ from airshed.operators.balance import spread
 from airshed.operators.hourly import merge_copies
 from airshed.plans.readings import DAY_KEY, delivered_days, long_readings, supported_daily_means
 from airshed.session import fresh_folder, together
-from airshed.sources.tables import Table
+from airshed.sources.tables import Table, by_part
 
 HOURLY = "hourly_readings"
 DAILY = "station_daily"
@@ -36,7 +36,7 @@ class ReadingStore:
     period: Callable[[str], Column] = year_week
 
     def merge(self, days: DataFrame) -> list[str]:
-        """Merge stored clean day rows into the hourly table; return the periods they touch."""
+        """Merge clean day rows into the hourly table; return the periods they touch."""
         hourly = self.out.table(HOURLY)
         return hourly.merge(days, self.period("date"), lambda rows: merge_copies(rows, DAY_KEY))
 
@@ -50,8 +50,8 @@ class ReadingStore:
 
     def refresh_daily(self, periods: Collection[str], codes: DataFrame, **notes: object) -> None:
         """Bring the daily rows of some periods in line with the hourly table."""
-        daily = supported_daily_means(self.days(periods), codes)
-        self.out.table(DAILY).write_parts(daily, self.period("date"), periods, **notes)
+        daily, period = supported_daily_means(self.days(periods), codes), self.period("date")
+        self.out.table(DAILY).write_parts(by_part(daily, period), period, periods, **notes)
 
     def daily(self) -> DataFrame:
         """The daily table."""

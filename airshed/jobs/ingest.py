@@ -9,7 +9,6 @@ from airshed.functions.projection import with_metres
 from airshed.functions.text import whole_number
 from airshed.jobs.stages import publish_quality_report
 from airshed.jobs.workspace import Workspace
-from airshed.operators.balance import spread
 from airshed.operators.dedup import keep_first
 from airshed.plans import exposure, quality, readings
 from airshed.plans.places import tag_crs
@@ -17,28 +16,25 @@ from airshed.plans.schools import locate_schools, with_source
 from airshed.plans.stations import STATION_FAULTS, screen_stations
 from airshed.rules import DEFAULT_MUNICIPALITY, Settings
 from airshed.session import materialize, together
-from airshed.sources.deliveries import KINDS, Records, inspect_files, read_deliveries
+from airshed.sources.deliveries import KINDS, Deliveries, Records
 from airshed.sources.inputs import standard_pollutants
 
 FILE_ORDER = ["file_id", "record_no"]
 _RECORDS_PER_FILE = 1 << 32
 
 
-def precheck(out: Workspace, files: DataFrame) -> DataFrame:
+def precheck(out: Workspace, deliveries: Deliveries) -> DataFrame:
     """Publish each file's status, dialect and missing names; check that every kind has a file."""
-    findings = inspect_files(spread(files, ["file_id"])).selectExpr(
-        *("file_id", "file_name", "kind", "status", "encoding", "separator", "missing_names"),
-        "array_size(missing_names) AS missing_columns",
-    )
+    findings = deliveries.inspect().withColumn("missing_columns", F.array_size("missing_names"))
     usable = {kind: f"count_if(kind = '{kind}' AND status = 'ok')" for kind in KINDS}
     draft = out.draft("reports/precheck", findings, measures=usable)
     absent = {f"{kind}_file_usable": int(draft.counts[kind] == 0) for kind in KINDS}
     return out.publish(draft, violations=absent)
 
 
-def admit(out: Workspace, files: DataFrame) -> Records:
+def admit(out: Workspace, deliveries: Deliveries) -> Records:
     """Read delivered files into records; quarantine refused files and malformed records."""
-    records = Records.parse(files)
+    records = deliveries.parse()
     together(
         out.spark,
         lambda: out.quarantine("refused_files", records.refused_files()),
@@ -102,7 +98,7 @@ def run_from_csv(
     codes = standard_codes if codes is None else codes
     bounds = standard_bounds if bounds is None else bounds
     out = Workspace(spark, str(output_dir))
-    records = admit(out, read_deliveries(spark, input_dir))
+    records = admit(out, Deliveries.read(spark, input_dir))
 
     def flag_station_days() -> DataFrame:
         days = readings.clean_days(_wide_rows(records))

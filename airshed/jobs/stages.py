@@ -187,9 +187,14 @@ def publish_school_map(
 ) -> DataFrame:
     """Publish each school's nearest station and its distance."""
     school_columns = ["school_id", "lon", "lat"]
-    points = require_columns(school_table, school_columns, "the school table").select(school_columns)
+    require_columns(school_table, school_columns, "the school table")
     require_columns(station_table, ["station_id", "row_id", "lon", "lat"], "the station table")
-    links = exposure.link_to_stations(points, materialize(stations.station_points(station_table)))
+    points, sites = together(
+        out.spark,
+        lambda: materialize(school_table.select(school_columns)),
+        lambda: materialize(stations.station_points(station_table)),
+    )
+    links = exposure.link_to_stations(spread(points), sites)
     draft, school_count = together(
         out.spark,
         lambda: out.draft(

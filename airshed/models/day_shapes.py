@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.balance import spread
 from airshed.operators.columns import compute_once
 from airshed.operators.hourly import HOURS, value_count, value_sum
 from airshed.rules import COMPARISON_DECIMALS, HOURS_PER_DAY
@@ -70,6 +71,7 @@ def cluster_shapes(day_shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Passes are made until nearly every day is closest to its own centre. Pass a stored frame.
     """
+    day_shapes = spread(day_shapes)
     mean = ", ".join(f"round(avg(shape[{hour}]), {COMPARISON_DECIMALS})" for hour in HOURS)
 
     def summarise(labels: Column, earlier: Column) -> list:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 << 20
 # An input below this size is often one Parquet row group, which only one task can read.
-SMALL_INPUT_BYTES = 32 << 20
+SMALL_INPUT_BYTES = 16 << 20
 MIN_BYTES_PER_TASK = 16 << 10
 
 MEMBERS_PER_SHARD = 1_000

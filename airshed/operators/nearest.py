@@ -1,153 +1,128 @@
 """Exact nearest-neighbour join of planar points, for any number and density of both sides.
 
-Sites are grouped into square cells, as fine as it takes for none to hold more than a fixed
-number, and those cells into coarser ones. A point starts with the coarsest cells and, one
-equi-join per level, follows only those that can still hold one of its nearest sites. The work
-per point is therefore logarithmic in the number of sites, whether the point lies in a crowd or
-far from everything. A few sites fit into one cell, and then the points are not shuffled at all.
+Sites are ordered along a space-filling curve and cut into blocks of equal count, and those
+blocks are bundled into larger ones. A point starts at the largest and, one equi-join per level,
+follows only the blocks whose bounding box can still hold one of its nearest sites. Levels grow
+with the logarithm of the number of sites, wherever these crowd. A few sites make one block, and
+then finding the single nearest does not shuffle the points at all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.columns import compute_once
+from airshed.operators.ranking import top_rows, with_running_total
 from airshed.session import materialize
 
-CELL_CAPACITY = 256
-# A level is broadcast while it lists at most this many cells or sites, about 20 MB.
+# Up to this many sites form one block. More are cut into blocks of at most BRANCHING entries.
+SINGLE_BLOCK_SITES = 256
+BRANCHING = 32
+# A level is broadcast while it lists at most this many blocks or sites, about 20 MB.
 MAX_BROADCAST_ENTRIES = 200_000
 
-_WORLD_SIDE_M = 2.0**27
-_SPLIT = 8
-_LEVELS_PER_PROBE = 9
-_LEVEL_COUNT = 18
-_CELL = ["_cell_x", "_cell_y"]
+_ROUNDING_M = 1e-6
+_CURVE_STEPS_PER_M = 32
+_CURVE_BITS = 31
 
 
-@dataclass(frozen=True)
-class _Level:
-    """A grid of ``8 ** depth`` cells a side whose cells list ``entries`` things in all."""
-
-    depth: int
-    entries: int
-
-
-def _cell_of(depth: int | str) -> dict[str, Column]:
-    side = f"({_WORLD_SIDE_M}D / pow({_SPLIT}, {depth}))"
-    inside = f"least(greatest({{axis}} + {_WORLD_SIDE_M / 2}D, 0D), {_WORLD_SIDE_M - 1}D)"
-    return {
-        name: F.expr(f"floor({inside.format(axis=axis)} / {side})")
-        for name, axis in zip(_CELL, ("x_m", "y_m"))
-    }
+def _length(dx: str, dy: str) -> str:
+    return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
 
 
-def _length(dx: str, dy: str) -> str:
-    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
-
-
-def _first_at_each_spot(sites: DataFrame, by: list[str], k: int) -> DataFrame:
-    """Of sites that share a position, only the ``k`` smallest ids can ever be chosen."""
-    spot = Window.partitionBy(*by, "x_m", "y_m").orderBy("_site")
-    return sites.withColumn("_nth", F.row_number().over(spot)).where(f"_nth <= {k}").drop("_nth")
-
-
-def _choose_levels(sites: DataFrame, by: list[str], capacity: int) -> list[_Level]:
-    """The grids to pass through, from the one-cell grid to the first without a crowded cell."""
-    grids = []
-    for start in range(0, _LEVEL_COUNT, _LEVELS_PER_PROBE):
-        depths = f"explode(sequence({start}, {start + _LEVELS_PER_PROBE - 1})) AS depth"
-        grids += sorted(
-            sites.selectExpr("*", depths)
-            .withColumns(_cell_of("depth"))
-            .groupBy("depth", *by, *_CELL)
-            .agg(F.expr("count(*) AS sites"))
-            .groupBy("depth", *by)
-            .agg(F.expr("count(*) cells"), F.expr("max(sites) fullest"), F.expr("sum(sites) sites"))
-            .groupBy("depth")
-            .agg(
-                F.expr("max(cells) AS cells_per_group"),
-                F.expr("sum(cells) AS cells"),
-                F.expr("max(fullest) AS fullest"),
-                F.expr("sum(sites) AS sites"),
-            )
-            .collect()
-        )
-        if grids[-1].fullest <= capacity:
-            break
-    finest = next((grid for grid in grids if grid.fullest <= capacity), grids[-1])
-    sparse = [grid.depth for grid in grids if grid.cells_per_group <= capacity]
-    first = max(1, min(max(sparse), finest.depth))
-    depths = [0, *range(first, finest.depth + 1)]
-    coarse = [_Level(depth, grids[below].cells) for depth, below in pairwise(depths)]
-    return [*coarse, _Level(finest.depth, finest.sites)]
-
-
-def _look_into(search: DataFrame, entries: DataFrame, by: list[str], level: _Level) -> DataFrame:
-    """Replace the cell that each searching row points at by the array of that cell's entries."""
-    cells = entries.groupBy(*by, *_CELL).agg(F.expr("collect_list(_entry) AS _entries"))
-    if level.entries <= MAX_BROADCAST_ENTRIES:
-        cells = F.broadcast(cells)
-    return search.join(cells, [*by, *_CELL], "left").drop(*_CELL)
-
-
-def _subcells(sites: DataFrame, by: list[str], depth: int, finer: int) -> DataFrame:
-    """Each occupied finer cell under its coarser one, with its outermost site on every side."""
-    inner = dict(zip(("_inner_x", "_inner_y"), _cell_of(finer).values()))
-    outline = """struct(
-        _inner_x AS cell_x, _inner_y AS cell_y,
-        min(x_m) AS west, min_by(y_m, x_m) AS west_y, max(x_m) AS east, max_by(y_m, x_m) AS east_y,
-        min(y_m) AS south, min_by(x_m, y_m) AS south_x,
-        max(y_m) AS north, max_by(x_m, y_m) AS north_x
+def _curve_position() -> Column:
+    """A point's place on the Z-order curve. Binary digits read in base 4 are spaced out by zeros."""
+    east, north = (
+        f"BIGINT(conv(bin(least(greatest(floor({axis} * {_CURVE_STEPS_PER_M})"
+        f" + {2 ** (_CURVE_BITS - 1)}, 0), {2**_CURVE_BITS - 1})), 4, 10))"
+        for axis in ("x_m", "y_m")
+    )
+    return F.expr(f"2 * {east} + {north}")
+
+
+def _ranked(sites: DataFrame, by: list[str], k: int) -> DataFrame:
+    """The sites with their ``_rank`` along the curve; at one spot only ``k`` can ever be chosen."""
+    eligible = top_rows(sites, [*by, "x_m", "y_m"], ["_site"], k)
+    on_curve = eligible.withColumns({"_curve": _curve_position(), "_one": F.lit(1)})
+    ranked = with_running_total(on_curve, "_one", ["_curve", "_site"], by)
+    return materialize(ranked.selectExpr(*sites.columns, "before AS _rank"))
+
+
+def _open(search: DataFrame, entries: DataFrame, by: list[str], entry_count: float) -> DataFrame:
+    """Replace the ``_block`` that each searching row points at by the array of its entries."""
+    blocks = entries.groupBy(*by, "_block").agg(F.expr("sort_array(collect_list(_entry)) _entries"))
+    if entry_count <= MAX_BROADCAST_ENTRIES:
+        blocks = F.broadcast(blocks)
+    return search.join(blocks, [*by, "_block"], "left").drop("_block")
+
+
+def _outlines(sites: DataFrame, by: list[str], span: int, branching: int, k: int) -> DataFrame:
+    """Each block of ``span`` sites under its parent: its box, and a circle that holds ``k`` sites."""
+    start = (span - k) // 2
+    middle = f"FILTER (WHERE _rank % {span} BETWEEN {start} AND {start + k - 1})"
+    x0, x1, y0, y1 = (f"{end}({axis}) {middle}" for axis in ("x_m", "y_m") for end in ("min", "max"))
+    outline = f"""struct(
+        _child AS _block, min(x_m) AS _west, max(x_m) AS _east, min(y_m) AS _south,
+        max(y_m) AS _north, ({x0} + {x1}) / 2 AS _x, ({y0} + {y1}) / 2 AS _y,
+        IF(count(*) {middle} = {k}, hypot({x1} - {x0}, {y1} - {y0}) / 2, NULL) AS _radius
     ) AS _entry"""
-    located = sites.withColumns({**_cell_of(depth), **inner})
-    return located.groupBy(*by, *_CELL, *inner).agg(F.expr(outline))
+    blocks = sites.withColumn("_child", F.expr(f"_rank DIV {span}")).groupBy(*by, "_child")
+    return blocks.agg(F.expr(outline)).withColumn("_block", F.expr(f"_child DIV {branching}"))
 
 
-def _follow_promising(search: DataFrame, keys: list[str] | None, k: int, slack: float) -> DataFrame:
-    """One row per listed cell that is no farther off than ``k`` sites known to exist.
+def _follow_promising(search: DataFrame, keys: list[str] | None, slack_m: float) -> DataFrame:
+    """One row per listed block that is no farther off than ``k`` sites known to exist.
 
     With ``keys``, the rows of a point share the tightest limit that any of them has found.
     """
-    outermost = ", ".join(
-        _length(f"c.{x} - x_m", f"c.{y} - y_m")
-        for x, y in (
-            ("west", "west_y"),
-            ("east", "east_y"),
-            ("south_x", "south"),
-            ("north_x", "north"),
-        )
-    )
-    known = f"sort_array(transform(_entries, c -> least({outermost})))"
-    search = search.withColumn("_limit", F.expr(f"least(_limit, get({known}, {k - 1}))"))
-    gap = _length(
-        "greatest(c.west - x_m, x_m - c.east, 0D)", "greatest(c.south - y_m, y_m - c.north, 0D)"
-    )
-    in_reach = f"filter(_entries, c -> c.gap <= _limit + {slack!r}D)"
-    search = search.withColumn(
-        "_entries", F.expr(f"transform(_entries, c -> struct(c.cell_x, c.cell_y, {gap} AS gap))")
-    ).withColumn("_entries", F.expr(in_reach))
+    known = "array_min(transform(_entries, b -> hypot(b._x - x_m, b._y - y_m) + b._radius))"
+    limit = F.expr(f"least(_limit, {known})")
     if keys is not None:
-        search = search.withColumn("_limit", F.min("_limit").over(Window.partitionBy(*keys)))
-    followed = search.selectExpr("*", f"inline_outer({in_reach}) AS ({', '.join(_CELL)}, _gap)")
-    without_sites = "_entries IS NULL"
-    return followed.where(f"_gap IS NOT NULL OR {without_sites}").drop("_entries", "_gap")
-
-
-def _best(candidates: str, k: int, slack: float) -> Column:
-    """Of an array of (distance, id), those that can still be chosen, nearest first."""
-    if slack:
-        return F.expr(
-            f"aggregate(array(0), array_min({candidates}).distance, (nearest, _) -> nearest,"
-            f" nearest -> filter({candidates}, c -> c.distance <= nearest + {slack!r}D))"
-        )
-    if k == 1:
-        return F.expr(f"array(array_min({candidates}))")
-    return F.expr(f"slice(sort_array({candidates}), 1, {k})")
+        limit = F.min(limit).over(Window.partitionBy(*keys))
+    gap = _length("greatest(_west - x_m, x_m - _east, 0D)", "greatest(_south - y_m, y_m - _north, 0D)")
+    kept = [name for name in search.columns if name != "_entries"]
+    return (
+        search.withColumn("_limit", limit)
+        .selectExpr(*kept, "inline_outer(_entries)")
+        .where(f"{gap} <= _limit + {slack_m + _ROUNDING_M!r}D")
+        .select(*kept, "_block")
+    )
+
+
+def _candidates(
+    points: DataFrame,
+    sites: DataFrame,
+    point_id: str,
+    by: list[str],
+    k: int,
+    slack_m: float,
+    single_block_sites: int,
+) -> tuple[DataFrame, int]:
+    """A row per point and block that it must look into, with the sites as ``_entries``; the depth."""
+    sizes = sites.groupBy(*by).count()
+    largest, total, groups = sizes.selectExpr("max(count)", "sum(count)", "count(*)").first()
+    # Every search starts in block 0. Spark would turn a join on a literal into a nested loop.
+    root = F.expr("BIGINT(x_m * 0)")
+    search, depth = points.withColumns({"_block": root, "_limit": F.lit(math.inf)}), 1
+    if (largest or 0) <= single_block_sites:
+        sites = sites.withColumn("_block", root)
+    else:
+        ranked = _ranked(sites, by, k)
+        depth = max(2, math.ceil(math.log(largest, min(BRANCHING, single_block_sites))))
+        branching = math.floor(largest ** (1 / depth)) + 1
+        smallest = max(branching, k)
+        for level in range(1, depth):
+            span = smallest * branching ** (depth - 1 - level)
+            outlines = _outlines(ranked, by, span, branching, k)
+            search = _open(search, outlines, by, total / span + groups)
+            search = _follow_promising(search, [point_id, *by] if level > 1 else None, slack_m)
+        sites = ranked.withColumn("_block", F.expr(f"_rank DIV {smallest}"))
+    listed = sites.withColumn("_entry", F.expr("struct(_site AS id, x_m AS x, y_m AS y)"))
+    return _open(search, listed, by, total or 0), depth
 
 
 def nearest(
@@ -159,7 +134,7 @@ def nearest(
     k: int = 1,
     by: Sequence[str] = (),
     tie_within_m: float = 0.0,
-    cell_capacity: int = CELL_CAPACITY,
+    single_block_sites: int = SINGLE_BLOCK_SITES,
 ) -> DataFrame:
     """Join every point to its ``k`` nearest sites, however far they are.
 
@@ -176,41 +151,32 @@ def nearest(
     by = list(by)
     keys = [point_id, *by]
     sites = sites.selectExpr(*by, "x_m", "y_m", f"{site_id} AS _site")
-    largest, total = sites.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= cell_capacity:
-        levels = [_Level(0, total or 0)]
+    found, depth = _candidates(points, sites, point_id, by, k, tie_within_m, single_block_sites)
+    distances = f"transform(_entries, s -> {_length('s.x - x_m', 's.y - y_m')})"
+    found = compute_once(found, {"_distances": F.expr(distances)})
+
+    if k == 1 and not tie_within_m:
+        # A block lists its sites by id, so the first at the least distance wins.
+        first = "INT(array_position(_distances, array_min(_distances))) - 1"
+        found = found.selectExpr("*", f"{first} AS _index", "array_min(_distances) AS distance_m")
     else:
-        sites = materialize(_first_at_each_spot(sites, by, k))
-        levels = _choose_levels(sites, by, max(cell_capacity, k))
-
-    search = points.withColumns({**_cell_of(0), "_limit": F.lit(float("inf"))})
-    for level, finer in pairwise(levels):
-        search = _look_into(search, _subcells(sites, by, level.depth, finer.depth), by, level)
-        search = _follow_promising(search, keys if level.depth else None, k, tie_within_m)
-
-    listed = sites.withColumns(
-        {**_cell_of(levels[-1].depth), "_entry": F.expr("struct(x_m AS x, y_m AS y, _site AS id)")}
-    )
-    distance = _length("s.x - x_m", "s.y - y_m")
-    measured = f"transform(_entries, s -> struct({distance} AS distance, s.id AS id))"
-    found = _look_into(search, listed, by, levels[-1]).select(
-        *points.columns, _best(measured, k, tie_within_m).alias("_best")
-    )
-    if len(levels) > 1:
+        kth = "array_min(_distances)" if k == 1 else f"get(sort_array(_distances), {k - 1})"
         found = (
-            found.groupBy(*points.columns)
-            .agg(F.expr("flatten(collect_list(_best)) AS _best"))
-            .withColumn("_best", _best("_best", k, tie_within_m))
+            found.withColumn("_limit", F.expr(f"{kth} + {tie_within_m!r}D"))
+            .selectExpr("*", "posexplode_outer(_distances) AS (_index, distance_m)")
+            .where("(distance_m > _limit) IS NOT TRUE")
         )
+    found = found.selectExpr(*points.columns, f"_entries[_index].id AS {site_id}", "distance_m")
+
     if tie_within_m:
-        by_id = "transform(_best, c -> struct(c.id, c.distance))"
-        found = found.withColumn("_best", F.expr(f"array(array_min({by_id}))"))
-    return found.selectExpr("*", "posexplode_outer(_best) AS (_index, _match)").selectExpr(
-        *points.columns,
-        f"_match.id AS {site_id}",
-        "_match.distance AS distance_m",
-        "IF(_match IS NULL, NULL, _index + 1) AS position",
-    )
+        least = F.min("distance_m").over(Window.partitionBy(*keys))
+        tied = found.withColumn("_beyond", F.col("distance_m") > least + tie_within_m)
+        found = top_rows(tied.where("_beyond IS NOT TRUE").drop("_beyond"), keys, [site_id], 1)
+    elif k > 1 or depth > 1:
+        found = top_rows(found, keys, ["distance_m", site_id], k)
+    else:
+        found = found.withColumn("position", F.lit(1))
+    return found.withColumn("position", F.expr("IF(distance_m IS NULL, NULL, position)"))
 
 
 def nearest_others(
@@ -218,10 +184,5 @@ def nearest_others(
 ) -> DataFrame:
     """Join every site to its ``k`` nearest other sites; a site that is alone has no row."""
     others = sites.withColumnRenamed(site_id, other_id)
-    ranking = Window.partitionBy(site_id, *by).orderBy("position")
-    return (
-        nearest(sites, others, site_id, other_id, k=k + 1, by=by)
-        .where(f"{other_id} <> {site_id}")
-        .withColumn("position", F.row_number().over(ranking))
-        .where(f"position <= {k}")
-    )
+    found = nearest(sites, others, site_id, other_id, k=k + 1, by=by)
+    return top_rows(found.where(f"{other_id} <> {site_id}"), [site_id, *by], ["position"], k)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +23,40 @@ LAST_ERROR_BAND_M = 2_000
 _POINT = ["x_m", "y_m"]
 _POLLUTANT_DAY = ["pollutant_name", "date"]
 _INSTRUMENT = ["station_id", "pollutant_name"]
+_BACKUPS = ["second", "third", "fourth"]
 
 
 def nearest_measuring(
-    days: DataFrame, school_map: DataFrame, sites: DataFrame, pollutants: Sequence[str] = WHITELIST
+    days: DataFrame,
+    school_map: DataFrame,
+    sites: DataFrame,
+    pollutants: Sequence[str] = WHITELIST,
+    k: int = 1,
 ) -> DataFrame:
-    """Per school and pollutant, the nearest of the stations that have any of the ``days``."""
+    """Per school and pollutant, the ``k`` nearest of the stations that have any of the ``days``."""
     measuring = materialize(days.select(*_INSTRUMENT).distinct().join(sites, "station_id"))
     points = spread(school_map.selectExpr("school_id", *_POINT, "station_id AS own_station_id"))
     wanted = points.withColumn("pollutant_name", F.explode(F.lit(list(pollutants))))
-    links = nearest(wanted, measuring, "school_id", "station_id", by=["pollutant_name"])
-    return links.where("station_id IS NOT NULL").drop("position")
+    links = nearest(wanted, measuring, "school_id", "station_id", k=k, by=["pollutant_name"])
+    return links.where("station_id IS NOT NULL")
+
+
+def _ranked_choices(links: DataFrame) -> DataFrame:
+    """One row per school and pollutant: its nearest ``station_id`` and the next ones by rank."""
+    ranked = [
+        F.expr(f"max(IF(position = {position}, station_id, NULL)) AS {name}")
+        for position, name in enumerate(["station_id", *_BACKUPS], start=1)
+    ]
+    return links.groupBy("school_id", *_POINT, "own_station_id", "pollutant_name").agg(*ranked)
+
+
+def _first_usable_backup(stranded: DataFrame, offered: DataFrame) -> DataFrame:
+    """Set ``station_id`` to the nearest backup that has the row's day; null if none has."""
+    for backup in _BACKUPS:
+        usable = offered.selectExpr(f"station_id {backup}", *_POLLUTANT_DAY, f"station_id {backup}_ok")
+        stranded = stranded.join(usable, [backup, *_POLLUTANT_DAY], "left")
+    first = F.coalesce(*(f"{backup}_ok" for backup in _BACKUPS)).alias("station_id")
+    return stranded.select("school_id", *_POINT, "own_station_id", *_POLLUTANT_DAY, first)
 
 
 def with_stand_ins(
@@ -43,28 +67,30 @@ def with_stand_ins(
 ) -> DataFrame:
     """Each school's days from whichever station is nearest among those usable on that day.
 
-    On most days this is the nearest station that measures the pollutant at all. Only the days
-    which that station lacks need a search of their own. ``usable_days`` is read more than once;
-    pass a stored frame.
+    On most days this is the nearest station that measures the pollutant at all, and on nearly
+    all others one of the next few. Only the days that all of these lack get a search of their
+    own, among all stations. ``usable_days`` is read more than once; pass a stored frame.
     """
     usable_days = usable_days.where(F.col("pollutant_name").isin(*pollutants))
     values = usable_days.select(*STATION_DAY_KEY, "value_agg", "valid_hours")
-    offered, first_choices = together(
+    links = partial(nearest_measuring, values, school_map, sites, pollutants, 1 + len(_BACKUPS))
+    offered, choices = together(
         values.sparkSession,
         lambda: materialize(values.join(sites, "station_id").select(*STATION_DAY_KEY, *_POINT)),
-        lambda: materialize(nearest_measuring(values, school_map, sites, pollutants)),
+        lambda: materialize(_ranked_choices(links())),
     )
-    first_choices = first_choices.drop("distance_m")
     calendar = offered.select(*_POLLUTANT_DAY).distinct()
-    due = fan_out(calendar, first_choices.select(*_INSTRUMENT).distinct(), ["pollutant_name"])
+    due = fan_out(calendar, choices.select(*_INSTRUMENT).distinct(), ["pollutant_name"])
     lacking = materialize(due.join(offered, STATION_DAY_KEY, "left_anti"))
-    stranded = fan_out(lacking, first_choices, _INSTRUMENT).drop("station_id")
-    stand_ins = nearest(stranded, offered, "school_id", "station_id", by=_POLLUTANT_DAY)
+    stranded = materialize(_first_usable_backup(fan_out(lacking, choices, _INSTRUMENT), offered))
+    unserved = spread(stranded.where("station_id IS NULL").drop("station_id"))
+    searched = nearest(unserved, offered, "school_id", "station_id", by=_POLLUTANT_DAY)
+    stand_ins = stranded.where("station_id IS NOT NULL").union(searched.select(stranded.columns))
     columns = [
         *("school_id", *_POLLUTANT_DAY, "station_id", "value_agg", "valid_hours"),
         "station_id <> own_station_id AS is_fallback",
     ]
-    usual = fan_out(values, first_choices, _INSTRUMENT).selectExpr(*columns)
+    usual = fan_out(values, choices, _INSTRUMENT).selectExpr(*columns)
     return usual.union(stand_ins.join(values, STATION_DAY_KEY).selectExpr(*columns))
 
 

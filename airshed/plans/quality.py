@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed.functions.text import folded, nan_as_null
 from airshed.operators.expectations import Rules, first_that_applies
 from airshed.operators.ranking import describe, value_counts
+from airshed.plans.readings import IS_WHITELISTED
 from airshed.rules import COMPARISON_DECIMALS, DEFAULT_MAX_VALUE, DEFAULT_MIN_VALUE, MIN_COVERAGE_PCT
 from airshed.session import small_frame, together
 
@@ -40,8 +41,9 @@ def with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
         "min_value": F.expr(f"coalesce(min_value, {DEFAULT_MIN_VALUE}D)"),
         "max_value": F.expr(f"coalesce(max_value, {DEFAULT_MAX_VALUE}D)"),
     }
-    matched = rows.join(listed, folded("pollutant_name") == F.col("_name"), "left")
-    return matched.withColumns(defaults).drop("_name")
+    # Nearly all names are tidy already, and looking them up is cheaper than trimming them.
+    name = F.when(F.expr(IS_WHITELISTED), F.col("pollutant_name")).otherwise(folded("pollutant_name"))
+    return rows.join(listed, name == F.col("_name"), "left").withColumns(defaults).drop("_name")
 
 
 def with_qc_flag(rows: DataFrame, bounds: DataFrame, value: str = "value_agg") -> DataFrame:

@@ -8,18 +8,18 @@ from airshed.jobs import archive, exchange, ingest
 from airshed.jobs.workspace import Workspace
 from airshed.plans.study import Study
 from airshed.session import fresh_folder
-from airshed.sources.deliveries import Records, read_deliveries
+from airshed.sources.deliveries import Deliveries, Records
 from airshed.sources.inputs import read_input
 
 
 def _admit(spark: SparkSession, data_dir: str, kind: str) -> tuple[Workspace, Records]:
     out = Workspace.fresh(spark, f"csv-{kind}")
-    return out, ingest.admit(out, read_deliveries(spark, data_dir).where(f"kind = '{kind}'"))
+    return out, ingest.admit(out, Deliveries.read(spark, data_dir).of_kind(kind))
 
 
 def csv_input_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's encoding and separator, and whether it has the required columns."""
-    findings = ingest.precheck(Workspace.fresh(spark, "precheck"), read_deliveries(spark, data_dir))
+    findings = ingest.precheck(Workspace.fresh(spark, "precheck"), Deliveries.read(spark, data_dir))
     return findings.select("file_id", "status", "encoding", "separator", "missing_columns")
 
 

@@ -6,7 +6,8 @@ task works out the dialect of its own files and any number of them is read in on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from airshed.operators.balance import spread
 from airshed.operators.columns import compute_once
 from airshed.operators.expectations import first_that_applies
-from airshed.operators.ranking import with_running_total
 from airshed.session import materialize
+from airshed.sources.csv_folder import read_csv_folder
 from airshed.sources.files import Folder
 from airshed.sources.inputs import FLAG_COLUMNS, VALUE_COLUMNS, InputError, read_input
 
@@ -69,7 +70,8 @@ HEADERS = {kind: names | OPTIONAL_HEADERS[kind] for kind, names in REQUIRED_HEAD
 KINDS = tuple(HEADERS)
 
 _BYTE_ORDER_MARK = "X'EFBBBF'"
-_MARKERS = {"readings": "CODI_CONTAMINANT", "stations": "Latitud", "schools": "Codi centre"}
+_SEPARATORS = ",;"
+_RECORDS_PER_SLICE = 1_000
 
 
 def _field_pattern(separator: str) -> str:
@@ -99,106 +101,120 @@ def _names_of_kind(headers: dict[str, dict[str, str]]) -> str:
     return f"CASE kind {cases} ELSE array() END"
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered files: the folder's table of them if it has one, else its own CSV files."""
-    entries = Folder(spark, folder).names()
-    if not entries:
-        raise InputError(f"nothing was delivered at {folder}")
-    if f"{DELIVERY_TABLE}.parquet" in entries:
-        return read_input(spark, folder, DELIVERY_TABLE)
-    return read_csv_folder(spark, folder)
-
+def _per_separator(expression: Callable[[str], Column]) -> Column:
+    """The expression for each row's ``separator``, so that its patterns are compiled only once."""
+    comma, semicolon = map(expression, _SEPARATORS)
+    return F.when(F.expr("separator = ','"), comma).otherwise(semicolon)
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as a table of deliveries, numbered in the order of their paths.
 
-    A file's kind is the name of its folder or the start of its own name, such as
-    ``stations/2025.csv`` or ``stations_2025.csv``. Failing that, its header tells.
-    """
-    files = spark.read.load(
-        str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
-    )
-    paths = files.selectExpr("path", "1 AS files")
-    numbers = with_running_total(paths, "files", ["path"]).selectExpr("path", "before + 1 AS file_id")
-    by_path = F.regexp_extract("path", rf"/({'|'.join(KINDS)})/?[^/]*\z", 1)
-    header = r"regexp_extract(decode(content, 'ISO-8859-1'), '[^\r\n]+', 0)"
-    by_header = {kind: f"contains({header}, '{name}')" for kind, name in _MARKERS.items()}
-    kind = F.coalesce(F.nullif(by_path, F.lit("")), first_that_applies(by_header, "unknown"))
-    return files.join(numbers, "path").select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        kind.alias("kind"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def _decoded(content: str) -> Column:
+    return F.expr(f"IF(encoding = 'utf-8', STRING({content}), decode({content}, 'ISO-8859-1'))")
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def _with_dialect(files: DataFrame) -> DataFrame:
     """Add each file's ``status``, ``encoding``, ``separator``, ``missing_names`` and ``text``.
 
     The separator is the one that finds more of the required names in the ``header``.
     """
-    encoding = F.expr("IF(is_valid_utf8(STRING(file_bytes)), 'utf-8', 'latin1')")
-    unmarked = f"substring(file_bytes, IF(startswith(file_bytes, {_BYTE_ORDER_MARK}), 4, 1))"
-    text = F.expr(f"IF(encoding = 'utf-8', STRING({unmarked}), decode(file_bytes, 'ISO-8859-1'))")
-    decoded = files.withColumn("encoding", encoding).withColumn("text", text)
-    headers = {
-        name: _fields(F.regexp_extract("text", _record_pattern(separator), 0), separator)
-        for name, separator in (("_commas", ","), ("_semicolons", ";"))
+    known = "is_utf8" if "is_utf8" in files.columns else "NULL"
+    encoding = f"IF(coalesce({known}, is_valid_utf8(STRING(file_bytes))), 'utf-8', 'latin1')"
+    start = f"IF(encoding = 'utf-8' AND startswith(file_bytes, {_BYTE_ORDER_MARK}), 4, 1)"
+    commas, semicolons = (
+        _fields(F.regexp_extract("text", _record_pattern(separator), 0), separator)
+        for separator in _SEPARATORS
+    )
+    trials = {
+        "_commas": commas,
+        "_semicolons": semicolons,
+        "_required": F.expr(_names_of_kind(REQUIRED_HEADERS)),
+        "_has_header": F.col("text").rlike(r"[^\r\n]"),
     }
-    comma_wins = "size(array_except(_required, _commas)) <= size(array_except(_required, _semicolons))"
-    found = {
-        "separator": f"IF({comma_wins}, ',', ';')",
-        "header": f"IF({comma_wins}, _commas, _semicolons)",
-        "encoding": "encoding",
+    lacking = "size(array_except(_required, {}))".format
+    comma_wins = f"{lacking('_commas')} <= {lacking('_semicolons')}"
+    dialect = {
+        "separator": F.expr(f"IF(_has_header, IF({comma_wins}, ',', ';'), NULL)"),
+        "header": F.expr(f"IF(_has_header, IF({comma_wins}, _commas, _semicolons), NULL)"),
+        "encoding": F.expr("IF(_has_header, encoding, NULL)"),
     }
-    candidates = decoded.withColumns(
-        {
-            **headers,
-            "_required": F.expr(_names_of_kind(REQUIRED_HEADERS)),
-            "_has_header": F.col("text").rlike(r"[^\r\n]"),
-        }
-    )
-    dialects = compute_once(
-        candidates, {name: F.expr(f"IF(_has_header, {sql}, NULL)") for name, sql in found.items()}
+    tried = (
+        files.withColumn("encoding", F.expr(encoding))
+        .withColumn("text", _decoded(f"substring(file_bytes, {start})"))
+        .withColumns(trials)
     )
     faults = {"empty": "header IS NULL", "missing_columns": "size(missing_names) > 0"}
     return (
-        dialects.withColumn("missing_names", F.array_except("_required", "header"))
+        compute_once(tried, dialect)
+        .withColumn("missing_names", F.array_except("_required", "header"))
         .withColumn("status", first_that_applies(faults, "ok"))
-        .drop(*headers, "_required", "_has_header", "file_bytes")
+        .drop(*trials, "file_bytes")
     )
 
 
-def _by_separator(comma: Column, semicolon: Column) -> Column:
-    return F.when(F.expr("separator = ','"), comma).otherwise(semicolon)
+def _layouts(files: DataFrame) -> DataFrame:
+    """What it takes to read a file's records: its dialect, and the position of each column."""
+    positions = f"transform({_names_of_kind(HEADERS)}, n -> INT(array_position(header, n)) - 1)"
+    return _with_dialect(files).selectExpr(
+        *("file_id", "file_name", "kind", "status", "missing_names", "encoding", "separator"),
+        *(f"{positions} AS positions", "size(header) AS width", "text"),
+    )
 
 
 @dataclass(frozen=True)
-class Records:
-    """The records of delivered files. Every file has a record 0, for itself and its header."""
+class Deliveries:
+    """Delivered ``files``, and the ``bodies`` of those that come as a header and separate lines."""
 
-    lines: DataFrame
+    files: DataFrame
+    bodies: DataFrame | None = None
 
     @classmethod
-    def parse(cls, files: DataFrame) -> Records:
-        """Cut the files into records and store these, so that large files are split from here on."""
-        positions = f"transform({_names_of_kind(HEADERS)}, n -> INT(array_position(header, n)) - 1)"
-        cut = _by_separator(*(F.regexp_extract_all("text", F.lit(_record_pattern(s)), 0) for s in ",;"))
+    def read(cls, spark: SparkSession, folder: str) -> Deliveries:
+        """A folder's table of deliveries if it has one, else the CSV files under it."""
+        entries = Folder(spark, folder).names()
+        if not entries:
+            raise InputError(f"nothing was delivered at {folder}")
+        if f"{DELIVERY_TABLE}.parquet" in entries:
+            return cls(read_input(spark, folder, DELIVERY_TABLE))
+        return cls(*read_csv_folder(spark, str(folder)))
+
+    def of_kind(self, kind: str) -> Deliveries:
+        """The files of one kind."""
+        return replace(self, files=self.files.where(F.col("kind") == kind))
+
+    def inspect(self) -> DataFrame:
+        """Each file's ``status``, ``encoding`` and ``separator``, and its ``missing_names``."""
+        return _with_dialect(spread(self.files, ["file_id"])).select(
+            "file_id", "file_name", "kind", "status", "encoding", "separator", "missing_names"
+        )
+
+    def parse(self) -> Records:
+        """Cut the files into records, share these out whatever their file's size, and store them."""
+        cut = _per_separator(lambda s: F.regexp_extract_all("text", F.lit(_record_pattern(s)), 0))
         texts = F.when(F.expr("status = 'ok'"), cut).otherwise(F.expr("array('')"))
-        lines = (
-            inspect_files(spread(files, ["file_id"]))
-            .selectExpr("*", f"{positions} AS positions", "size(header) AS width")
+        records = (
+            _layouts(spread(self.files, ["file_id"]))
             .select("*", F.posexplode(texts).alias("record_no", "record"))
-            .withColumn("fields", _by_separator(*(_fields(F.col("record"), s) for s in ",;")))
-            .selectExpr(
-                *("file_id", "file_name", "kind", "status", "missing_names"),
-                "BIGINT(record_no) AS record_no",
-                "transform(positions, p -> nullif(get(fields, p), '')) AS fields",
-                "IF(size(fields) > width, record, NULL) AS overlong",
-            )
+            .drop("text")
+            .repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_SLICE}"))
         )
-        return cls(materialize(lines))
+        if self.bodies is not None:
+            headers = _layouts(self.files.where("is_utf8 IS NOT NULL")).where("status = 'ok'")
+            lines = self.bodies.join(materialize(headers), "file_id")
+            records = records.union(lines.withColumn("record", _decoded("line")).select(records.columns))
+        fields = _per_separator(lambda separator: _fields(F.col("record"), separator))
+        parsed = records.withColumn("fields", fields).selectExpr(
+            *("file_id", "file_name", "kind", "status", "missing_names"),
+            "BIGINT(record_no) AS record_no",
+            "transform(positions, p -> nullif(get(fields, p), '')) AS fields",
+            "IF(size(fields) > width, record, NULL) AS overlong",
+        )
+        return Records(materialize(parsed))
+
+
+@dataclass(frozen=True)
+class Records:
+    """The records of delivered files. Every file has a record 0, for itself and its header."""
+
+    lines: DataFrame
 
     def accepted(self, kind: str) -> DataFrame:
         """The well-formed records of one kind, as text under the input table's column names."""

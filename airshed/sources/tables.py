@@ -15,13 +15,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.sources.files import Folder
@@ -101,13 +100,15 @@ class Table:
     def draft(
         self, frame: DataFrame, part: Column | None = None, format: str = "parquet"
     ) -> Version:
-        """Write the next version without publishing it, split by the text ``part`` if given."""
+        """Write the next version without publishing it, split by the text ``part`` if given.
+
+        Each task writes a file for every part that it has rows of; ``by_part`` makes them fewer.
+        """
         number = self._latest_number() + 1
         folder = f"data-{uuid.uuid4().hex}"
         writer = frame.write
         if part is not None:
-            # Rebalancing gives a small part one file and splits a large one over many tasks.
-            writer = frame.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
+            writer = frame.withColumn(_PART, part).write.partitionBy(_PART)
         writer.save(f"{self.folder.path}/{folder}", format, **_FORMAT_OPTIONS[format])
         parts = {_WHOLE: folder}
         if part is not None:
@@ -130,8 +131,11 @@ class Table:
         """Publish ``frame`` as the whole table and return it as stored."""
         return self.read(self.publish(self.draft(frame, part, format), **notes))
 
+    def _parts_before(self, draft: Version) -> Mapping[str, str]:
+        return self.version(draft.number - 1).parts if draft.number > 1 else {}
+
     def _publish_over(self, draft: Version, replaced: Collection[str], **notes: Any) -> None:
-        earlier = self.version(draft.number - 1).parts if draft.number > 1 else {}
+        earlier = self._parts_before(draft)
         kept = {name: folder for name, folder in earlier.items() if name not in replaced}
         self.publish(replace(draft, parts={**kept, **draft.parts}), **notes)
 
@@ -147,23 +151,24 @@ class Table:
         self._publish_over(self.draft(frame, part), names, **notes)
 
     def merge(
-        self,
-        changes: DataFrame,
-        part: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        **notes: Any,
+        self, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
     ) -> list[str]:
         """Merge rows into the table and return the names of the parts that they touch.
 
-        ``combine`` gets the changes together with the stored rows of those parts, and returns
-        the rows to keep. Other parts are neither read nor written. ``changes`` is read twice;
-        pass a stored frame.
+        Rows of a new part are stored as they are. For the parts that exist, ``combine`` gets the
+        changes together with the stored rows, and returns the rows to keep. Other parts are
+        neither read nor written.
         """
-        touched = part_names(changes, part)
-        if self.exists():
-            changes = combine(changes.unionByName(self.read(parts=touched)))
-        self.write_parts(changes, part, touched, **notes)
-        return touched
+        draft = self.draft(by_part(changes, part), part)
+        contested = draft.parts.keys() & self._parts_before(draft).keys()
+        if contested:
+            both = self.read(draft, contested).unionByName(self.read(parts=contested))
+            combined = self.draft(by_part(combine(both), part), part)
+            added = {name: folder for name, folder in draft.parts.items() if name not in contested}
+            self._publish_over(replace(draft, parts=added | combined.parts), contested)
+        else:
+            self._publish_over(draft, ())
+        return sorted(draft.parts)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, part: Column, **notes: Any) -> None:
         """In one version, delete the rows that match a row of ``keys`` and insert ``rows``.
@@ -171,11 +176,11 @@ class Table:
         Every new row must have one of the keys. Only the parts that the keys fall into are read
         and written. ``keys`` is read twice; pass a stored frame.
         """
-        touched = part_names(keys, part)
+        touched = {name for (name,) in keys.select(part).distinct().collect()}
         others = self.read(parts=touched).join(keys, keys.columns, "left_anti")
-        self.write_parts(rows.unionByName(others), part, touched, **notes)
+        self.write_parts(by_part(rows, part).unionByName(others), part, touched, **notes)
 
 
-def part_names(frame: DataFrame, part: Column) -> list[str]:
-    """The parts that a frame's rows fall into. Parts are calendar periods, so there are few."""
-    return sorted(row[0] for row in frame.select(part).distinct().collect())
+def by_part(frame: DataFrame, part: Column) -> DataFrame:
+    """Gather rows for writing: a small part goes to one task, and a large one is split."""
+    return frame.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)

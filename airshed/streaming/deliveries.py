@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.jobs.workspace import Workspace
 from airshed.session import together
-from airshed.sources.deliveries import KINDS, Records
+from airshed.sources.deliveries import KINDS, Deliveries
 from airshed.streaming.inbox import for_each_batch
 
 LEDGER = "delivery_ledger"
@@ -23,7 +23,7 @@ def follow_deliveries(files: DataFrame, out: Workspace) -> DataStreamWriter:
     """
 
     def load(batch: DataFrame, number: int) -> None:
-        records, part = Records.parse(batch), f"batch-{number}"
+        records, part = Deliveries(batch).parse(), f"batch-{number}"
         tables = {
             **{f"raw_{kind}": records.accepted(kind) for kind in KINDS},
             "quarantine/refused_files": records.refused_files(),

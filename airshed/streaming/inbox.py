@@ -6,10 +6,11 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.jobs.workspace import Workspace
-from airshed.operators.balance import estimated_bytes
+from airshed.operators.balance import SMALL_INPUT_BYTES, estimated_bytes
 from airshed.session import fresh_folder
 from airshed.sources.inputs import input_path, read_input, schema_of
 
@@ -24,6 +25,22 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1
     return reader.option("maxFileAge", "36500d").parquet(str(folder))
 
 
+def _cut_into_files(rows: DataFrame, batches: int) -> str:
+    """Copy rows, in their order, to enough files for that many batches; return the folder."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    folder = fresh_folder(spark, "replay")
+    per_batch = min(size // (batches * _MIN_BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
+    files = batches * max(1, per_batch)
+    if size < SMALL_INPUT_BYTES:
+        position = rows.columns[0]
+        cuts = rows.approxQuantile(position, [n / files for n in range(1, files)], 0.01)
+        file = " + ".join(["0", *(f"INT({position} > {cut!r}D)" for cut in cuts)])
+        rows.repartitionById(files, F.expr(file)).write.parquet(folder)
+    else:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+    return folder
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -31,15 +48,11 @@ def replay(
 
     A table with enough files is streamed where it lies; any other is first cut into more.
     """
-    rows = read_input(spark, data_dir, table)
-    folder, files = input_path(data_dir, table), len(rows.inputFiles())
-    if files < batches:
-        worthwhile = estimated_bytes(rows) // _MIN_BYTES_PER_FILE
-        wanted = max(batches, min(worthwhile, batches * spark.sparkContext.defaultParallelism))
-        folder = fresh_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch(spark, folder, table, math.ceil(files / batches))
+    rows, folder = read_input(spark, data_dir, table), input_path(data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        folder = _cut_into_files(rows, batches)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def for_each_batch(

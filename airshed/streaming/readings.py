@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.functions.calendar import local_epoch, year_month, year_week
-from airshed.jobs.incremental import HOURLY, ReadingStore
+from airshed.jobs.incremental import DAILY, HOURLY, ReadingStore
 from airshed.jobs.workspace import Workspace
 from airshed.operators.columns import compute_once
-from airshed.operators.hourly import first_hour, hour_mask, last_hour
+from airshed.operators.hourly import first_hour, hour_mask, last_hour, merge_copies
 from airshed.plans import exposure, quality, readings
 from airshed.rules import DEFAULT_POLLUTANT
 from airshed.session import materialize, together
@@ -27,8 +27,8 @@ BOARD = "latest_readings"
 SILENT_AFTER_S = 86_400
 
 
-def _merge(store: ReadingStore, wide: DataFrame) -> list[str]:
-    return store.merge(materialize(readings.clean_days(wide)))
+def _merge(store: ReadingStore, delivered: DataFrame) -> list[str]:
+    return store.merge(merge_copies(delivered, readings.DAY_KEY))
 
 
 def follow_hourly(wide: DataFrame, out: Workspace) -> DataStreamWriter:
@@ -38,7 +38,7 @@ def follow_hourly(wide: DataFrame, out: Workspace) -> DataStreamWriter:
     def load(batch: DataFrame, number: int) -> None:
         together(
             out.spark,
-            lambda: _merge(store, batch),
+            lambda: _merge(store, readings.delivered_days(batch)),
             lambda: quarantine.write_part(readings.unusable_rows(batch), f"batch-{number}"),
         )
 
@@ -52,7 +52,7 @@ def follow_daily(wide: DataFrame, out: Workspace, codes: DataFrame) -> DataStrea
     def load(batch: DataFrame, _number: int) -> None:
         store.refresh_daily(_merge(store, batch), codes)
 
-    return for_each_batch(wide, out, "station_daily", load)
+    return for_each_batch(readings.delivered_days(wide), out, DAILY, load)
 
 
 def follow_weekly_exposure(
@@ -70,50 +70,40 @@ def follow_weekly_exposure(
     store = ReadingStore(out, year_week)
 
     def load(batch: DataFrame, _number: int) -> None:
-        weeks = _merge(store, readings.rows_of_pollutants(batch, codes, [pollutant]))
+        weeks = _merge(store, batch)
         daily = readings.supported_daily_means(store.days(weeks), codes)
         station_weeks = exposure.weekly_means(exposure.usable_days(daily, bounds))
         rows = exposure.for_schools(station_weeks, school_map)
         out.table(WEEKLY).write_parts(rows, F.col("year_week"), weeks)
 
-    return for_each_batch(wide, out, WEEKLY, load)
-
-
-def _merge_offences(offences: DataFrame) -> DataFrame:
-    return offences.groupBy(*readings.STATION_DAY_KEY).agg(
-        F.expr("bit_or(offending_hours) AS offending_hours"),
-        F.expr("max(peak_value) AS peak_value"),
-    )
+    delivered = readings.delivered_days(readings.rows_of_pollutants(wide, codes, [pollutant]))
+    return for_each_batch(delivered, out, WEEKLY, load)
 
 
 def follow_alerts(
     wide: DataFrame, out: Workspace, school_map: DataFrame, codes: DataFrame, bounds: DataFrame
 ) -> DataStreamWriter:
     """Keep one alert per station, pollutant and day with a valid hour above the QC maximum."""
+    named = readings.keep_pollutants(readings.with_names(readings.delivered_days(wide), codes))
+    offences = (
+        quality.with_bounds(named, bounds)
+        .withColumn("peak_value", F.array_max("hourly"))
+        .where("peak_value > max_value")
+        .select(*readings.STATION_DAY_KEY, hour_mask("v > max_value").alias("hours"), "peak_value")
+    )
 
-    def load(batch: DataFrame, _number: int) -> None:
-        named = readings.keep_pollutants(readings.with_names(readings.delivered_days(batch), codes))
-        offences = _merge_offences(
-            quality.with_bounds(named, bounds)
-            .withColumn("peak_value", F.array_max("hourly"))
-            .where("peak_value > max_value")
-            .withColumn("offending_hours", hour_mask("v > max_value"))
+    def as_alerts(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy(*readings.STATION_DAY_KEY).agg(
+            F.expr("bit_or(hours) AS hours"), F.expr("max(peak_value) AS peak_value")
         )
-        out.table(ALERTS).merge(
-            materialize(describe(offences)),
-            year_month("date"),
-            lambda rows: describe(_merge_offences(rows)),
+        return exposure.with_school_count(days, school_map).withColumns(
+            {"first_hour": first_hour("hours"), "hours_over": F.expr("BIGINT(bit_count(hours))")}
         )
 
-    def describe(offences: DataFrame) -> DataFrame:
-        return exposure.with_school_count(offences, school_map).withColumns(
-            {
-                "first_hour": first_hour("offending_hours"),
-                "hours_over": F.expr("BIGINT(bit_count(offending_hours))"),
-            }
-        )
+    def load(batch: DataFrame, _number: int) -> None:
+        out.table(ALERTS).merge(as_alerts(batch), year_month("date"), as_alerts)
 
-    return for_each_batch(wide, out, ALERTS, load)
+    return for_each_batch(offences, out, ALERTS, load)
 
 
 def follow_latest(wide: DataFrame, out: Workspace) -> DataStreamWriter:
