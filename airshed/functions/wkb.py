@@ -36,7 +36,7 @@ def _exponent(value: str) -> Column:
 
 
 def _big_endian_word(value: str, exponent: str) -> Column:
-    """The eight bytes of a finite double. The significand's leading bit carries into the exponent."""
+    """A finite double's eight bytes. The significand's leading bit carries into the exponent."""
     significand = f"BIGINT(abs({value}) / pow(2, {exponent}) * pow(2, {_FRACTION_BITS}))"
     magnitude = f"shiftleft({exponent} - ({_MIN_EXPONENT}), {_FRACTION_BITS}) + {significand}"
     sign = f"shiftleft(BIGINT({value} < 0 OR pow({value}, -1) < 0), 63)"

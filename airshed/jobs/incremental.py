@@ -80,5 +80,6 @@ class ReadingStore:
             periods = self.merge(parsed.read(parts=[digest]).drop("source_file"))
             self.refresh_daily(periods, codes, loaded_files=sorted({*self.loaded_files(), name}))
         if not self.out.table(DAILY).exists():
+            # A first load of no files still starts both tables, empty.
             self.refresh_daily(self.merge(parsed.read().drop("source_file")), codes)
         return sorted(name for name, _ in files)

@@ -118,7 +118,7 @@ def run_from_csv(
 
     flagged, school_map = together(spark, flag_station_days, map_schools)
     rows = exposure.for_schools(flagged, school_map, "station_id")
-    weighted = flagged.join(exposure.school_counts(school_map), "station_id")
+    weighted = exposure.weighted_by_schools(flagged, school_map)
     rules = quality.exposure_rules(settings.min_coverage_pct)
     clean, _, _ = together(
         spark,

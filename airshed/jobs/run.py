@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import stages
+from airshed.jobs import maps, stages
 from airshed.jobs.workspace import Workspace
 from airshed.rules import Settings
 from airshed.session import small_frame, together
@@ -88,12 +88,12 @@ STAGES = (
     ),
     Stage(
         "school_map_features",
-        stages.publish_school_layer,
+        maps.publish_school_layer,
         ("weekly_exposure", "schools_clean"),
         "value_week",
         ("pollutant", "week"),
     ),
-    Stage("station_map_features", stages.publish_station_layer, ("stations_clean",), "lat"),
+    Stage("station_map_features", maps.publish_station_layer, ("stations_clean",), "lat"),
 )
 
 
@@ -125,7 +125,7 @@ def run_all(
     strict: bool = False,
     hold: str | None = None,
 ) -> Workspace:
-    """Publish every table that is missing or out of date, and the quality report.
+    """Publish every table that is missing or out of date, the quality report and the map.
 
     Nothing is written unless all inputs have their required columns. For ``strict`` and
     ``hold``, see ``Workspace``.
@@ -159,6 +159,8 @@ def run_all(
         min_coverage_pct=settings.min_coverage_pct,
     )
     refresh("reports/qc_report", fingerprints["school_exposure_qc"], report)
+    layers = _fingerprint(fingerprints["school_map_features"], fingerprints["station_map_features"])
+    refresh("exports/map", layers, maps.export_geojson)
     return out
 
 

@@ -1,9 +1,10 @@
-"""The stages of the exposure method. Each publishes one table with its counts and checks."""
+"""The stages of the exposure method. Each publishes one table with its counts and checks.
 
-from __future__ import annotations
+No stage edits its input: that stays published under its own name, in all its versions, as the
+record of what the stage was given.
+"""
 
-import logging
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,30 +14,23 @@ from airshed.jobs.workspace import Workspace, figure_lines, verdict_lines
 from airshed.operators.balance import spread
 from airshed.operators.dedup import surplus_rows
 from airshed.operators.hourly import merge_copies, repeated_hours, value_count
-from airshed.plans import exposure, layers, quality, readings, schools, stations
-from airshed.plans.places import tag_crs
+from airshed.plans import exposure, quality, readings, schools, stations
+from airshed.plans.places import HAS_POINT, tag_crs
 from airshed.rules import (
     DEFAULT_MUNICIPALITY,
-    DEFAULT_POLLUTANT,
     KEY_POLLUTANTS,
-    LATEST_WEEK,
-    MAP_ENVELOPE,
     MIN_COVERAGE_PCT,
     OZONE_CODE,
     TOO_FEW_SCHOOLS,
     VERIFIED_CODES,
-    WORLD,
 )
 from airshed.session import materialize, together
 from airshed.sources.inputs import require_columns
 
-log = logging.getLogger(__name__)
-
 UNMATCHED_IDS_SHOWN = 10
 ABSENT_KEY_POLLUTANTS = " + ".join(
     f"INT(count_if(pollutant_name = '{name}') = 0)" for name in KEY_POLLUTANTS
 )
-_HAS_POINT = {"point_in_degrees": WORLD.contains()}
 
 
 def publish_stations(out: Workspace, catalog: DataFrame) -> DataFrame:
@@ -45,7 +39,7 @@ def publish_stations(out: Workspace, catalog: DataFrame) -> DataFrame:
     usable, rejected = stations.screen_stations(catalog)
     draft, quarantine = together(
         out.spark,
-        lambda: out.draft(name, tag_crs(usable), _HAS_POINT),
+        lambda: out.draft(name, tag_crs(usable), HAS_POINT),
         lambda: out.quarantine(name, rejected, stations.STATION_FAULTS),
     )
     counts = {reason: quarantine.counts[reason] for reason in stations.STATION_FAULTS}
@@ -66,7 +60,7 @@ def publish_schools(
         lambda: out.quarantine(name, without_id.withColumn("reason", F.lit("no_school_id"))),
     )
     sourced = directory.withColumn("geo_source", F.lit(census.geo_source))
-    draft = out.draft(name, tag_crs(schools.locate_schools(sourced, municipality)), _HAS_POINT)
+    draft = out.draft(name, tag_crs(schools.locate_schools(sourced, municipality)), HAS_POINT)
     return out.publish(
         draft,
         {**census.asDict(), "no_school_id": quarantine.counts["rows"]},
@@ -159,7 +153,7 @@ def publish_located_readings(
         out.enforce(name, {"readings_have_station": unmatched.count()})
     draft, quarantine, station_count, repeated_stations = together(
         out.spark,
-        lambda: out.draft(name, tag_crs(supported.join(points, "station_id")), _HAS_POINT),
+        lambda: out.draft(name, tag_crs(supported.join(points, "station_id")), HAS_POINT),
         lambda: out.quarantine(name, unmatched.withColumn("reason", F.lit("unknown_station"))),
         points.count,
         lambda: surplus_rows(points, ["station_id"]),
@@ -200,7 +194,7 @@ def publish_school_map(
         lambda: out.draft(
             "school_station_map",
             tag_crs(links.select("school_id", "station_id", "distance_m", "lon", "lat")),
-            {"schools_mapped": "station_id IS NOT NULL", **_HAS_POINT},
+            {"schools_mapped": "station_id IS NOT NULL", **HAS_POINT},
         ),
         points.count,
     )
@@ -220,7 +214,7 @@ def _exposure_census(daily: DataFrame, school_map: DataFrame, min_coverage_pct:
         F.expr("count(*) AS days"), F.expr(f"bool_or({kept}) AS kept")
     )
     census = (
-        series.join(exposure.school_counts(school_map), "station_id")
+        exposure.weighted_by_schools(series, school_map)
         .withColumn("nth", F.expr("row_number() OVER (PARTITION BY station_id ORDER BY kept DESC)"))
         .selectExpr(
             "coalesce(sum(days * schools), 0) AS rows_before_filter",
@@ -302,70 +296,3 @@ def publish_weekly_exposure(
     """Publish each school's weekly means of its clean days, which are those of its station."""
     weeks = exposure.weekly_means(exposure.usable_days(daily, bounds, min_coverage_pct))
     return out.write("weekly_exposure", exposure.for_schools(materialize(weeks), school_map))
-
-
-def _audit_selection(
-    selected: DataFrame, located: DataFrame, choices: Callable[[], DataFrame], pollutant: str
-) -> tuple[dict, dict[str, int]]:
-    """Findings on a week's values joined to school points, with other choices if there are none."""
-    sides = selected.selectExpr("school_id", "1 AS chosen", "0 AS found").union(
-        located.selectExpr("school_id", "0", "1")
-    )
-    audit = (
-        sides.groupBy("school_id")
-        .agg(F.expr("sum(chosen) = 1 AND sum(found) = 1 AS matched"))
-        .selectExpr("count(*) AS schools", "count_if(NOT matched) AS unmatched")
-        .first()
-    )
-    counts = {"schools": audit.schools}
-    if not audit.schools:
-        counts.update(layers.other_choices(choices(), pollutant))
-        log.warning("no %s values for the chosen week: %s", pollutant, counts)
-    return counts, {"one_point_per_value": audit.unmatched}
-
-
-def publish_school_layer(
-    out: Workspace,
-    weekly: DataFrame,
-    school_table: DataFrame,
-    pollutant: str = DEFAULT_POLLUTANT,
-    week: str = LATEST_WEEK,
-    choices: Callable[[], DataFrame] | None = None,
-) -> DataFrame:
-    """Publish the styled school markers of one pollutant and week.
-
-    If ``weekly`` was narrowed to the pollutant beforehand, ``choices`` gives the whole table. It
-    is called only to name what else is available when the layer is empty.
-    """
-    selected = layers.select_week(weekly, pollutant, week)
-    draft = out.draft(
-        "school_map_features",
-        tag_crs(layers.school_markers(selected, school_table)),
-        {"map_extent": MAP_ENVELOPE.contains()},
-        {"year_week": "max(year_week)"},
-    )
-    counts, violations = _audit_selection(selected, draft.rows, choices or (lambda: weekly), pollutant)
-    return out.publish(draft, counts, {**violations, "map_not_empty": int(not draft.counts["rows"])})
-
-
-def publish_week(
-    out: Workspace,
-    weekly: DataFrame,
-    school_table: DataFrame,
-    pollutant: str,
-    week: str,
-    choices: Callable[[], DataFrame] | None = None,
-) -> DataFrame:
-    """Publish the unstyled school values of a pollutant and week, like ``publish_school_layer``."""
-    selected = layers.select_week(weekly, pollutant, week)
-    rows = school_table.select("school_id", "school_name", "lon", "lat").join(
-        selected.select("school_id", "year_week", "w_sum", "value_week"), "school_id"
-    )
-    draft = out.draft("selected_week", tag_crs(rows))
-    return out.publish(draft, *_audit_selection(selected, draft.rows, choices or (lambda: weekly), pollutant))
-
-
-def publish_station_layer(out: Workspace, station_table: DataFrame) -> DataFrame:
-    """Publish one named marker per station."""
-    markers = tag_crs(layers.station_markers(station_table))
-    return out.publish(out.draft("station_map_features", markers, _HAS_POINT))

@@ -29,12 +29,14 @@ MAX_PASSES = 100
 
 
 def shapes(days: DataFrame) -> DataFrame:
-    """The days that have all hours and a positive ``day_mean``, and their ``shape`` relative to it."""
+    """The complete days with a positive ``day_mean``, and their ``shape`` relative to it."""
     measured = {"hours": value_count(), "day_mean": value_sum() / HOURS_PER_DAY}
     return (
         compute_once(days, measured)
         .where(f"hours = {HOURS_PER_DAY} AND day_mean > 0")
-        .selectExpr("station_id", "date", "day_mean", "transform(hourly, v -> v / day_mean) AS shape")
+        .selectExpr(
+            "station_id", "date", "day_mean", "transform(hourly, v -> v / day_mean) AS shape"
+        )
     )
 
 
@@ -76,7 +78,9 @@ def cluster_shapes(day_shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def summarise(labels: Column, earlier: Column) -> list:
         labelled = day_shapes.withColumns({"cluster": labels, "earlier": earlier})
-        figures = ("count(*) AS days", f"array({mean}) AS centre", "count_if(cluster = earlier) kept")
+        figures = (
+            "count(*) AS days", f"array({mean}) AS centre", "count_if(cluster = earlier) kept"
+        )
         return labelled.groupBy("cluster").agg(*map(F.expr, figures)).collect()
 
     labels = _peak_period()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.balance import fan_out
 from airshed.operators.nearest import nearest_others
-from airshed.plans.readings import STATION_DAY_KEY
+from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
 from airshed.rules import COMPARISON_DECIMALS
 from airshed.session import materialize
 
@@ -28,14 +28,14 @@ MIN_RATIO = 1.2
 # Keeps the score finite for a series without any noise.
 _MIN_VARIANCE = 1e-6
 
-_INSTRUMENT = ["station_id", "pollutant_name"]
-
 
 def residuals(usable_days: DataFrame, sites: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Each positive day's log value less the median departure of the station's neighbours."""
-    logs = usable_days.where("value_agg > 0").selectExpr(*STATION_DAY_KEY, "ln(value_agg) AS log_value")
+    logs = usable_days.where("value_agg > 0").selectExpr(
+        *STATION_DAY_KEY, "ln(value_agg) AS log_value"
+    )
     levels = materialize(
-        logs.groupBy(*_INSTRUMENT)
+        logs.groupBy(*INSTRUMENT)
         .agg(F.expr("avg(log_value) AS level"))
         .join(sites.select("station_id", "x_m", "y_m"), "station_id")
     )
@@ -45,16 +45,14 @@ def residuals(usable_days: DataFrame, sites: DataFrame, neighbours: int = NEIGHB
         .select("station_id", *neighbour)
         .join(levels.selectExpr("station_id AS neighbour_id", "pollutant_name", "level"), neighbour)
     )
+    median = "(around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2"
     return (
         fan_out(logs.withColumnRenamed("station_id", "neighbour_id"), links, neighbour)
         .groupBy(*STATION_DAY_KEY)
         .agg(F.expr("sort_array(collect_list(log_value - level)) AS around"))
         .where(f"size(around) >= {MIN_NEIGHBOURS}")
         .join(logs, STATION_DAY_KEY)
-        .selectExpr(
-            *STATION_DAY_KEY,
-            "log_value - (around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2 residual",
-        )
+        .selectExpr(*STATION_DAY_KEY, f"log_value - {median} AS residual")
     )
 
 
@@ -62,7 +60,7 @@ def level_shifts(
     day_residuals: DataFrame, min_t_score: float = MIN_T_SCORE, min_ratio: float = MIN_RATIO
 ) -> DataFrame:
     """Each clear step of the ``residuals``: its first date and the ratio of new to old level."""
-    series = Window.partitionBy(*_INSTRUMENT).orderBy("day")
+    series = Window.partitionBy(*INSTRUMENT).orderBy("day")
     sides = {
         "before": series.rangeBetween(-WINDOW_DAYS, -1),
         "after": series.rangeBetween(0, WINDOW_DAYS - 1),
@@ -87,7 +85,7 @@ def level_shifts(
         .withColumn("best", F.max("strength").over(series.rangeBetween(-WINDOW_DAYS, WINDOW_DAYS)))
         .where("strength = best")
         .selectExpr(
-            *_INSTRUMENT,
+            *INSTRUMENT,
             "date AS shift_date",
             "exp(step) AS level_ratio",
             "expm1(step) * 100 AS shift_pct",

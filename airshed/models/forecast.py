@@ -45,7 +45,7 @@ def day_pairs(usable_days: DataFrame) -> DataFrame:
 
 
 def train(pairs: DataFrame) -> DataFrame:
-    """The model as a table of ``term`` and ``weight``; empty if there is too little to learn from."""
+    """The model as a table of ``term`` and ``weight``; empty with too little to learn from."""
     terms = []
     if pairs.count() >= MIN_TRAINING_PAIRS:
         labelled = pairs.withColumn("label", F.expr("log1p(actual) - level"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.balance import fan_out
 from airshed.operators.nearest import nearest_others
-from airshed.plans.readings import STATION_DAY_KEY
+from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
 from airshed.session import materialize
 
 MIN_FIT_DAYS = 10
@@ -22,16 +22,15 @@ def _as_donor(usable_days: DataFrame) -> DataFrame:
 
 def fit_lines(usable_days: DataFrame, sites: DataFrame) -> DataFrame:
     """Per instrument, its donor and the least-squares line from the donor's days to its own."""
-    instrument = ["station_id", "pollutant_name"]
     instruments = materialize(
-        usable_days.groupBy(*instrument)
+        usable_days.groupBy(*INSTRUMENT)
         .agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"))
         .join(sites.select("station_id", "x_m", "y_m"), "station_id")
     )
-    pair = [*instrument, "donor_id", "first_date", "last_date"]
+    pair = [*INSTRUMENT, "donor_id", "first_date", "last_date"]
     pairs = nearest_others(instruments, "station_id", "donor_id", by=["pollutant_name"])
     return (
-        usable_days.join(materialize(pairs.select(*pair)), instrument)
+        usable_days.join(materialize(pairs.select(*pair)), INSTRUMENT)
         .join(_as_donor(usable_days), ["donor_id", "pollutant_name", "date"])
         .groupBy(*pair)
         .agg(

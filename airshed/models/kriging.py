@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airshed.operators.balance import fan_out
 from airshed.operators.dedup import keep_first
 from airshed.operators.nearest import nearest
+from airshed.plans.readings import INSTRUMENT
 from airshed.rules import COMPARISON_DECIMALS
 from airshed.session import materialize
 
@@ -26,13 +27,13 @@ _Z_90 = 1.6448536269514722
 # Keeps the system solvable when stations share a spot.
 _MIN_NUGGET = 1e-6
 
-_INSTRUMENT = ["station_id", "pollutant_name"]
 
-
-def neighbourhoods(station_weeks: DataFrame, sites: DataFrame, size: int = NEIGHBOURHOOD) -> DataFrame:
+def neighbourhoods(
+    station_weeks: DataFrame, sites: DataFrame, size: int = NEIGHBOURHOOD
+) -> DataFrame:
     """Per station, pollutant and week, the ``samples`` of its nearest stations, itself included."""
-    located = station_weeks.select(*_INSTRUMENT).distinct().join(sites, "station_id")
-    instruments = materialize(located.select(*_INSTRUMENT, "x_m", "y_m"))
+    located = station_weeks.select(*INSTRUMENT).distinct().join(sites, "station_id")
+    instruments = materialize(located.select(*INSTRUMENT, "x_m", "y_m"))
     others = instruments.withColumnRenamed("station_id", "other_id")
     other = ["other_id", "pollutant_name"]
     links = nearest(instruments, others, "station_id", "other_id", k=size, by=["pollutant_name"])
@@ -42,20 +43,20 @@ def neighbourhoods(station_weeks: DataFrame, sites: DataFrame, size: int = NEIGH
     sample = "struct(other_id, distance_m, x_m, y_m, value)"
     return (
         fan_out(values, materialize(links.drop("x_m", "y_m").join(others, other)), other)
-        .groupBy(*_INSTRUMENT, "year_week")
+        .groupBy(*INSTRUMENT, "year_week")
         .agg(F.expr(f"sort_array(collect_list({sample})) AS samples"))
     )
 
 
 def fit_variograms(samples: DataFrame) -> DataFrame:
-    """Per pollutant, the ``nugget``, ``sill`` and ``range_m`` that fit neighbours' differences best.
+    """Per pollutant, the ``nugget``, ``sill`` and ``range_m`` that best fit its neighbours.
 
     For a given range the variogram is a straight line, so each candidate is one regression. If
     differences do not grow with distance, all variance is nugget.
     """
     pairs = (
         samples.withColumn("own", F.expr("get(filter(samples, s -> s.other_id = station_id), 0)"))
-        .selectExpr(*_INSTRUMENT, "own.value AS own_value", "inline(samples)")
+        .selectExpr(*INSTRUMENT, "own.value AS own_value", "inline(samples)")
         .where("other_id <> station_id AND own_value IS NOT NULL")
         .selectExpr("pollutant_name", "distance_m", "pow(value - own_value, 2) / 2 AS semivariance")
     )
@@ -105,10 +106,12 @@ def _kriged(*arguments: str) -> Column:
 
 def _batches(anchored: DataFrame, point_id: str) -> DataFrame:
     """Each station's points as arrays of ``targets``, however many it has."""
-    sizes = anchored.groupBy(*_INSTRUMENT).agg(F.expr(f"ceil(count(*) / {POINTS_PER_BATCH}) batches"))
+    sizes = anchored.groupBy(*INSTRUMENT).agg(
+        F.expr(f"ceil(count(*) / {POINTS_PER_BATCH}) batches")
+    )
     return (
-        anchored.join(sizes, _INSTRUMENT)
-        .groupBy(*_INSTRUMENT, F.expr(f"pmod(xxhash64({point_id}), batches) AS batch"))
+        anchored.join(sizes, INSTRUMENT)
+        .groupBy(*INSTRUMENT, F.expr(f"pmod(xxhash64({point_id}), batches) AS batch"))
         .agg(F.expr(f"collect_list(struct({point_id} AS id, x_m, y_m)) AS targets"))
     )
 
@@ -126,7 +129,7 @@ def estimate(
         *("nugget", "sill", "range_m"),
     )
     return (
-        fan_out(samples, materialize(_batches(anchored, point_id)), _INSTRUMENT)
+        fan_out(samples, materialize(_batches(anchored, point_id)), INSTRUMENT)
         .join(variograms, "pollutant_name", "left")
         .fillna({"nugget": 1.0, "sill": 0.0, "range_m": 1.0})
         .withColumn("kriged", kriged)

@@ -20,7 +20,9 @@ def propose_sites(school_map: DataFrame, count: int = 10) -> DataFrame:
     This is the greedy answer to the k-centre problem. Each choice is one scan of the stored map
     that returns a single row.
     """
-    schools = school_map.where("station_id IS NOT NULL").select("school_id", "x_m", "y_m", "distance_m")
+    schools = school_map.where("station_id IS NOT NULL").select(
+        "school_id", "x_m", "y_m", "distance_m"
+    )
     chosen = []
     while len(chosen) < count:
         farthest = schools.orderBy(F.desc("distance_m"), "school_id").first()

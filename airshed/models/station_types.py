@@ -50,7 +50,9 @@ def rhythms(days: DataFrame, stations: DataFrame, min_readings: int = MIN_READIN
 
 def classify(station_rhythms: DataFrame) -> DataFrame:
     """Each station's ``predicted_type``, learned from all other stations; pass a stored frame."""
-    slots = station_rhythms.selectExpr("station_id", "listed_type", "posexplode(rhythm) AS (slot, x)")
+    slots = station_rhythms.selectExpr(
+        "station_id", "listed_type", "posexplode(rhythm) AS (slot, x)"
+    )
     classes = (
         station_rhythms.where("listed_type IS NOT NULL")
         .groupBy("listed_type")

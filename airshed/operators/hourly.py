@@ -38,7 +38,9 @@ def merge_copies(days: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     origins = ", ".join(f"min({rank})" for rank in ranks)
     return (
         days.groupBy(*keys)
-        .agg(F.expr(f"array({values}) AS hourly"), F.expr(f"array({origins}) AS origins"), *measures)
+        .agg(
+            F.expr(f"array({values}) AS hourly"), F.expr(f"array({origins}) AS origins"), *measures
+        )
         .where("array_max(hourly) IS NOT NULL")
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from airshed.operators.columns import compute_once
 from airshed.operators.ranking import top_rows, with_running_total
 from airshed.session import materialize
 
-# Up to this many sites form one block. More are cut into blocks of at most BRANCHING entries.
+POINT = ["x_m", "y_m"]
+
+# Up to this many sites form one block. More are cut into blocks of about BRANCHING entries.
 SINGLE_BLOCK_SITES = 256
 BRANCHING = 32
 # A level is broadcast while it lists at most this many blocks or sites, about 20 MB.
@@ -27,7 +30,9 @@ MAX_BROADCAST_ENTRIES = 200_000
 
 _ROUNDING_M = 1e-6
 _CURVE_STEPS_PER_M = 32
-_CURVE_BITS = 31
+_CURVE_STEPS = 2**31
+# Every search starts in block 0. Spark would turn a join on a literal into a nested loop.
+_TOP_BLOCK = "BIGINT(x_m * 0)"
 
 
 def _length(dx: str, dy: str) -> str:
@@ -35,94 +40,127 @@ def _length(dx: str, dy: str) -> str:
 
 
 def _curve_position() -> Column:
-    """A point's place on the Z-order curve. Binary digits read in base 4 are spaced out by zeros."""
+    """A point's place on the Z-order curve: reading bits in base 4 spaces them out by zeros."""
+    steps = (f"floor({axis} * {_CURVE_STEPS_PER_M}) + {_CURVE_STEPS // 2}" for axis in POINT)
     east, north = (
-        f"BIGINT(conv(bin(least(greatest(floor({axis} * {_CURVE_STEPS_PER_M})"
-        f" + {2 ** (_CURVE_BITS - 1)}, 0), {2**_CURVE_BITS - 1})), 4, 10))"
-        for axis in ("x_m", "y_m")
+        f"BIGINT(conv(bin(least(greatest({step}, 0), {_CURVE_STEPS - 1})), 4, 10))"
+        for step in steps
     )
     return F.expr(f"2 * {east} + {north}")
 
 
-def _ranked(sites: DataFrame, by: list[str], k: int) -> DataFrame:
-    """The sites with their ``_rank`` along the curve; at one spot only ``k`` can ever be chosen."""
-    eligible = top_rows(sites, [*by, "x_m", "y_m"], ["_site"], k)
-    on_curve = eligible.withColumns({"_curve": _curve_position(), "_one": F.lit(1)})
-    ranked = with_running_total(on_curve, "_one", ["_curve", "_site"], by)
-    return materialize(ranked.selectExpr(*sites.columns, "before AS _rank"))
-
-
-def _open(search: DataFrame, entries: DataFrame, by: list[str], entry_count: float) -> DataFrame:
-    """Replace the ``_block`` that each searching row points at by the array of its entries."""
-    blocks = entries.groupBy(*by, "_block").agg(F.expr("sort_array(collect_list(_entry)) _entries"))
-    if entry_count <= MAX_BROADCAST_ENTRIES:
-        blocks = F.broadcast(blocks)
-    return search.join(blocks, [*by, "_block"], "left").drop("_block")
-
-
-def _outlines(sites: DataFrame, by: list[str], span: int, branching: int, k: int) -> DataFrame:
-    """Each block of ``span`` sites under its parent: its box, and a circle that holds ``k`` sites."""
-    start = (span - k) // 2
-    middle = f"FILTER (WHERE _rank % {span} BETWEEN {start} AND {start + k - 1})"
-    x0, x1, y0, y1 = (f"{end}({axis}) {middle}" for axis in ("x_m", "y_m") for end in ("min", "max"))
-    outline = f"""struct(
-        _child AS _block, min(x_m) AS _west, max(x_m) AS _east, min(y_m) AS _south,
-        max(y_m) AS _north, ({x0} + {x1}) / 2 AS _x, ({y0} + {y1}) / 2 AS _y,
-        IF(count(*) {middle} = {k}, hypot({x1} - {x0}, {y1} - {y0}) / 2, NULL) AS _radius
-    ) AS _entry"""
-    blocks = sites.withColumn("_child", F.expr(f"_rank DIV {span}")).groupBy(*by, "_child")
-    return blocks.agg(F.expr(outline)).withColumn("_block", F.expr(f"_child DIV {branching}"))
-
-
-def _follow_promising(search: DataFrame, keys: list[str] | None, slack_m: float) -> DataFrame:
-    """One row per listed block that is no farther off than ``k`` sites known to exist.
-
-    With ``keys``, the rows of a point share the tightest limit that any of them has found.
-    """
-    known = "array_min(transform(_entries, b -> hypot(b._x - x_m, b._y - y_m) + b._radius))"
-    limit = F.expr(f"least(_limit, {known})")
-    if keys is not None:
-        limit = F.min(limit).over(Window.partitionBy(*keys))
-    gap = _length("greatest(_west - x_m, x_m - _east, 0D)", "greatest(_south - y_m, y_m - _north, 0D)")
-    kept = [name for name in search.columns if name != "_entries"]
-    return (
-        search.withColumn("_limit", limit)
-        .selectExpr(*kept, "inline_outer(_entries)")
-        .where(f"{gap} <= _limit + {slack_m + _ROUNDING_M!r}D")
-        .select(*kept, "_block")
-    )
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one join. A searching row is a point with a ``_block`` to look into."""
+
+    point_id: str
+    by: list[str]
+    k: int
+    tie_within_m: float
+
+    @property
+    def keys(self) -> list[str]:
+        return [self.point_id, *self.by]
+
+    def ranked(self, sites: DataFrame) -> DataFrame:
+        """The sites with their ``_rank`` along the curve; one spot needs only its first ``k``."""
+        eligible = top_rows(sites, [*self.by, *POINT], ["_site"], self.k)
+        on_curve = eligible.withColumns({"_curve": _curve_position(), "_one": F.lit(1)})
+        ranked = with_running_total(on_curve, "_one", ["_curve", "_site"], self.by)
+        return materialize(ranked.selectExpr(*sites.columns, "before AS _rank"))
+
+    def outlines(self, ranked: DataFrame, span: int, branching: int) -> DataFrame:
+        """Blocks of ``span`` sites by parent: a box around them all, a circle around ``k``."""
+        start = (span - self.k) // 2
+        in_middle = f"_rank % {span} BETWEEN {start} AND {start + self.k - 1}"
+        outline = f"""struct(
+            _child AS _block,
+            min(x_m) AS _west, max(x_m) AS _east, min(y_m) AS _south, max(y_m) AS _north,
+            (min(_x) + max(_x)) / 2 AS _x, (min(_y) + max(_y)) / 2 AS _y,
+            IF(count(_x) = {self.k}, hypot(max(_x) - min(_x), max(_y) - min(_y)) / 2, NULL) AS _r
+        ) AS _entry"""
+        return (
+            ranked.selectExpr(
+                "*",
+                f"_rank DIV {span} AS _child",
+                f"IF({in_middle}, x_m, NULL) AS _x",
+                f"IF({in_middle}, y_m, NULL) AS _y",
+            )
+            .groupBy(*self.by, "_child")
+            .agg(F.expr(outline))
+            .withColumn("_block", F.expr(f"_child DIV {branching}"))
+        )
 
+    def open(self, rows: DataFrame, entries: DataFrame, entry_count: float) -> DataFrame:
+        """Replace each searching row's ``_block`` by the array of that block's ``_entries``."""
+        key = [*self.by, "_block"]
+        blocks = entries.groupBy(*key).agg(F.expr("sort_array(collect_list(_entry)) AS _entries"))
+        if entry_count <= MAX_BROADCAST_ENTRIES:
+            blocks = F.broadcast(blocks)
+        return rows.join(blocks, key, "left").drop("_block")
+
+    def follow(self, rows: DataFrame, branched: bool) -> DataFrame:
+        """One row per listed block that is no farther off than ``k`` sites known to exist.
+
+        Once a point has ``branched`` into several rows, they share the tightest limit found.
+        """
+        known = "array_min(transform(_entries, b -> hypot(b._x - x_m, b._y - y_m) + b._r))"
+        limit = F.expr(f"least(_limit, {known})")
+        if branched:
+            limit = F.min(limit).over(Window.partitionBy(*self.keys))
+        gap = _length(
+            "greatest(_west - x_m, x_m - _east, 0D)", "greatest(_south - y_m, y_m - _north, 0D)"
+        )
+        kept = [name for name in rows.columns if name != "_entries"]
+        return (
+            rows.withColumn("_limit", limit)
+            .selectExpr(*kept, "inline_outer(_entries)")
+            .where(f"({gap} > _limit + {self.tie_within_m + _ROUNDING_M!r}D) IS NOT TRUE")
+            .select(*kept, "_block")
+        )
 
-def _candidates(
-    points: DataFrame,
-    sites: DataFrame,
-    point_id: str,
-    by: list[str],
-    k: int,
-    slack_m: float,
-    single_block_sites: int,
-) -> tuple[DataFrame, int]:
-    """A row per point and block that it must look into, with the sites as ``_entries``; the depth."""
-    sizes = sites.groupBy(*by).count()
-    largest, total, groups = sizes.selectExpr("max(count)", "sum(count)", "count(*)").first()
-    # Every search starts in block 0. Spark would turn a join on a literal into a nested loop.
-    root = F.expr("BIGINT(x_m * 0)")
-    search, depth = points.withColumns({"_block": root, "_limit": F.lit(math.inf)}), 1
-    if (largest or 0) <= single_block_sites:
-        sites = sites.withColumn("_block", root)
-    else:
-        ranked = _ranked(sites, by, k)
-        depth = max(2, math.ceil(math.log(largest, min(BRANCHING, single_block_sites))))
+    def descend(
+        self, rows: DataFrame, sites: DataFrame, depth: int, largest: int, total: int, groups: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows led down to the smallest blocks, and the sites with the ``_block`` of each."""
+        ranked = self.ranked(sites)
         branching = math.floor(largest ** (1 / depth)) + 1
-        smallest = max(branching, k)
+        smallest = max(branching, self.k)
+        rows = rows.withColumn("_limit", F.lit(math.inf))
         for level in range(1, depth):
             span = smallest * branching ** (depth - 1 - level)
-            outlines = _outlines(ranked, by, span, branching, k)
-            search = _open(search, outlines, by, total / span + groups)
-            search = _follow_promising(search, [point_id, *by] if level > 1 else None, slack_m)
-        sites = ranked.withColumn("_block", F.expr(f"_rank DIV {smallest}"))
-    listed = sites.withColumn("_entry", F.expr("struct(_site AS id, x_m AS x, y_m AS y)"))
-    return _open(search, listed, by, total or 0), depth
+            rows = self.open(rows, self.outlines(ranked, span, branching), total / span + groups)
+            rows = self.follow(rows, branched=level > 1)
+        return rows.drop("_limit"), ranked.withColumn("_block", F.expr(f"_rank DIV {smallest}"))
+
+    def best_of_block(self, rows: DataFrame) -> DataFrame:
+        """One row per listed ``_site`` that its own block does not rule out, with its distance."""
+        distances = f"transform(_entries, s -> {_length('s.x - x_m', 's.y - y_m')})"
+        measured = compute_once(rows, {"_distances": F.expr(distances)})
+        least = "array_min(_distances)"
+        if self.k == 1 and not self.tie_within_m:
+            # A block lists its sites by id, so the first at the least distance wins.
+            first = f"INT(array_position(_distances, {least})) - 1"
+            best = measured.selectExpr("*", f"{first} AS _index", f"{least} AS distance_m")
+        else:
+            kth = least if self.k == 1 else f"get(sort_array(_distances), {self.k - 1})"
+            best = (
+                measured.withColumn("_limit", F.expr(f"{kth} + {self.tie_within_m!r}D"))
+                .selectExpr("*", "posexplode_outer(_distances) AS (_index, distance_m)")
+                .where("(distance_m > _limit) IS NOT TRUE")
+            )
+        best = best.withColumn("_site", F.expr("_entries[_index].id"))
+        return best.drop("_entries", "_distances", "_limit", "_index")
+
+    def best_of_point(self, found: DataFrame, branched: bool) -> DataFrame:
+        """The final choice among what a point's blocks have offered, with its ``position``."""
+        if self.tie_within_m:
+            least = F.min("distance_m").over(Window.partitionBy(*self.keys))
+            tied = found.withColumn("_beyond", F.col("distance_m") > least + self.tie_within_m)
+            return top_rows(tied.where("_beyond IS NOT TRUE"), self.keys, ["_site"], 1)
+        if self.k > 1 or branched:
+            return top_rows(found, self.keys, ["distance_m", "_site"], self.k)
+        return found.withColumn("position", F.lit(1))
 
 
 def nearest(
@@ -148,35 +186,23 @@ def nearest(
     """
     if tie_within_m and k != 1:
         raise ValueError("a tolerance for ties needs k=1")
-    by = list(by)
-    keys = [point_id, *by]
-    sites = sites.selectExpr(*by, "x_m", "y_m", f"{site_id} AS _site")
-    found, depth = _candidates(points, sites, point_id, by, k, tie_within_m, single_block_sites)
-    distances = f"transform(_entries, s -> {_length('s.x - x_m', 's.y - y_m')})"
-    found = compute_once(found, {"_distances": F.expr(distances)})
-
-    if k == 1 and not tie_within_m:
-        # A block lists its sites by id, so the first at the least distance wins.
-        first = "INT(array_position(_distances, array_min(_distances))) - 1"
-        found = found.selectExpr("*", f"{first} AS _index", "array_min(_distances) AS distance_m")
-    else:
-        kth = "array_min(_distances)" if k == 1 else f"get(sort_array(_distances), {k - 1})"
-        found = (
-            found.withColumn("_limit", F.expr(f"{kth} + {tie_within_m!r}D"))
-            .selectExpr("*", "posexplode_outer(_distances) AS (_index, distance_m)")
-            .where("(distance_m > _limit) IS NOT TRUE")
-        )
-    found = found.selectExpr(*points.columns, f"_entries[_index].id AS {site_id}", "distance_m")
-
-    if tie_within_m:
-        least = F.min("distance_m").over(Window.partitionBy(*keys))
-        tied = found.withColumn("_beyond", F.col("distance_m") > least + tie_within_m)
-        found = top_rows(tied.where("_beyond IS NOT TRUE").drop("_beyond"), keys, [site_id], 1)
-    elif k > 1 or depth > 1:
-        found = top_rows(found, keys, ["distance_m", site_id], k)
-    else:
-        found = found.withColumn("position", F.lit(1))
-    return found.withColumn("position", F.expr("IF(distance_m IS NULL, NULL, position)"))
+    search = _Search(point_id, list(by), k, tie_within_m)
+    sites = sites.selectExpr(*by, *POINT, f"{site_id} AS _site", f"{_TOP_BLOCK} AS _block")
+    sizes = sites.groupBy(*by).count().selectExpr("max(count)", "sum(count)", "count(*)")
+    largest, total, groups = (figure or 0 for figure in sizes.first())
+    rows = points.withColumn("_block", F.expr(_TOP_BLOCK))
+    branched = largest > single_block_sites
+    if branched:
+        depth = max(2, math.ceil(math.log(largest, min(BRANCHING, single_block_sites))))
+        rows, sites = search.descend(rows, sites, depth, largest, total, groups)
+    listed = sites.withColumn("_entry", F.expr("struct(_site AS id, x_m AS x, y_m AS y)"))
+    found = search.best_of_block(search.open(rows, listed, total))
+    return search.best_of_point(found, branched).selectExpr(
+        *points.columns,
+        f"_site AS {site_id}",
+        "distance_m",
+        "IF(_site IS NULL, NULL, position) AS position",
+    )
 
 
 def nearest_others(

@@ -50,7 +50,8 @@ def with_running_total(
     )
     within = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(*earlier)
     before = F.zeroifnull("_start") + F.coalesce(F.sum(weight).over(within), F.lit(0))
-    return ranges.join(starts, [*by, "_range"]).withColumn("before", before).drop("_range", "_start")
+    shifted = ranges.join(starts, [*by, "_range"]).withColumn("before", before)
+    return shifted.drop("_range", "_start")
 
 
 def value_counts(

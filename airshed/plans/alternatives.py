@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.balance import fan_out, spread
-from airshed.operators.nearest import nearest, nearest_others
+from airshed.operators.nearest import POINT, nearest, nearest_others
 from airshed.operators.proximity import within_radius
-from airshed.plans.readings import STATION_DAY_KEY
+from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
 from airshed.rules import HOURS_PER_DAY, KEY_POLLUTANTS, MIN_COVERAGE_PCT, WHITELIST
 from airshed.session import materialize, together
 
@@ -20,9 +20,7 @@ BLENDED_STATIONS = 3
 ERROR_BAND_M = 250
 LAST_ERROR_BAND_M = 2_000
 
-_POINT = ["x_m", "y_m"]
 _POLLUTANT_DAY = ["pollutant_name", "date"]
-_INSTRUMENT = ["station_id", "pollutant_name"]
 _BACKUPS = ["second", "third", "fourth"]
 
 
@@ -34,8 +32,8 @@ def nearest_measuring(
     k: int = 1,
 ) -> DataFrame:
     """Per school and pollutant, the ``k`` nearest of the stations that have any of the ``days``."""
-    measuring = materialize(days.select(*_INSTRUMENT).distinct().join(sites, "station_id"))
-    points = spread(school_map.selectExpr("school_id", *_POINT, "station_id AS own_station_id"))
+    measuring = materialize(days.select(*INSTRUMENT).distinct().join(sites, "station_id"))
+    points = spread(school_map.selectExpr("school_id", *POINT, "station_id AS own_station_id"))
     wanted = points.withColumn("pollutant_name", F.explode(F.lit(list(pollutants))))
     links = nearest(wanted, measuring, "school_id", "station_id", k=k, by=["pollutant_name"])
     return links.where("station_id IS NOT NULL")
@@ -47,16 +45,18 @@ def _ranked_choices(links: DataFrame) -> DataFrame:
         F.expr(f"max(IF(position = {position}, station_id, NULL)) AS {name}")
         for position, name in enumerate(["station_id", *_BACKUPS], start=1)
     ]
-    return links.groupBy("school_id", *_POINT, "own_station_id", "pollutant_name").agg(*ranked)
+    return links.groupBy("school_id", *POINT, "own_station_id", "pollutant_name").agg(*ranked)
 
 
 def _first_usable_backup(stranded: DataFrame, offered: DataFrame) -> DataFrame:
     """Set ``station_id`` to the nearest backup that has the row's day; null if none has."""
     for backup in _BACKUPS:
-        usable = offered.selectExpr(f"station_id {backup}", *_POLLUTANT_DAY, f"station_id {backup}_ok")
+        usable = offered.selectExpr(
+            f"station_id {backup}", *_POLLUTANT_DAY, f"station_id {backup}_ok"
+        )
         stranded = stranded.join(usable, [backup, *_POLLUTANT_DAY], "left")
     first = F.coalesce(*(f"{backup}_ok" for backup in _BACKUPS)).alias("station_id")
-    return stranded.select("school_id", *_POINT, "own_station_id", *_POLLUTANT_DAY, first)
+    return stranded.select("school_id", *POINT, "own_station_id", *_POLLUTANT_DAY, first)
 
 
 def with_stand_ins(
@@ -76,13 +76,13 @@ def with_stand_ins(
     links = partial(nearest_measuring, values, school_map, sites, pollutants, 1 + len(_BACKUPS))
     offered, choices = together(
         values.sparkSession,
-        lambda: materialize(values.join(sites, "station_id").select(*STATION_DAY_KEY, *_POINT)),
+        lambda: materialize(values.join(sites, "station_id").select(*STATION_DAY_KEY, *POINT)),
         lambda: materialize(_ranked_choices(links())),
     )
     calendar = offered.select(*_POLLUTANT_DAY).distinct()
-    due = fan_out(calendar, choices.select(*_INSTRUMENT).distinct(), ["pollutant_name"])
+    due = fan_out(calendar, choices.select(*INSTRUMENT).distinct(), ["pollutant_name"])
     lacking = materialize(due.join(offered, STATION_DAY_KEY, "left_anti"))
-    stranded = materialize(_first_usable_backup(fan_out(lacking, choices, _INSTRUMENT), offered))
+    stranded = materialize(_first_usable_backup(fan_out(lacking, choices, INSTRUMENT), offered))
     unserved = spread(stranded.where("station_id IS NULL").drop("station_id"))
     searched = nearest(unserved, offered, "school_id", "station_id", by=_POLLUTANT_DAY)
     stand_ins = stranded.where("station_id IS NOT NULL").union(searched.select(stranded.columns))
@@ -90,7 +90,7 @@ def with_stand_ins(
         *("school_id", *_POLLUTANT_DAY, "station_id", "value_agg", "valid_hours"),
         "station_id <> own_station_id AS is_fallback",
     ]
-    usual = fan_out(values, choices, _INSTRUMENT).selectExpr(*columns)
+    usual = fan_out(values, choices, INSTRUMENT).selectExpr(*columns)
     return usual.union(stand_ins.join(values, STATION_DAY_KEY).selectExpr(*columns))
 
 
@@ -107,16 +107,18 @@ def pooled_within_radius(
     Days are pooled once per catchment, and stations or schools at one spot are measured as one.
     """
     catchment = ["digest_1", "digest_2"]
-    spots = sites.groupBy(*_POINT).agg(F.expr("min(station_id) AS spot"))
-    in_range = materialize(within_radius(schools.select(*_POINT).distinct(), spots, "spot", radius_m))
+    spots = sites.groupBy(*POINT).agg(F.expr("min(station_id) AS spot"))
+    in_range = materialize(
+        within_radius(schools.select(*POINT).distinct(), spots, "spot", radius_m)
+    )
     points = materialize(
-        in_range.groupBy(*_POINT).agg(
+        in_range.groupBy(*POINT).agg(
             *(F.expr(f"bit_xor(xxhash64('{name}', spot)) AS {name}") for name in catchment)
         )
     )
     examples = points.groupBy(*catchment).agg(F.expr("min(struct(x_m, y_m)) AS point"))
     spot_days = (
-        daily.join(sites.join(spots, _POINT), "station_id")
+        daily.join(sites.join(spots, POINT), "station_id")
         .groupBy("spot", *_POLLUTANT_DAY)
         .agg(
             F.expr("sum(valid_hours * value_mean) AS total"),
@@ -127,8 +129,8 @@ def pooled_within_radius(
     spot_days, sources, members = together(
         daily.sparkSession,
         lambda: materialize(spot_days),
-        lambda: materialize(examples.select(*catchment, "point.*").join(in_range, _POINT)),
-        lambda: materialize(schools.join(points, _POINT).select("school_id", *catchment)),
+        lambda: materialize(examples.select(*catchment, "point.*").join(in_range, POINT)),
+        lambda: materialize(schools.join(points, POINT).select("school_id", *catchment)),
     )
     figures = {
         "value_agg": "sum(total) / sum(hours)",
@@ -137,7 +139,7 @@ def pooled_within_radius(
         "station_count": "sum(stations)",
     }
     pooled = (
-        fan_out(spot_days, sources.drop(*_POINT), ["spot"])
+        fan_out(spot_days, sources.drop(*POINT), ["spot"])
         .groupBy(*catchment, *_POLLUTANT_DAY)
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         .where(F.col("coverage_pct") >= min_coverage_pct)
@@ -157,7 +159,7 @@ def blended_by_distance(
     combination = [f"station_{slot}" for slot in slots]
     blend = "struct(station_id, pow(greatest(distance_m, 1D), -2) AS weight)"
     blends = materialize(
-        nearest(schools.select("school_id", *_POINT), sites, "school_id", "station_id", k=k)
+        nearest(schools.select("school_id", *POINT), sites, "school_id", "station_id", k=k)
         .groupBy("school_id")
         .agg(F.expr(f"sort_array(collect_list({blend})) AS blend"))
         .selectExpr(
@@ -171,13 +173,18 @@ def blended_by_distance(
     side_by_side = (
         fan_out(usable_days.select(*STATION_DAY_KEY, "value_agg"), sources, ["station_id"])
         .groupBy(*combination, *_POLLUTANT_DAY)
-        .agg(*(F.expr(f"max(IF(slot = {slot}, value_agg, NULL)) AS value_{slot}") for slot in slots))
+        .agg(
+            *(F.expr(f"max(IF(slot = {slot}, value_agg, NULL)) AS value_{slot}") for slot in slots)
+        )
     )
     total = " + ".join(f"coalesce(weight_{slot} * value_{slot}, 0D)" for slot in slots)
     weight = " + ".join(f"IF(value_{slot} IS NULL, 0D, weight_{slot})" for slot in slots)
     count = " + ".join(f"BIGINT(value_{slot} IS NOT NULL)" for slot in slots)
     return fan_out(side_by_side, blends, combination).selectExpr(
-        "school_id", *_POLLUTANT_DAY, f"({total}) / ({weight}) AS value_agg", f"{count} station_count"
+        "school_id",
+        *_POLLUTANT_DAY,
+        f"({total}) / ({weight}) AS value_agg",
+        f"{count} AS station_count",
     )
 
 

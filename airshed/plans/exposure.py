@@ -32,6 +32,11 @@ def school_counts(school_map: DataFrame) -> DataFrame:
     return mapped.groupBy("station_id").agg(F.expr("count(*) AS schools"))
 
 
+def weighted_by_schools(station_rows: DataFrame, school_map: DataFrame) -> DataFrame:
+    """The rows of the stations that serve a school, each standing for that many ``schools``."""
+    return station_rows.join(school_counts(school_map), "station_id")
+
+
 def with_school_count(station_rows: DataFrame, school_map: DataFrame) -> DataFrame:
     """Add the number of ``schools`` that depend on each row's station; 0 if none does."""
     return station_rows.join(school_counts(school_map), "station_id", "left").fillna(0, "schools")

@@ -12,6 +12,8 @@ from airshed.operators.columns import compute_once
 from airshed.operators.expectations import first_that_applies
 from airshed.rules import GEOGRAPHIC_CRS, METRIC_CRS, REGION_METRES, WORLD
 
+HAS_POINT = {"point_in_degrees": WORLD.contains()}
+
 _IS_METRIC = f"_crs = '{METRIC_CRS}'"
 _FAULTS = {
     "missing": "_missing",

@@ -11,7 +11,12 @@ from airshed.functions.text import folded, nan_as_null
 from airshed.operators.expectations import Rules, first_that_applies
 from airshed.operators.ranking import describe, value_counts
 from airshed.plans.readings import IS_WHITELISTED
-from airshed.rules import COMPARISON_DECIMALS, DEFAULT_MAX_VALUE, DEFAULT_MIN_VALUE, MIN_COVERAGE_PCT
+from airshed.rules import (
+    COMPARISON_DECIMALS,
+    DEFAULT_MAX_VALUE,
+    DEFAULT_MIN_VALUE,
+    MIN_COVERAGE_PCT,
+)
 from airshed.session import small_frame, together
 
 IS_OK = "qc_flag = 'ok'"
@@ -42,8 +47,9 @@ def with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
         "max_value": F.expr(f"coalesce(max_value, {DEFAULT_MAX_VALUE}D)"),
     }
     # Nearly all names are tidy already, and looking them up is cheaper than trimming them.
-    name = F.when(F.expr(IS_WHITELISTED), F.col("pollutant_name")).otherwise(folded("pollutant_name"))
-    return rows.join(listed, name == F.col("_name"), "left").withColumns(defaults).drop("_name")
+    name = F.col("pollutant_name")
+    tidy = F.when(F.expr(IS_WHITELISTED), name).otherwise(folded(name))
+    return rows.join(listed, tidy == F.col("_name"), "left").withColumns(defaults).drop("_name")
 
 
 def with_qc_flag(rows: DataFrame, bounds: DataFrame, value: str = "value_agg") -> DataFrame:

@@ -21,7 +21,8 @@ from airshed.sources.inputs import FLAG_COLUMNS, VALUE_COLUMNS, require_columns
 
 SERIES_KEY = ["station_id", "pollutant_code"]
 DAY_KEY = [*SERIES_KEY, "date"]
-STATION_DAY_KEY = ["station_id", "pollutant_name", "date"]
+INSTRUMENT = ["station_id", "pollutant_name"]
+STATION_DAY_KEY = [*INSTRUMENT, "date"]
 LONG_COLUMNS = [*DAY_KEY, "hour", "epoch_s", "value", "validity"]
 DAILY_COLUMNS = [*STATION_DAY_KEY, "valid_hours", "value_mean", "coverage_pct"]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs.exchange import publish_weekly_layers
+from airshed.jobs.maps import publish_weekly_layers
 from airshed.jobs.workspace import Workspace
 from airshed.operators.balance import fan_out
 from airshed.plans import alternatives
@@ -31,7 +31,8 @@ def available_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_features_all_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The styled school layer of every pollutant and week, each with its own colour range."""
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "weekly-layers")
-    return publish_weekly_layers(out, *study.with_school_map(study.station_weeks)).drop("lon", "lat")
+    markers = publish_weekly_layers(out, *study.with_school_map(study.station_weeks))
+    return markers.drop("lon", "lat")
 
 
 def most_exposed_schools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,25 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.calendar import real_date
-from airshed.jobs.workspace import Workspace, figure_lines
-from airshed.models import (
-    day_shapes,
-    drift,
-    forecast,
-    gap_fill,
-    kriging,
-    station_types,
-    surface,
-    validity,
-)
-from airshed.operators.balance import spread
-from airshed.plans.alternatives import nearest_measuring
+from airshed.jobs import training
+from airshed.jobs.workspace import Workspace
+from airshed.models import drift, surface
 from airshed.plans.quality import plausible_hours
 from airshed.plans.readings import has_code
 from airshed.plans.study import Study
 from airshed.rules import DEFAULT_POLLUTANT, NO2_CODE
-from airshed.session import materialize, small_frame, together
+from airshed.sources.inputs import read_input
 
 # By default, models learn from the dates before this one and are applied from it on.
 FIRST_UNSEEN_DATE = date(2025, 3, 1)
@@ -42,9 +31,7 @@ def exposure_surface_smoothing(
 def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A station's missing days, from a line fitted against its nearest measuring neighbour."""
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "gap-fill")
-    days, sites = study.with_sites(study.usable_days)
-    lines = out.write("models/donor_lines", gap_fill.fit_lines(days, sites))
-    return gap_fill.fill_gaps(days, lines)
+    return training.fill_missing_days(out, *study.with_sites(study.usable_days))
 
 
 def next_day_forecast(
@@ -52,68 +39,38 @@ def next_day_forecast(
 ) -> DataFrame:
     """Each station's no2 as forecast the day before, by a model learned from earlier dates."""
     study, out = Study(spark, data_dir, ["no2"]), Workspace.fresh(spark, "forecast")
-    pairs = materialize(forecast.day_pairs(materialize(study.usable_days)))
-    unseen = F.col("date") >= unseen_from
-    model = out.write("models/next_day", forecast.train(pairs.where(~unseen)))
-    forecasts = forecast.predict(pairs.where(unseen), model)
-    errors = forecast.errors(forecasts)
-    out.report("forecast_errors", errors, figure_lines(errors.first()))
-    return forecasts
+    return training.forecast_next_day(out, study.usable_days, unseen_from)
 
 
 def validity_flag_model(
     spark: SparkSession, data_dir: str, unseen_from: date = FIRST_UNSEEN_DATE
 ) -> DataFrame:
     """New hourly values scored for being faulty, by a model learned from earlier flags."""
-    out = Workspace.fresh(spark, "validity")
-    day = real_date("any_num", "mes", "dia")
-    earlier, later = (
-        validity.place_cells(Study(spark, data_dir, condition=period).wide)
-        for period in (day < unseen_from, day >= unseen_from)
-    )
-    seen, unseen = together(
-        spark,
-        lambda: materialize(validity.tally(earlier)),
-        lambda: materialize(validity.tally(later)),
-    )
-    model = out.write("models/validity", validity.train(seen))
-    quality = small_frame(spark, [[validity.area_under_curve(unseen, model)]], "roc_auc double")
-    out.report("validity_quality", quality, figure_lines(quality.first()))
-    return validity.score(later, model)
+    wide = read_input(spark, data_dir, "air_readings_wide")
+    return training.score_validity(Workspace.fresh(spark, "validity"), wide, unseen_from)
 
 
 def station_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's type as told by its no2 rhythm, to fill in or question the listed one."""
     study, out = Study(spark, data_dir, ["no2"]), Workspace.fresh(spark, "station-types")
-    rhythms = materialize(station_types.rhythms(study.supported_days, study.stations))
-    predictions = out.write("station_types", station_types.classify(rhythms))
-    out.write("reports/held_out_accuracy", station_types.accuracy_by_type(predictions))
-    return predictions
+    return training.classify_stations(out, study.supported_days, study.stations)
 
 
 def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete no2 day labelled with one of four typical shapes, such as a rush-hour peak."""
     study = Study(spark, data_dir, condition=has_code(NO2_CODE))
     days = plausible_hours(study.days.withColumn("pollutant_name", F.lit("no2")), study.bounds)
-    labelled, centres = day_shapes.cluster_shapes(materialize(day_shapes.shapes(days)))
-    Workspace.fresh(spark, "day-shapes").write("models/day_shape_centres", centres)
-    return labelled.drop("shape")
+    return training.label_day_shapes(Workspace.fresh(spark, "day-shapes"), days)
 
 
 def kriged_school_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly exposure at each school with a 90% interval, from a spatial model of the stations."""
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "kriging")
     weeks, school_map = study.with_school_map(study.station_weeks)
-    samples, anchored = together(
-        spark,
-        lambda: materialize(kriging.neighbourhoods(weeks, study.sites)),
-        lambda: materialize(nearest_measuring(weeks, school_map, study.sites)),
-    )
-    variograms = out.write("models/variograms", kriging.fit_variograms(spread(samples)))
-    return kriging.estimate(anchored, samples, variograms)
+    return training.krige_schools(out, weeks, school_map, study.sites)
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instruments whose level shifts against their neighbours, with each shift's date and size."""
+    """The date and size of each shift in an instrument's level against its neighbours."""
     study = Study(spark, data_dir)
     return drift.level_shifts(drift.residuals(*study.with_sites(study.usable_days)))

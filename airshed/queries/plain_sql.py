@@ -21,8 +21,9 @@ def _trim(text: str) -> str:
 
 
 def _number(text: str) -> str:
-    value = f"TRY_CAST({_trim(text)} AS DOUBLE)"
-    return f"if(regexp_full_match({_trim(text)}, '{_DECIMAL}') AND isfinite({value}), {value}, NULL)"
+    tidy = _trim(text)
+    value = f"TRY_CAST({tidy} AS DOUBLE)"
+    return f"if(regexp_full_match({tidy}, '{_DECIMAL}') AND isfinite({value}), {value}, NULL)"
 
 
 def _coordinate(text: str) -> str:
@@ -50,5 +51,7 @@ def steps(name: str) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """A query as one statement that needs only the input tables."""
-    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps(name).items())
+    definitions = ",\n".join(
+        f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps(name).items()
+    )
     return f"WITH {definitions}\nSELECT * FROM {name}"

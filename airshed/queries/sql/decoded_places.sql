@@ -9,9 +9,9 @@ WITH bytes AS (
     SELECT
         *,
         [
-            unhex(
-                if(wkb LIKE '00%', w, array_to_string(list_reverse(regexp_extract_all(w, '..')), ''))
-            )::BIT::DOUBLE
+            unhex(if(
+                wkb LIKE '00%', w, array_to_string(list_reverse(regexp_extract_all(w, '..')), '')
+            ))::BIT::DOUBLE
             FOR w IN words
         ] AS axes
     FROM bytes

@@ -5,7 +5,8 @@ WITH RECURSIVE weeks AS (
     GROUP BY ALL
 ), surface AS (
     SELECT
-        0 AS step, year_week, floor(x_m / 500)::BIGINT AS cell_x, floor(y_m / 500)::BIGINT AS cell_y,
+        0 AS step, year_week,
+        floor(x_m / 500)::BIGINT AS cell_x, floor(y_m / 500)::BIGINT AS cell_y,
         avg(value) AS value, 0 AS first_round
     FROM weeks JOIN station_points USING (station_id)
     GROUP BY ALL

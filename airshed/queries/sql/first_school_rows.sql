@@ -19,6 +19,7 @@ SELECT
 FROM directory_points
 CROSS JOIN choice
 LEFT JOIN degrees_of_metres AS d ON x_m = utm_x AND y_m = utm_y
-WHERE CASE geo_source WHEN 'utm_25831' THEN is_utm WHEN 'geo_direct' THEN is_direct ELSE is_swapped END
-    AND lower(municipality) = 'barcelona' AND school_id <> ''
+WHERE lower(municipality) = 'barcelona' AND school_id <> '' AND CASE geo_source
+    WHEN 'utm_25831' THEN is_utm WHEN 'geo_direct' THEN is_direct ELSE is_swapped
+END
 QUALIFY row_number() OVER (PARTITION BY school_id ORDER BY row_id) = 1

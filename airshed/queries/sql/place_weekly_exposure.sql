@@ -9,7 +9,8 @@ WITH links AS (
 )
 SELECT
     feature_id, year_week, layer_name, station_id,
-    sum(valid_hours)::BIGINT AS w_sum, sum(value_mean * valid_hours) / sum(valid_hours) AS value_week
+    sum(valid_hours)::BIGINT AS w_sum,
+    sum(value_mean * valid_hours) / sum(valid_hours) AS value_week
 FROM links JOIN usable_days USING (station_id) JOIN calendar_weeks USING (date)
 WHERE pollutant_name = 'no2'
 GROUP BY ALL

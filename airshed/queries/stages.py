@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import stages
+from airshed.jobs import maps, stages
 from airshed.jobs.run import run_all, run_summary
 from airshed.jobs.validation import validate
 from airshed.jobs.workspace import Held, Workspace
@@ -104,7 +104,7 @@ def qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "qc-report")
     flagged = with_qc_flag(exposure.covered_days(study.daily), study.bounds)
     flagged, school_map = study.with_school_map(flagged)
-    weighted = flagged.join(exposure.school_counts(school_map), "station_id")
+    weighted = exposure.weighted_by_schools(flagged, school_map)
     return stages.publish_quality_report(out, weighted, weight="schools")
 
 
@@ -120,8 +120,8 @@ def school_map_features(
     """The map's school layer: one week's exposure with each marker's colour, size and popup."""
     study, out = Study(spark, data_dir, [pollutant]), Workspace.fresh(spark, "school-layer")
     weekly = exposure.for_schools(*study.with_school_map(study.station_weeks))
-    choices = partial(weekly_exposure, spark, data_dir)
-    return stages.publish_school_layer(out, weekly, study.school_map, pollutant, week, choices)
+    all_weeks = partial(weekly_exposure, spark, data_dir)
+    return maps.publish_school_layer(out, weekly, study.school_map, pollutant, week, all_weeks)
 
 
 def week_select(
@@ -131,14 +131,31 @@ def week_select(
     in_week = readings.is_on(week_dates(week)) if week_label(week) else None
     study, out = Study(spark, data_dir, [pollutant], in_week), Workspace.fresh(spark, "week")
     weekly = exposure.for_schools(*study.with_school_map(study.station_weeks))
-    choices = partial(weekly_exposure, spark, data_dir)
-    return stages.publish_week(out, weekly, study.school_map, pollutant, week, choices)
+    all_weeks = partial(weekly_exposure, spark, data_dir)
+    return maps.publish_week(out, weekly, study.school_map, pollutant, week, all_weeks)
 
 
 def station_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's station layer: one named marker per station."""
     out = Workspace.fresh(spark, "station-layer")
-    return stages.publish_station_layer(out, Study(spark, data_dir).stations)
+    return maps.publish_station_layer(out, Study(spark, data_dir).stations)
+
+
+def map_geojson_export(
+    spark: SparkSession, data_dir: str, pollutant: str = DEFAULT_POLLUTANT, week: str = LATEST_WEEK
+) -> DataFrame:
+    """The school and station markers, written as GeoJSON for a map viewer and read back."""
+    study, out = Study(spark, data_dir, [pollutant]), Workspace.fresh(spark, "geojson")
+    weekly = exposure.for_schools(*study.with_school_map(study.station_weeks))
+    together(
+        spark,
+        lambda: maps.publish_school_layer(out, weekly, study.school_map, pollutant, week),
+        lambda: maps.publish_station_layer(out, study.stations),
+    )
+    return maps.export_geojson(out).selectExpr(
+        *("properties.layer", "id", "geometry.coordinates[0] lon", "geometry.coordinates[1] lat"),
+        *("properties.name", "properties.value_week", "properties.fill_color", "properties.radius"),
+    )
 
 
 def exposure_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,16 +22,16 @@ def _stream_and_school_map(study: Study) -> list[DataFrame]:
 
 def stream_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean hourly table that results from streaming the wide rows, late ones included."""
-    out = Workspace.fresh(spark, "stream-hourly")
-    catch_up(readings.follow_hourly(replay(spark, data_dir, _WIDE), out))
-    return ReadingStore(out).readings().drop("validity")
+    store = ReadingStore(Workspace.fresh(spark, "stream-hourly"))
+    catch_up(readings.follow_hourly(replay(spark, data_dir, _WIDE), store))
+    return store.readings().drop("validity")
 
 
 def stream_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily means that result from streaming the wide rows, corrected as late hours arrive."""
-    study, out = Study(spark, data_dir), Workspace.fresh(spark, "stream-daily")
-    catch_up(readings.follow_daily(replay(spark, data_dir, _WIDE), out, study.codes))
-    return ReadingStore(out).daily()
+    study, store = Study(spark, data_dir), ReadingStore(Workspace.fresh(spark, "stream-daily"))
+    catch_up(readings.follow_daily(replay(spark, data_dir, _WIDE), store, study.codes))
+    return store.daily()
 
 
 def stream_weekly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,9 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """A board of each instrument's newest streamed reading, and whether it has gone silent."""
     out = Workspace.fresh(spark, "stream-board")
     catch_up(readings.follow_latest(replay(spark, data_dir, _WIDE), out))
-    return out.read(readings.BOARD).select(*SERIES_KEY, "date", "hour", "epoch_s", "value", "silent")
+    return out.read(readings.BOARD).select(
+        *SERIES_KEY, "date", "hour", "epoch_s", "value", "silent"
+    )
 
 
 def stream_csv_inbox(spark: SparkSession, data_dir: str) -> DataFrame:

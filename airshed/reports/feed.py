@@ -37,7 +37,9 @@ def audit_cells(wide: DataFrame) -> DataFrame:
     winners = readings.clean_days(_repeated_rows(wide)).select(*DAY_KEY, "origins")
     cells = (
         readings.with_day_key(wide)
-        .selectExpr("row_id", *DAY_KEY, f"{readings.RAW_VALUES} texts", f"{readings.RAW_FLAGS} flags")
+        .selectExpr(
+            "row_id", *DAY_KEY, f"{readings.RAW_VALUES} texts", f"{readings.RAW_FLAGS} flags"
+        )
         .join(winners, DAY_KEY, "left")
         .selectExpr("*", "posexplode_outer(texts) AS (hour, value_raw)")
         .withColumn("flag_raw", F.expr("flags[hour]"))

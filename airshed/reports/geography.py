@@ -47,7 +47,10 @@ def coordinate_agreement(
     directory: DataFrame, tolerance_m: float = COORDINATE_TOLERANCE_M
 ) -> DataFrame:
     """Each plausible metric point beside the row's geographic one, both converted to the other."""
-    orders = {"direct": schools.PLAUSIBLE[schools.DIRECT], "swapped": schools.PLAUSIBLE[schools.SWAPPED]}
+    orders = {
+        "direct": schools.PLAUSIBLE[schools.DIRECT],
+        "swapped": schools.PLAUSIBLE[schools.SWAPPED],
+    }
     rows = (
         schools.with_numeric_coordinates(directory)
         .where(schools.PLAUSIBLE[schools.METRIC])

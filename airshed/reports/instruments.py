@@ -25,7 +25,9 @@ MIN_OUTAGE_HOURS = HOURS_PER_DAY - MIN_COVERED_HOURS + 1
 MIN_STUCK_HOURS = 12
 
 
-def unmeasured_pollutants(measured: DataFrame, sites: DataFrame, school_map: DataFrame) -> DataFrame:
+def unmeasured_pollutants(
+    measured: DataFrame, sites: DataFrame, school_map: DataFrame
+) -> DataFrame:
     """Each station's key pollutants without any reading, and the schools left without them.
 
     ``measured`` lists the stations and pollutants that have readings; pass a stored frame.

@@ -8,19 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import is_weekend, week_start, year_month, year_week
 from airshed.functions.text import or_empty, trimmed
 from airshed.operators.balance import fan_out
+from airshed.operators.expectations import first_that_applies
 from airshed.operators.hourly import value_count, value_sum
 from airshed.operators.proximity import CELL, grid_cell
 from airshed.operators.ranking import approximate_quantiles, top_rows
 from airshed.plans.exposure import for_schools, is_covered, school_counts
 from airshed.plans.layers import LAYER_KEY
 from airshed.plans.quality import REPORT_QUANTILES, plausible_hours, with_limit_test
-from airshed.plans.readings import STATION_DAY_KEY
+from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
 from airshed.plans.stations import first_listing
 from airshed.rules import COMPARISON_DECIMALS, DAILY_LIMITS
 
@@ -28,12 +29,10 @@ LESSON_HOURS = range(9, 17)
 MIN_LESSON_READINGS = 6
 GRID_SIDE_M = 500.0
 
-_INSTRUMENT = ["station_id", "pollutant_name"]
-
 
 def days_with_data(daily: DataFrame) -> DataFrame:
     """Per station and pollutant, the days with any reading and those with enough of them."""
-    return daily.groupBy(*_INSTRUMENT).agg(
+    return daily.groupBy(*INSTRUMENT).agg(
         F.expr("count(*) AS days_with_data"),
         F.expr(f"count_if({is_covered()}) AS days_covered"),
         F.expr("min(date) AS first_date"),
@@ -46,7 +45,7 @@ def exceedances(usable_days: DataFrame, limits: Mapping[str, float] = DAILY_LIMI
     worst = f"struct(round(value_agg, {COMPARISON_DECIMALS}), -unix_date(date))"
     return (
         with_limit_test(usable_days, limits)
-        .groupBy(*_INSTRUMENT)
+        .groupBy(*INSTRUMENT)
         .agg(
             F.expr("count(*) AS days"),
             F.expr("count_if(over_limit) AS days_over"),
@@ -70,7 +69,7 @@ def lesson_time_weeks(days: DataFrame, bounds: DataFrame) -> DataFrame:
             F.expr("max(array_max(hourly)) AS peak"),
         )
         .where(f"readings >= {MIN_LESSON_READINGS}")
-        .groupBy(*_INSTRUMENT, year_week("date").alias("year_week"))
+        .groupBy(*INSTRUMENT, year_week("date").alias("year_week"))
         .agg(
             F.expr("count(*) AS days"),
             F.expr("sum(readings) AS readings"),
@@ -82,8 +81,9 @@ def lesson_time_weeks(days: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def mappable_weeks(usable_days: DataFrame, school_map: DataFrame) -> DataFrame:
     """The pollutants and weeks for which any school has a value, and how complete each is."""
+    latest = F.max("week_start").over(Window.partitionBy("pollutant_name"))
     return (
-        usable_days.groupBy(*_INSTRUMENT, week_start("date").alias("week_start"))
+        usable_days.groupBy(*INSTRUMENT, week_start("date").alias("week_start"))
         .agg(F.expr("bit_or(shiftleft(1, weekday(date))) AS weekdays"))
         .join(school_counts(school_map), "station_id")
         .groupBy("pollutant_name", year_week("week_start").alias("year_week"), "week_start")
@@ -92,7 +92,7 @@ def mappable_weeks(usable_days: DataFrame, school_map: DataFrame) -> DataFrame:
             F.expr("BIGINT(bit_count(bit_or(weekdays))) AS days"),
             F.expr("sum(schools * bit_count(weekdays)) AS school_days"),
         )
-        .selectExpr("*", "week_start = max(week_start) OVER (PARTITION BY pollutant_name) is_latest")
+        .withColumn("is_latest", F.col("week_start") == latest)
     )
 
 
@@ -109,10 +109,9 @@ def most_exposed(station_weeks: DataFrame, school_map: DataFrame, count: int = 1
         .groupBy(*LAYER_KEY, "level")
         .agg(F.expr("sum(schools) AS tied_schools"))
     )
-    contenders = top_rows(school_map, ["station_id"], ["school_id"], count)
-    ranked = top_rows(
-        for_schools(weeks, contenders, "school_name"), LAYER_KEY, [F.desc("level"), "school_id"], count
-    )
+    first_schools = top_rows(school_map, ["station_id"], ["school_id"], count)
+    contenders = for_schools(weeks, first_schools, "school_name")
+    ranked = top_rows(contenders, LAYER_KEY, [F.desc("level"), "school_id"], count)
     return ranked.join(ties, [*LAYER_KEY, "level"]).select(
         *LAYER_KEY, "position", "school_id", "school_name", "value_week", "tied_schools"
     )
@@ -139,7 +138,7 @@ def grid_exposure(
 
 def station_months(usable_days: DataFrame) -> DataFrame:
     """Each station's days, hours and hours-weighted total per pollutant and calendar month."""
-    return usable_days.groupBy(*_INSTRUMENT, year_month("date").alias("month")).agg(
+    return usable_days.groupBy(*INSTRUMENT, year_month("date").alias("month")).agg(
         F.expr("count(*) AS days"),
         F.expr("sum(valid_hours) AS hours"),
         F.expr("sum(valid_hours * value_agg) AS total"),
@@ -155,12 +154,12 @@ def district_rollup(months: DataFrame, school_map: DataFrame, stations: DataFram
     )
     overall = ["pollutant_name", "month"]
     finest = ["district", "neighbourhood", *overall]
-    level = "elt(1 + grouping(district) + grouping(neighbourhood), 'neighbourhood', 'district', 'all')"
+    rolled_up = {"all": "grouping(district) = 1", "district": "grouping(neighbourhood) = 1"}
     return (
         months.join(school_counts(school_map).join(areas, "station_id"), "station_id")
         .groupingSets([finest, ["district", *overall], overall], *finest)
         .agg(
-            F.expr(f"{level} AS level"),
+            first_that_applies(rolled_up, "neighbourhood").alias("level"),
             F.expr("sum(schools) AS schools"),
             F.expr("sum(schools * days) AS school_days"),
             F.expr("sum(schools * total) / sum(schools * hours) AS value_mean"),

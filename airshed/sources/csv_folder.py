@@ -88,7 +88,9 @@ def read_csv_folder(
         numbered = lines.join(splits.where("splittable"), ["path", "split"]).withColumn(
             "record_no", F.expr("position + shift")
         )
-        unsplit = [row.path for row in splits.where("NOT splittable").select("path").distinct().collect()]
+        unsplit = [
+            row.path for row in splits.where("NOT splittable").select("path").distinct().collect()
+        ]
         whole = stored.where(small | F.col("_metadata.file_path").isin(unsplit))
         headers = numbered.where("record_no = 0").select("path", "line", "is_utf8")
         contents = whole.selectExpr(*columns).union(materialize(headers))

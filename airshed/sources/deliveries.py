@@ -187,7 +187,7 @@ class Deliveries:
         )
 
     def parse(self) -> Records:
-        """Cut the files into records, share these out whatever their file's size, and store them."""
+        """Cut the files into records, share these out evenly over the tasks, and store them."""
         cut = _per_separator(lambda s: F.regexp_extract_all("text", F.lit(_record_pattern(s)), 0))
         texts = F.when(F.expr("status = 'ok'"), cut).otherwise(F.expr("array('')"))
         records = (
@@ -199,7 +199,9 @@ class Deliveries:
         if self.bodies is not None:
             headers = _layouts(self.files.where("is_utf8 IS NOT NULL")).where("status = 'ok'")
             lines = self.bodies.join(materialize(headers), "file_id")
-            records = records.union(lines.withColumn("record", _decoded("line")).select(records.columns))
+            records = records.union(
+                lines.withColumn("record", _decoded("line")).select(records.columns)
+            )
         fields = _per_separator(lambda separator: _fields(F.col("record"), separator))
         parsed = records.withColumn("fields", fields).selectExpr(
             *("file_id", "file_name", "kind", "status", "missing_names"),

@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has that file or subfolder."""
+        return self._fs.exists(self._child(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The visible entries of a subfolder in name order; none if it does not exist."""
         folder = self._child(subfolder)

@@ -1,4 +1,4 @@
-"""Published tables: folders of Parquet or CSV files that change whole or not at all.
+"""Published tables: folders of Parquet, CSV or JSON files that change whole or not at all.
 
 Spark writes every result to a new folder. Publishing then adds one small numbered file that
 names the folders making up the table::
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -25,13 +26,13 @@ from pyspark.sql.types import StructType
 
 from airshed.sources.files import Folder
 
-_VERSIONS = "_versions"
 _PART = "part"
 _WHOLE = ""
 
 # CSV as in RFC 4180, so that padding, quotes and line breaks inside fields survive.
 _FORMAT_OPTIONS = {
     "parquet": {},
+    "json": {},
     "csv": {
         "header": True,
         "escape": '"',
@@ -43,6 +44,10 @@ _FORMAT_OPTIONS = {
 }
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:08d}.json"
+
+
 class NotPublished(LookupError):
     """A table was asked for that has no published version."""
 
@@ -66,8 +71,15 @@ class Table:
         self.folder = Folder(spark, path)
 
     def _latest_number(self) -> int:
-        names = self.folder.names(_VERSIONS)
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.has(_version_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def exists(self) -> bool:
         """Whether any version is published."""
@@ -78,14 +90,16 @@ class Table:
         number = number or self._latest_number()
         if not number:
             raise NotPublished(f"no table is published at {self.folder.path}")
-        return Version(**json.loads(self.folder.read_text(f"{_VERSIONS}/{number:08d}.json")))
+        return Version(**json.loads(self.folder.read_text(_version_file(number))))
 
     def notes(self) -> Mapping[str, Any]:
         """What the writer of the latest version recorded; nothing if there is none."""
         number = self._latest_number()
         return self.version(number).notes if number else {}
 
-    def read(self, version: Version | None = None, parts: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, version: Version | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
         """The rows of a version, by default the latest, or only of some of its parts."""
         version = version or self.version()
         schema = StructType.fromJson(version.schema)
@@ -97,6 +111,17 @@ class Table:
         reader = self.spark.read.format(version.format).schema(schema)
         return reader.load(paths, **_FORMAT_OPTIONS[version.format])
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the latest versions uses, for a retention job to remove.
+
+        Unpublished drafts are among them, so ask only while the table is not being written.
+        """
+        latest = self._latest_number()
+        kept = (self.version(n) for n in range(latest, max(0, latest - keep_versions), -1))
+        used = {folder.split("/")[0] for version in kept for folder in version.parts.values()}
+        unused = (name for name in self.folder.names() if name not in used)
+        return [f"{self.folder.path}/{name}" for name in unused if name.startswith("data-")]
+
     def draft(
         self, frame: DataFrame, part: Column | None = None, format: str = "parquet"
     ) -> Version:
@@ -122,7 +147,7 @@ class Table:
         """Make a draft the table's content; fail if another version was published meanwhile."""
         version = replace(draft, notes=notes)
         description = json.dumps(asdict(version), default=str)
-        self.folder.create_text(f"{_VERSIONS}/{version.number:08d}.json", description)
+        self.folder.create_text(_version_file(version.number), description)
         return version
 
     def write(

@@ -2,7 +2,8 @@
 
 A row counts however late it is, so no watermark could ever release state. The history is
 therefore kept in the published tables, of which a batch rewrites only the weeks it touches.
-Each function returns a writer; start it with a trigger, or pass it to ``inbox.catch_up``.
+Each function returns a writer; start it with a trigger, or pass it to ``inbox.catch_up``. A table
+has one writer at a time, so jobs that run side by side need a workspace each.
 """
 
 from __future__ import annotations
@@ -31,28 +32,27 @@ def _merge(store: ReadingStore, delivered: DataFrame) -> list[str]:
     return store.merge(merge_copies(delivered, readings.DAY_KEY))
 
 
-def follow_hourly(wide: DataFrame, out: Workspace) -> DataStreamWriter:
+def follow_hourly(wide: DataFrame, store: ReadingStore) -> DataStreamWriter:
     """Keep the hourly table current; quarantine rows without a station, code or date."""
-    store, quarantine = ReadingStore(out), out.table(f"quarantine/{HOURLY}")
+    quarantine = store.out.table(f"quarantine/{HOURLY}")
 
     def load(batch: DataFrame, number: int) -> None:
         together(
-            out.spark,
+            store.out.spark,
             lambda: _merge(store, readings.delivered_days(batch)),
             lambda: quarantine.write_part(readings.unusable_rows(batch), f"batch-{number}"),
         )
 
-    return for_each_batch(wide, out, HOURLY, load)
+    return for_each_batch(wide, store.out, HOURLY, load)
 
 
-def follow_daily(wide: DataFrame, out: Workspace, codes: DataFrame) -> DataStreamWriter:
+def follow_daily(wide: DataFrame, store: ReadingStore, codes: DataFrame) -> DataStreamWriter:
     """Keep the hourly and the daily table current, correcting days when late hours arrive."""
-    store = ReadingStore(out)
 
     def load(batch: DataFrame, _number: int) -> None:
         store.refresh_daily(_merge(store, batch), codes)
 
-    return for_each_batch(readings.delivered_days(wide), out, DAILY, load)
+    return for_each_batch(readings.delivered_days(wide), store.out, DAILY, load)
 
 
 def follow_weekly_exposure(
@@ -116,7 +116,9 @@ def follow_latest(wide: DataFrame, out: Workspace) -> DataStreamWriter:
         days.where("hours > 0")
         .withColumn("hour", last_hour("hours"))
         .groupBy(*readings.SERIES_KEY)
-        .agg(F.expr("max(struct(date, hour, ~row_id AS earliest, hourly[hour] AS value)) AS newest"))
+        .agg(
+            F.expr("max(struct(date, hour, ~row_id AS earliest, hourly[hour] AS value)) AS newest")
+        )
         .select(*readings.SERIES_KEY, "newest.date", "newest.hour", "newest.value")
         .withColumn("epoch_s", local_epoch("date", "hour"))
     )

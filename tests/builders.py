@@ -32,7 +32,7 @@ def _hours(cells) -> list[str | None]:
 
 
 def wide_row(station="1", code="8", day=MONDAY, values=10, flags="V", **others) -> dict:
-    """A delivered day. One value or flag stands for all hours; a short list is padded with nulls."""
+    """A delivered day. One value or flag stands for all hours; a short list ends in nulls."""
     year, month, day_of_month = day.timetuple()[:3] if isinstance(day, date) else day
     return {
         "source_file": "air.csv",

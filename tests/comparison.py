@@ -49,6 +49,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-6, err_msg=name)
         elif not found.equals(wanted):
             row = next(i for i in range(len(found)) if found[i] != wanted[i])
-            raise AssertionError(
-                f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
-            )
+            ours, theirs = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name}: {ours} != {theirs}")

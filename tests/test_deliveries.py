@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airshed.cli import main
-from airshed.jobs import exchange, ingest
+from airshed.jobs import exchange, ingest, maps
 from airshed.plans.study import Study
 from airshed.queries import exchange as queries
 from airshed.sources.csv_folder import read_csv_folder
@@ -49,7 +49,9 @@ def read_by_hand(file_id: int, kind: str, file_bytes: bytes | None, **_) -> Deli
     missing, separator, header, rows = min(readings)
     if missing:
         return Delivered(file_id, kind, "missing_columns", encoding, separator, missing)
-    columns = {header.index(name): to for name, to in HEADERS.get(kind, {}).items() if name in header}
+    columns = {
+        header.index(name): to for name, to in HEADERS.get(kind, {}).items() if name in header
+    }
     records = {
         number: {columns[i]: value or None for i, value in enumerate(row) if i in columns}
         for number, row in enumerate(rows, start=1)
@@ -83,8 +85,12 @@ class ByHand:
             scratch / "all",
             pollutant_bounds=pq.read_table(f"{data_dir}/pollutant_bounds.parquet").to_pylist(),
             station_catalog=[record for *_, record in self.records("stations")],
-            air_readings_wide=[with_integer_date(record) for *_, record in self.records("readings")],
-            school_directory=[school_row(key, s["lon"], s["lat"]) for key, s in self.schools.items()],
+            air_readings_wide=[
+                with_integer_date(record) for *_, record in self.records("readings")
+            ],
+            school_directory=[
+                school_row(key, s["lon"], s["lat"]) for key, s in self.schools.items()
+            ],
         )
         self.results = PlainResults(folder)
 
@@ -181,9 +187,16 @@ def test_the_precheck_names_missing_columns_and_kinds(spark, out):
         delivery("schools", csv_bytes("schools", [])),
     ]
     findings = ingest.precheck(out, delivered(spark, files))
-    assert rows_of(findings, "file_id", "missing_names") == [(1, ["Nom_districte", "Nom_barri"]), (2, [])]
+    assert rows_of(findings, "file_id", "missing_names") == [
+        (1, ["Nom_districte", "Nom_barri"]),
+        (2, []),
+    ]
     violations = out.table("reports/precheck").notes()["violations"]
-    assert violations == {"stations_file_usable": 1, "schools_file_usable": 0, "readings_file_usable": 1}
+    assert violations == {
+        "stations_file_usable": 1,
+        "schools_file_usable": 0,
+        "readings_file_usable": 1,
+    }
 
 
 def test_a_folder_of_raw_files_becomes_clean_exposure(spark, tmp_path, out):
@@ -215,14 +228,14 @@ def test_each_exported_file_is_sorted(spark, small_dir, out):
     assert len(files) == 2
     for file in files:
         header, *rows = csv.reader(file.read_text().splitlines())
-        assert ",".join(header) == "station_id,pollutant_code,pollutant_name,datetime,value,validity"
+        assert header == "station_id pollutant_code pollutant_name datetime value validity".split()
         assert [row[:4] for row in rows] == sorted(row[:4] for row in rows)
 
 
 def test_one_weekly_layer_is_read_from_its_own_files(spark, small_dir, out):
     study = Study(spark, small_dir, ["no2", "no"])
-    markers = exchange.publish_weekly_layers(out, *study.with_school_map(study.station_weeks))
-    layer = exchange.read_weekly_layer(out, "no2", "2025-01")
+    markers = maps.publish_weekly_layers(out, *study.with_school_map(study.station_weeks))
+    layer = maps.read_weekly_layer(out, "no2", "2025-01")
     assert_same_rows(layer, markers.where("pollutant_name = 'no2' AND year_week = '2025-W01'"))
     assert len(layer.inputFiles()) == 1
-    assert exchange.read_weekly_layer(out, "no2", "latest").first().year_week == "2025-W14"
+    assert maps.read_weekly_layer(out, "no2", "latest").first().year_week == "2025-W14"

@@ -49,7 +49,14 @@ def test_text_is_cleaned_as_listed(spark, function):
 
 
 def test_only_real_dates_are_made(spark):
-    parts = [(2024, 2, 29), (2025, 2, 29), (2025, 13, 1), (None, 1, 1), (0, 1, 1), (2**31 - 1, 1, 1)]
+    parts = [
+        (2024, 2, 29),
+        (2025, 2, 29),
+        (2025, 13, 1),
+        (None, 1, 1),
+        (0, 1, 1),
+        (2**31 - 1, 1, 1),
+    ]
     found = evaluated(spark, calendar.real_date("y", "m", "d"), "y int, m int, d int", *parts)
     assert found == [date(2024, 2, 29)] + [None] * 5
 
@@ -103,7 +110,9 @@ def test_projection_of_a_known_point_and_back(spark):
 
 
 def test_every_point_on_earth_has_finite_metres(spark):
-    corners = [(lon, lat) for lon in (-180.0, -87.0, 0.0, 93.0, 180.0) for lat in (-90.0, 0.0, 90.0)]
+    corners = [
+        (lon, lat) for lon in (-180.0, -87.0, 0.0, 93.0, 180.0) for lat in (-90.0, 0.0, 90.0)
+    ]
     metric = with_metres(small_frame(spark, corners, "lon double, lat double"))
     assert np.isfinite(metric.toPandas().to_numpy()).all()
 

@@ -30,7 +30,8 @@ def test_the_forecast_beats_repeating_the_day_before(spark, plain, medium_dir):
     }
     assert {(r.station_id, r.date): (r.actual, r.previous) for r in found.itertuples()} == expected
     assert (found.predicted >= 0).all()
-    assert (found.predicted - found.actual).abs().mean() < (found.previous - found.actual).abs().mean()
+    errors = found[["predicted", "previous"]].sub(found.actual, axis=0).abs().mean()
+    assert errors.predicted < errors.previous
 
 
 def test_a_forecast_ignores_its_own_day_and_without_history_repeats_the_last(spark, tmp_path):
@@ -95,7 +96,8 @@ def test_a_station_is_never_told_its_own_type(spark):
 
 
 def test_day_shapes_form_four_tight_clusters(spark, plain, medium_dir):
-    found = models.day_shape_clusters(spark, medium_dir).toPandas().set_index(["station_id", "date"])
+    found = models.day_shape_clusters(spark, medium_dir).toPandas()
+    found = found.set_index(["station_id", "date"])
     hours = plain(medium_dir).frame("plausible_readings").query("pollutant_code == '8'")
     days = hours.pivot(index=["station_id", "date"], columns="hour", values="value").dropna()
     days = days[days.mean(axis=1) > 0]
@@ -133,7 +135,9 @@ def test_planted_shifts_are_found_and_shared_weather_is_not(spark):
         for (station, day), value in np.ndenumerate(logs)
         if (station + day) % 11
     ]
-    days = small_frame(spark, rows, "station_id string, pollutant_name string, date date, value_agg double")
+    days = small_frame(
+        spark, rows, "station_id string, pollutant_name string, date date, value_agg double"
+    )
     sites = small_frame(spark, [(str(n), 300.0 * n, 0.0) for n in range(12)], SITES)
     shifts = drift.level_shifts(drift.residuals(days, sites))
     shifts = shifts.withColumn("day", F.datediff("shift_date", F.lit(MONDAY)))

@@ -47,7 +47,9 @@ def test_merging_in_overlapping_steps_keeps_the_first_value_of_each_hour(spark,
             if value is not None:
                 expected.setdefault((key, hour), (value, row_id))
     schema = "key string, row_id bigint, hourly array<double>"
-    late, early = (merge_copies(small_frame(spark, part, schema), ["key"]) for part in (rows[1:], rows[:2]))
+    late, early = (
+        merge_copies(small_frame(spark, part, schema), ["key"]) for part in (rows[1:], rows[:2])
+    )
     merged = hour_values(merge_copies(late.union(early), ["key"])).collect()
     assert {(row.key, row.hour): (row.value, row.origins[row.hour]) for row in merged} == expected
 
@@ -102,7 +104,9 @@ def test_a_null_breaks_a_rule_and_a_row_gets_its_first_fault(spark):
 
 
 def test_a_crowded_key_is_joined_whole_but_in_many_tasks(spark, no_broadcast, fixed_partitions):
-    members = spark.range(3000).selectExpr("id AS member", "IF(id < 2500, 0, nullif(id % 9, 8)) key")
+    members = spark.range(3000).selectExpr(
+        "id AS member", "IF(id < 2500, 0, nullif(id % 9, 8)) key"
+    )
     rows = spark.range(50).selectExpr("id AS day", "nullif(id % 10, 7) AS key")
     expected = rows_of(rows.join(members, "key"))
     assert rows_of(fan_out(rows, members, ["key"])) == expected

@@ -53,7 +53,12 @@ def test_points_are_not_shuffled_to_find_the_nearest_of_few_sites(spark, small_d
 
 @pytest.mark.parametrize(
     "name",
-    ["most_exposed_schools", "exposure_buffer_daily", "exposure_idw_daily", "exposure_fallback_daily"],
+    [
+        "most_exposed_schools",
+        "exposure_buffer_daily",
+        "exposure_idw_daily",
+        "exposure_fallback_daily",
+    ],
 )
 def test_large_tables_need_no_pairing_of_all_rows(
     spark, awkward_dir, plain, plan_of, no_broadcast, large_inputs, name

@@ -1,4 +1,4 @@
-"""Every named query, on delivered, awkward and empty inputs, against its plain SQL if it has any."""
+"""Every named query, on delivered, awkward and empty inputs, against any plain SQL it has."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -47,6 +48,15 @@ def test_a_run_rebuilds_only_what_is_missing_or_out_of_date(spark, tmp_path, out
     assert stages_built_in(out, 2) == [7, 8, 9, 10, 11, 12, 13]
     assert recorded_checks(out).where("NOT passed").isEmpty()
     assert main(["validate", out.path]) == 0
+    exported = Path(out.path, "exports/map").rglob("part-*.json")
+    features = [json.loads(line) for file in exported for line in file.read_text().splitlines()]
+    assert len(features) == 303
+    assert {
+        "type": "Feature",
+        "id": "1",
+        "geometry": {"type": "Point", "coordinates": [2.1, 41.39]},
+        "properties": {"layer": "stations", "name": "", "popup": "Station 1"},
+    } in features
 
     run_all(spark, inputs, out.path)
     assert stages_built_in(out, 3) == []

@@ -8,14 +8,22 @@ from pathlib import Path
 
 import pytest
 
-from airshed.jobs import stages
+from airshed.jobs import maps, stages
 from airshed.jobs.workspace import ChecksFailed
 from airshed.plans import layers, readings
 from airshed.plans.quality import with_qc_flag
 from airshed.plans.stations import screen_stations
 from airshed.session import small_frame
 from airshed.sources.inputs import InputError
-from tests.builders import MONDAY, input_frame, rows_of, school_row, station_row, wide_frame, wide_row
+from tests.builders import (
+    MONDAY,
+    input_frame,
+    rows_of,
+    school_row,
+    station_row,
+    wide_frame,
+    wide_row,
+)
 
 
 def counts(out, table):
@@ -23,7 +31,9 @@ def counts(out, table):
 
 
 def failed(out, table):
-    return {check: count for check, count in out.table(table).notes()["violations"].items() if count}
+    return {
+        check: count for check, count in out.table(table).notes()["violations"].items() if count
+    }
 
 
 def long_table(spark, *rows):
@@ -45,7 +55,11 @@ def test_stations_are_kept_or_quarantined_with_a_reason(spark, out):
     reasons = ["no_station_id", "unreadable_coordinates", "out_of_range"]
     quarantine = out.read("quarantine/stations_clean")
     assert rows_of(quarantine, "row_id", "reason") == list(enumerate(reasons, start=2))
-    assert counts(out, "stations_clean") == {"rows": 2, "input_rows": 5, **dict.fromkeys(reasons, 1)}
+    assert counts(out, "stations_clean") == {
+        "rows": 2,
+        "input_rows": 5,
+        **dict.fromkeys(reasons, 1),
+    }
 
 
 @pytest.mark.parametrize(
@@ -57,7 +71,9 @@ def test_stations_are_kept_or_quarantined_with_a_reason(spark, out):
         (0, 2, 3, "geo_swapped", 1.0),
     ],
 )
-def test_one_coordinate_source_serves_the_directory(spark, out, metric, direct, swapped, source, lon):
+def test_one_coordinate_source_serves_the_directory(
+    spark, out, metric, direct, swapped, source, lon
+):
     rows = (
         [school_row("01", 2, 41, utm_x="500000,0", utm_y="4580000")] * metric
         + [school_row("01", 2, 41)] * direct
@@ -68,7 +84,8 @@ def test_one_coordinate_source_serves_the_directory(spark, out, metric, direct,
 
 
 def test_schools_of_the_chosen_municipality(spark, out):
-    rows = [school_row(school, nom_municipi=" GIRONA") for school in ("1", " 1", " ")] + [school_row()]
+    rows = [school_row(school, nom_municipi=" GIRONA") for school in ("1", " 1", " ")]
+    rows.append(school_row())
     schools = stages.publish_schools(out, input_frame(spark, "school_directory", rows), "Girona")
     assert rows_of(schools, "school_id", "row_id") == [("1", 1)]
     assert rows_of(out.read("quarantine/schools_clean"), "row_id") == [(3,)]
@@ -88,7 +105,13 @@ def test_the_first_passing_copy_of_an_hour_wins(spark, out):
     assert rows_of(published, "hour", "value") == [(0, 1.0), (1, 6.0), (2, 7.0), (3, 8.0)]
     quarantine = out.read("quarantine/readings_long")
     assert rows_of(quarantine, "row_id", "reason") == [(3, "no_key"), (4, "bad_date")]
-    reported = {"input_rows": 4, "passing_cells": 5, "duplicates_removed": 1, "stations": 1, "codes": 1}
+    reported = {
+        "input_rows": 4,
+        "passing_cells": 5,
+        "duplicates_removed": 1,
+        "stations": 1,
+        "codes": 1,
+    }
     assert counts(out, "readings_long").items() >= reported.items()
     assert not failed(out, "readings_long")
 
@@ -120,7 +143,9 @@ def test_unknown_stations_are_quarantined_or_stop_a_strict_run(spark, out):
     assert not Path(out.path).exists()
     assert stages.publish_located_readings(out, table, stations).count() == 1
     assert failed(out, "readings_with_coords") == {"readings_have_station": 12}
-    assert counts(out, "readings_with_coords")["unmatched_ids"] == [f"{n:02d}" for n in range(1, 11)]
+    assert counts(out, "readings_with_coords")["unmatched_ids"] == [
+        f"{n:02d}" for n in range(1, 11)
+    ]
 
 
 def test_readings_without_names_are_averaged_by_code(spark, out):
@@ -172,11 +197,11 @@ def test_the_school_layer_checks_its_points_and_names_other_choices(spark, out):
         ("01", "o3", "2025-W02", 4.0),
     )
     schools = small_frame(spark, [("01", 9.0, 41.0)], "school_id string, lon double, lat double")
-    layer = stages.publish_school_layer(out, weekly, schools)
+    layer = maps.publish_school_layer(out, weekly, schools)
     assert rows_of(layer, "popup") == [("School 01: no2 averaged 12.35 in 2025-W01",)]
     assert failed(out, "school_map_features") == {"map_extent": 1, "one_point_per_value": 1}
-    stages.publish_school_layer(out, weekly, schools, "pm10")
+    maps.publish_school_layer(out, weekly, schools, "pm10")
     assert counts(out, "school_map_features")["available_pollutants"] == ["no2", "o3"]
-    stages.publish_school_layer(out, weekly, schools, "no2", "2025-02")
+    maps.publish_school_layer(out, weekly, schools, "no2", "2025-02")
     assert counts(out, "school_map_features")["available_weeks"] == ["2024-W52", "2025-W01"]
     assert failed(out, "school_map_features") == {"map_not_empty": 1}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,7 +30,8 @@ def test_a_missing_input_or_required_column_stops_the_read(spark, tmp_path):
     with pytest.raises(InputError, match="lacks the columns latitud, nom_barri$"):
         read_input(spark, tmp_path, "station_catalog")
     pq.write_table(catalog.drop_columns(["zqa"]), path)
-    assert rows_of(read_input(spark, tmp_path, "station_catalog"), "estacio", "zqa") == [("1", None)]
+    read = read_input(spark, tmp_path, "station_catalog")
+    assert rows_of(read, "estacio", "zqa") == [("1", None)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -63,6 +65,17 @@ def test_a_table_can_replace_itself_and_keeps_earlier_versions(spark, out):
     assert rows_of(table.read()) == [(2,)]
     assert table.read(table.version(1)).count() == 3
     assert table.notes() == {"why": "filtered"}
+    assert table.expired_folders(keep_versions=2) == []
+    (expired,) = table.expired_folders(keep_versions=1)
+    assert all(expired in file for file in table.read(table.version(1)).inputFiles())
+
+
+def test_the_latest_of_many_versions_is_found(spark, out):
+    table = out.table("t")
+    draft = table.draft(spark.range(1))
+    for number in range(1, 20):
+        table.publish(replace(draft, number=number))
+        assert table.version().number == number
 
 
 def test_the_second_of_two_writers_fails(spark, out):
@@ -90,7 +103,18 @@ def test_merging_and_replacing_leave_other_parts_alone(spark, out):
 
 
 def test_csv_keeps_awkward_text(spark, out):
-    texts = ["007", " padded ", 'a,"b"', "back\\slash\\", "x\ny", "x\r\ny", "x\ry", "#北", "key", None]
+    texts = [
+        "007",
+        " padded ",
+        'a,"b"',
+        "back\\slash\\",
+        "x\ny",
+        "x\r\ny",
+        "x\ry",
+        "#北",
+        "key",
+        None,
+    ]
     frame = small_frame(spark, [(text, 0.1 + 0.2) for text in texts], "key string, value double")
     stored = out.table("t").write(frame, format="csv")
     assert rows_of(stored) == rows_of(frame)

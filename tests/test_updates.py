@@ -56,7 +56,8 @@ def test_revisions_replace_insert_and_withdraw_whole_days(spark, out, packed):
     )
     for _ in range(2):
         table = revisions.apply_revisions(out, revised)
-        assert rows_of(hour_values(table) if packed else table, "station_id", "value", "origin") == [
+        hours = hour_values(table) if packed else table
+        assert rows_of(hours, "station_id", "value", "origin") == [
             *[("kept", 1.0, "original")] * 2,
             ("new", 5.0, "revised"),
             ("replaced", 3.0, "revised"),
@@ -69,7 +70,9 @@ def test_revisions_replace_insert_and_withdraw_whole_days(spark, out, packed):
 def test_a_rerun_can_empty_its_month_and_touches_no_other(spark, out, codes):
     wide = wide_frame(spark, wide_row(), wide_row(day=FEBRUARY))
     revised = wide_frame(spark, wide_row(flags="N"), wide_row(day=FEBRUARY, values=99))
-    revisions.publish_by_month(out, readings.supported_daily_means(readings.clean_days(wide), codes))
+    revisions.publish_by_month(
+        out, readings.supported_daily_means(readings.clean_days(wide), codes)
+    )
     table = out.table(revisions.MONTHLY_DAILY)
     files = table.read(parts=["2025-02"]).inputFiles()
     for _ in range(2):

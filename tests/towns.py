@@ -34,6 +34,7 @@ _STATIONS = {
     "stray": (41.4, 2.1),
 }
 _CODES = ["8", "10", "9", "38", "22"]
+# Deliberately corrupted cells, made up for the test.
 _ODD_VALUES = [None, "", " ", "-3", "-0", "12,3", "1f", "NaN", "1e999", "1.2e1", " 7\xa0", "9999"]
 _ODD_FLAGS = [None, "", "N", "N", "v", " OK\t", "1.9", "2", "0.5", "1f", "True"]
 
@@ -170,7 +171,13 @@ def csv_bytes(kind, rows, separator=",", encoding="utf-8", line_end="\n", header
 
 
 def delivery(kind: str, content: bytes | None, **others) -> dict:
-    return {"file_name": "f.csv", "kind": kind, "received_at": RECEIVED, "file_bytes": content, **others}
+    return {
+        "file_name": "f.csv",
+        "kind": kind,
+        "received_at": RECEIVED,
+        "file_bytes": content,
+        **others,
+    }
 
 
 def _deliveries(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
@@ -186,7 +193,14 @@ def _deliveries(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]
             tail = line_end.join(["", "short", separator * len(headers)]).encode()
             content = csv_bytes(kind, chosen, separator, encoding, line_end, headers) + tail
             files.append(delivery(kind, content))
-        refused = [None, b"", b"\xef\xbb\xbf\r\n", b"\x89PNG\r\n\0", csv_bytes(kind, rows[:2], "\t")]
+        # Deliberately unusable files, made up for the test.
+        refused = [
+            None,
+            b"",
+            b"\xef\xbb\xbf\r\n",
+            b"\x89PNG\r\n\0",
+            csv_bytes(kind, rows[:2], "\t"),
+        ]
         files += [delivery(kind, content) for content in (*refused, b"\n" + csv_bytes(kind, []))]
     files += [delivery("notes", b"a;b\n1;2\n1,2\n"), files[0]]
     ids = rng.sample(range(-1000, 1000), len(files))
