@@ -77,9 +77,12 @@ def pollutant_code(text: Column | str) -> Column:
 def is_valid_flag(flag: Column | str) -> Column:
     """Whether a flag marks its value as valid: a known word in any case, or a number in [1, 2)."""
     flag = _column(flag)
-    value = number(flag)
-    spelled_otherwise = folded(flag).isin(*VALID_FLAG_WORDS) | ((value >= 1) & (value < 2))
-    # The two usual flags are settled without trimming or parsing.
+    # In order of cost: the two usual flags are settled at once, and few others need trimming.
+    spelled_otherwise = (
+        F.lower(flag).isin(*VALID_FLAG_WORDS)
+        | (F.floor(number(flag)) == 1)
+        | folded(flag).isin(*VALID_FLAG_WORDS)
+    )
     return ((flag == "V") | ((flag != "N") & spelled_otherwise)).eqNullSafe(True)
 
 

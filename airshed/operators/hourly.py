@@ -7,7 +7,7 @@ key per day and not one per hour.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,22 +65,24 @@ def unpack_hours(days: DataFrame) -> DataFrame:
     )
 
 
-def value_count(values: str = "hourly") -> Column:
-    """How many of an array's values are present."""
-    return F.expr(f"aggregate({values}, 0L, (n, v) -> IF(v IS NULL, n, n + 1))")
+def _over_hours(term: Callable[[str, int], str]) -> Column:
+    """The sum of a term for each hour's value. Written out, it runs as generated code."""
+    return F.expr(" + ".join(term(f"get(hourly, {hour})", hour) for hour in HOURS))
 
 
-def value_sum(values: str = "hourly") -> Column:
-    """The sum of an array's present values, added in order."""
-    return F.expr(f"aggregate({values}, 0D, (total, v) -> total + coalesce(v, 0D))")
+def value_count() -> Column:
+    """How many of a day's values are present."""
+    return _over_hours(lambda value, _: f"BIGINT({value} IS NOT NULL)")
 
 
-def hour_mask(condition: str = "v IS NOT NULL") -> Column:
-    """The hours whose value ``v`` meets a condition, as a bit set that ``bit_or`` can merge."""
-    return F.expr(
-        f"aggregate(transform(hourly, (v, h) -> IF({condition}, shiftleft(1, h), 0)),"
-        " 0, (mask, bit) -> mask | bit)"
-    )
+def value_sum() -> Column:
+    """The sum of a day's present values, added in order."""
+    return _over_hours(lambda value, _: f"coalesce({value}, 0D)")
+
+
+def hour_mask(test: str = "IS NOT NULL") -> Column:
+    """The hours whose value passes a test such as ``> 5``, as a bit set for ``bit_or`` to merge."""
+    return _over_hours(lambda value, hour: f"IF({value} {test}, {1 << hour}, 0)")
 
 
 def first_hour(mask: str) -> Column:

@@ -1,166 +1,75 @@
 """Exact nearest-neighbour join of planar points, for any number and density of both sides.
 
-Sites are ordered along a space-filling curve and cut into blocks of equal count, and those
-blocks are bundled into larger ones. A point starts at the largest and, one equi-join per level,
-follows only the blocks whose bounding box can still hold one of its nearest sites. Levels grow
-with the logarithm of the number of sites, wherever these crowd. A few sites make one block, and
-then finding the single nearest does not shuffle the points at all.
+A point descends through the blocks of sites, one equi-join per level, and follows only those
+whose box can still hold one of its nearest sites. A few sites make a single block, and then
+finding the one nearest does not shuffle the points at all.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.blocks import NEAR_EDGE, Blocks, length, start_search
 from airshed.operators.columns import compute_once
-from airshed.operators.ranking import top_rows, with_running_total
-from airshed.session import materialize
-
-POINT = ["x_m", "y_m"]
-
-# Up to this many sites form one block. More are cut into blocks of about BRANCHING entries.
-SINGLE_BLOCK_SITES = 256
-BRANCHING = 32
-# A level is broadcast while it lists at most this many blocks or sites, about 20 MB.
-MAX_BROADCAST_ENTRIES = 200_000
+from airshed.operators.ranking import top_rows
 
 _ROUNDING_M = 1e-6
-_CURVE_STEPS_PER_M = 32
-_CURVE_STEPS = 2**31
-# Every search starts in block 0. Spark would turn a join on a literal into a nested loop.
-_TOP_BLOCK = "BIGINT(x_m * 0)"
-
 
-def _length(dx: str, dy: str) -> str:
-    return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
 
+def _circle_around(k: int, span: int) -> list[str]:
+    """SQL measures of a block: the centre and radius of a circle that holds ``k`` of its sites."""
+    start = (span - k) // 2
+    middle = f"FILTER (WHERE _rank % {span} BETWEEN {start} AND {start + k - 1})"
+    west, east = f"min(x_m) {middle}", f"max(x_m) {middle}"
+    south, north = f"min(y_m) {middle}", f"max(y_m) {middle}"
+    return [
+        f"({west} + {east}) / 2 AS _x",
+        f"({south} + {north}) / 2 AS _y",
+        f"IF(count(*) {middle} = {k}, hypot({east} - {west}, {north} - {south}) / 2, NULL) AS _r",
+    ]
 
-def _curve_position() -> Column:
-    """A point's place on the Z-order curve: reading bits in base 4 spaces them out by zeros."""
-    steps = (f"floor({axis} * {_CURVE_STEPS_PER_M}) + {_CURVE_STEPS // 2}" for axis in POINT)
-    east, north = (
-        f"BIGINT(conv(bin(least(greatest({step}, 0), {_CURVE_STEPS - 1})), 4, 10))"
-        for step in steps
-    )
-    return F.expr(f"2 * {east} + {north}")
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The steps of one join. A searching row is a point with a ``_block`` to look into."""
-
-    point_id: str
-    by: list[str]
-    k: int
-    tie_within_m: float
-
-    @property
-    def keys(self) -> list[str]:
-        return [self.point_id, *self.by]
-
-    def ranked(self, sites: DataFrame) -> DataFrame:
-        """The sites with their ``_rank`` along the curve; one spot needs only its first ``k``."""
-        eligible = top_rows(sites, [*self.by, *POINT], ["_site"], self.k)
-        on_curve = eligible.withColumns({"_curve": _curve_position(), "_one": F.lit(1)})
-        ranked = with_running_total(on_curve, "_one", ["_curve", "_site"], self.by)
-        return materialize(ranked.selectExpr(*sites.columns, "before AS _rank"))
-
-    def outlines(self, ranked: DataFrame, span: int, branching: int) -> DataFrame:
-        """Blocks of ``span`` sites by parent: a box around them all, a circle around ``k``."""
-        start = (span - self.k) // 2
-        in_middle = f"_rank % {span} BETWEEN {start} AND {start + self.k - 1}"
-        outline = f"""struct(
-            _child AS _block,
-            min(x_m) AS _west, max(x_m) AS _east, min(y_m) AS _south, max(y_m) AS _north,
-            (min(_x) + max(_x)) / 2 AS _x, (min(_y) + max(_y)) / 2 AS _y,
-            IF(count(_x) = {self.k}, hypot(max(_x) - min(_x), max(_y) - min(_y)) / 2, NULL) AS _r
-        ) AS _entry"""
-        return (
-            ranked.selectExpr(
-                "*",
-                f"_rank DIV {span} AS _child",
-                f"IF({in_middle}, x_m, NULL) AS _x",
-                f"IF({in_middle}, y_m, NULL) AS _y",
-            )
-            .groupBy(*self.by, "_child")
-            .agg(F.expr(outline))
-            .withColumn("_block", F.expr(f"_child DIV {branching}"))
-        )
 
-    def open(self, rows: DataFrame, entries: DataFrame, entry_count: float) -> DataFrame:
-        """Replace each searching row's ``_block`` by the array of that block's ``_entries``."""
-        key = [*self.by, "_block"]
-        blocks = entries.groupBy(*key).agg(F.expr("sort_array(collect_list(_entry)) AS _entries"))
-        if entry_count <= MAX_BROADCAST_ENTRIES:
-            blocks = F.broadcast(blocks)
-        return rows.join(blocks, key, "left").drop("_block")
-
-    def follow(self, rows: DataFrame, branched: bool) -> DataFrame:
-        """One row per listed block that is no farther off than ``k`` sites known to exist.
-
-        Once a point has ``branched`` into several rows, they share the tightest limit found.
-        """
-        known = "array_min(transform(_entries, b -> hypot(b._x - x_m, b._y - y_m) + b._r))"
+def _promising_blocks(
+    points: DataFrame, blocks: Blocks, keys: list[str], k: int, slack_m: float
+) -> DataFrame:
+    """A search per point and smallest block no farther off than ``k`` sites known to exist."""
+    known = "array_min(transform(_entries, b -> hypot(b._x - x_m, b._y - y_m) + b._r))"
+    searches = start_search(points).withColumn("_limit", F.lit(math.inf))
+    for level, span in enumerate(blocks.spans):
         limit = F.expr(f"least(_limit, {known})")
-        if branched:
-            limit = F.min(limit).over(Window.partitionBy(*self.keys))
-        gap = _length(
-            "greatest(_west - x_m, x_m - _east, 0D)", "greatest(_south - y_m, y_m - _north, 0D)"
+        if level:
+            # The searches of a point share the tightest limit that any of them has found.
+            limit = F.min(limit).over(Window.partitionBy(*keys))
+        searches = (
+            blocks.list_blocks(searches, level, *_circle_around(k, span))
+            .withColumn("_limit", limit)
+            .selectExpr(*points.columns, "_limit", "inline_outer(_entries)")
+            .where(f"({NEAR_EDGE} > _limit + {slack_m + _ROUNDING_M!r}D) IS NOT TRUE")
         )
-        kept = [name for name in rows.columns if name != "_entries"]
-        return (
-            rows.withColumn("_limit", limit)
-            .selectExpr(*kept, "inline_outer(_entries)")
-            .where(f"({gap} > _limit + {self.tie_within_m + _ROUNDING_M!r}D) IS NOT TRUE")
-            .select(*kept, "_block")
+    return searches.select(*points.columns, "_block")
+
+
+def _best_of_block(searches: DataFrame, k: int, slack_m: float) -> DataFrame:
+    """One row per listed ``_site`` that its own block does not rule out, with its distance."""
+    distances = f"transform(_entries, s -> {length('s._x - x_m', 's._y - y_m')})"
+    measured = compute_once(searches, {"_distances": F.expr(distances)})
+    least = "array_min(_distances)"
+    if k == 1 and not slack_m:
+        # A block lists its sites by id, so the first at the least distance wins.
+        first = f"INT(array_position(_distances, {least})) - 1"
+        best = measured.selectExpr("*", f"{first} AS _index", f"{least} AS distance_m")
+    else:
+        kth = least if k == 1 else f"get(sort_array(_distances), {k - 1})"
+        best = (
+            measured.withColumn("_limit", F.expr(f"{kth} + {slack_m!r}D"))
+            .selectExpr("*", "posexplode_outer(_distances) AS (_index, distance_m)")
+            .where("(distance_m > _limit) IS NOT TRUE")
         )
-
-    def descend(
-        self, rows: DataFrame, sites: DataFrame, depth: int, largest: int, total: int, groups: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows led down to the smallest blocks, and the sites with the ``_block`` of each."""
-        ranked = self.ranked(sites)
-        branching = math.floor(largest ** (1 / depth)) + 1
-        smallest = max(branching, self.k)
-        rows = rows.withColumn("_limit", F.lit(math.inf))
-        for level in range(1, depth):
-            span = smallest * branching ** (depth - 1 - level)
-            rows = self.open(rows, self.outlines(ranked, span, branching), total / span + groups)
-            rows = self.follow(rows, branched=level > 1)
-        return rows.drop("_limit"), ranked.withColumn("_block", F.expr(f"_rank DIV {smallest}"))
-
-    def best_of_block(self, rows: DataFrame) -> DataFrame:
-        """One row per listed ``_site`` that its own block does not rule out, with its distance."""
-        distances = f"transform(_entries, s -> {_length('s.x - x_m', 's.y - y_m')})"
-        measured = compute_once(rows, {"_distances": F.expr(distances)})
-        least = "array_min(_distances)"
-        if self.k == 1 and not self.tie_within_m:
-            # A block lists its sites by id, so the first at the least distance wins.
-            first = f"INT(array_position(_distances, {least})) - 1"
-            best = measured.selectExpr("*", f"{first} AS _index", f"{least} AS distance_m")
-        else:
-            kth = least if self.k == 1 else f"get(sort_array(_distances), {self.k - 1})"
-            best = (
-                measured.withColumn("_limit", F.expr(f"{kth} + {self.tie_within_m!r}D"))
-                .selectExpr("*", "posexplode_outer(_distances) AS (_index, distance_m)")
-                .where("(distance_m > _limit) IS NOT TRUE")
-            )
-        best = best.withColumn("_site", F.expr("_entries[_index].id"))
-        return best.drop("_entries", "_distances", "_limit", "_index")
-
-    def best_of_point(self, found: DataFrame, branched: bool) -> DataFrame:
-        """The final choice among what a point's blocks have offered, with its ``position``."""
-        if self.tie_within_m:
-            least = F.min("distance_m").over(Window.partitionBy(*self.keys))
-            tied = found.withColumn("_beyond", F.col("distance_m") > least + self.tie_within_m)
-            return top_rows(tied.where("_beyond IS NOT TRUE"), self.keys, ["_site"], 1)
-        if self.k > 1 or branched:
-            return top_rows(found, self.keys, ["distance_m", "_site"], self.k)
-        return found.withColumn("position", F.lit(1))
+    return best.withColumn("_site", F.expr("_entries[_index]._site"))
 
 
 def nearest(
@@ -172,7 +81,6 @@ def nearest(
     k: int = 1,
     by: Sequence[str] = (),
     tie_within_m: float = 0.0,
-    single_block_sites: int = SINGLE_BLOCK_SITES,
 ) -> DataFrame:
     """Join every point to its ``k`` nearest sites, however far they are.
 
@@ -186,18 +94,19 @@ def nearest(
     """
     if tie_within_m and k != 1:
         raise ValueError("a tolerance for ties needs k=1")
-    search = _Search(point_id, list(by), k, tie_within_m)
-    sites = sites.selectExpr(*by, *POINT, f"{site_id} AS _site", f"{_TOP_BLOCK} AS _block")
-    sizes = sites.groupBy(*by).count().selectExpr("max(count)", "sum(count)", "count(*)")
-    largest, total, groups = (figure or 0 for figure in sizes.first())
-    rows = points.withColumn("_block", F.expr(_TOP_BLOCK))
-    branched = largest > single_block_sites
-    if branched:
-        depth = max(2, math.ceil(math.log(largest, min(BRANCHING, single_block_sites))))
-        rows, sites = search.descend(rows, sites, depth, largest, total, groups)
-    listed = sites.withColumn("_entry", F.expr("struct(_site AS id, x_m AS x, y_m AS y)"))
-    found = search.best_of_block(search.open(rows, listed, total))
-    return search.best_of_point(found, branched).selectExpr(
+    keys = [point_id, *by]
+    blocks = Blocks.of(sites, site_id, by, k)
+    searches = blocks.list_sites(_promising_blocks(points, blocks, keys, k, tie_within_m))
+    found = _best_of_block(searches, k, tie_within_m).select(*points.columns, "_site", "distance_m")
+    if tie_within_m:
+        least = F.min("distance_m").over(Window.partitionBy(*keys))
+        tied = found.withColumn("_beyond", F.col("distance_m") > least + tie_within_m)
+        found = top_rows(tied.where("_beyond IS NOT TRUE"), keys, ["_site"], 1)
+    elif k > 1 or blocks.spans:
+        found = top_rows(found, keys, ["distance_m", "_site"], k)
+    else:
+        found = found.withColumn("position", F.lit(1))
+    return found.selectExpr(
         *points.columns,
         f"_site AS {site_id}",
         "distance_m",

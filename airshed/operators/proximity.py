@@ -1,13 +1,14 @@
-"""Planar points within a given distance of each other: as pairs, and as clusters."""
+"""Planar points within a given distance of each other, found without listing all such pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.balance import fan_out
+from airshed.operators.blocks import FAR_CORNER, NEAR_EDGE, Blocks, length, start_search
 from airshed.operators.components import connected_components
 from airshed.operators.nearest import nearest
 from airshed.session import materialize
@@ -29,21 +30,37 @@ def copy_to_cells(frame: DataFrame, offsets: Iterable[tuple[int, int]]) -> DataF
     )
 
 
-def within_radius(points: DataFrame, sites: DataFrame, site_id: str, radius_m: float) -> DataFrame:
-    """Join every point to the ids of the sites at most ``radius_m`` away.
+def within_radius(
+    points: DataFrame, sites: DataFrame, site_id: str, radius_m: float
+) -> tuple[DataFrame, DataFrame]:
+    """The sites at most ``radius_m`` from each point, as bundles that do not overlap.
 
-    Only sites in a point's own and the eight adjoining cells are measured, and the points of a
-    crowded cell are spread over several tasks. ``points`` is read twice; pass a stored frame.
+    Returns the points with each ``bundle`` in their range, and the site ids of every bundle. A
+    block of sites that is wholly in range is one bundle, so a crowd of points near a crowd of
+    sites gives a few rows per point, and figures can be added up per bundle beforehand.
     """
-    cell = grid_cell(radius_m)
-    offered = copy_to_cells(sites.withColumns(cell), BLOCK).selectExpr(
-        *CELL, site_id, "x_m AS _site_x", "y_m AS _site_y"
+    blocks, radius = Blocks.of(sites, site_id), f"{float(radius_m)!r}D"
+    searches, reached = start_search(points), []
+    for level, span in enumerate(blocks.spans):
+        touching = materialize(
+            blocks.list_blocks(searches, level)
+            .selectExpr(*points.columns, "inline(_entries)")
+            .where(f"{NEAR_EDGE} <= {radius}")
+            .selectExpr(*points.columns, "_block", f"{FAR_CORNER} <= {radius} AS _whole")
+        )
+        reached.append(touching.where("_whole").selectExpr(*points.columns, f"'{span}:' || _block"))
+        searches = touching.where("NOT _whole")
+    singles = (
+        blocks.list_sites(searches)
+        .selectExpr(*points.columns, "inline(_entries)")
+        .where(f"{length('_x - x_m', '_y - y_m')} <= {radius}")
+        .selectExpr(*points.columns, "'1:' || _site AS bundle")
     )
-    return (
-        fan_out(offered, points.withColumns(cell), CELL)
-        .where(f"sqrt(pow(_site_x - x_m, 2) + pow(_site_y - y_m, 2)) <= {float(radius_m)!r}D")
-        .select(*points.columns, site_id)
+    bundles = ["'1:' || _site", *(f"'{span}:' || (_rank DIV {span})" for span in blocks.spans)]
+    members = blocks.sites.selectExpr(
+        f"explode(array({', '.join(bundles)})) AS bundle", f"_site AS {site_id}"
     )
+    return reduce(DataFrame.union, reached, singles), members
 
 
 def link_clusters(sites: DataFrame, site_id: str, link_m: float) -> DataFrame:

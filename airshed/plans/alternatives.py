@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.balance import fan_out, spread
-from airshed.operators.nearest import POINT, nearest, nearest_others
+from airshed.operators.blocks import POINT
+from airshed.operators.nearest import nearest, nearest_others
 from airshed.operators.proximity import within_radius
 from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
 from airshed.rules import HOURS_PER_DAY, KEY_POLLUTANTS, MIN_COVERAGE_PCT, WHITELIST
@@ -94,6 +95,19 @@ def with_stand_ins(
     return usual.union(stand_ins.join(values, STATION_DAY_KEY).selectExpr(*columns))
 
 
+def _bundle_days(daily: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The days of each bundle of stations, as sums that can be added up further."""
+    return (
+        daily.join(bundles, "station_id")
+        .groupBy("bundle", *_POLLUTANT_DAY)
+        .agg(
+            F.expr("sum(valid_hours * value_mean) AS total"),
+            F.expr("sum(valid_hours) AS hours"),
+            F.expr("count(*) AS stations"),
+        )
+    )
+
+
 def pooled_within_radius(
     daily: DataFrame,
     schools: DataFrame,
@@ -103,35 +117,21 @@ def pooled_within_radius(
 ) -> DataFrame:
     """Each school's days pooled over all stations in range, weighted by their valid hours.
 
-    Points with the same stations in range form a catchment, named by a 128-bit digest of these.
-    Days are pooled once per catchment, and stations or schools at one spot are measured as one.
+    Schools with the same stations in range form a catchment, named by a 128-bit digest of these,
+    and days are pooled once per catchment.
     """
     catchment = ["digest_1", "digest_2"]
-    spots = sites.groupBy(*POINT).agg(F.expr("min(station_id) AS spot"))
-    in_range = materialize(
-        within_radius(schools.select(*POINT).distinct(), spots, "spot", radius_m)
-    )
-    points = materialize(
-        in_range.groupBy(*POINT).agg(
-            *(F.expr(f"bit_xor(xxhash64('{name}', spot)) AS {name}") for name in catchment)
-        )
-    )
-    examples = points.groupBy(*catchment).agg(F.expr("min(struct(x_m, y_m)) AS point"))
-    spot_days = (
-        daily.join(sites.join(spots, POINT), "station_id")
-        .groupBy("spot", *_POLLUTANT_DAY)
-        .agg(
-            F.expr("sum(valid_hours * value_mean) AS total"),
-            F.expr("sum(valid_hours) AS hours"),
-            F.expr("count(*) AS stations"),
-        )
-    )
-    spot_days, sources, members = together(
+    digests = [F.expr(f"bit_xor(xxhash64('{name}', bundle)) AS {name}") for name in catchment]
+    in_range, bundles = within_radius(schools, sites, "station_id", radius_m)
+    in_range = materialize(in_range.select("school_id", "bundle"))
+    needed = bundles.join(in_range.select("bundle").distinct(), "bundle")
+    bundle_days, members = together(
         daily.sparkSession,
-        lambda: materialize(spot_days),
-        lambda: materialize(examples.select(*catchment, "point.*").join(in_range, POINT)),
-        lambda: materialize(schools.join(points, POINT).select("school_id", *catchment)),
+        lambda: materialize(_bundle_days(daily, needed)),
+        lambda: materialize(in_range.groupBy("school_id").agg(*digests)),
     )
+    examples = members.groupBy(*catchment).agg(F.expr("min(school_id) AS school_id"))
+    sources = materialize(examples.join(in_range, "school_id").drop("school_id"))
     figures = {
         "value_agg": "sum(total) / sum(hours)",
         "valid_hours": "sum(hours)",
@@ -139,7 +139,7 @@ def pooled_within_radius(
         "station_count": "sum(stations)",
     }
     pooled = (
-        fan_out(spot_days, sources.drop(*POINT), ["spot"])
+        fan_out(bundle_days, sources, ["bundle"])
         .groupBy(*catchment, *_POLLUTANT_DAY)
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         .where(F.col("coverage_pct") >= min_coverage_pct)

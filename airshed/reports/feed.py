@@ -22,25 +22,28 @@ _CELL_FAULTS = {
     "not_number": "value IS NULL",
     "not_valid": "validity = 0",
     "negative": "value < 0",
-    "duplicate": "origins[hour] < row_id",
+    "duplicate": "getbit(coalesce(kept_hours, 0), hour) = 0",
 }
 
 
-def _repeated_rows(wide: DataFrame) -> DataFrame:
-    """The rows of days that came more than once, found from the keys without parsing a cell."""
-    keyed = readings.with_day_key(wide)
-    return keyed.join(keyed.groupBy(*DAY_KEY).count().where("count > 1"), DAY_KEY, "left_semi")
+def _kept_hours(wide: DataFrame) -> DataFrame:
+    """The hours that each wide row supplied, as a bit set under its ``row_id``.
+
+    Unlike a day's key, that id is unique, so joining on it is even however often a day was sent.
+    """
+    origins = readings.clean_days(wide).selectExpr("origins AS hourly")
+    return (
+        origins.withColumn("row_id", F.explode_outer(F.array_distinct("hourly")))
+        .where("row_id IS NOT NULL")
+        .select("row_id", hour_mask("= row_id").alias("kept_hours"))
+    )
 
 
 def audit_cells(wide: DataFrame) -> DataFrame:
     """Every hourly cell as delivered and as parsed, with its ``fate``: kept, or why it was not."""
-    winners = readings.clean_days(_repeated_rows(wide)).select(*DAY_KEY, "origins")
     cells = (
-        readings.with_day_key(wide)
-        .selectExpr(
-            "row_id", *DAY_KEY, f"{readings.RAW_VALUES} texts", f"{readings.RAW_FLAGS} flags"
-        )
-        .join(winners, DAY_KEY, "left")
+        readings.with_day_key(wide.join(_kept_hours(wide), "row_id", "left"))
+        .withColumns({"texts": F.expr(readings.RAW_VALUES), "flags": F.expr(readings.RAW_FLAGS)})
         .selectExpr("*", "posexplode_outer(texts) AS (hour, value_raw)")
         .withColumn("flag_raw", F.expr("flags[hour]"))
     )
@@ -86,8 +89,14 @@ def summarise_files(wide: DataFrame) -> DataFrame:
 
 
 def repeated_readings(wide: DataFrame) -> DataFrame:
-    """The hours that passed more than once: how far their copies differ, and which was kept."""
-    copies = readings.delivered_days(_repeated_rows(wide)).select(*DAY_KEY, "row_id", "hourly")
+    """The hours that passed more than once: how far their copies differ, and which was kept.
+
+    Repeated days are found from the keys alone, and only their rows are parsed. The copies of
+    one day may be many: adaptive execution splits the join, and tasks combine what they get.
+    """
+    keyed = readings.with_day_key(wide)
+    repeated = keyed.join(keyed.groupBy(*DAY_KEY).count().where("count > 1"), DAY_KEY, "left_semi")
+    copies = readings.delivered_days(repeated).select(*DAY_KEY, "row_id", "hourly")
     return (
         hour_values(copies)
         .groupBy(*DAY_KEY, "hour", "value")

@@ -89,7 +89,7 @@ def follow_alerts(
         quality.with_bounds(named, bounds)
         .withColumn("peak_value", F.array_max("hourly"))
         .where("peak_value > max_value")
-        .select(*readings.STATION_DAY_KEY, hour_mask("v > max_value").alias("hours"), "peak_value")
+        .select(*readings.STATION_DAY_KEY, hour_mask("> max_value").alias("hours"), "peak_value")
     )
 
     def as_alerts(rows: DataFrame) -> DataFrame:

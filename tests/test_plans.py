@@ -29,7 +29,9 @@ def nodes(plan: str, name: str) -> int:
 
 @pytest.fixture
 def large_inputs(monkeypatch):
+    """Plan as if the inputs had many splits and the stations filled many blocks."""
     monkeypatch.setattr("airshed.operators.balance.SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr("airshed.operators.blocks.SINGLE_BLOCK_SITES", 2)
 
 
 def test_daily_means_parse_once_and_shuffle_twice(spark, small_dir, plan_of, large_inputs):
