@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from airshed.jobs.incremental import ReadingStore
-from airshed.jobs.ingest import run_from_csv
+from airshed.jobs.ingest import import_inputs, run_from_csv
 from airshed.jobs.run import recorded_checks, run_all, run_summary
 from airshed.jobs.validation import validate
 from airshed.jobs.workspace import ChecksFailed, Held, Workspace
@@ -35,6 +35,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     recorded_checks(out).where("NOT passed").show(truncate=False)
 
 
+def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of raw CSV files into an input folder for the other commands."""
+    import_inputs(spark, args.input, args.output)
+
+
 def _run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish clean daily exposure from a folder of raw CSV files."""
     run_from_csv(spark, args.input, args.output, Settings(args.municipality, args.min_coverage))
@@ -82,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     run = command("run", _run, "input", "output")
+    command("import-csv", _import_csv, "input", "output")
     run_csv = command("run-csv", _run_csv, "input", "output")
     check = command("validate", _validate, "output")
     command("load", _load, "input", "output")

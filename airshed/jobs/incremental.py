@@ -10,20 +10,23 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from airshed.functions.calendar import year_week
 from airshed.jobs.workspace import Workspace
 from airshed.operators.balance import spread
 from airshed.operators.hourly import merge_copies
 from airshed.plans.readings import DAY_KEY, delivered_days, long_readings, supported_daily_means
-from airshed.session import fresh_folder, together
-from airshed.sources.tables import Table, by_part
+from airshed.session import together
+from airshed.sources.tables import by_part
 
 HOURLY = "hourly_readings"
 DAILY = "station_daily"
 
 
+def _merge_days(days: DataFrame) -> DataFrame:
+    return merge_copies(days, DAY_KEY)
+
+
 @dataclass(frozen=True)
 class ReadingStore:
     """The two tables in a workspace, split by ``period`` of the date.
@@ -37,8 +40,7 @@ class ReadingStore:
 
     def merge(self, days: DataFrame) -> list[str]:
         """Merge clean day rows into the hourly table; return the periods they touch."""
-        hourly = self.out.table(HOURLY)
-        return hourly.merge(days, self.period("date"), lambda rows: merge_copies(rows, DAY_KEY))
+        return self.out.table(HOURLY).merge(days, self.period("date"), _merge_days)
 
     def days(self, periods: Collection[str] | None = None) -> DataFrame:
         """The stored day rows, or only those of some periods."""
@@ -48,10 +50,14 @@ class ReadingStore:
         """The hourly table with one row per reading, and the ``row_id`` that supplied it."""
         return long_readings(self.days(), "origins[hour] AS row_id")
 
-    def refresh_daily(self, periods: Collection[str], codes: DataFrame, **notes: object) -> None:
-        """Bring the daily rows of some periods in line with the hourly table."""
+    def refresh_daily(
+        self, periods: Collection[str], codes: DataFrame, loaded: Collection[str] = ()
+    ) -> None:
+        """Bring some periods' daily rows in line with the hourly table; record files as loaded."""
         daily, period = supported_daily_means(self.days(periods), codes), self.period("date")
-        self.out.table(DAILY).write_parts(by_part(daily, period), period, periods, **notes)
+        files = sorted({*self.loaded_files(), *loaded})
+        table = self.out.table(DAILY)
+        table.write_parts(by_part(daily, period), period, periods, loaded_files=files)
 
     def daily(self) -> DataFrame:
         """The daily table."""
@@ -67,19 +73,17 @@ class ReadingStore:
         All rows are parsed in one pass and set down by file, so that a load reads only its own.
         A file is recorded as loaded in the same step that publishes its daily rows.
         """
-        spark = self.out.spark
-        parsed = Table(spark, fresh_folder(spark, "parsed-files"))
+        hourly, period = self.out.table(HOURLY), self.period("date")
         days = merge_copies(delivered_days(spread(wide, ["row_id"])), ["source_file", *DAY_KEY])
-        part = F.md5("source_file")
-        _, files = together(
-            spark,
-            lambda: parsed.publish(parsed.draft(days, part)),
-            wide.select("source_file").distinct().withColumn("part", part).collect,
+        draft_of, names = together(
+            self.out.spark,
+            lambda: hourly.draft_groups(days, "source_file", period),
+            lambda: sorted(name for (name,) in wide.select("source_file").distinct().collect()),
         )
-        for name, digest in sorted(files):
-            periods = self.merge(parsed.read(parts=[digest]).drop("source_file"))
-            self.refresh_daily(periods, codes, loaded_files=sorted({*self.loaded_files(), name}))
-        if not self.out.table(DAILY).exists():
+        for name in names:
+            periods = hourly.merge_draft(draft_of(name), period, _merge_days)
+            self.refresh_daily(periods, codes, loaded=[name])
+        if not hourly.exists():
             # A first load of no files still starts both tables, empty.
-            self.refresh_daily(self.merge(parsed.read().drop("source_file")), codes)
-        return sorted(name for name, _ in files)
+            self.refresh_daily(self.merge(days.drop("source_file")), codes)
+        return names

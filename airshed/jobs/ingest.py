@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from airshed.plans.stations import STATION_FAULTS, screen_stations
 from airshed.rules import DEFAULT_MUNICIPALITY, Settings
 from airshed.session import materialize, together
 from airshed.sources.deliveries import KINDS, Deliveries, Records
-from airshed.sources.inputs import standard_pollutants
+from airshed.sources.inputs import standard_pollutants, write_input
 
 FILE_ORDER = ["file_id", "record_no"]
 _RECORDS_PER_FILE = 1 << 32
@@ -62,13 +64,16 @@ def ingest_schools(
     return out.write("schools", tag_crs(locate_schools(directory, municipality, FILE_ORDER)))
 
 
-def _wide_rows(records: Records) -> DataFrame:
-    """Reading records as wide rows, whose ``row_id`` orders them by file and then by record."""
-    rows = records.accepted("readings")
+def _with_row_id(rows: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that orders records by file, then by number; a decimal if it must be."""
     fits = rows.where(f"abs(DOUBLE(file_id)) >= {(1 << 62) // _RECORDS_PER_FILE}").isEmpty()
     file_id = "file_id" if fits else "CAST(file_id AS DECIMAL(19))"
-    dated = rows.withColumns({name: whole_number(name) for name in ("any_num", "mes", "dia")})
-    return dated.withColumn("row_id", F.expr(f"{file_id} * {_RECORDS_PER_FILE} + record_no"))
+    return rows.withColumn("row_id", F.expr(f"{file_id} * {_RECORDS_PER_FILE} + record_no"))
+
+
+def _wide_rows(records: Records) -> DataFrame:
+    rows = _with_row_id(records.accepted("readings"))
+    return rows.withColumns({name: whole_number(name) for name in ("any_num", "mes", "dia")})
 
 
 def ingest_readings(out: Workspace, records: Records) -> DataFrame:
@@ -82,6 +87,28 @@ def ingest_readings(out: Workspace, records: Records) -> DataFrame:
     return out.write("readings_long", long_table)
 
 
+def import_inputs(spark: SparkSession, csv_dir: str, input_dir: str) -> None:
+    """Turn delivered CSV files into a new input folder, with the standard code book and bounds.
+
+    Records are stored as they came, so the whole run and every report can work on them. A station
+    list belongs to the year in its file's name. Existing input tables are never overwritten.
+    """
+    records = admit(Workspace(spark, str(input_dir)), Deliveries.read(spark, csv_dir))
+    year = "coalesce(try_cast(regexp_extract(file_name, '(19|20)[0-9]{2}', 0) AS INT), 0)"
+    files = records.lines.where("record_no = 0").selectExpr(
+        "file_id", "file_name AS source_file", "now() AS received_at", f"{year} AS list_year"
+    )
+    codes, bounds = standard_pollutants(spark)
+    tables = {
+        "station_catalog": _with_row_id(records.accepted("stations")).join(files, "file_id"),
+        "school_directory": _with_row_id(records.accepted("schools")),
+        "air_readings_wide": _wide_rows(records).join(files, "file_id"),
+        "pollutant_codes": codes,
+        "pollutant_bounds": bounds,
+    }
+    together(spark, *(partial(write_input, rows, input_dir, name) for name, rows in tables.items()))
+
+
 def run_from_csv(
     spark: SparkSession,
     input_dir: str,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
@@ -32,69 +32,82 @@ INPUTS = (
 
 @dataclass(frozen=True)
 class Stage:
-    """A table, the job that publishes it, what that job takes, and the column to total."""
+    """A table, the job that publishes it, and the tables and settings that the job takes."""
 
     table: str
     job: Callable[..., DataFrame]
-    reads: tuple[str, ...]
-    total: str
-    settings: tuple[str, ...] = ()
-
-
-STAGES = (
-    Stage("stations_clean", stages.publish_stations, ("station_catalog",), "lat"),
-    Stage("schools_clean", stages.publish_schools, ("school_directory",), "lat", ("municipality",)),
-    Stage("readings_long", stages.publish_long_readings, ("air_readings_wide",), "value"),
-    Stage(
-        "readings_named",
-        stages.publish_named_readings,
-        ("readings_long", "pollutant_codes"),
-        "value",
-    ),
-    Stage("readings_whitelisted", stages.publish_supported_readings, ("readings_named",), "value"),
-    Stage(
-        "readings_with_coords",
-        stages.publish_located_readings,
-        ("readings_whitelisted", "stations_clean"),
-        "value",
-    ),
-    Stage("station_daily", stages.publish_station_daily, ("readings_whitelisted",), "value_mean"),
-    Stage(
-        "school_station_map",
-        stages.publish_school_map,
-        ("schools_clean", "stations_clean"),
-        "distance_m",
-    ),
-    Stage(
-        "school_exposure_daily",
-        stages.publish_daily_exposure,
-        ("station_daily", "school_station_map"),
-        "value_agg",
-        ("min_coverage_pct",),
-    ),
-    Stage(
-        "school_exposure_qc",
-        stages.publish_clean_exposure,
-        ("school_exposure_daily", "pollutant_bounds"),
-        "value_agg",
-        ("min_coverage_pct",),
-    ),
-    Stage(
-        "weekly_exposure",
-        stages.publish_weekly_exposure,
-        ("station_daily", "school_station_map", "pollutant_bounds"),
-        "value_week",
-        ("min_coverage_pct",),
-    ),
-    Stage(
-        "school_map_features",
-        maps.publish_school_layer,
-        ("weekly_exposure", "schools_clean"),
-        "value_week",
-        ("pollutant", "week"),
-    ),
-    Stage("station_map_features", maps.publish_station_layer, ("stations_clean",), "lat"),
+    reads: Sequence[str]
+    settings: Sequence[str] = ()
+
+
+def _report_quality(
+    out: Workspace, clean: DataFrame, quarantined: DataFrame, min_coverage_pct: float
+) -> DataFrame:
+    return stages.publish_quality_report(out, clean.unionByName(quarantined), min_coverage_pct)
+
+
+_COVERAGE = ["min_coverage_pct"]
+
+_STATIONS = Stage("stations_clean", stages.publish_stations, ["station_catalog"])
+_SCHOOLS = Stage("schools_clean", stages.publish_schools, ["school_directory"], ["municipality"])
+_LONG = Stage("readings_long", stages.publish_long_readings, ["air_readings_wide"])
+_NAMED = Stage("readings_named", stages.publish_named_readings, [_LONG.table, "pollutant_codes"])
+_SUPPORTED = Stage("readings_whitelisted", stages.publish_supported_readings, [_NAMED.table])
+_LOCATED = Stage(
+    "readings_with_coords", stages.publish_located_readings, [_SUPPORTED.table, _STATIONS.table]
+)
+_DAILY = Stage("station_daily", stages.publish_station_daily, [_SUPPORTED.table])
+_MAP = Stage("school_station_map", stages.publish_school_map, [_SCHOOLS.table, _STATIONS.table])
+_EXPOSURE = Stage(
+    "school_exposure_daily", stages.publish_daily_exposure, [_DAILY.table, _MAP.table], _COVERAGE
+)
+_CLEAN = Stage(
+    "school_exposure_qc",
+    stages.publish_clean_exposure,
+    [_EXPOSURE.table, "pollutant_bounds"],
+    _COVERAGE,
+)
+_WEEKLY = Stage(
+    "weekly_exposure",
+    stages.publish_weekly_exposure,
+    [_DAILY.table, _MAP.table, "pollutant_bounds"],
+    _COVERAGE,
+)
+_SCHOOL_LAYER = Stage(
+    "school_map_features",
+    maps.publish_school_layer,
+    [_WEEKLY.table, _SCHOOLS.table],
+    ["pollutant", "week"],
+)
+_STATION_LAYER = Stage("station_map_features", maps.publish_station_layer, [_STATIONS.table])
+_QUALITY_REPORT = Stage(
+    "reports/qc_report", _report_quality, [_CLEAN.table, f"quarantine/{_CLEAN.table}"], _COVERAGE
 )
+_GEOJSON = Stage("exports/map", maps.export_geojson, [_SCHOOL_LAYER.table, _STATION_LAYER.table])
+
+# The tables of the method in their order, each with the column whose sum is its control total.
+_CONTROL_TOTALS = [
+    (_STATIONS, "lat"),
+    (_SCHOOLS, "lat"),
+    (_LONG, "value"),
+    (_NAMED, "value"),
+    (_SUPPORTED, "value"),
+    (_LOCATED, "value"),
+    (_DAILY, "value_mean"),
+    (_MAP, "distance_m"),
+    (_EXPOSURE, "value_agg"),
+    (_CLEAN, "value_agg"),
+    (_WEEKLY, "value_week"),
+    (_SCHOOL_LAYER, "value_week"),
+    (_STATION_LAYER, "lat"),
+]
+STAGES = [stage for stage, _ in _CONTROL_TOTALS]
+
+# The two halves of a run, each as chains of stages that need nothing from each other.
+_SIDE_BY_SIDE = [
+    [[_LONG, _NAMED, _SUPPORTED, _DAILY], [_STATIONS, _SCHOOLS, _MAP, _STATION_LAYER]],
+    [[_EXPOSURE, _CLEAN, _QUALITY_REPORT], [_WEEKLY, _SCHOOL_LAYER, _GEOJSON], [_LOCATED]],
+]
 
 
 def _fingerprint(*facts: object) -> str:
@@ -117,6 +130,39 @@ def _begin_attempt(out: Workspace, input_dir: str, settings: Settings) -> int:
     return number
 
 
+@dataclass
+class _Attempt:
+    """One call of ``run_all``: its inputs, and the fingerprints of the tables it has got to."""
+
+    out: Workspace
+    number: int
+    settings: Settings
+    inputs: dict[str, DataFrame]
+    fingerprints: dict[str, str]
+
+    def refresh(self, stage: Stage) -> None:
+        """Publish a stage's table, unless the published one was made from the same things."""
+        chosen = {name: getattr(self.settings, name) for name in stage.settings}
+        made_from = [self.fingerprints[name] for name in stage.reads]
+        fingerprint = _fingerprint(stage.table, made_from, chosen)
+        # A stopped attempt may have replaced a table's quarantine or export, but not the table.
+        products = [stage.table, f"quarantine/{stage.table}", f"exports/{stage.table}"]
+        notes = [self.out.table(name).notes() for name in products]
+        if notes[0] and all(note.get("fingerprint") == fingerprint for note in notes if note):
+            self.out.enforce(stage.table, notes[0]["violations"])
+        else:
+            into = replace(self.out, labels={"fingerprint": fingerprint, "attempt": self.number})
+            stage.job(into, *map(self._read, stage.reads), **chosen)
+        self.fingerprints |= dict.fromkeys(products, fingerprint)
+
+    def refresh_in_turn(self, chain: Iterable[Stage]) -> None:
+        for stage in chain:
+            self.refresh(stage)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.inputs[name] if name in self.inputs else self.out.read(name)
+
+
 def run_all(
     spark: SparkSession,
     input_dir: str,
@@ -127,40 +173,20 @@ def run_all(
 ) -> Workspace:
     """Publish every table that is missing or out of date, the quality report and the map.
 
-    Nothing is written unless all inputs have their required columns. For ``strict`` and
-    ``hold``, see ``Workspace``.
+    Nothing is written unless all inputs have their required columns. With ``strict`` or ``hold``
+    (see ``Workspace``) the stages run one by one, so that none is published after a stop.
     """
     opened = together(spark, *(partial(_open_input, spark, input_dir, name) for name in INPUTS))
     inputs = {name: rows for name, (rows, _) in zip(INPUTS, opened)}
     fingerprints = {name: fingerprint for name, (_, fingerprint) in zip(INPUTS, opened)}
     out = Workspace(spark, str(output_dir), strict, hold=hold)
-    attempt = _begin_attempt(out, input_dir, settings)
-
-    def refresh(table: str, fingerprint: str, job: Callable[[Workspace], DataFrame]) -> None:
-        notes = out.table(table).notes()
-        if notes.get("fingerprint") == fingerprint:
-            out.enforce(table, notes["violations"])
-        else:
-            job(replace(out, labels={"fingerprint": fingerprint, "attempt": attempt}))
-
-    def build(stage: Stage, chosen: dict, into: Workspace) -> DataFrame:
-        frames = (inputs[name] if name in inputs else out.read(name) for name in stage.reads)
-        return stage.job(into, *frames, **chosen)
-
-    for stage in STAGES:
-        chosen = {name: getattr(settings, name) for name in stage.settings}
-        made_from = [fingerprints[name] for name in stage.reads]
-        fingerprints[stage.table] = _fingerprint(stage.table, made_from, chosen)
-        refresh(stage.table, fingerprints[stage.table], partial(build, stage, chosen))
-
-    report = partial(
-        stages.publish_quality_report,
-        flagged=stages.flagged_exposure(out),
-        min_coverage_pct=settings.min_coverage_pct,
-    )
-    refresh("reports/qc_report", fingerprints["school_exposure_qc"], report)
-    layers = _fingerprint(fingerprints["school_map_features"], fingerprints["station_map_features"])
-    refresh("exports/map", layers, maps.export_geojson)
+    number = _begin_attempt(out, input_dir, settings)
+    attempt = _Attempt(out, number, settings, inputs, fingerprints)
+    if strict or hold:
+        attempt.refresh_in_turn([*STAGES, _QUALITY_REPORT, _GEOJSON])
+    else:
+        for chains in _SIDE_BY_SIDE:
+            together(spark, *(partial(attempt.refresh_in_turn, chain) for chain in chains))
     return out
 
 
@@ -171,10 +197,10 @@ def run_summary(out: Workspace) -> DataFrame:
             f"{number} AS stage_no",
             f"'{stage.table}' AS table_name",
             "count(*) AS row_count",
-            f"sum({stage.total}) AS value_sum",
+            f"sum({total}) AS value_sum",
             f"{out.table(stage.table).notes()['attempt']} AS built_in_attempt",
         )
-        for number, stage in enumerate(STAGES, start=1)
+        for number, (stage, total) in enumerate(_CONTROL_TOTALS, start=1)
     )
     return reduce(DataFrame.union, summaries)
 

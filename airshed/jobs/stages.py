@@ -270,11 +270,6 @@ def publish_clean_exposure(
     return out.publish(draft, counts)
 
 
-def flagged_exposure(out: Workspace) -> DataFrame:
-    """All daily exposure with its flag: the published clean table and its quarantine."""
-    return out.read("school_exposure_qc").unionByName(out.read("quarantine/school_exposure_qc"))
-
-
 def publish_quality_report(
     out: Workspace,
     flagged: DataFrame,

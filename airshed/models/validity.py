@@ -1,8 +1,9 @@
 """Scoring hourly values for being faulty, as learned from the flags given to earlier ones.
 
 A value is placed on a small grid by how far it lies from its day's median and from the hours
-beside it. The model is the smoothed share of invalid flags in each square. It is made of exact
-counts, so it takes one pass to learn and is the same however the rows are partitioned.
+beside it, and by how many gaps its day has. The model is the smoothed share of invalid flags in
+each square. It is made of exact counts, so it takes one pass to learn and is the same however
+the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from airshed.functions.text import is_valid_flag, number
 from airshed.operators.columns import compute_once
 from airshed.plans.readings import HAS_DAY_KEY, RAW_FLAGS, RAW_VALUES, with_day_key
 
-SQUARE = ["level", "jump"]
-_MAX_LEVEL, _MAX_JUMP = 12, 8
+SQUARE = ["level", "jump", "gaps"]
+_MAX_LEVEL, _MAX_JUMP, _MAX_GAPS = 12, 8, 2
 # Negative values have no place on a log scale and get a level of their own.
 _NEGATIVE_LEVEL = -_MAX_LEVEL - 1
 # A square's share is drawn towards its level's, and that towards the overall share, as if by
@@ -51,6 +52,7 @@ def place_cells(wide: DataFrame) -> DataFrame:
     square = {
         "level": F.expr(f"IF(value < 0, {_NEGATIVE_LEVEL}, {level})"),
         "jump": F.expr(_log_ratio_step("value", "closer", 2, _MAX_JUMP)),
+        "gaps": F.expr(f"least(array_size(numbers) - array_size(ranked), {_MAX_GAPS})"),
     }
     return compute_once(cells, square).select("row_id", "hour", "value", "is_invalid", *SQUARE)
 
@@ -64,8 +66,10 @@ def tally(cells: DataFrame) -> DataFrame:
 
 def train(tallies: DataFrame) -> DataFrame:
     """The ``score`` of every square of the grid, also of those in which no cell was seen."""
-    grid = tallies.sparkSession.range(_NEGATIVE_LEVEL, _MAX_LEVEL + 1, numPartitions=1).selectExpr(
-        "INT(id) AS level", f"explode(sequence(-{_MAX_JUMP}, {_MAX_JUMP})) AS jump"
+    grid = (
+        tallies.sparkSession.range(_NEGATIVE_LEVEL, _MAX_LEVEL + 1, numPartitions=1)
+        .selectExpr("INT(id) AS level", f"explode(sequence(-{_MAX_JUMP}, {_MAX_JUMP})) AS jump")
+        .selectExpr("*", f"explode(sequence(0, {_MAX_GAPS})) AS gaps")
     )
     invalid, cells = tallies.selectExpr("sum(invalid)", "sum(cells)").first()
     overall = ((invalid or 0) + 1) / ((cells or 0) + 2)
@@ -78,7 +82,7 @@ def train(tallies: DataFrame) -> DataFrame:
 
 
 def score(cells: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``score``, the estimated chance of an invalid flag. The grid has 442 squares."""
+    """Add ``score``, the estimated chance of an invalid flag. The model's size is fixed."""
     return cells.join(F.broadcast(model), SQUARE).drop(*SQUARE)
 
 

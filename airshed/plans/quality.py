@@ -71,12 +71,23 @@ def plausible(rows: DataFrame, bounds: DataFrame, value: str = "value_agg") -> D
     return with_qc_flag(rows, bounds, value).where(IS_OK).drop("qc_flag")
 
 
+def _hours_between(low: Column | float, high: Column | float) -> Column:
+    return F.transform("hourly", lambda value: F.when(value.between(low, high), value))
+
+
 def plausible_hours(days: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Clean day rows in which every value outside the pollutant's bounds counts as missing."""
-    within = F.expr("transform(hourly, v -> IF(v >= min_value AND v <= max_value, v, NULL))")
+    """Named clean day rows in which a value outside its pollutant's bounds counts as missing."""
+    within = _hours_between(F.col("min_value"), F.col("max_value"))
     return with_bounds(days, bounds).withColumn("hourly", within).drop("min_value", "max_value")
 
 
+def plausible_hours_of(pollutant: str, days: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Like ``plausible_hours``, for day rows that are all of one pollutant and need no name."""
+    listed = bounds.where(F.col("pollutant_name") == pollutant).select("min_value", "max_value")
+    low, high = listed.first() or (DEFAULT_MIN_VALUE, DEFAULT_MAX_VALUE)
+    return days.withColumn("hourly", _hours_between(low, high))
+
+
 def with_limit_test(days: DataFrame, limits: Mapping[str, float]) -> DataFrame:
     """The days of the pollutants that have a limit, with whether their mean is ``over_limit``."""
     by_name = F.create_map(*(F.lit(item) for entry in limits.items() for item in entry))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.jobs import training
 from airshed.jobs.workspace import Workspace
 from airshed.models import drift, surface
-from airshed.plans.quality import plausible_hours
+from airshed.plans.quality import plausible_hours_of
 from airshed.plans.readings import has_code
 from airshed.plans.study import Study
 from airshed.rules import DEFAULT_POLLUTANT, NO2_CODE
@@ -59,7 +58,7 @@ def station_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete no2 day labelled with one of four typical shapes, such as a rush-hour peak."""
     study = Study(spark, data_dir, condition=has_code(NO2_CODE))
-    days = plausible_hours(study.days.withColumn("pollutant_name", F.lit("no2")), study.bounds)
+    days = plausible_hours_of("no2", study.days, study.bounds)
     return training.label_day_shapes(Workspace.fresh(spark, "day-shapes"), days)
 
 

@@ -95,8 +95,8 @@ def school_exposure_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "qc")
     days, school_map = study.with_school_map(exposure.covered_days(study.daily))
     unchecked = out.write("school_exposure_daily", exposure.for_schools(days, school_map))
-    stages.publish_clean_exposure(out, unchecked, study.bounds)
-    return stages.flagged_exposure(out)
+    clean = stages.publish_clean_exposure(out, unchecked, study.bounds)
+    return clean.unionByName(out.read("quarantine/school_exposure_qc"))
 
 
 def qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +147,12 @@ def map_geojson_export(
     """The school and station markers, written as GeoJSON for a map viewer and read back."""
     study, out = Study(spark, data_dir, [pollutant]), Workspace.fresh(spark, "geojson")
     weekly = exposure.for_schools(*study.with_school_map(study.station_weeks))
-    together(
+    layers = together(
         spark,
         lambda: maps.publish_school_layer(out, weekly, study.school_map, pollutant, week),
         lambda: maps.publish_station_layer(out, study.stations),
     )
-    return maps.export_geojson(out).selectExpr(
+    return maps.export_geojson(out, *layers).selectExpr(
         *("properties.layer", "id", "geometry.coordinates[0] lon", "geometry.coordinates[1] lat"),
         *("properties.name", "properties.value_week", "properties.fill_color", "properties.radius"),
     )

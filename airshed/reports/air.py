@@ -12,7 +12,8 @@ from airshed.functions.text import folded, or_empty
 from airshed.operators.hourly import LAST_HOUR, hour_mask, hour_values
 from airshed.operators.ranking import approximate_quantiles, describe, value_counts
 from airshed.operators.runs import merge_runs
-from airshed.plans.quality import plausible_hours, with_limit_test
+from airshed.plans.quality import plausible_hours, plausible_hours_of, with_limit_test
+from airshed.plans.readings import INSTRUMENT
 from airshed.plans.stations import first_listing
 from airshed.rules import DAILY_LIMITS, HOURS_PER_DAY, OZONE_CODE
 from airshed.session import materialize
@@ -34,11 +35,10 @@ def episodes(
     """Each station's spells of at least ``min_days`` consecutive days above the limit."""
     high = with_limit_test(usable_days, limits).where("over_limit")
     spans = high.withColumns(dict.fromkeys(("first", "last"), F.unix_date("date")))
-    series = ["station_id", "pollutant_name"]
     return (
-        merge_runs(spans, series, measures=[F.expr("max(value_agg) AS peak_value")])
+        merge_runs(spans, INSTRUMENT, measures=[F.expr("max(value_agg) AS peak_value")])
         .selectExpr(
-            *series,
+            *INSTRUMENT,
             "date_from_unix_date(first) AS start_date",
             "date_from_unix_date(last) AS end_date",
             "BIGINT(last - first + 1) AS days",
@@ -50,7 +50,7 @@ def episodes(
 
 def ozone_peaks(days: DataFrame, bounds: DataFrame) -> DataFrame:
     """Each station's daily maximum of the eight-hour running mean of plausible ozone values."""
-    ozone = days.where(f"pollutant_code = '{OZONE_CODE}'").withColumn("pollutant_name", F.lit("o3"))
+    ozone = days.where(f"pollutant_code = '{OZONE_CODE}'")
     series = Window.partitionBy("station_id").orderBy("date")
     follows = F.datediff("date", F.lag("date").over(series)) == 1
     window = [
@@ -60,7 +60,7 @@ def ozone_peaks(days: DataFrame, bounds: DataFrame) -> DataFrame:
     readings = " + ".join(f"INT({value} IS NOT NULL)" for value in window)
     total = " + ".join(f"coalesce({value}, 0D)" for value in window)
     return (
-        plausible_hours(ozone, bounds)
+        plausible_hours_of("o3", ozone, bounds)
         .withColumn("day_before", F.when(follows, F.lag("hourly").over(series)))
         .selectExpr("*", f"explode(sequence(0, {LAST_HOUR})) AS hour")
         .selectExpr("station_id", "date", f"{readings} AS readings", f"{total} AS total")
@@ -101,7 +101,7 @@ def hourly_percentiles(days: DataFrame) -> DataFrame:
     """Each station's exact count and maximum of a pollutant's readings, and sketched quantiles."""
     return (
         hour_values(days)
-        .groupBy("station_id", "pollutant_name")
+        .groupBy(*INSTRUMENT)
         .agg(
             F.expr("count(*) AS readings"),
             F.expr("max(value) AS value_max"),

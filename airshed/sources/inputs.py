@@ -113,6 +113,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(path)
 
 
+def write_input(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write rows as an input table in its declared schema; fail if the table exists."""
+    columns = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
+    rows.selectExpr(*columns).write.parquet(input_path(data_dir, name))
+
+
 def standard_pollutants(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The built-in code book and bounds, for runs that bring none of their own."""
     pollutants = small_frame(

@@ -13,6 +13,7 @@ earlier versions stay readable. A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
@@ -22,10 +23,13 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.sources.files import Folder
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _PART = "part"
 _WHOLE = ""
 
@@ -141,7 +145,7 @@ class Table:
                 unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
                 for name in self.folder.names(folder)
             }
-        return Version(number, format, frame.schema.jsonValue(), parts)
+        return Version(number, format, frame.drop(_PART).schema.jsonValue(), parts)
 
     def publish(self, draft: Version, **notes: Any) -> Version:
         """Make a draft the table's content; fail if another version was published meanwhile."""
@@ -175,24 +179,38 @@ class Table:
         """Publish ``frame`` in place of the named parts; one that gets no rows disappears."""
         self._publish_over(self.draft(frame, part), names, **notes)
 
-    def merge(
-        self, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[str]:
+    def merge(self, changes: DataFrame, part: Column, combine: Combine) -> list[str]:
         """Merge rows into the table and return the names of the parts that they touch.
 
         Rows of a new part are stored as they are. For the parts that exist, ``combine`` gets the
         changes together with the stored rows, and returns the rows to keep. Other parts are
         neither read nor written.
         """
-        draft = self.draft(by_part(changes, part), part)
+        return self.merge_draft(self.draft(by_part(changes, part), part), part, combine)
+
+    def draft_groups(self, frame: DataFrame, group: str, part: Column) -> Callable[[str], Version]:
+        """Write the drafts for all values of a text column in one pass; return their look-up."""
+        labelled = frame.withColumn(_PART, F.concat(F.md5(group), part)).drop(group)
+        whole = self.draft(labelled.hint("rebalance", _PART), F.col(_PART))
+
+        def draft_of(value: str) -> Version:
+            digest = hashlib.md5(value.encode()).hexdigest()
+            own = (name for name in whole.parts if name.startswith(digest))
+            return replace(
+                whole, parts={name.removeprefix(digest): whole.parts[name] for name in own}
+            )
+
+        return draft_of
+
+    def merge_draft(self, changes: Version, part: Column, combine: Combine) -> list[str]:
+        """Like ``merge``, for changes that are already written as a draft of this table."""
+        draft = replace(changes, number=self._latest_number() + 1)
         contested = draft.parts.keys() & self._parts_before(draft).keys()
+        parts = {name: folder for name, folder in draft.parts.items() if name not in contested}
         if contested:
             both = self.read(draft, contested).unionByName(self.read(parts=contested))
-            combined = self.draft(by_part(combine(both), part), part)
-            added = {name: folder for name, folder in draft.parts.items() if name not in contested}
-            self._publish_over(replace(draft, parts=added | combined.parts), contested)
-        else:
-            self._publish_over(draft, ())
+            parts |= self.draft(by_part(combine(both), part), part).parts
+        self._publish_over(replace(draft, parts=parts), contested)
         return sorted(draft.parts)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, part: Column, **notes: Any) -> None:

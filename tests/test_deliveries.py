@@ -15,6 +15,7 @@ from airshed.cli import main
 from airshed.jobs import exchange, ingest, maps
 from airshed.plans.study import Study
 from airshed.queries import exchange as queries
+from airshed.queries.stages import weekly_exposure
 from airshed.sources.csv_folder import read_csv_folder
 from airshed.sources.deliveries import HEADERS, REQUIRED_HEADERS, Deliveries
 from tests.builders import input_frame, rows_of, school_row, station_row, wide_row, write_inputs
@@ -199,7 +200,8 @@ def test_the_precheck_names_missing_columns_and_kinds(spark, out):
     }
 
 
-def test_a_folder_of_raw_files_becomes_clean_exposure(spark, tmp_path, out):
+@pytest.fixture
+def raw_dir(tmp_path) -> str:
     files = {
         "stations/list 2025.csv": csv_bytes("stations", [station_row(lon="2,15")], ";"),
         "directori.CSV": csv_bytes("schools", [school_row()], encoding="latin1"),
@@ -211,7 +213,19 @@ def test_a_folder_of_raw_files_becomes_clean_exposure(spark, tmp_path, out):
     (tmp_path / "raw/stations").mkdir(parents=True)
     for name, content in files.items():
         (tmp_path / "raw" / name).write_bytes(content)
-    assert main(["run-csv", str(tmp_path / "raw"), out.path]) == 0
+    return str(tmp_path / "raw")
+
+
+def test_a_folder_of_raw_files_becomes_an_input_folder(spark, raw_dir, out):
+    assert main(["import-csv", raw_dir, out.path]) == 0
+    study = Study(spark, out.path)
+    assert rows_of(study.stations, "station_id", "list_year", "lon") == [("1", 2025, 2.15)]
+    assert set(rows_of(study.wide, "source_file")) == {("2025_01.csv",), ("2025_02.csv",)}
+    assert rows_of(weekly_exposure(spark, out.path), "school_id", "value_week") == [("01", 20.0)]
+
+
+def test_a_folder_of_raw_files_becomes_clean_exposure(raw_dir, out):
+    assert main(["run-csv", raw_dir, out.path]) == 0
     clean = rows_of(out.read("exports/clean_exposure"), "school_id", "pollutant_name", "value_agg")
     assert clean == [("01", "no2", 20.0)]
     assert rows_of(out.read("quarantine/school_exposure_qc"), "qc_flag") == [("above_max",)]
