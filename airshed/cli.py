@@ -5,16 +5,17 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from airshed.jobs.incremental import ReadingStore
 from airshed.jobs.ingest import import_inputs, run_from_csv
-from airshed.jobs.run import recorded_checks, run_all, run_summary
+from airshed.jobs.run import STAGES, recorded_checks, run_all, run_summary
 from airshed.jobs.validation import validate
 from airshed.jobs.workspace import ChecksFailed, Held, Workspace
 from airshed.queries import named_queries
-from airshed.rules import Settings, week_label
+from airshed.rules import Settings
 from airshed.session import build_session
 from airshed.sources.inputs import InputError, read_input
 from airshed.sources.tables import NotPublished
@@ -25,12 +26,13 @@ FAILURE = 2
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.municipality, args.min_coverage, args.pollutant, args.week)
+    names = (field.name for field in fields(Settings))
+    return Settings(**{name: getattr(args, name) for name in names if name in args})
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every table from the Parquet inputs; resume or refresh an earlier run."""
-    out = run_all(spark, args.input, args.output, _settings(args), args.strict, args.hold)
+    out = run_all(spark, args.input, args.output, args.settings, args.strict, args.hold)
     run_summary(out).show(truncate=False)
     recorded_checks(out).where("NOT passed").show(truncate=False)
 
@@ -42,12 +44,12 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish clean daily exposure from a folder of raw CSV files."""
-    run_from_csv(spark, args.input, args.output, Settings(args.municipality, args.min_coverage))
+    run_from_csv(spark, args.input, args.output, args.settings)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the published tables of a run; fail unless all checks pass."""
-    validate(Workspace(spark, args.output, strict=True), args.min_coverage)
+    validate(Workspace(spark, args.output, strict=True), args.settings.min_coverage_pct)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,14 +68,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show()
 
 
-def _week(text: str) -> str:
-    try:
-        week_label(text)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(error) from error
-    return text
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airshed", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -100,17 +94,25 @@ def _parser() -> argparse.ArgumentParser:
     for options in (run, run_csv):
         options.add_argument("--municipality", default=defaults.municipality)
     for options in (run, run_csv, check):
-        options.add_argument("--min-coverage", type=float, default=defaults.min_coverage_pct)
+        options.add_argument(
+            "--min-coverage", dest="min_coverage_pct", type=float, default=defaults.min_coverage_pct
+        )
     run.add_argument("--pollutant", default=defaults.pollutant, help="the pollutant to map")
-    run.add_argument("--week", type=_week, default=defaults.week, help="YYYY-WW or latest")
+    run.add_argument("--week", default=defaults.week, help="YYYY-WW or latest")
     run.add_argument("--strict", action="store_true", help="stop at the first failed check")
-    run.add_argument("--hold", metavar="TABLE", help="stop with this table left unpublished")
+    tables = [stage.table for stage in STAGES]
+    run.add_argument("--hold", choices=tables, metavar="TABLE", help="stop before publishing it")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        args.settings = _settings(args)
+    except ValueError as error:
+        parser.error(str(error))
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")

@@ -76,11 +76,19 @@ def local_epoch(date: str, hour: str | int) -> Column:
     )
 
 
+def _utc_time(epoch_s: str) -> Column:
+    return F.expr(f"timestampadd(SECOND, {epoch_s}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+
+def local_time(epoch_s: str) -> Column:
+    """The wall-clock time of an instant in the network's time zone."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), _utc_time(epoch_s))
+
+
 def local_time_text(epoch_s: str) -> Column:
     """An instant as local time with its offset, like ``2024-10-27 02:00:00+02:00``."""
-    utc = F.expr(f"timestampadd(SECOND, {epoch_s}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
-    local = F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), utc)
-    offset = F.timestamp_diff("SECOND", utc, local)
+    local = local_time(epoch_s)
+    offset = F.timestamp_diff("SECOND", _utc_time(epoch_s), local)
     size = F.abs(offset)
     hours, minutes, seconds = (
         F.lpad(F.floor(part).cast("string"), 2, "0")

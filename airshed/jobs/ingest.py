@@ -14,12 +14,13 @@ from airshed.jobs.workspace import Workspace
 from airshed.operators.dedup import keep_first
 from airshed.plans import exposure, quality, readings
 from airshed.plans.places import tag_crs
-from airshed.plans.schools import locate_schools, with_source
+from airshed.plans.schools import locate_schools, with_axes_repaired, with_source
 from airshed.plans.stations import STATION_FAULTS, screen_stations
 from airshed.rules import DEFAULT_MUNICIPALITY, Settings
 from airshed.session import materialize, together
 from airshed.sources.deliveries import KINDS, Deliveries, Records
-from airshed.sources.inputs import standard_pollutants, write_input
+from airshed.sources.files import Folder
+from airshed.sources.inputs import InputError, standard_pollutants, write_input
 
 FILE_ORDER = ["file_id", "record_no"]
 _RECORDS_PER_FILE = 1 << 32
@@ -90,18 +91,22 @@ def ingest_readings(out: Workspace, records: Records) -> DataFrame:
 def import_inputs(spark: SparkSession, csv_dir: str, input_dir: str) -> None:
     """Turn delivered CSV files into a new input folder, with the standard code book and bounds.
 
-    Records are stored as they came, so the whole run and every report can work on them. A station
-    list belongs to the year in its file's name. Existing input tables are never overwritten.
+    Records are stored as they came, so that the whole run and the reports can work on them. Only
+    swapped school axes are repaired here, while it is still known which file a row came in. A
+    station list belongs to the year in its file's name.
     """
+    if Folder(spark, input_dir).names():
+        raise InputError(f"{input_dir} is not empty; import into a new folder")
     records = admit(Workspace(spark, str(input_dir)), Deliveries.read(spark, csv_dir))
     year = "coalesce(try_cast(regexp_extract(file_name, '(19|20)[0-9]{2}', 0) AS INT), 0)"
     files = records.lines.where("record_no = 0").selectExpr(
         "file_id", "file_name AS source_file", "now() AS received_at", f"{year} AS list_year"
     )
+    directory = with_axes_repaired(records.accepted("schools"), ["file_id"])
     codes, bounds = standard_pollutants(spark)
     tables = {
         "station_catalog": _with_row_id(records.accepted("stations")).join(files, "file_id"),
-        "school_directory": _with_row_id(records.accepted("schools")),
+        "school_directory": _with_row_id(directory),
         "air_readings_wide": _wide_rows(records).join(files, "file_id"),
         "pollutant_codes": codes,
         "pollutant_bounds": bounds,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import identifier
 from airshed.jobs.workspace import Workspace, figure_lines, verdict_lines
-from airshed.operators.balance import spread
+from airshed.operators.balance import broadcast_if_small, spread
 from airshed.operators.dedup import surplus_rows
 from airshed.operators.hourly import merge_copies, repeated_hours, value_count
 from airshed.plans import exposure, quality, readings, schools, stations
@@ -148,12 +148,13 @@ def publish_located_readings(
     """
     name = "readings_with_coords"
     points = materialize(stations.first_listing(station_table, "lon", "lat"))
-    unmatched = supported.join(points, "station_id", "left_anti")
+    located = supported.join(broadcast_if_small(points), "station_id")
+    unmatched = supported.join(broadcast_if_small(points), "station_id", "left_anti")
     if out.strict:
         out.enforce(name, {"readings_have_station": unmatched.count()})
     draft, quarantine, station_count, repeated_stations = together(
         out.spark,
-        lambda: out.draft(name, tag_crs(supported.join(points, "station_id")), HAS_POINT),
+        lambda: out.draft(name, tag_crs(located), HAS_POINT),
         lambda: out.quarantine(name, unmatched.withColumn("reason", F.lit("unknown_station"))),
         points.count,
         lambda: surplus_rows(points, ["station_id"]),

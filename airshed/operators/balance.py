@@ -23,6 +23,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A look-up table, marked for broadcast if its size allows; otherwise its join shuffles."""
+    return F.broadcast(frame) if estimated_bytes(frame) <= MAX_BROADCAST_BYTES else frame
+
+
 def spread(rows: DataFrame, key: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
     """Share the rows of a small input out over the cores, by a unique key or else in turn.
 

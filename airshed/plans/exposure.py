@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import iso_year, week_start, year_week
 from airshed.functions.projection import with_metres
-from airshed.operators.balance import fan_out
+from airshed.operators.balance import broadcast_if_small, fan_out
 from airshed.operators.nearest import nearest
 from airshed.plans.quality import plausible
 from airshed.rules import MIN_COVERAGE_PCT, NEAREST_STATION_METHOD
@@ -34,12 +34,13 @@ def school_counts(school_map: DataFrame) -> DataFrame:
 
 def weighted_by_schools(station_rows: DataFrame, school_map: DataFrame) -> DataFrame:
     """The rows of the stations that serve a school, each standing for that many ``schools``."""
-    return station_rows.join(school_counts(school_map), "station_id")
+    return station_rows.join(broadcast_if_small(school_counts(school_map)), "station_id")
 
 
 def with_school_count(station_rows: DataFrame, school_map: DataFrame) -> DataFrame:
     """Add the number of ``schools`` that depend on each row's station; 0 if none does."""
-    return station_rows.join(school_counts(school_map), "station_id", "left").fillna(0, "schools")
+    counts = broadcast_if_small(school_counts(school_map))
+    return station_rows.join(counts, "station_id", "left").fillna(0, "schools")
 
 
 def for_schools(station_rows: DataFrame, school_map: DataFrame, *columns: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import folded, nan_as_null
+from airshed.operators.balance import broadcast_if_small
 from airshed.operators.expectations import Rules, first_that_applies
 from airshed.operators.ranking import describe, value_counts
 from airshed.plans.readings import IS_WHITELISTED
@@ -41,7 +42,7 @@ def exposure_rules(min_coverage_pct: float = MIN_COVERAGE_PCT) -> Rules:
 
 def with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
     """Add ``min_value`` and ``max_value`` of each row's pollutant, or the default range."""
-    listed = bounds.selectExpr("pollutant_name AS _name", "min_value", "max_value")
+    listed = broadcast_if_small(bounds.selectExpr("pollutant_name _name", "min_value", "max_value"))
     defaults = {
         "min_value": F.expr(f"coalesce(min_value, {DEFAULT_MIN_VALUE}D)"),
         "max_value": F.expr(f"coalesce(max_value, {DEFAULT_MAX_VALUE}D)"),

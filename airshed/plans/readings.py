@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import real_date
 from airshed.functions.text import identifier, is_valid_flag, number, pollutant_code
+from airshed.operators.balance import broadcast_if_small
 from airshed.operators.expectations import screen
 from airshed.operators.hourly import is_packed, merge_copies, unpack_hours, value_count, value_sum
 from airshed.rules import HOURS_PER_DAY, WHITELIST
@@ -86,7 +87,7 @@ def with_names(readings: DataFrame, codes: DataFrame) -> DataFrame:
     """Set ``pollutant_name`` from the code book; a code without an entry is its own name."""
     book = codes.selectExpr("pollutant_code AS _code", "pollutant_name AS _name")
     return (
-        readings.join(book, F.expr("pollutant_code = _code"), "left")
+        readings.join(broadcast_if_small(book), F.expr("pollutant_code = _code"), "left")
         .withColumn("pollutant_name", F.coalesce("_name", "pollutant_code"))
         .drop("_code", "_name")
     )

@@ -66,6 +66,16 @@ def with_source(directory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return directory.withColumn("geo_source", F.lit(sources.first().geo_source))
 
 
+def with_axes_repaired(directory: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The directory with longitude as ``geo_x``, also in the groups that had the two swapped."""
+    swapped = f"geo_source = '{SWAPPED}'"
+    axes = {
+        "geo_x": F.expr(f"IF({swapped}, geo_y, geo_x)"),
+        "geo_y": F.expr(f"IF({swapped}, geo_x, geo_y)"),
+    }
+    return with_source(directory, by).withColumns(axes).drop("geo_source")
+
+
 def locate_schools(
     directory: DataFrame,
     municipality: str = DEFAULT_MUNICIPALITY,

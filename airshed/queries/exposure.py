@@ -9,6 +9,7 @@ from airshed.jobs.workspace import Workspace
 from airshed.operators.balance import fan_out
 from airshed.plans import alternatives
 from airshed.plans.exposure import for_schools, link_to_stations, with_school_count
+from airshed.plans.quality import plausible
 from airshed.plans.readings import has_code
 from airshed.plans.study import Study
 from airshed.reports import air, schools
@@ -22,6 +23,13 @@ def coverage_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_schools(*study.with_school_map(schools.days_with_data(study.daily)))
 
 
+def coverage_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much clean school exposure each choice of minimum coverage would keep, and its mean."""
+    study = Study(spark, data_dir)
+    days = plausible(study.daily, study.bounds, "value_mean")
+    return schools.coverage_trade_off(*study.with_school_map(days))
+
+
 def available_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollutants and ISO weeks that can be mapped, how complete each is, and the latest."""
     study = Study(spark, data_dir)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.workspace import Workspace
+from airshed.plans.exposure import covered_days, with_school_count
+from airshed.plans.quality import with_qc_flag
 from airshed.plans.study import Study
 from airshed.reports import feed, instruments
 from airshed.rules import KEY_POLLUTANTS
@@ -66,3 +68,21 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of half a day or more in which an instrument repeats one valid value."""
     return instruments.stuck_runs(Study(spark, data_dir).days)
+
+
+def suspect_unit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that seem to be in a wrong unit, whether QC passes them, and the schools they reach."""
+    study = Study(spark, data_dir)
+    suspects = instruments.off_scale_days(with_qc_flag(covered_days(study.daily), study.bounds))
+    return with_school_count(*study.with_school_map(suspects))
+
+
+def particle_size_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a station's finer particles outweigh the coarser fraction that includes them."""
+    study = Study(spark, data_dir, instruments.PARTICLE_SIZES)
+    return instruments.particle_conflicts(study.usable_days)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's rows arrive, to tell when its exposure figures can be called final."""
+    return feed.arrival_delays(Study(spark, data_dir).read("air_readings_wide"))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import maps, stages
-from airshed.jobs.run import run_all, run_summary
+from airshed.jobs.run import recorded_checks, run_all, run_summary
 from airshed.jobs.validation import validate
 from airshed.jobs.workspace import Held, Workspace
 from airshed.plans import exposure, readings
@@ -174,6 +174,11 @@ def exposure_run_resume(
     return run_summary(run_all(spark, data_dir, folder))
 
 
+def stage_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check that the stages of a whole run make before they publish, and its violations."""
+    return recorded_checks(run_all(spark, data_dir, fresh_folder(spark, "checked-run")))
+
+
 def postfilter_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final acceptance checks across the tables of a whole run, and the overall verdict."""
     return validate(run_all(spark, data_dir, fresh_folder(spark, "validated-run")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.calendar import local_epoch
+from airshed.functions.calendar import local_epoch, local_time, real_date, year_month
 from airshed.functions.text import identifier, is_valid_flag, number
 from airshed.operators.expectations import first_that_applies
 from airshed.operators.hourly import first_hour, hour_mask, hour_values, last_hour, value_count
@@ -114,6 +114,25 @@ def repeated_readings(wide: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(wide: DataFrame) -> DataFrame:
+    """Per calendar month, how many days after their date rows arrived, and when the last did."""
+    arrived = local_time("unix_seconds(received_at)").cast("date")
+    return (
+        wide.select(real_date("any_num", "mes", "dia").alias("date"), arrived.alias("arrived"))
+        .where("date IS NOT NULL")
+        .withColumn("delay", F.datediff("arrived", "date"))
+        .groupBy(year_month("date").alias("month"))
+        .agg(
+            F.expr("count(*) AS wide_rows"),
+            F.expr("count_if(delay <= 1) AS by_next_day"),
+            F.expr("count_if(delay BETWEEN 2 AND 7) AS within_week"),
+            F.expr("count_if(delay > 7) AS later"),
+            F.expr("max(delay) AS max_delay_days"),
+            F.expr("max(arrived) AS last_arrival"),
+        )
+    )
+
+
 def code_provenance(days: DataFrame, codes: DataFrame) -> DataFrame:
     """Each delivered code's name and volume, and whether it is known, kept or posing as ozone."""
     volumes = days.groupBy("pollutant_code").agg(

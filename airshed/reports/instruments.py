@@ -1,4 +1,4 @@
-"""The health of the monitoring network: what is missing, unlisted, interrupted or stuck.
+"""The health of the monitoring network: what is missing, unlisted, stuck or out of line.
 
 Windows here run over one instrument's clean day rows. It has at most one per date, however
 often its days were delivered, so a window is never longer than the calendar.
@@ -6,6 +6,8 @@ often its days were delivered, so a window is never longer than the calendar.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,20 @@ from airshed.functions.text import identifier, pollutant_code
 from airshed.operators.hourly import LAST_HOUR, value_count
 from airshed.operators.runs import merge_runs
 from airshed.plans.exposure import with_school_count
-from airshed.plans.readings import SERIES_KEY
+from airshed.plans.readings import INSTRUMENT, SERIES_KEY, STATION_DAY_KEY
 from airshed.plans.stations import screen_stations
-from airshed.rules import HOURS_PER_DAY, KEY_POLLUTANTS, MIN_COVERAGE_PCT
+from airshed.rules import COMPARISON_DECIMALS, HOURS_PER_DAY, KEY_POLLUTANTS, MIN_COVERAGE_PCT
 from airshed.session import materialize
 
 MIN_COVERED_HOURS = int(HOURS_PER_DAY * MIN_COVERAGE_PCT / 100)
 # The shortest gap that leaves a day without enough hours.
 MIN_OUTAGE_HOURS = HOURS_PER_DAY - MIN_COVERED_HOURS + 1
 MIN_STUCK_HOURS = 12
+# Weather moves a daily mean by a factor of a few; a wrong unit moves it by far more.
+OFF_SCALE_FACTOR = 10.0
+# From fine to coarse, and the share by which two sound instruments may still disagree.
+PARTICLE_SIZES = ["pm1", "pm25", "pm10"]
+PARTICLE_TOLERANCE = 0.25
 
 
 def unmeasured_pollutants(
@@ -33,7 +40,7 @@ def unmeasured_pollutants(
     ``measured`` lists the stations and pollutants that have readings; pass a stored frame.
     """
     wanted = sites.selectExpr("station_id", f"explode(array{KEY_POLLUTANTS}) AS pollutant_name")
-    lacking = wanted.join(measured, ["station_id", "pollutant_name"], "left_anti")
+    lacking = wanted.join(measured, INSTRUMENT, "left_anti")
     return (
         with_school_count(lacking, school_map)
         .join(measured.groupBy("pollutant_name").count(), "pollutant_name", "left")
@@ -153,3 +160,41 @@ def stuck_runs(days: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFrame:
         )
         .where(f"hours >= {min_hours}")
     )
+
+
+def off_scale_days(flagged_days: DataFrame, factor: float = OFF_SCALE_FACTOR) -> DataFrame:
+    """The days whose mean is at least ``factor`` times above or below the instrument's median."""
+    usual = F.median("value_agg").over(Window.partitionBy(*INSTRUMENT))
+    ratio = f"round(ratio, {COMPARISON_DECIMALS})"
+    return (
+        flagged_days.where("value_agg > 0")
+        .withColumn("usual_value", usual)
+        .withColumn("ratio", F.expr("value_agg / usual_value"))
+        .where(f"{ratio} >= {factor!r}D OR {ratio} <= {1 / factor!r}D")
+        .select(*STATION_DAY_KEY, "value_agg", "usual_value", "ratio", "qc_flag")
+    )
+
+
+def particle_conflicts(usable_days: DataFrame, tolerance: float = PARTICLE_TOLERANCE) -> DataFrame:
+    """Per station and pair of particle sizes, how often the finer outweighs the coarser.
+
+    A coarser fraction includes every finer one, so this points to a fault or to exchanged codes.
+    """
+    pairs = ", ".join(
+        f"struct('{finer}' finer, '{coarser}' coarser, {finer} AS part, {coarser} AS whole)"
+        for finer, coarser in combinations(PARTICLE_SIZES, 2)
+    )
+    conflict = f"round(part - whole * {1 + tolerance!r}D, {COMPARISON_DECIMALS}) > 0"
+    return (
+        usable_days.groupBy("station_id", "date")
+        .pivot("pollutant_name", PARTICLE_SIZES)
+        .max("value_agg")
+        .selectExpr("station_id", f"inline(array({pairs}))")
+        .dropna()
+        .groupBy("station_id", "finer", "coarser")
+        .agg(
+            F.expr("count(*) AS days_compared"),
+            F.expr(f"count_if({conflict}) AS days_in_conflict"),
+            F.expr("try_divide(sum(part), sum(whole)) AS mass_ratio"),
+        )
+    )

@@ -18,12 +18,12 @@ from airshed.operators.expectations import first_that_applies
 from airshed.operators.hourly import value_count, value_sum
 from airshed.operators.proximity import CELL, grid_cell
 from airshed.operators.ranking import approximate_quantiles, top_rows
-from airshed.plans.exposure import for_schools, is_covered, school_counts
+from airshed.plans.exposure import for_schools, is_covered, school_counts, weighted_by_schools
 from airshed.plans.layers import LAYER_KEY
 from airshed.plans.quality import REPORT_QUANTILES, plausible_hours, with_limit_test
 from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
 from airshed.plans.stations import first_listing
-from airshed.rules import COMPARISON_DECIMALS, DAILY_LIMITS
+from airshed.rules import COMPARISON_DECIMALS, DAILY_LIMITS, HOURS_PER_DAY
 
 LESSON_HOURS = range(9, 17)
 MIN_LESSON_READINGS = 6
@@ -40,6 +40,25 @@ def days_with_data(daily: DataFrame) -> DataFrame:
     )
 
 
+def coverage_trade_off(days: DataFrame, school_map: DataFrame) -> DataFrame:
+    """Per pollutant and least number of hours, the school days that would count, and their mean."""
+    by_hours = (
+        weighted_by_schools(days, school_map)
+        .groupBy("pollutant_name", F.expr(f"INT(least(valid_hours, {HOURS_PER_DAY})) AS hours"))
+        .agg(F.expr("sum(schools) AS days"), F.expr("sum(schools * value_mean) AS total"))
+    )
+    days_kept = "sum(IF(hours >= min_hours, days, 0))"
+    return (
+        by_hours.selectExpr("*", f"explode(sequence(1, {HOURS_PER_DAY})) AS min_hours")
+        .groupBy("pollutant_name", "min_hours")
+        .agg(
+            F.expr(f"{days_kept} AS school_days"),
+            F.expr(f"{days_kept} / sum(days) * 100 AS kept_pct"),
+            F.expr(f"try_divide(sum(IF(hours >= min_hours, total, 0)), {days_kept}) AS value_mean"),
+        )
+    )
+
+
 def exceedances(usable_days: DataFrame, limits: Mapping[str, float] = DAILY_LIMITS) -> DataFrame:
     """Per station and limited pollutant, the days above the limit, and the first worst day."""
     worst = f"struct(round(value_agg, {COMPARISON_DECIMALS}), -unix_date(date))"
@@ -105,7 +124,7 @@ def most_exposed(station_weeks: DataFrame, school_map: DataFrame, count: int = 1
         "station_id", *LAYER_KEY, "value_week", f"round(value_week, {COMPARISON_DECIMALS}) AS level"
     )
     ties = (
-        weeks.join(school_counts(school_map), "station_id")
+        weighted_by_schools(weeks, school_map)
         .groupBy(*LAYER_KEY, "level")
         .agg(F.expr("sum(schools) AS tied_schools"))
     )

@@ -115,3 +115,5 @@ class Settings:
 
     def __post_init__(self) -> None:
         week_label(self.week)
+        if not 0 <= self.min_coverage_pct <= 100:
+            raise ValueError(f"coverage is from 0 to 100 percent, not {self.min_coverage_pct}")

@@ -79,7 +79,7 @@ OPTIONAL_COLUMNS = {
 
 
 class InputError(ValueError):
-    """An input is absent or lacks a column, so the job cannot start."""
+    """An input is absent, incomplete or in the way, so the job cannot start."""
 
 
 def schema_of(name: str) -> str:

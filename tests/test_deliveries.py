@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from airshed.cli import main
+from airshed.cli import FAILURE, main
 from airshed.jobs import exchange, ingest, maps
 from airshed.plans.study import Study
 from airshed.queries import exchange as queries
@@ -217,11 +217,14 @@ def raw_dir(tmp_path) -> str:
 
 
 def test_a_folder_of_raw_files_becomes_an_input_folder(spark, raw_dir, out):
+    Path(raw_dir, "swapped.csv").write_bytes(csv_bytes("schools", [school_row("02", 41.39, 2.15)]))
     assert main(["import-csv", raw_dir, out.path]) == 0
+    assert main(["import-csv", raw_dir, out.path]) == FAILURE
     study = Study(spark, out.path)
     assert rows_of(study.stations, "station_id", "list_year", "lon") == [("1", 2025, 2.15)]
     assert set(rows_of(study.wide, "source_file")) == {("2025_01.csv",), ("2025_02.csv",)}
-    assert rows_of(weekly_exposure(spark, out.path), "school_id", "value_week") == [("01", 20.0)]
+    weeks = rows_of(weekly_exposure(spark, out.path), "school_id", "value_week")
+    assert weeks == [("01", 20.0), ("02", 20.0)]
 
 
 def test_a_folder_of_raw_files_becomes_clean_exposure(raw_dir, out):

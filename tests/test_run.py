@@ -82,3 +82,9 @@ def test_queries_can_be_listed_and_published(spark, small_dir, out, capsys):
     assert "station_sites: One site per station" in capsys.readouterr().out
     assert main(["query", "station_sites", small_dir, out.path]) == 0
     assert not out.read("station_sites").isEmpty()
+
+
+@pytest.mark.parametrize("option", ["--week=2025-W01", "--min-coverage=nan", "--hold=nothing"])
+def test_impossible_options_are_refused(option):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "in", "out", option])

@@ -127,6 +127,16 @@ def test_naming_twice_changes_nothing_and_a_wrong_code_book_is_caught(spark, out
         stages.publish_named_readings(out, table.drop("value"), codes)
 
 
+def test_a_rerun_of_a_stage_leaves_the_copy_of_its_input(spark, out, codes):
+    unedited = out.write("readings_long", long_table(spark, wide_row(), wide_row(code="22")))
+    for _ in range(2):
+        stages.publish_supported_readings(out, stages.publish_named_readings(out, unedited, codes))
+    assert out.read("readings_long").inputFiles() == unedited.inputFiles()
+    named = out.table("readings_named")
+    assert named.read(named.version(1)).count() == 48
+    assert out.read("readings_whitelisted").count() == 24
+
+
 def test_false_ozone_and_absent_key_pollutants_are_reported(spark, out, codes):
     table = long_table(spark, *(wide_row(code=code, values=[1]) for code in ("O3", "22", "8")))
     kept = stages.publish_supported_readings(out, readings.with_names(table, codes))
