@@ -14,6 +14,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed import __version__
 from airshed.jobs import maps, stages
 from airshed.jobs.workspace import Workspace
 from airshed.rules import Settings
@@ -144,7 +145,7 @@ class _Attempt:
         """Publish a stage's table, unless the published one was made from the same things."""
         chosen = {name: getattr(self.settings, name) for name in stage.settings}
         made_from = [self.fingerprints[name] for name in stage.reads]
-        fingerprint = _fingerprint(stage.table, made_from, chosen)
+        fingerprint = _fingerprint(__version__, stage.table, made_from, chosen)
         # A stopped attempt may have replaced a table's quarantine or export, but not the table.
         products = [stage.table, f"quarantine/{stage.table}", f"exports/{stage.table}"]
         notes = [self.out.table(name).notes() for name in products]

@@ -25,6 +25,9 @@ WINDOW_DAYS = 28
 MIN_WINDOW_DAYS = 10
 MIN_T_SCORE = 6.0
 MIN_RATIO = 1.2
+# A day this many times off from both days beside it, such as one in a wrong unit, says nothing
+# about the level and would only inflate the variance.
+SPIKE_RATIO = 4.0
 # Keeps the score finite for a series without any noise.
 _MIN_VARIANCE = 1e-6
 
@@ -68,8 +71,11 @@ def level_shifts(
     statistics = {"days": F.count, "mean": F.avg, "variance": F.var_samp}
     error = f"sqrt(variance_before / days_before + variance_after / days_after + {_MIN_VARIANCE})"
     strength = F.expr(f"struct(round(abs(t_score), {COMPARISON_DECIMALS}), -day)")
+    jumps = (F.abs(F.col("residual") - F.lag("residual", n).over(series)) for n in (1, -1))
     return (
         day_residuals.withColumn("day", F.unix_date("date"))
+        .withColumn("jump", F.least(*jumps))
+        .where(F.col("jump") < math.log(SPIKE_RATIO))
         .withColumns(
             {
                 f"{name}_{side}": statistic("residual").over(window)

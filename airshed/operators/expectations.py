@@ -19,8 +19,8 @@ def first_that_applies(cases: Rules, otherwise: str | None = None) -> Column:
 
 def screen(frame: DataFrame, faults: Rules) -> tuple[DataFrame, DataFrame]:
     """The rows that have none of the faults, and the others with their first as ``reason``."""
-    judged = frame.withColumn("reason", first_that_applies(faults))
-    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+    labelled = frame.withColumn("reason", first_that_applies(faults))
+    return labelled.where("reason IS NULL").drop("reason"), labelled.where("reason IS NOT NULL")
 
 
 def rows_breaking(rule: str) -> Column:

@@ -50,8 +50,8 @@ def decode_layer(features: DataFrame, geometry: str = "geom_wkb") -> DataFrame:
             "_crs": F.coalesce(F.upper(identifier("crs")), F.lit(GEOGRAPHIC_CRS)),
         }
     )
-    judged = compute_once(decoded, {"status": first_that_applies(_FAULTS, "ok")})
-    return with_degrees(judged, "_x", "_y").selectExpr(
+    labelled = compute_once(decoded, {"status": first_that_applies(_FAULTS, "ok")})
+    return with_degrees(labelled, "_x", "_y").selectExpr(
         *features.columns,
         "status",
         f"IF(status = 'ok', IF({_IS_METRIC}, lon, _x), NULL) AS lon",

@@ -4,8 +4,11 @@ Spark writes every result to a new folder. Publishing then adds one small number
 names the folders making up the table::
 
     station_daily/
-        data-1f0c.../part=2024-12/    data-1f0c.../part=2025-01/    data-77ab.../part=2025-01/
-        _versions/00000001.json       _versions/00000002.json
+        data-1f0c.../table_part=2024-12/
+        data-1f0c.../table_part=2025-01/
+        data-77ab.../table_part=2025-01/
+        _versions/00000001.json
+        _versions/00000002.json
 
 So readers never see half-written output, a job can replace the table it is reading, and
 earlier versions stay readable. A table has one writer at a time.
@@ -30,7 +33,7 @@ from airshed.sources.files import Folder
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_PART = "part"
+_PART = "table_part"
 _WHOLE = ""
 
 # CSV as in RFC 4180, so that padding, quotes and line breaks inside fields survive.

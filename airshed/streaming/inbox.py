@@ -52,7 +52,7 @@ def replay(
     if len(rows.inputFiles()) < batches:
         folder = _cut_into_files(rows, batches)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return watch(spark, folder, table, max(1, round(len(rows.inputFiles()) / batches)))
 
 
 def for_each_batch(

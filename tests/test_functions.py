@@ -1,4 +1,4 @@
-"""Truth tables and exact round trips of the column functions."""
+"""Truth tables of the column functions, and conversions there and back."""
 
 from __future__ import annotations
 

@@ -129,7 +129,7 @@ def test_planted_shifts_are_found_and_shared_weather_is_not(spark):
     logs[:, 90:] += 0.7
     logs[4, 60:] += np.log(1.6)
     logs[9, 30:110] += np.log(0.5)
-    logs[2, 70] += 5
+    logs[[2, 4], 70] += 5
     rows = [
         (str(station), "no2", MONDAY + timedelta(day), float(np.exp(value)))
         for (station, day), value in np.ndenumerate(logs)
