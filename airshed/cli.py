@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.jobs.incremental import ReadingStore
 from airshed.jobs.ingest import import_inputs, run_from_csv
 from airshed.jobs.run import STAGES, recorded_checks, run_all, run_summary
 from airshed.jobs.validation import validate
 from airshed.jobs.workspace import ChecksFailed, Held, Workspace
+from airshed.plans.study import Study
 from airshed.queries import named_queries
 from airshed.rules import Settings
 from airshed.session import build_session
 from airshed.sources.inputs import InputError, read_input
 from airshed.sources.tables import NotPublished
+from airshed.streaming import readings
+from airshed.streaming.deliveries import follow_deliveries
+from airshed.streaming.inbox import catch_up, watch
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +64,31 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     ReadingStore(Workspace(spark, args.output)).load_files(wide, codes)
 
 
+_STREAMS: dict[str, Callable[[DataFrame, Workspace, Study], DataStreamWriter]] = {
+    "hourly": lambda wide, out, _: readings.follow_hourly(wide, ReadingStore(out)),
+    "daily": lambda wide, out, study: readings.follow_daily(wide, ReadingStore(out), study.codes),
+    "weekly": lambda wide, out, study: readings.follow_weekly_exposure(
+        wide, out, study.school_map, study.codes, study.bounds
+    ),
+    "alerts": lambda wide, out, study: readings.follow_alerts(
+        wide, out, study.school_map, study.codes, study.bounds
+    ),
+    "latest": lambda wide, out, _: readings.follow_latest(wide, out),
+    "deliveries": lambda files, out, _: follow_deliveries(files, out),
+}
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that land in a folder."""
+    table = "csv_deliveries" if args.job == "deliveries" else "air_readings_wide"
+    stream = watch(spark, args.landing, table)
+    writer = _STREAMS[args.job](stream, Workspace(spark, args.output), Study(spark, args.input))
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or publish all of them."""
     rows = named_queries()[args.name](spark, args.input)
@@ -85,6 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     run_csv = command("run-csv", _run_csv, "input", "output")
     check = command("validate", _validate, "output")
     command("load", _load, "input", "output")
+    follow = command("follow", _follow, "landing", "input", "output")
+    follow.add_argument("--job", choices=_STREAMS, default="daily", help="the table to keep")
+    follow.add_argument("--every", help="such as '10 minutes'; without it, stop when caught up")
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
     query.add_argument("input", help="the input folder")

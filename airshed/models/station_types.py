@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import is_weekend
 from airshed.functions.text import identifier
+from airshed.operators.balance import broadcast_if_small
 from airshed.operators.hourly import hour_values
 from airshed.plans.stations import first_listing
 from airshed.rules import COMPARISON_DECIMALS, HOURS_PER_DAY
+from airshed.session import materialize
 
 MIN_READINGS = 240
-# The classes are the commonest listed types. A network has a handful; any beyond are typing slips.
-MAX_CLASSES = 64
 _SLOTS = 2 * HOURS_PER_DAY
 
 
@@ -53,21 +53,14 @@ def classify(station_rhythms: DataFrame) -> DataFrame:
     slots = station_rhythms.selectExpr(
         "station_id", "listed_type", "posexplode(rhythm) AS (slot, x)"
     )
-    classes = (
-        station_rhythms.where("listed_type IS NOT NULL")
-        .groupBy("listed_type")
-        .agg(F.expr("count(*) AS members"))
-        .orderBy(F.desc("members"), "listed_type")
-        .limit(MAX_CLASSES)
-    )
-    totals = (
-        slots.join(F.broadcast(classes), "listed_type")
-        .groupBy(F.col("listed_type").alias("class"), "members", "slot")
-        .agg(F.expr("sum(x) AS total"))
+    totals = materialize(
+        slots.where("listed_type IS NOT NULL")
+        .groupBy(F.col("listed_type").alias("class"), "slot")
+        .agg(F.expr("count(*) AS members"), F.expr("sum(x) AS total"))
     )
     centre = "IF(class <=> listed_type, try_divide(total - x, members - 1), total / members)"
     return (
-        slots.join(F.broadcast(totals), "slot", "left")
+        slots.join(broadcast_if_small(totals), "slot", "left")
         .groupBy("station_id", "listed_type", "class")
         .agg(F.expr(f"round(sum(pow(x - {centre}, 2)), {COMPARISON_DECIMALS}) AS distance"))
         .groupBy("station_id", "listed_type")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -48,5 +49,7 @@ def test_query_runs_and_matches_its_statement(request, results, plain, folder, n
         assert found.num_rows == 0
 
 
-def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_documentation_says_what_every_query_returns():
+    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listed

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -116,6 +116,13 @@ def test_the_first_passing_copy_of_an_hour_wins(spark, out):
     assert not failed(out, "readings_long")
 
 
+def test_dates_at_the_ends_of_the_calendar_are_stored(spark, out):
+    days = [date(1, 1, 1), date(24, 5, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    wide = wide_frame(spark, *(wide_row(day=day) for day in days))
+    published = stages.publish_long_readings(out, wide)
+    assert rows_of(published.groupBy("date").count()) == [(day, 24) for day in days]
+
+
 def test_naming_twice_changes_nothing_and_a_wrong_code_book_is_caught(spark, out, codes):
     table = long_table(spark, *(wide_row(code=code, values=[1]) for code in ("8", "08", "NO2")))
     named = stages.publish_named_readings(out, table, codes)

@@ -207,9 +207,9 @@ def _deliveries(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]
     return [{**file, "file_id": file_id} for file, file_id in zip(files, ids)]
 
 
-def awkward_town() -> dict[str, list[dict]]:
+def awkward_town(seed: int = 7) -> dict[str, list[dict]]:
     """Small inputs with every kind of dirt: nulls, repeats, ties, padding and unreal dates."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     catalog, directory, wide = _catalog(rng), _directory(rng), _readings(rng, 0.93)
     return {
         "station_catalog": catalog,
