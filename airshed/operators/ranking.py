@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,33 +26,39 @@ def top_rows(
     return frame.withColumn("position", position).where(f"position <= {count}")
 
 
+def _with_range_starts(ranges: DataFrame, weight: str, by: Sequence[str]) -> DataFrame:
+    """Add ``_start``, the weight of the group's earlier ranges, and the group's ``total``."""
+    sums = ranges.groupBy(*by, "_range").agg(F.sum(weight).alias("_weight"))
+    if by:
+        group = Window.partitionBy(*by)
+        start = F.sum("_weight").over(group.orderBy("_range")) - F.col("_weight")
+        starts = sums.withColumns({"_start": start, "total": F.sum("_weight").over(group)})
+        return ranges.join(starts.drop("_weight"), [*by, "_range"])
+    # A single group has one sum per shuffle partition, few enough to write into the plan.
+    weights = dict(sums.collect())
+    in_order = (weights.get(number, 0) for number in range(max(weights, default=0) + 1))
+    *starts, total = (f"{running}L" for running in accumulate(in_order, initial=0))
+    return ranges.selectExpr("*", f"array({', '.join(starts)})[_range] _start", f"{total} total")
+
+
 def with_running_total(
     frame: DataFrame, weight: str, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows by ``order``, and its ``total``.
+    """Add ``before``, the integer weight of the group's earlier rows, and the group's ``total``.
 
-    The rows are cut into ranges of about equal size. Each range is summed up on its own and
-    shifted by the weight of the ranges before it, which takes one row per range to work out.
+    The rows are cut by ``order`` into ranges of about equal size. Each range is summed up on its
+    own and shifted by the weight of the ranges before it.
     """
     ranges = materialize(
         frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    group = Window.partitionBy(*by)
-    earlier = (Window.unboundedPreceding, -1)
-    starts = (
-        ranges.groupBy(*by, "_range")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            *by,
-            "_range",
-            F.sum("_weight").over(group.orderBy("_range").rowsBetween(*earlier)).alias("_start"),
-            F.sum("_weight").over(group).alias("total"),
-        )
+    within = Window.partitionBy(*by, "_range").orderBy(*order)
+    so_far = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        _with_range_starts(ranges, weight, by)
+        .withColumn("before", F.col("_start") + so_far - F.col(weight))
+        .drop("_range", "_start")
     )
-    within = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(*earlier)
-    before = F.zeroifnull("_start") + F.coalesce(F.sum(weight).over(within), F.lit(0))
-    shifted = ranges.join(starts, [*by, "_range"]).withColumn("before", before)
-    return shifted.drop("_range", "_start")
 
 
 def value_counts(

@@ -64,6 +64,8 @@ def test_running_totals_continue_across_ranges(spark, fixed_partitions):
     frame = spark.range(500).selectExpr("id", "IF(id < 450, 'big', 'small') AS kind", "2 AS weight")
     found = rows_of(with_running_total(frame, "weight", ["id"], ["kind"]), "id", "before", "total")
     assert found == [(n, 2 * n, 900) if n < 450 else (n, 2 * (n - 450), 100) for n in range(500)]
+    ungrouped = rows_of(with_running_total(frame, "weight", ["id"]), "id", "before", "total")
+    assert ungrouped == [(n, 2 * n, 1000) for n in range(500)]
 
 
 @pytest.mark.parametrize("limit", [10**6, 0], ids=["in one task", "in ranges"])
