@@ -53,18 +53,27 @@ def fan_out(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame
     return sharded_join(rows, members, on)
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join with a table of unique keys, however many rows share one key."""
+    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on))
+    return sharded_join(table, rows, list(on))
+
+
 def sharded_join(
     rows: DataFrame, members: DataFrame, on: list[str], members_per_shard: int = MEMBERS_PER_SHARD
 ) -> DataFrame:
-    """An inner join in which no key gives one task more than about a shard of the members.
+    """An inner join that spreads the members of a crowded key over many tasks.
 
-    Adaptive execution splits a join partition by the size of its input, but here it is the
+    Adaptive execution splits a join partition by the size of its input, but it may be the
     output that is lopsided. So the members of a crowded key are dealt into shards, and only
     that key's rows are copied, once per shard.
     """
+    # A few shards for every task spread a key as well as any number would.
+    enough = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = F.broadcast(
         members.groupBy(*on)
-        .agg(F.expr(f"INT(ceil(count(*) / {members_per_shard})) AS _shards"))
+        .agg(F.expr(f"INT(least(ceil(count(*) / {members_per_shard}), {enough})) AS _shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"), *on)
         .limit(MAX_CROWDED_KEYS)

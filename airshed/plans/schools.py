@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from airshed.functions.projection import with_degrees
 from airshed.functions.text import coordinate, folded, identifier, trimmed
+from airshed.operators.balance import look_up
 from airshed.operators.columns import compute_once
 from airshed.operators.dedup import keep_first
 from airshed.operators.expectations import first_that_applies
 from airshed.rules import DEFAULT_MUNICIPALITY, REGION_DEGREES, REGION_METRES, TRUSTED_UTM_ROWS
+from airshed.session import materialize
 
 METRIC, DIRECT, SWAPPED = "utm_25831", "geo_direct", "geo_swapped"
 _AXES = {METRIC: ("utm_x", "utm_y"), DIRECT: ("geo_x", "geo_y"), SWAPPED: ("geo_y", "geo_x")}
@@ -62,7 +64,7 @@ def with_source(directory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``geo_source``, chosen for the whole directory or for each group of it."""
     sources = coordinate_sources(directory, by).select(*by, "geo_source")
     if by:
-        return directory.join(sources, list(by))
+        return look_up(directory, materialize(sources), by)
     return directory.withColumn("geo_source", F.lit(sources.first().geo_source))
 
 

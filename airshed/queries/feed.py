@@ -10,6 +10,7 @@ from airshed.plans.quality import with_qc_flag
 from airshed.plans.study import Study
 from airshed.reports import feed, instruments
 from airshed.rules import KEY_POLLUTANTS
+from airshed.sources.inputs import read_input
 
 
 def hourly_cells_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def readings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours delivered more than once, whether their copies disagree, and which was kept."""
-    return feed.repeated_readings(Study(spark, data_dir).wide)
+    return feed.repeated_readings(read_input(spark, data_dir, "air_readings_wide"))
 
 
 def pollutant_code_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +86,4 @@ def particle_size_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's rows arrive, to tell when its exposure figures can be called final."""
-    return feed.arrival_delays(Study(spark, data_dir).read("air_readings_wide"))
+    return feed.arrival_delays(read_input(spark, data_dir, "air_readings_wide"))

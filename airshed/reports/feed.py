@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import local_epoch, local_time, real_date, year_month
 from airshed.functions.text import identifier, is_valid_flag, number
+from airshed.operators.balance import look_up, spread
 from airshed.operators.expectations import first_that_applies
 from airshed.operators.hourly import first_hour, hour_mask, hour_values, last_hour, value_count
 from airshed.plans import readings
 from airshed.plans.readings import DAY_KEY, SERIES_KEY
 from airshed.rules import OZONE_CODE
+from airshed.session import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
@@ -91,11 +93,11 @@ def summarise_files(wide: DataFrame) -> DataFrame:
 def repeated_readings(wide: DataFrame) -> DataFrame:
     """The hours that passed more than once: how far their copies differ, and which was kept.
 
-    Repeated days are found from the keys alone, and only their rows are parsed. The copies of
-    one day may be many: adaptive execution splits the join, and tasks combine what they get.
+    Repeated days are found from the keys alone, and only their rows are parsed.
     """
     keyed = readings.with_day_key(wide)
-    repeated = keyed.join(keyed.groupBy(*DAY_KEY).count().where("count > 1"), DAY_KEY, "left_semi")
+    repeated_days = materialize(keyed.groupBy(*DAY_KEY).count().where("count > 1").drop("count"))
+    repeated = spread(look_up(keyed, repeated_days, DAY_KEY), ["row_id"], wide)
     copies = readings.delivered_days(repeated).select(*DAY_KEY, "row_id", "hourly")
     return (
         hour_values(copies)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.projection import with_degrees, with_metres
 from airshed.functions.text import or_empty, pollutant_code, trimmed
+from airshed.operators.balance import look_up
 from airshed.operators.expectations import first_that_applies, rows_breaking
 from airshed.operators.proximity import link_clusters
 from airshed.operators.ranking import describe, value_counts
@@ -120,4 +121,4 @@ def clusters(sites: DataFrame, link_m: float = CLUSTER_LINK_M) -> DataFrame:
         F.expr("avg(lon) AS centre_lon"),
         F.expr("avg(lat) AS centre_lat"),
     )
-    return members.join(summaries, "cluster_id").select("station_id", *summaries.columns)
+    return look_up(members, summaries, ["cluster_id"]).select("station_id", *summaries.columns)

@@ -85,16 +85,16 @@ def read_csv_folder(
     if not stored.where(~small).isEmpty():
         lines = materialize(_lines_of_large_files(spark, folder, large_bytes))
         splits = materialize(_measure_splits(lines))
-        numbered = lines.join(splits.where("splittable"), ["path", "split"]).withColumn(
+        unsplit = splits.where("NOT splittable").select("path").distinct().collect()
+        whole = stored.where(
+            small | F.col("_metadata.file_path").isin([row.path for row in unsplit])
+        )
+        numbering = materialize(splits.where("splittable").join(listing, "path"))
+        numbered = lines.join(numbering, ["path", "split"]).withColumn(
             "record_no", F.expr("position + shift")
         )
-        unsplit = [
-            row.path for row in splits.where("NOT splittable").select("path").distinct().collect()
-        ]
-        whole = stored.where(small | F.col("_metadata.file_path").isin(unsplit))
         headers = numbered.where("record_no = 0").select("path", "line", "is_utf8")
         contents = whole.selectExpr(*columns).union(materialize(headers))
-        bodies = numbered.where("record_no > 0").join(listing, "path")
-        bodies = bodies.select("file_id", "record_no", "line")
+        bodies = numbered.where("record_no > 0").select("file_id", "record_no", "line")
     files = contents.unionByName(void, allowMissingColumns=True).join(listing, "path")
     return files.withColumn("kind", _kind()).drop("path"), bodies

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.balance import spread
+from airshed.operators.balance import look_up, spread
 from airshed.operators.columns import compute_once
 from airshed.operators.expectations import first_that_applies
 from airshed.session import materialize
@@ -198,7 +198,7 @@ class Deliveries:
         )
         if self.bodies is not None:
             headers = _layouts(self.files.where("is_utf8 IS NOT NULL")).where("status = 'ok'")
-            lines = self.bodies.join(materialize(headers), "file_id")
+            lines = look_up(self.bodies, materialize(headers), ["file_id"])
             records = records.union(
                 lines.withColumn("record", _decoded("line")).select(records.columns)
             )

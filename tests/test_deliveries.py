@@ -149,6 +149,7 @@ def delivered(spark, files: list[dict]) -> Deliveries:
     return Deliveries(input_frame(spark, "csv_deliveries", files))
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_large_files_read_in_splits_give_the_same_records(spark, awkward_dir, tmp_path, setting):
     files = pq.read_table(f"{awkward_dir}/csv_deliveries.parquet")["file_bytes"].to_pylist()
     plain_rows = [station_row(str(n), nom_barri='a;"b"') for n in range(400)]

@@ -61,6 +61,8 @@ def test_points_are_not_shuffled_to_find_the_nearest_of_few_sites(spark, small_d
         "exposure_idw_daily",
         "exposure_fallback_daily",
         "ozone_max_8h",
+        "duplicate_readings",
+        "station_clusters",
     ],
 )
 def test_large_tables_need_no_pairing_of_all_rows(
