@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.blocks import FAR_CORNER, NEAR_EDGE, Blocks, length, start_search
+from airshed.operators.balance import look_up
+from airshed.operators.blocks import FAR_CORNER, NEAR_EDGE, POINT, Blocks, length, start_search
 from airshed.operators.components import connected_components
 from airshed.operators.nearest import nearest
 from airshed.session import materialize
@@ -35,11 +36,12 @@ def within_radius(
 ) -> tuple[DataFrame, DataFrame]:
     """The sites at most ``radius_m`` from each point, as bundles that do not overlap.
 
-    Returns the points with each ``bundle`` in their range, and the site ids of every bundle. A
-    block of sites that is wholly in range is one bundle, so a crowd of points near a crowd of
-    sites gives a few rows per point, and figures can be added up per bundle beforehand.
+    Returns the points with each ``bundle`` in their range, and the site ids of every bundle. The
+    sites at one spot, or in a block that is wholly in range, are one bundle. So a crowd of points
+    near a crowd of sites gives a few rows per point, and figures can be added up per bundle first.
     """
-    blocks, radius = Blocks.of(sites, site_id), f"{float(radius_m)!r}D"
+    spots = materialize(sites.groupBy(*POINT).agg(F.min(site_id).alias("_spot")))
+    blocks, radius = Blocks.of(spots, "_spot"), f"{float(radius_m)!r}D"
     searches, reached = start_search(points), []
     for level, span in enumerate(blocks.spans):
         touching = materialize(
@@ -57,8 +59,8 @@ def within_radius(
         .selectExpr(*points.columns, "'1:' || _site AS bundle")
     )
     bundles = ["'1:' || _site", *(f"'{span}:' || (_rank DIV {span})" for span in blocks.spans)]
-    members = blocks.sites.selectExpr(
-        f"explode(array({', '.join(bundles)})) AS bundle", f"_site AS {site_id}"
+    members = look_up(sites.select(site_id, *POINT), blocks.sites, POINT).selectExpr(
+        f"explode(array({', '.join(bundles)})) AS bundle", site_id
     )
     return reduce(DataFrame.union, reached, singles), members
 

@@ -98,7 +98,7 @@ def with_stand_ins(
 def _bundle_days(daily: DataFrame, bundles: DataFrame) -> DataFrame:
     """The days of each bundle of stations, as sums that can be added up further."""
     return (
-        daily.join(bundles, "station_id")
+        fan_out(daily, materialize(bundles), ["station_id"])
         .groupBy("bundle", *_POLLUTANT_DAY)
         .agg(
             F.expr("sum(valid_hours * value_mean) AS total"),
