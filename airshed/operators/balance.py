@@ -13,9 +13,7 @@ SMALL_INPUT_BYTES = 16 << 20
 MIN_BYTES_PER_TASK = 16 << 10
 
 MEMBERS_PER_SHARD = 1_000
-# Bounds the broadcast list of crowded keys. Any key beyond it has under 0.01% of the members,
-# and is joined whole.
-MAX_CROWDED_KEYS = 10_000
+SHARDS_PER_TASK = 4
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -53,36 +51,44 @@ def fan_out(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame
     return sharded_join(rows, members, on)
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The inner join with a table of unique keys, however many rows share one key."""
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """The inner or left join with a table of few rows per key, however many rows share one key.
+
+    ``rows`` may be read twice. Pass a stored ``table``, so that its size is known.
+    """
     if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on))
-    return sharded_join(table, rows, list(on))
+        return rows.join(F.broadcast(table), list(on), how)
+    return sharded_join(table, rows, list(on), how=how)
 
 
 def sharded_join(
-    rows: DataFrame, members: DataFrame, on: list[str], members_per_shard: int = MEMBERS_PER_SHARD
+    rows: DataFrame,
+    members: DataFrame,
+    on: list[str],
+    members_per_shard: int = MEMBERS_PER_SHARD,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join that spreads the members of a crowded key over many tasks.
+    """A join that spreads the members of a crowded key over many tasks; "left" keeps them all.
 
     Adaptive execution splits a join partition by the size of its input, but it may be the
     output that is lopsided. So the members of a crowded key are dealt into shards, and only
     that key's rows are copied, once per shard.
+
+    A shard holds a fixed fraction of one task's share of all members, or ``members_per_shard``
+    if that is more. So there are at most ``SHARDS_PER_TASK`` crowded keys per shuffle partition,
+    which bounds their broadcast list.
     """
-    # A few shards for every task spread a key as well as any number would.
-    enough = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = F.broadcast(
-        members.groupBy(*on)
-        .agg(F.expr(f"INT(least(ceil(count(*) / {members_per_shard}), {enough})) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), *on)
-        .limit(MAX_CROWDED_KEYS)
-    )
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = members.groupBy(*on).agg(F.count("*").alias("_size"))
+    fair_share = sizes.agg(F.sum("_size")).scalar() / (SHARDS_PER_TASK * tasks)
+    needed = F.ceil(F.col("_size") / F.greatest(fair_share, F.lit(members_per_shard)))
+    crowded = F.broadcast(sizes.select(*on, needed.cast("int").alias("_shards")).where("_shards > 1"))
     shards = F.expr("coalesce(_shards, 1)")
+    hashable = [name for name, kind in members.dtypes if "map<" not in kind]
     dealt = members.join(crowded, on, "left").withColumn(
-        "_shard", F.pmod(F.xxhash64(*members.columns), shards).cast("int")
+        "_shard", F.pmod(F.xxhash64(*hashable), shards).cast("int")
     )
     copied = rows.join(crowded, on, "left").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    return copied.drop("_shards").join(dealt.drop("_shards"), [*on, "_shard"]).drop("_shard")
+    return dealt.drop("_shards").join(copied.drop("_shards"), [*on, "_shard"], how).drop("_shard")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.balance import look_up
 from airshed.session import materialize
 
 
@@ -20,16 +21,17 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.expr("min(other) smallest"), F.expr("count(*) degree"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger, then its smaller neighbours over to its smallest one."""
-    around = _both_ways(edges)
-    downward = (
-        around.where("other > node")
-        .join(_smallest_neighbours(around), "node")
-        .selectExpr("other AS node", "least(smallest, node) AS other")
+def _contract(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Hand each node's larger, then its smaller neighbours over to its smallest one.
+
+    The edges of a large component gather at its smallest node, so both joins shard crowded keys.
+    """
+    upward = edges.selectExpr("other AS node", "node AS other")
+    downward = look_up(upward, nodes, ["node"]).selectExpr(
+        "other AS node", "least(smallest, node) AS other"
     )
     return (
-        downward.join(_smallest_neighbours(downward), "node")
+        look_up(downward, materialize(_smallest_neighbours(downward)), ["node"])
         .selectExpr("IF(other = smallest, node, other) AS node", "smallest AS other")
         .distinct()
     )
@@ -43,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        nodes = _smallest_neighbours(_both_ways(edges))
+        nodes = materialize(_smallest_neighbours(_both_ways(edges)))
         # In a finished star, a node that has a smaller neighbour has no other.
-        if nodes.where("smallest < node AND degree > 1").isEmpty():
+        if not nodes.where("smallest < node AND degree > 1").count():
             return nodes.selectExpr("node", "least(smallest, node) AS component")
-        edges = materialize(_contract(edges))
+        edges = materialize(_contract(edges, nodes))

@@ -60,7 +60,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/airshed/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once, as Parquet in the shared folder, and continue from that copy.
 
     The copy outlives any executor, and Spark knows its true size: later joins broadcast it
@@ -68,7 +68,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = fresh_folder(spark, "step")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
