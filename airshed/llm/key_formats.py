@@ -59,7 +59,7 @@ def _children(content: bytes) -> tuple[list[int], list[bytes]]:
 
 def _identifier(sequence: bytes) -> bytes:
     tags, contents = _children(sequence)
-    return contents[0] if tags[:1] == [IDENTIFIER] else b""
+    return bytes(contents[0]) if tags[:1] == [IDENTIFIER] else b""
 
 
 def _der_kind(tags: list[int], parts: list[bytes]) -> str | None:
@@ -94,7 +94,7 @@ def _after_strings(data: bytes, at: int, count: int) -> int:
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and size of the private key with which the bytes begin, if they do."""
     with suppress(ValueError):
-        if data.startswith(OPENSSH_MAGIC):
+        if data[: len(OPENSSH_MAGIC)] == OPENSSH_MAGIC:
             # Cipher, derivation and its options; a count of public keys; those; the private part.
             at = _after_strings(data, len(OPENSSH_MAGIC), 3)
             keys = int.from_bytes(data[at : at + 4])

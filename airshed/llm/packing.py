@@ -61,7 +61,7 @@ def cut_pieces(
     )
 
 
-def _epoch(packings: DataFrame, number: int, capacity: int, search: Search, tasks: int) -> DataFrame:
+def breed_islands(packings: DataFrame, number: int, capacity: int, search: Search, tasks: int) -> DataFrame:
     """Breed every island, and address a copy of its best packing to the next one."""
 
     def breed(rows: pa.Table) -> pa.Table:
@@ -120,7 +120,7 @@ def pack(
     # Islands are small but slow, so their tasks are counted out instead of being sized by bytes.
     tasks = max(spark.sparkContext.defaultParallelism, lots * search.islands // 16)
     for number in range(search.epochs):
-        packings = _epoch(packings, number, capacity, search, tasks)
+        packings = breed_islands(packings, number, capacity, search, tasks)
     places = (
         packings.groupBy("lot")
         .agg(F.expr("min(struct(cost, bins)).bins AS bins"))

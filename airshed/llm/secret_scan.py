@@ -7,7 +7,9 @@ and reported under a kind of their own only if ``key_formats`` confirms their st
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -60,28 +62,33 @@ def _confirm(data: bytes, wrappings: int) -> tuple[str, int] | None:
     """The kind and size of the secret in decoded bytes: a key, or a text that holds one."""
     if key := private_key(data):
         return key
-    if wrappings and (text := re.match(rb"[\t\n\r -~]*", data)[0].decode()):
+    if wrappings and (text := str(re.match(rb"[\t\n\r -~]*", data)[0], "ascii")):
         for span in _confirmed_spans(text, wrappings - 1):
             return span.kind, len(text)
     return None
 
 
-def _end_of_bytes(lines: list[re.Match], size: int) -> int:
-    """Where the base64 digits of the first ``size`` bytes end, with any padding."""
-    digits = -(-4 * size // 3)
-    for line in lines:
-        if digits <= len(line[1]):
-            break
-        digits -= len(line[1])
-    return line.end() if digits == len(line[1]) else line.start() + digits
+def _spans_in_lines(lines: list[re.Match], wrappings: int) -> Iterator[Span]:
+    """The secrets in consecutive lines of base64. One may begin on any line."""
+    digits = "".join(line[1] for line in lines)
+    firsts = [0, *accumulate(len(line[1]) for line in lines)]
+    # Bytes begin at every fourth digit, so four decodings serve every line.
+    decoded = [memoryview(from_base64(digits[phase:])) for phase in range(4)]
+    number = 0
+    while number < len(lines):
+        quads, phase = divmod(firsts[number], 4)
+        if found := _confirm(decoded[phase][3 * quads :], 0 if number else wrappings):
+            start, end = lines[number].start(), firsts[number] - (-4 * found[1] // 3)
+            number = bisect_left(firsts, end) - 1
+            spare = firsts[number + 1] - end
+            yield Span(found[0], start, lines[number].end(1) - spare if spare else lines[number].end())
+        number += 1
 
 
 def _confirmed_spans(text: str, wrappings: int = MAX_WRAPPINGS) -> Iterator[Span]:
     for pattern in _BASE64:
         for match in pattern.finditer(text):
-            lines = list(_BASE64_LINE.finditer(text, *match.span()))
-            if found := _confirm(from_base64("".join(line[1] for line in lines)), wrappings):
-                yield Span(found[0], match.start(), _end_of_bytes(lines, found[1]))
+            yield from _spans_in_lines(list(_BASE64_LINE.finditer(text, *match.span())), wrappings)
     for match in _HEX.finditer(text):
         if found := _confirm(bytes.fromhex(match[0][: len(match[0]) // 2 * 2]), wrappings):
             yield Span(found[0], match.start(), match.start() + 2 * found[1])
@@ -98,7 +105,11 @@ def scan_text(text: str) -> list[Span]:
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= shortest
     ]
-    return sorted(plain + sorted(set(_confirmed_spans(text))), key=lambda span: span.start)
+    confirmed: list[Span] = []
+    for span in sorted(_confirmed_spans(text), key=lambda span: (span.start, -span.end)):
+        if not confirmed or span.end > confirmed[-1].end:
+            confirmed.append(span)
+    return sorted(plain + confirmed, key=lambda span: span.start)
 
 
 def mask_text(text: str) -> str:
