@@ -37,9 +37,10 @@ IDENTITY_TERMS = tuple(
 NEUTRAL_TERM = "people"
 
 FAIRNESS = 5.0
-SPARSITY = 0.5
 MAX_WORDS = 4096
 MAX_SWEEPS = 60
+# Before any label is seen, so many of all words are expected to be abusive.
+EXPECTED_ABUSIVE_WORDS = 10
 
 
 def _presence(words: Words, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,19 +67,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.distinct, "n": np.bincount(codes), "toxic": toxic})
 
 
-def _vocabulary(sample: DataFrame, max_words: int) -> pa.Array:
-    """The words that lean most clearly towards toxic texts, the clearest first."""
-    rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    leaning = (F.sum("toxic") - rate * F.sum("n")) / F.sqrt(F.sum("n"))
-    chosen = (
+def _vocabulary(sample: DataFrame, max_words: int) -> pa.Table:
+    """The words that lean most clearly towards toxic texts, the clearest first.
+
+    ``lift`` is a word's own effect on the log-odds, and ``trust`` the chance that it is no fluke.
+    """
+    counts = materialize(
         sample.mapInArrow(_count_words, "word string, n long, toxic double")
         .groupBy("word")
-        .agg(leaning.alias("leaning"), F.sum("n").alias("n"))
-        .where("leaning > 0 AND n > 1")
-        .orderBy(F.desc("leaning"), "word")
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+        .where("n > 1")
+    )
+    words, rate = counts.selectExpr("count(*) + 1", "(sum(toxic) + 1) / (sum(n) + 2)").first()
+    rate, toxic, clean = rate or 0.5, F.col("toxic"), F.col("n") - F.col("toxic")
+    share = (toxic + rate) / (F.col("n") + 1)
+    evidence = toxic * F.ln(toxic / F.col("n") / rate) + F.coalesce(
+        clean * F.ln(clean / F.col("n") / (1 - rate)), F.lit(0.0)
+    )
+    return (
+        counts.where(share > rate)
+        .orderBy(evidence.desc(), "word")
         .limit(max_words)
+        .select(
+            "word",
+            F.ln(share / (1 - share) * (1 - rate) / rate).alias("lift"),
+            (1 / (1 + words / EXPECTED_ABUSIVE_WORDS * F.exp(-evidence))).alias("trust"),
+        )
+        .toArrow()
     )
-    return chosen.toArrow()["word"].combine_chunks().cast(pa.string())
 
 
 def counterfactuals(words: Sequence[str], terms: Sequence[str]) -> list[list[str]]:
@@ -128,22 +144,31 @@ def _by_word(lists: pa.ChunkedArray, count: int) -> list[np.ndarray]:
     return np.split(rows[np.argsort(places, kind="stable")], ends)[:count]
 
 
-def _fit(texts: pa.Table, pairs: pa.Table, count: int, fairness: float) -> tuple[np.ndarray, float]:
-    """Non-negative, sparse weights and the bias, by Newton steps on one weight at a time."""
+def _fit(
+    texts: pa.Table, pairs: pa.Table, words: pa.Table, fairness: float
+) -> tuple[np.ndarray, float]:
+    """Non-negative weights and the bias, by Newton steps on one weight at a time.
+
+    A doubtful word is pushed to 0. A trusted one is drawn to its own lift, so that it counts even
+    if other words already explain all the texts that it was seen in.
+    """
     labels, strength = texts["label"].to_numpy(), 2 * fairness * pairs["n"].to_numpy()
+    count, trust = words.num_rows, words["trust"].to_numpy()
     columns = [_by_word(lists, count) for lists in (texts["words"], pairs["lost"], pairs["gained"])]
+    push = (1 - trust) * np.sqrt([1 + (1 - labels[rows]).sum() for rows in columns[0]])
+    prior = trust * words["lift"].to_numpy()
     weights, bias = np.zeros(count), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 9))
     logits, gaps = np.full(len(labels), bias), np.zeros(len(strength))
     for _ in range(MAX_SWEEPS if count else 0):
         before = weights.copy()
         for word, (rows, lost, gained) in enumerate(zip(*columns, strict=True)):
             expected = sigmoid(logits[rows])
-            slope = (expected - labels[rows]).sum() + SPARSITY * np.sqrt(1 + (1 - labels[rows]).sum())
+            slope = (expected - labels[rows]).sum() + push[word] + weights[word] - prior[word]
             slope += strength[lost] @ gaps[lost] - strength[gained] @ gaps[gained]
             if slope >= 0 and not weights[word]:
                 continue
             curve = expected @ (1 - expected) + strength[lost].sum() + strength[gained].sum()
-            step = max(np.clip(-slope / (curve + 1e-9), -1, 1), -weights[word])
+            step = max(np.clip(-slope / (curve + 1), -1, 1), -weights[word])
             weights[word] += step
             logits[rows] += step
             gaps[lost] += step
@@ -189,13 +214,14 @@ def train_toxicity_model(
     numbers for each of ``max_rows`` documents and changes. Without labels every text scores 0.1.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", max_rows))
-    vocabulary = _vocabulary(sample, max_words)
+    leanings = _vocabulary(sample, max_words)
+    vocabulary = leanings["word"].combine_chunks().cast(pa.string())
     words = map_texts("text", partial(_known_words, vocabulary=vocabulary), "array<int>")
     texts = sample.select(words.alias("words"), "label", F.xxhash64("text").alias("key")).toArrow()
     weights, bias = _fit(
         texts.sort_by([("key", "ascending"), ("label", "ascending")]),
         _pairs(sample, vocabulary, identity_terms, max_rows),
-        len(vocabulary),
+        leanings,
         fairness,
     )
     return ToxicityModel(vocabulary.filter(weights > 0), weights[weights > 0], bias)
