@@ -1,7 +1,8 @@
-"""A folder of raw CSV files, brought into the form of the table of deliveries.
+"""A folder of raw CSV files, read as blocks of lines so that no task needs a whole file.
 
-A small file becomes one row. A large one is read as lines, in as many splits as it needs, unless
-a quoted field spans lines: then only a reader that starts at the top can tell records apart.
+Every file goes the same way, whatever its size. A block may begin inside a quoted field, which
+only the blocks before it can tell. So each block works out how it would end in either case, and
+the true case is carried from block to block through those few flags alone.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.balance import look_up
 from airshed.operators.expectations import first_that_applies
 from airshed.session import materialize, small_frame
+from airshed.sources.csv_syntax import BYTE_ORDER_MARK, SEPARATORS, record_pattern
 
-LARGE_FILE_BYTES = 16 << 20
+LINES_PER_BLOCK = 256
+BLOCK_KEY = ["file_id", "split", "block"]
 
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 # A header name that only one kind of file has.
@@ -28,73 +32,112 @@ def _kind() -> Column:
     return F.coalesce(first_that_applies(by_header), F.nullif(by_path, F.lit("")), F.lit("unknown"))
 
 
-def _lines_of_large_files(spark: SparkSession, folder: str, large_bytes: int) -> DataFrame:
-    """The non-empty lines, each with a ``position`` that counts up within its ``split``."""
-    return (
-        spark.read.load(folder, "text", **_CSV_FILES)
-        .where(f"_metadata.file_size > {large_bytes} AND value <> ''")
-        .selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "BINARY(value) AS line",
-        )
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files, numbered in the order of their paths.
+
+    A scan passes over files of no bytes, so the names come from the list that Spark plans it by.
+    """
+    stored = spark.read.load(folder, "binaryFile", **_CSV_FILES)
+    paths = sorted(path.replace(":///", ":/", 1) for path in stored.inputFiles())
+    names = small_frame(
+        spark,
+        [(path, number, unquote(path.rpartition("/")[2])) for number, path in enumerate(paths, 1)],
+        "path string, file_id bigint, file_name string",
+    )
+    facts = stored.selectExpr("_metadata.file_path path", "length", "modificationTime received_at")
+    return materialize(names.join(facts, "path", "left"))
+
+
+def _ending(text: Column, separator: str) -> Column:
+    """Whether a text that begins outside quotes ends ``inside`` them, and ``closes`` any record."""
+    record = record_pattern(separator)
+    closed = rf"\A(?:[\r\n]++|{record}(?=[\r\n]))*+\z"
+    return F.struct(
+        (text.contains('"') & ~text.rlike(closed)).alias("inside"),
+        text.rlike(rf"\A[\r\n]*+{record}[\r\n]").alias("closes"),
     )
 
 
-def _measure_splits(lines: DataFrame) -> DataFrame:
-    """Per split, the ``shift`` from position to record number, and what is true of its file."""
-    in_file = Window.partitionBy("path")
-    quotes = "regexp_count(decode(line, 'ISO-8859-1'), '\"')"
-    splits = lines.groupBy("path", "split").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(position) AS start"),
-        F.expr("bool_and(is_valid_utf8(STRING(line))) AS is_utf8"),
-        F.expr(f"bool_and({quotes} % 2 = 0) AS splittable"),
+def _blocks(spark: SparkSession, folder: str, listing: DataFrame) -> DataFrame:
+    """Runs of lines, each line ended by a line feed, with their ``endings[separator][inside]``."""
+    lines = spark.read.load(folder, "text", lineSep="\n", **_CSV_FILES).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        "value",
+    )
+    in_order = "sort_array(collect_list(struct(position, value))).value"
+    blocks = lines.groupBy("path", "split", F.expr(f"position DIV {LINES_PER_BLOCK} AS block")).agg(
+        F.expr(rf"BINARY(array_join({in_order}, '\n') || '\n') AS content")
     )
-    earlier_lines = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines")
-    return splits.select(
-        "path",
-        "split",
-        (earlier_lines - F.col("start")).alias("shift"),
-        *(F.bool_and(name).over(in_file).alias(name) for name in ("is_utf8", "splittable")),
+    text = F.col("text")
+    endings = (
+        F.array(_ending(text, separator), _ending(F.concat(F.lit('"'), text), separator))
+        for separator in SEPARATORS
+    )
+    return materialize(
+        look_up(blocks, listing.select("path", "file_id"), ["path"])
+        .withColumn("text", F.decode("content", "ISO-8859-1"))
+        .select(
+            *BLOCK_KEY,
+            "content",
+            F.length("content").alias("size"),
+            F.expr("is_valid_utf8(STRING(content)) AS is_utf8"),
+            F.array(*endings).alias("endings"),
+        )
+    )
+
+
+def _states(blocks: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per block, whether it begins ``inside`` quotes by each separator, and what its file is like."""
+    in_file = Window.partitionBy("file_id")
+    in_order = in_file.orderBy("split", "block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    states, inside, in_header = blocks.drop("content").join(listing, "file_id"), [], F.lit(False)
+    for number in range(len(SEPARATORS)):
+        # A block either ends alike from both starts, which settles the state, or keeps or flips it.
+        outer, inner = (F.col("endings")[number][start]["inside"] for start in (0, 1))
+        flips, state = F.col(f"flips_{number}"), F.col(f"inside_{number}")
+        settled = F.last(F.when(outer == inner, outer.cast("int") + flips), True).over(earlier)
+        states = states.withColumn(f"flips_{number}", F.count_if(outer & ~inner).over(earlier))
+        states = states.withColumn(f"inside_{number}", (F.nvl(settled, F.lit(0)) + flips) % 2 == 1)
+        closes = F.col("endings")[number][state.cast("int")]["closes"]
+        in_header |= F.count_if(closes).over(earlier) == 0
+        inside.append(state)
+    # The line reader drops a byte-order mark, and the last line may have had no line feed.
+    unread = F.col("length") - F.sum("size").over(in_file)
+    return states.select(
+        *BLOCK_KEY,
+        F.array(*inside).alias("inside"),
+        in_header.alias("in_header"),
+        F.bool_and("is_utf8").over(in_file).alias("is_utf8"),
+        F.lag("block").over(in_order).isNull().alias("is_first"),
+        unread.isin(2, 3).alias("had_mark"),
+        (F.lead("block").over(in_order).isNull() & unread.isin(-1, 2)).alias("was_unended"),
     )
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES
-) -> tuple[DataFrame, DataFrame | None]:
-    """The files, numbered in the order of their paths, and the lines of any that were split.
+def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files, numbered in the order of their paths, and their blocks.
 
-    A split file has only its header as ``file_bytes``, so ``is_utf8`` speaks for the whole. A
-    file's kind is told by its header or else by its path, such as ``stations/2025.csv`` or
-    ``stations_2025.csv``.
+    A file's ``file_bytes`` reach only to the end of the block that ends its header, so ``is_utf8``
+    speaks for the whole. Its kind is told by its header or else by its path, such as
+    ``stations/2025.csv`` or ``stations_2025.csv``. It was ``received_at`` its modification time.
     """
-    stored = spark.read.load(folder, "binaryFile", **_CSV_FILES)
-    paths = sorted(path.replace(":///", ":/", 1) for path in stored.inputFiles())
-    listing = small_frame(
-        spark,
-        [(path, number, unquote(path.rpartition("/")[2])) for number, path in enumerate(paths, 1)],
-        "path string, file_id bigint, file_name string",
+    listing = _listing(spark, folder)
+    blocks = _blocks(spark, folder, listing)
+    as_delivered = (
+        f"IF(is_first AND had_mark, {BYTE_ORDER_MARK}, X'')"
+        " || substring(content, 1, size - INT(was_unended))"
     )
-    columns = ["_metadata.file_path AS path", "content AS file_bytes", "BOOLEAN(NULL) AS is_utf8"]
-    # A scan passes over files of no bytes, but they were delivered all the same.
-    void = listing.join(stored.selectExpr(columns[0]), "path", "left_anti").select("path")
-    small = F.expr(f"_metadata.file_size <= {large_bytes}")
-    contents, bodies = stored.selectExpr(*columns), None
-    if not stored.where(~small).isEmpty():
-        lines = materialize(_lines_of_large_files(spark, folder, large_bytes))
-        splits = materialize(_measure_splits(lines))
-        unsplit = splits.where("NOT splittable").select("path").distinct().collect()
-        whole = stored.where(
-            small | F.col("_metadata.file_path").isin([row.path for row in unsplit])
-        )
-        numbering = materialize(splits.where("splittable").join(listing, "path"))
-        numbered = lines.join(numbering, ["path", "split"]).withColumn(
-            "record_no", F.expr("position + shift")
-        )
-        headers = numbered.where("record_no = 0").select("path", "line", "is_utf8")
-        contents = whole.selectExpr(*columns).union(materialize(headers))
-        bodies = numbered.where("record_no > 0").select("file_id", "record_no", "line")
-    files = contents.unionByName(void, allowMissingColumns=True).join(listing, "path")
-    return files.withColumn("kind", _kind()).drop("path"), bodies
+    blocks = look_up(
+        blocks.drop("is_utf8"), materialize(_states(blocks, listing)), BLOCK_KEY
+    ).withColumn("content", F.expr(as_delivered))
+    in_order = "sort_array(collect_list(struct(split, block, STRING(content) AS text))).text"
+    heads = (
+        blocks.where("in_header")
+        .groupBy("file_id", "is_utf8")
+        .agg(F.expr(f"BINARY(array_join({in_order}, '')) AS file_bytes"))
+    )
+    files = listing.join(heads, "file_id", "left").withColumn("kind", _kind()).drop("path", "length")
+    return materialize(files), blocks.select(*BLOCK_KEY, "content", "inside", "is_first")

@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.balance import look_up, spread
 from airshed.operators.columns import compute_once
 from airshed.operators.expectations import first_that_applies
 from airshed.session import materialize
-from airshed.sources.csv_folder import read_csv_folder
+from airshed.sources.csv_folder import BLOCK_KEY, read_csv_folder
+from airshed.sources.csv_syntax import BYTE_ORDER_MARK, SEPARATORS, record_pattern, split_fields
 from airshed.sources.files import Folder
 from airshed.sources.inputs import FLAG_COLUMNS, VALUE_COLUMNS, InputError, read_input
 
@@ -69,33 +70,9 @@ OPTIONAL_HEADERS = {
 HEADERS = {kind: names | OPTIONAL_HEADERS[kind] for kind, names in REQUIRED_HEADERS.items()}
 KINDS = tuple(HEADERS)
 
-_BYTE_ORDER_MARK = "X'EFBBBF'"
-_SEPARATORS = ",;"
 _RECORDS_PER_SLICE = 1_000
 
 
-def _field_pattern(separator: str) -> str:
-    return rf'(?:"(?:[^"]++|"")*+"?+)?+[^{separator}\r\n]*+'
-
-
-def _record_pattern(separator: str) -> str:
-    field = _field_pattern(separator)
-    return rf"(?=[^\r\n]){field}(?:{separator}{field})*+"
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _fields(record: Column, separator: str) -> Column:
-    pattern = F.lit(f"{separator}({_field_pattern(separator)})")
-    quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), pattern)
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(
-        F.split(record, separator)
-    )
-
-
 def _names_of_kind(headers: dict[str, dict[str, str]]) -> str:
     cases = " ".join(f"WHEN '{kind}' THEN array{tuple(names)}" for kind, names in headers.items())
     return f"CASE kind {cases} ELSE array() END"
@@ -103,7 +80,7 @@ def _names_of_kind(headers: dict[str, dict[str, str]]) -> str:
 
 def _per_separator(expression: Callable[[str], Column]) -> Column:
     """The expression for each row's ``separator``, so that its patterns are compiled only once."""
-    comma, semicolon = map(expression, _SEPARATORS)
+    comma, semicolon = map(expression, SEPARATORS)
     return F.when(F.expr("separator = ','"), comma).otherwise(semicolon)
 
 
@@ -118,10 +95,10 @@ def _with_dialect(files: DataFrame) -> DataFrame:
     """
     known = "is_utf8" if "is_utf8" in files.columns else "NULL"
     encoding = f"IF(coalesce({known}, is_valid_utf8(STRING(file_bytes))), 'utf-8', 'latin1')"
-    start = f"IF(encoding = 'utf-8' AND startswith(file_bytes, {_BYTE_ORDER_MARK}), 4, 1)"
+    start = f"IF(encoding = 'utf-8' AND startswith(file_bytes, {BYTE_ORDER_MARK}), 4, 1)"
     commas, semicolons = (
-        _fields(F.regexp_extract("text", _record_pattern(separator), 0), separator)
-        for separator in _SEPARATORS
+        split_fields(F.regexp_extract("text", record_pattern(separator), 0), separator)
+        for separator in SEPARATORS
     )
     trials = {
         "_commas": commas,
@@ -155,16 +132,66 @@ def _layouts(files: DataFrame) -> DataFrame:
     positions = f"transform({_names_of_kind(HEADERS)}, n -> INT(array_position(header, n)) - 1)"
     return _with_dialect(files).selectExpr(
         *("file_id", "file_name", "kind", "status", "missing_names", "encoding", "separator"),
-        *(f"{positions} AS positions", "size(header) AS width", "text"),
+        *("received_at", f"{positions} AS positions", "size(header) AS width", "text"),
+    )
+
+
+def _cut(text: Column) -> Column:
+    return _per_separator(lambda s: F.regexp_extract_all(text, F.lit(record_pattern(s)), 0))
+
+
+def _records_of_files(files: DataFrame) -> DataFrame:
+    texts = F.when(F.expr("status = 'ok'"), _cut(F.col("text"))).otherwise(F.expr("array('')"))
+    return (
+        _layouts(spread(files, ["file_id"]))
+        .select("*", F.posexplode(texts).alias("record_no", "record"))
+        .drop("text")
+        .repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_SLICE}"))
     )
 
 
+def _records_of_blocks(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Cut each block on its own, number the records through the file, and rejoin the cut ones."""
+    layouts = materialize(_layouts(files).drop("text"))
+    usable = layouts.where("status = 'ok'")
+    # A quote in front puts the pattern into the field that the block before left open.
+    text = F.concat(F.expr("""IF(inside, '"', '')"""), _decoded("content"))
+    text = F.when(F.col("is_first"), F.regexp_replace(text, "\\A\ufeff", "")).otherwise(text)
+    cut = materialize(
+        look_up(blocks, usable, ["file_id"])
+        .withColumn("inside", F.expr(f"inside[instr('{SEPARATORS}', separator) - 1]"))
+        .select(*BLOCK_KEY, "inside", _cut(text).alias("records"))
+        .withColumn("begun", F.expr("size(records) - INT(inside)"))
+    )
+    in_order = Window.partitionBy("file_id").orderBy(*BLOCK_KEY)
+    numbering = cut.select(
+        *BLOCK_KEY,
+        (F.sum("begun").over(in_order) - F.expr("begun + INT(inside)")).alias("first_no"),
+        F.lead("inside", default=False).over(in_order).alias("goes_on"),
+    )
+    pieces = (
+        look_up(cut, materialize(numbering), BLOCK_KEY)
+        .selectExpr("* EXCEPT (records)", "size(records) size", "posexplode(records) (nth, piece)")
+        .selectExpr(
+            *BLOCK_KEY,
+            "first_no + nth AS record_no",
+            "IF(nth = 0 AND inside, substring(piece, 2), piece) AS record",
+            "nth = 0 AND inside OR nth = size - 1 AND goes_on AS is_cut",
+        )
+    )
+    whole = "array_join(sort_array(collect_list(struct(split, block, record))).record, '') AS record"
+    rejoined = pieces.where("is_cut").groupBy("file_id", "record_no").agg(F.expr(whole))
+    records = rejoined.union(pieces.where("NOT is_cut").select(rejoined.columns))
+    refused = layouts.where("status <> 'ok'").selectExpr("*", "0L AS record_no", "'' AS record")
+    return look_up(records, usable, ["file_id"]).unionByName(refused)
+
+
 @dataclass(frozen=True)
 class Deliveries:
-    """Delivered ``files``, and the ``bodies`` of those that come as a header and separate lines."""
+    """Delivered ``files``: whole, or only their beginnings and all of them as ``blocks``."""
 
     files: DataFrame
-    bodies: DataFrame | None = None
+    blocks: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Deliveries:
@@ -188,23 +215,13 @@ class Deliveries:
 
     def parse(self) -> Records:
         """Cut the files into records, share these out evenly over the tasks, and store them."""
-        cut = _per_separator(lambda s: F.regexp_extract_all("text", F.lit(_record_pattern(s)), 0))
-        texts = F.when(F.expr("status = 'ok'"), cut).otherwise(F.expr("array('')"))
-        records = (
-            _layouts(spread(self.files, ["file_id"]))
-            .select("*", F.posexplode(texts).alias("record_no", "record"))
-            .drop("text")
-            .repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_SLICE}"))
-        )
-        if self.bodies is not None:
-            headers = _layouts(self.files.where("is_utf8 IS NOT NULL")).where("status = 'ok'")
-            lines = look_up(self.bodies, materialize(headers), ["file_id"])
-            records = records.union(
-                lines.withColumn("record", _decoded("line")).select(records.columns)
-            )
-        fields = _per_separator(lambda separator: _fields(F.col("record"), separator))
+        if self.blocks is None:
+            records = _records_of_files(self.files)
+        else:
+            records = _records_of_blocks(self.files, self.blocks)
+        fields = _per_separator(lambda separator: split_fields(F.col("record"), separator))
         parsed = records.withColumn("fields", fields).selectExpr(
-            *("file_id", "file_name", "kind", "status", "missing_names"),
+            *("file_id", "file_name", "kind", "received_at", "status", "missing_names"),
             "BIGINT(record_no) AS record_no",
             "transform(positions, p -> nullif(get(fields, p), '')) AS fields",
             "IF(size(fields) > width, record, NULL) AS overlong",
