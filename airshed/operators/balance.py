@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.session import materialize
+
 MAX_BROADCAST_BYTES = 8 << 20
 # An input below this size is often one Parquet row group, which only one task can read.
 SMALL_INPUT_BYTES = 16 << 20
@@ -51,14 +53,17 @@ def fan_out(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame
     return sharded_join(rows, members, on)
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """The inner or left join with a table of few rows per key, however many rows share one key.
 
-    ``rows`` may be read twice. Pass a stored ``table``, so that its size is known.
+    Pass a stored ``table``, so that its size is known. If it is too large to broadcast, ``rows``
+    are read twice, and ``costly`` ones are stored first.
     """
     if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    return sharded_join(table, rows, list(on), how=how)
+    return sharded_join(table, materialize(rows) if costly else rows, list(on), how=how)
 
 
 def sharded_join(

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.balance import sharded_join
 from airshed.operators.ranking import top_rows, with_running_total
 from airshed.session import materialize
 
@@ -95,9 +96,9 @@ class Blocks:
         key = [*self.by, "_block"]
         blocks = entries.groupBy(*key).agg(F.expr("sort_array(collect_list(_entry)) AS _entries"))
         if entry_count <= MAX_BROADCAST_ENTRIES:
-            blocks = F.broadcast(blocks)
-        # Beyond that size, adaptive execution splits the searches of a much-visited block.
-        return searches.join(blocks, key, "left").drop("_block")
+            return searches.join(F.broadcast(blocks), key, "left").drop("_block")
+        # A crowd of points all looks into the same block, so its searches are dealt into shards.
+        return sharded_join(blocks, materialize(searches), key, how="left").drop("_block")
 
     def _block_above(self, level: int) -> Column:
         return F.expr(f"_rank DIV {self.spans[level - 1]}" if level else _TOP_BLOCK)

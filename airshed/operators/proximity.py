@@ -74,12 +74,11 @@ def link_clusters(sites: DataFrame, site_id: str, link_m: float) -> DataFrame:
     """
     located = sites.withColumns(grid_cell(link_m / 1.5))
     cells = materialize(located.groupBy(*CELL).agg(F.min(site_id).alias("node")))
-    spots = materialize(
-        located.groupBy(*CELL, "x_m", "y_m").agg(F.min(site_id).alias("spot")).join(cells, CELL)
-    )
+    spots = located.groupBy(*CELL, "x_m", "y_m").agg(F.min(site_id).alias("spot"))
+    spots = materialize(look_up(spots, cells, CELL))
     # A link spans at most two cells each way, and needs to be found from one end only.
     ahead = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-    probes = copy_to_cells(spots, ahead).drop("dx", "dy").join(cells, CELL, "left_semi")
+    probes = look_up(copy_to_cells(spots, ahead).drop("dx", "dy"), cells.select(*CELL), CELL)
     links = (
         nearest(probes, spots.withColumnRenamed("node", "other"), "spot", "other", by=CELL)
         .where(F.col("distance_m") <= link_m)
@@ -88,4 +87,4 @@ def link_clusters(sites: DataFrame, site_id: str, link_m: float) -> DataFrame:
     labels = cells.join(connected_components(links), "node", "left").selectExpr(
         *CELL, "coalesce(component, node) AS cluster_id"
     )
-    return located.join(labels, CELL).drop(*CELL)
+    return look_up(located, materialize(labels), CELL).drop(*CELL)

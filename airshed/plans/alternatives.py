@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.balance import fan_out, spread
+from airshed.operators.balance import fan_out, look_up, spread
 from airshed.operators.blocks import POINT
 from airshed.operators.nearest import nearest, nearest_others
 from airshed.operators.proximity import within_radius
@@ -55,7 +55,7 @@ def _first_usable_backup(stranded: DataFrame, offered: DataFrame) -> DataFrame:
         usable = offered.selectExpr(
             f"station_id {backup}", *_POLLUTANT_DAY, f"station_id {backup}_ok"
         )
-        stranded = stranded.join(usable, [backup, *_POLLUTANT_DAY], "left")
+        stranded = look_up(stranded, usable, [backup, *_POLLUTANT_DAY], "left", costly=True)
     first = F.coalesce(*(f"{backup}_ok" for backup in _BACKUPS)).alias("station_id")
     return stranded.select("school_id", *POINT, "own_station_id", *_POLLUTANT_DAY, first)
 
@@ -92,7 +92,8 @@ def with_stand_ins(
         "station_id <> own_station_id AS is_fallback",
     ]
     usual = fan_out(values, choices, INSTRUMENT).selectExpr(*columns)
-    return usual.union(stand_ins.join(values, STATION_DAY_KEY).selectExpr(*columns))
+    others = look_up(stand_ins, values, STATION_DAY_KEY, costly=True)
+    return usual.union(others.selectExpr(*columns))
 
 
 def _bundle_days(daily: DataFrame, bundles: DataFrame) -> DataFrame:

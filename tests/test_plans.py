@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airshed.operators.nearest import nearest
 from airshed.plans.readings import is_on
@@ -66,8 +67,15 @@ def test_points_are_not_shuffled_to_find_the_nearest_of_few_sites(spark, small_d
     ],
 )
 def test_large_tables_need_no_pairing_of_all_rows(
-    spark, awkward_dir, plain, plan_of, no_broadcast, large_inputs, name
+    spark, awkward_dir, plain, plan_of, no_broadcast, large_inputs, monkeypatch, name
 ):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     result = named_queries()[name](spark, awkward_dir)
     assert not re.search("NestedLoop|Cartesian|EvalPython", plan_of(result))
     assert_same_rows(result, plain(awkward_dir).table(name))
