@@ -25,7 +25,7 @@ Centres = Mapping[int, Sequence[float]]
 # The hours at which morning rush, midday, evening rush and night begin.
 PERIOD_STARTS = (6, 11, 16, 20)
 SETTLED_SHARE = 0.99
-MAX_PASSES = 100
+MAX_PASSES = 1_000
 
 
 def shapes(days: DataFrame) -> DataFrame:
@@ -68,10 +68,13 @@ def _with_vacancies_filled(day_shapes: DataFrame, centres: Centres) -> Centres:
     return filled
 
 
-def cluster_shapes(day_shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cluster_shapes(
+    day_shapes: DataFrame, max_passes: int = MAX_PASSES
+) -> tuple[DataFrame, DataFrame]:
     """The days with their ``cluster``, and each cluster's days and mean shape as its ``centre``.
 
-    Passes are made until nearly every day is closest to its own centre. Pass a stored frame.
+    Passes are made until nearly every day is closest to its own centre; if ``max_passes`` do not
+    get there, that is an error. Pass a stored frame.
     """
     day_shapes = spread(day_shapes)
     mean = ", ".join(f"round(avg(shape[{hour}]), {COMPARISON_DECIMALS})" for hour in HOURS)
@@ -85,7 +88,10 @@ def cluster_shapes(day_shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     labels = _peak_period()
     clusters = summarise(labels, labels)
-    for _ in range(MAX_PASSES if clusters else 0):
+    passes = 0
+    while clusters:
+        if (passes := passes + 1) > max_passes:
+            raise RuntimeError(f"the day shapes have not settled after {max_passes} passes")
         centres = _with_vacancies_filled(day_shapes, {row.cluster: row.centre for row in clusters})
         proposed = _closest(centres)["cluster"]
         moved = summarise(proposed, labels)

@@ -1,28 +1,29 @@
 """Finding the dates on which an instrument's level shifts against its neighbours.
 
 Weather moves all stations together, so each day's log value is compared with the median
-departure of the nearest stations that measure the same pollutant. A shift is a date on which
-that difference steps, by a two-sample t-test of the weeks before against the weeks after.
+departure of the nearest stations that measure the same pollutant. That difference is cut into
+stretches of one level each (Jackson et al., "An Algorithm for Optimal Partitioning of Data on an
+Interval", 2005), and a shift is a clear step from one stretch to the next.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.balance import fan_out
+from airshed.operators.expectations import first_that_applies
 from airshed.operators.nearest import nearest_others
 from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
-from airshed.rules import COMPARISON_DECIMALS
 from airshed.session import materialize
 
 NEIGHBOURS = 6
-# The median of three is not misled by one neighbour's own shift.
-MIN_NEIGHBOURS = 3
-WINDOW_DAYS = 28
-MIN_WINDOW_DAYS = 10
+# A level that holds for fewer days is an episode and not a shift.
+MIN_LEVEL_DAYS = 10
 MIN_T_SCORE = 6.0
 MIN_RATIO = 1.2
 # A day this many times off from both days beside it, such as one in a wrong unit, says nothing
@@ -30,16 +31,20 @@ MIN_RATIO = 1.2
 SPIKE_RATIO = 4.0
 # Keeps the score finite for a series without any noise.
 _MIN_VARIANCE = 1e-6
+# The median distance between two draws of a standard normal variable.
+_MEDIAN_STEP = 0.9539
 
 
 def residuals(usable_days: DataFrame, sites: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Each positive day's log value less the median departure of the station's neighbours."""
-    logs = usable_days.where("value_agg > 0").selectExpr(
-        *STATION_DAY_KEY, "ln(value_agg) AS log_value"
-    )
+    """Each day's log value less the median departure of the ``neighbours`` that have that day.
+
+    The ``residual`` is null if none has, or if the day's value is 0.
+    """
+    logs = usable_days.selectExpr(*STATION_DAY_KEY, "ln(value_agg) AS log_value")
     levels = materialize(
         logs.groupBy(*INSTRUMENT)
         .agg(F.expr("avg(log_value) AS level"))
+        .where("level IS NOT NULL")
         .join(sites.select("station_id", "x_m", "y_m"), "station_id")
     )
     neighbour = ["neighbour_id", "pollutant_name"]
@@ -48,53 +53,96 @@ def residuals(usable_days: DataFrame, sites: DataFrame, neighbours: int = NEIGHB
         .select("station_id", *neighbour)
         .join(levels.selectExpr("station_id AS neighbour_id", "pollutant_name", "level"), neighbour)
     )
-    median = "(around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2"
-    return (
+    departures = (
         fan_out(logs.withColumnRenamed("station_id", "neighbour_id"), links, neighbour)
         .groupBy(*STATION_DAY_KEY)
         .agg(F.expr("sort_array(collect_list(log_value - level)) AS around"))
-        .where(f"size(around) >= {MIN_NEIGHBOURS}")
-        .join(logs, STATION_DAY_KEY)
-        .selectExpr(*STATION_DAY_KEY, f"log_value - {median} AS residual")
+    )
+    median = "(get(around, INT((size(around) - 1) / 2)) + get(around, INT(size(around) / 2))) / 2"
+    # Between two neighbours the station casts the third vote, so that neither's shift is its own.
+    of_three = "greatest(around[0], least(around[1], log_value - level))"
+    return (
+        logs.join(departures, STATION_DAY_KEY, "left")
+        .join(levels, INSTRUMENT, "left")
+        .selectExpr(
+            *STATION_DAY_KEY,
+            f"log_value - IF(array_size(around) = 2, {of_three}, {median}) AS residual",
+            "coalesce(array_size(around), 0) AS neighbours",
+        )
     )
 
 
 def level_shifts(
-    day_residuals: DataFrame, min_t_score: float = MIN_T_SCORE, min_ratio: float = MIN_RATIO
+    day_residuals: DataFrame,
+    min_t_score: float = MIN_T_SCORE,
+    min_ratio: float = MIN_RATIO,
+    min_days: int = MIN_LEVEL_DAYS,
 ) -> DataFrame:
-    """Each clear step of the ``residuals``: its first date and the ratio of new to old level."""
-    series = Window.partitionBy(*INSTRUMENT).orderBy("day")
-    sides = {
-        "before": series.rangeBetween(-WINDOW_DAYS, -1),
-        "after": series.rangeBetween(0, WINDOW_DAYS - 1),
+    """Each clear step of the ``residuals``: its first date and the ratio of new to old level.
+
+    Its ``status`` is ``shift``. An instrument without one has a single row that says why: it is
+    ``steady``, has ``no_neighbour``, or its compared days are ``too_few`` for two levels. Against
+    a single neighbour a shift shows at both stations, as nothing tells which of them moved.
+    """
+
+    # The functions are local, so they travel with the task and executors need only numpy.
+    def stretches(values: np.ndarray) -> list[int]:
+        noise = (np.median(np.abs(np.diff(values))) / _MEDIAN_STEP) ** 2 + _MIN_VARIANCE
+        sums, size = np.append(0, values.cumsum()), len(values)
+        fit, previous = np.append(0, np.full(size, -np.inf)), np.zeros(size + 1, int)
+        for end in range(min_days, size + 1):
+            starts = np.arange(end - min_days + 1)
+            options = fit[starts] + (sums[end] - sums[starts]) ** 2 / (end - starts)
+            previous[end], fit[end] = options.argmax(), options.max() - min_t_score**2 / 2 * noise
+        bounds = [size]
+        while bounds[0]:
+            bounds.insert(0, int(previous[bounds[0]]))
+        return bounds
+
+    def steps(values: np.ndarray) -> list[tuple]:
+        bounds = stretches(values) if len(values) >= 2 * min_days else []
+        while len(bounds) > 2:
+            parts, days = np.split(values, bounds[1:-1]), np.diff(bounds)
+            step = np.diff([part.mean() for part in parts])
+            errors = np.array([part.var(ddof=1) for part in parts]) / days
+            t_score = step / np.sqrt(errors[:-1] + errors[1:] + _MIN_VARIANCE)
+            clarity = np.minimum(np.abs(t_score) / min_t_score, np.abs(step) / math.log(min_ratio))
+            if clarity.min() >= 1:
+                return list(zip(bounds[1:-1], step, t_score, days[:-1], days[1:]))
+            del bounds[clarity.argmin() + 1]
+        return []
+
+    @F.pandas_udf("array<array<double>>")
+    def find_steps(series: pd.Series) -> pd.Series:
+        return series.map(lambda values: np.array(steps(values), float).tolist())
+
+    in_order = Window.partitionBy(*INSTRUMENT, F.isnull("residual")).orderBy("date")
+    jumps = (F.abs(F.col("residual") - F.lag("residual", n).over(in_order)) for n in (1, -1))
+    compared = f"jump < {math.log(SPIKE_RATIO)!r}D"
+    statuses = {
+        "shift": "found IS NOT NULL",
+        "no_neighbour": "neighbours = 0",
+        "too_few": f"size(days) < {2 * min_days}",
     }
-    statistics = {"days": F.count, "mean": F.avg, "variance": F.var_samp}
-    error = f"sqrt(variance_before / days_before + variance_after / days_after + {_MIN_VARIANCE})"
-    strength = F.expr(f"struct(round(abs(t_score), {COMPARISON_DECIMALS}), -day)")
-    jumps = (F.abs(F.col("residual") - F.lag("residual", n).over(series)) for n in (1, -1))
+    # An instrument has one row per date, so its series is no longer than the calendar.
     return (
-        day_residuals.withColumn("day", F.unix_date("date"))
-        .withColumn("jump", F.least(*jumps))
-        .where(F.col("jump") < math.log(SPIKE_RATIO))
-        .withColumns(
-            {
-                f"{name}_{side}": statistic("residual").over(window)
-                for side, window in sides.items()
-                for name, statistic in statistics.items()
-            }
+        day_residuals.withColumn("jump", F.least(*jumps))
+        .groupBy(*INSTRUMENT)
+        .agg(
+            F.expr(f"sort_array(collect_list(IF({compared}, struct(date, residual), NULL))) days"),
+            F.expr("max(neighbours) AS neighbours"),
         )
-        .where(f"least(days_before, days_after) >= {MIN_WINDOW_DAYS}")
-        .withColumn("step", F.expr("mean_after - mean_before"))
-        .withColumn("t_score", F.expr(f"step / {error}"))
-        .where(f"abs(t_score) >= {min_t_score} AND abs(step) >= {math.log(min_ratio)}")
-        .withColumn("strength", strength)
-        .withColumn("best", F.max("strength").over(series.rangeBetween(-WINDOW_DAYS, WINDOW_DAYS)))
-        .where("strength = best")
+        .withColumn("found", F.explode_outer(find_steps("days.residual")))
+        .withColumn("status", first_that_applies(statuses, "steady"))
         .selectExpr(
             *INSTRUMENT,
-            "date AS shift_date",
-            "exp(step) AS level_ratio",
-            "expm1(step) * 100 AS shift_pct",
-            *("t_score", "days_before", "days_after"),
+            "status",
+            "neighbours",
+            "get(days, INT(found[0])).date AS shift_date",
+            "exp(found[1]) AS level_ratio",
+            "expm1(found[1]) * 100 AS shift_pct",
+            "found[2] AS t_score",
+            "BIGINT(found[3]) AS days_before",
+            "BIGINT(found[4]) AS days_after",
         )
     )

@@ -7,17 +7,17 @@ weekend. Squared errors of logs aim at the median, which is what keeps absolute
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.session import small_frame
+from airshed.operators.balance import look_up
+from airshed.session import materialize, small_frame
 
 FEATURES = ["departure", "network_departure", "was_weekend", "is_weekend"]
 LEVEL_DAYS = 56
-MIN_TRAINING_PAIRS = 50
-_RIDGE = 1e-4
+# The weights are drawn towards repeating the day before, about as much as by so many pairs.
+_PRIOR_PAIRS = 1.0
 # Forecasts are cut to this, so that the order in which tasks add up does not show in them.
 _DECIMALS = 4
 
@@ -31,10 +31,10 @@ def day_pairs(usable_days: DataFrame) -> DataFrame:
         .withColumn("departure", F.expr("log_value - level"))
     )
     network = known.groupBy("date").agg(F.expr("avg(departure) AS network_departure"))
+    followed = known.withColumn("next", F.lead(F.struct("date", "value_agg")).over(series))
     return (
-        known.withColumn("next", F.lead(F.struct("date", "value_agg")).over(series))
+        look_up(followed, materialize(network), ["date"])
         .where("datediff(next.date, date) = 1")
-        .join(network, "date")
         .selectExpr(
             *("station_id", "next.date", "next.value_agg AS actual", "value_agg AS previous"),
             *("level", "departure", "network_departure"),
@@ -45,13 +45,17 @@ def day_pairs(usable_days: DataFrame) -> DataFrame:
 
 
 def train(pairs: DataFrame) -> DataFrame:
-    """The model as a table of ``term`` and ``weight``; empty with too little to learn from."""
-    terms = []
-    if pairs.count() >= MIN_TRAINING_PAIRS:
-        labelled = pairs.withColumn("label", F.expr("log1p(actual) - level"))
-        examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-        terms = [("intercept", fitted.intercept), *zip(FEATURES, map(float, fitted.coefficients))]
+    """The model as a table of ``term`` and ``weight``; empty only if there is no pair at all."""
+    inputs = ["1D", *FEATURES]
+    change = "log1p(actual) - log1p(previous)"
+    products = (f"sum({one} * ({other}))" for one in inputs for other in (*inputs, change))
+    sums, terms = pairs.selectExpr(*products).first(), []
+    if sums[0]:
+        equations = np.reshape(sums, (len(inputs), -1))
+        steadied = equations[:, :-1] + _PRIOR_PAIRS * np.eye(len(inputs))
+        weights = np.linalg.solve(steadied, equations[:, -1])
+        weights[inputs.index("departure")] += 1
+        terms = zip(["intercept", *FEATURES], weights.tolist())
     return small_frame(pairs.sparkSession, terms, "term string, weight double")
 
 

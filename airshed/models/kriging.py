@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.balance import fan_out
+from airshed.operators.balance import broadcast_if_small, fan_out, look_up
 from airshed.operators.dedup import keep_first
 from airshed.operators.nearest import nearest
 from airshed.plans.readings import INSTRUMENT
@@ -22,6 +22,7 @@ from airshed.session import materialize
 NEIGHBOURHOOD = 16
 CANDIDATE_RANGES_M = tuple(125.0 * 2**step for step in range(9))
 POINTS_PER_BATCH = 500
+SYSTEMS_PER_STACK = 256
 # Half the width of a 90% interval, in standard deviations.
 _Z_90 = 1.6448536269514722
 # Keeps the system solvable when stations share a spot.
@@ -87,19 +88,28 @@ def _kriged(*arguments: str) -> Column:
 
     # Both functions are local, so they travel with the task and executors need only numpy.
     def solve(x, y, values, target_x, target_y, nugget, sill, range_m):
+        """Each argument has one line of numbers per system."""
+
         def covariance(to_x, to_y):
-            return sill * np.exp(-np.hypot(x[:, None] - to_x, y[:, None] - to_y) / range_m)
+            return sill * np.exp(-np.hypot(x.mT - to_x, y.mT - to_y) / range_m)
 
-        system = np.ones((len(x) + 1, len(x) + 1))
-        system[:-1, :-1] = covariance(x, y) + nugget * np.eye(len(x))
-        system[-1, -1] = 0.0
-        wanted = np.vstack([covariance(target_x, target_y), np.ones(len(target_x))])
+        below, beside = ((0, 0), (0, 1), (0, 0)), ((0, 0), (0, 1), (0, 1))
+        system = np.pad(covariance(x, y) + nugget * np.eye(x.shape[2]), beside, constant_values=1)
+        system[:, -1, -1] = 0.0
+        wanted = np.pad(covariance(target_x, target_y), below, constant_values=1)
         weights = np.linalg.solve(system, wanted)
-        return values @ weights[:-1], nugget + sill - (weights * wanted).sum(axis=0)
+        variance = nugget + sill - (weights * wanted).sum(axis=1, keepdims=True)
+        return {"mean": list((values @ weights[:, :-1])[:, 0]), "variance": list(variance[:, 0])}
 
     @F.pandas_udf("mean array<double>, variance array<double>")
     def solve_rows(*columns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([solve(*row) for row in zip(*columns)], columns=["mean", "variance"])
+        sizes = [columns[0].map(len), columns[3].map(len)]
+        solved = [
+            pd.DataFrame(solve(*(np.vstack(c.to_numpy()[rows])[:, None] for c in columns)), rows)
+            for alike in columns[0].groupby(sizes).indices.values()
+            for rows in np.split(alike, range(SYSTEMS_PER_STACK, len(alike), SYSTEMS_PER_STACK))
+        ]
+        return pd.concat(solved).sort_index()
 
     return solve_rows(*arguments)
 
@@ -110,7 +120,7 @@ def _batches(anchored: DataFrame, point_id: str) -> DataFrame:
         F.expr(f"ceil(count(*) / {POINTS_PER_BATCH}) batches")
     )
     return (
-        anchored.join(sizes, INSTRUMENT)
+        look_up(anchored, materialize(sizes), INSTRUMENT)
         .groupBy(*INSTRUMENT, F.expr(f"pmod(xxhash64({point_id}), batches) AS batch"))
         .agg(F.expr(f"collect_list(struct({point_id} AS id, x_m, y_m)) AS targets"))
     )
@@ -130,7 +140,7 @@ def estimate(
     )
     return (
         fan_out(samples, materialize(_batches(anchored, point_id)), INSTRUMENT)
-        .join(variograms, "pollutant_name", "left")
+        .join(broadcast_if_small(variograms), "pollutant_name", "left")
         .fillna({"nugget": 1.0, "sill": 0.0, "range_m": 1.0})
         .withColumn("kriged", kriged)
         .selectExpr("*", "size(samples) AS stations", "posexplode(targets.id) AS (nth, id)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.workspace import Workspace
-from airshed.plans.exposure import covered_days, with_school_count
+from airshed.plans.exposure import with_school_count
 from airshed.plans.quality import with_qc_flag
 from airshed.plans.study import Study
 from airshed.reports import feed, instruments
@@ -74,7 +74,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_unit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that seem to be in a wrong unit, whether QC passes them, and the schools they reach."""
     study = Study(spark, data_dir)
-    suspects = instruments.off_scale_days(with_qc_flag(covered_days(study.daily), study.bounds))
+    days = study.daily.withColumnRenamed("value_mean", "value_agg")
+    suspects = instruments.off_scale_days(with_qc_flag(days, study.bounds))
     return with_school_count(*study.with_school_map(suspects))
 
 

@@ -163,15 +163,17 @@ def stuck_runs(days: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFrame:
 
 
 def off_scale_days(flagged_days: DataFrame, factor: float = OFF_SCALE_FACTOR) -> DataFrame:
-    """The days whose mean is at least ``factor`` times above or below the instrument's median."""
-    usual = F.median("value_agg").over(Window.partitionBy(*INSTRUMENT))
+    """The days whose mean is at least ``factor`` times above or below the instrument's usual one.
+
+    That is the median of its positive days, so a day of zeros is among them.
+    """
+    usual = F.median(F.expr("nullif(value_agg, 0)")).over(Window.partitionBy(*INSTRUMENT))
     ratio = f"round(ratio, {COMPARISON_DECIMALS})"
     return (
-        flagged_days.where("value_agg > 0")
-        .withColumn("usual_value", usual)
+        flagged_days.withColumn("usual_value", usual)
         .withColumn("ratio", F.expr("value_agg / usual_value"))
         .where(f"{ratio} >= {factor!r}D OR {ratio} <= {1 / factor!r}D")
-        .select(*STATION_DAY_KEY, "value_agg", "usual_value", "ratio", "qc_flag")
+        .select(*STATION_DAY_KEY, "value_agg", "usual_value", "ratio", "coverage_pct", "qc_flag")
     )
 
 

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 
 from airshed.models import day_shapes, drift, kriging, station_types, validity
 from airshed.operators.nearest import nearest
+from airshed.plans.readings import RAW_FLAGS
 from airshed.queries import models
 from airshed.session import materialize, small_frame
-from tests.builders import MONDAY, rows_of, wide_frame, wide_row, write_inputs
+from airshed.sources.inputs import read_input
+from tests.builders import (
+    MONDAY,
+    rows_of,
+    school_row,
+    station_row,
+    wide_frame,
+    wide_row,
+    write_inputs,
+)
 from tests.comparison import assert_same_rows
 
 MARCH = date(2025, 3, 1)
@@ -47,6 +57,8 @@ def test_a_forecast_ignores_its_own_day_and_without_history_repeats_the_last(spa
     assert low.predicted == high.predicted != low.previous
     untrained = forecast("new", [history[0], wide_row(day=MARCH)])
     assert untrained.predicted == untrained.previous
+    one_pair = forecast("one pair", [*history[:2], wide_row(day=MARCH)])
+    assert one_pair.predicted != pytest.approx(one_pair.previous, abs=0.01)
 
 
 def area_by_ranks(scores, is_invalid) -> float:
@@ -65,6 +77,16 @@ def test_faulty_values_of_later_dates_score_higher(spark, plain, medium_dir):
     assert area_by_ranks(found.score, found.is_invalid) >= 0.8
 
 
+def test_faults_are_still_found_among_flags_that_were_lost_at_random(spark, odd_dir):
+    found = models.validity_flag_model(spark, odd_dir)
+    flags = read_input(spark, odd_dir, "air_readings_wide").selectExpr("row_id", f"{RAW_FLAGS} flags")
+    found = found.join(flags, "row_id").selectExpr("score", "is_invalid", "flags[hour] flag").toPandas()
+    flagged = found.dropna()
+    assert area_by_ranks(flagged.score, flagged.is_invalid) >= 0.9
+    # A lost flag counts as invalid, but no value can foretell it.
+    assert area_by_ranks(found.score, found.is_invalid) >= 0.78
+
+
 def test_a_score_ignores_its_own_flag_and_its_reported_quality_is_exact(spark):
     values = [20, 21, 200, 22, 0, 20, -4, 1e308, 19]
     seen = validity.place_cells(wide_frame(spark, wide_row(values=values, flags=list("VVNVNNVVV"))))
@@ -121,6 +143,8 @@ def test_shapes_that_all_peak_together_still_fill_four_clusters_repeatably(spark
     assert labelled.select("shape", "cluster").distinct().count() == 60
     reshuffled, _ = day_shapes.cluster_shapes(frame.repartition(5))
     assert_same_rows(reshuffled.drop("shape"), labelled.drop("shape"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        day_shapes.cluster_shapes(frame, max_passes=1)
 
 
 def test_planted_shifts_are_found_and_shared_weather_is_not(spark):
@@ -139,7 +163,7 @@ def test_planted_shifts_are_found_and_shared_weather_is_not(spark):
         spark, rows, "station_id string, pollutant_name string, date date, value_agg double"
     )
     sites = small_frame(spark, [(str(n), 300.0 * n, 0.0) for n in range(12)], SITES)
-    shifts = drift.level_shifts(drift.residuals(days, sites))
+    shifts = drift.level_shifts(drift.residuals(days, sites)).where("status = 'shift'")
     shifts = shifts.withColumn("day", F.datediff("shift_date", F.lit(MONDAY)))
     assert rows_of(shifts, "station_id", "day", "level_ratio") == [
         (station, pytest.approx(day, abs=2), pytest.approx(ratio, rel=0.1))
@@ -147,6 +171,42 @@ def test_planted_shifts_are_found_and_shared_weather_is_not(spark):
     ]
 
 
+def test_the_drift_query_finds_close_shifts_among_three_stations_and_lists_the_rest(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    values = rng.lognormal(3, 0.3, 100) * rng.lognormal(0, 0.05, (3, 100))
+    values[1, 40:60] *= 3
+    rows = [wide_row(str(n), day=MONDAY + timedelta(d), values=v) for (n, d), v in np.ndenumerate(values)]
+    rows += [wide_row("0", "9"), wide_row("0", "10"), wide_row("1", "10"), wide_row("unlisted")]
+    catalog = [station_row(str(n), 2.1 + n / 100) for n in range(3)]
+    inputs = write_inputs(tmp_path, air_readings_wide=rows, station_catalog=catalog)
+    found = models.sensor_drift_detection(spark, inputs)
+    assert rows_of(found, "station_id", "pollutant_name", "status", "shift_date", "level_ratio") == [
+        ("0", "no2", "steady", None, None),
+        ("0", "o3", "no_neighbour", None, None),
+        ("0", "pm10", "too_few", None, None),
+        ("1", "no2", "shift", MONDAY + timedelta(40), pytest.approx(3, rel=0.1)),
+        ("1", "no2", "shift", MONDAY + timedelta(60), pytest.approx(1 / 3, rel=0.1)),
+        ("1", "pm10", "too_few", None, None),
+        ("2", "no2", "steady", None, None),
+        ("unlisted", "no2", "no_neighbour", None, None),
+    ]
+
+
+def test_the_kriging_query_puts_a_school_midway_at_the_mean_of_the_logs(spark, tmp_path):
+    inputs = write_inputs(
+        tmp_path,
+        air_readings_wide=[wide_row("west", values=9), wide_row("east", values=39)],
+        station_catalog=[station_row("west", 2.99), station_row("east", 3.01)],
+        school_directory=[school_row("01", 3.0)],
+    )
+    (row,) = models.kriged_school_exposure(spark, inputs).collect()
+    # All variance is nugget, half the squared difference; the mean of two adds half as much again.
+    deviation = np.log(4) * np.sqrt(0.75)
+    limits = 20 * np.exp([-1.644854 * deviation, 1.644854 * deviation]) - 1
+    assert row[:3] == ("01", "no2", "2025-W02")
+    assert row[3:] == pytest.approx((19, 20 * deviation, *limits, 2), rel=1e-5)
+
+
 def krige(spark, positions, values, targets):
     sites = small_frame(spark, [(str(n), *point) for n, point in enumerate(positions)], SITES)
     weeks = small_frame(
