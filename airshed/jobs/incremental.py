@@ -1,26 +1,28 @@
 """Stored hourly and daily tables that new, late and repeated rows are merged into.
 
 The hourly table holds day rows that remember where each hour came from. Merging is therefore
-independent of order and harmless to repeat, which makes every load safe to run again.
+independent of order and harmless to repeat, which makes every load safe to run again. Both tables
+have a part per date and bucket of stations, and only parts whose readings change are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.functions.calendar import year_week
 from airshed.jobs.workspace import Workspace
 from airshed.operators.balance import spread
 from airshed.operators.hourly import merge_copies
 from airshed.plans.readings import DAY_KEY, delivered_days, long_readings, supported_daily_means
-from airshed.session import together
-from airshed.sources.tables import by_part
+from airshed.session import materialize, temporary_results
+from airshed.sources.layouts import Layout, buckets_for, buckets_of, by_bucket
 
-HOURLY = "hourly_readings"
-DAILY = "station_daily"
+HOURLY = "live_hourly_readings"
+DAILY = "live_station_daily"
+LOADED_FILES = "loaded_files"
 
 
 def _merge_days(days: DataFrame) -> DataFrame:
@@ -29,61 +31,80 @@ def _merge_days(days: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReadingStore:
-    """The two tables in a workspace, split by ``period`` of the date.
-
-    A load rewrites only the periods that it touches, so the larger the feed, the shorter the
-    period should be.
-    """
+    """The two tables in a workspace. The first load fixes their ``buckets``, by default by size."""
 
     out: Workspace
-    period: Callable[[str], Column] = year_week
+    buckets: int | None = None
 
-    def merge(self, days: DataFrame) -> list[str]:
-        """Merge clean day rows into the hourly table; return the periods they touch."""
-        return self.out.table(HOURLY).merge(days, self.period("date"), _merge_days)
+    def layout(self, period: str = "date") -> Layout:
+        """Parts by a period and by the buckets of the hourly table."""
+        return by_bucket(period, buckets_of(self.out.table(HOURLY).version().layout))
 
-    def days(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The stored day rows, or only those of some periods."""
-        return self.out.table(HOURLY).read(parts=periods)
+    def merge(self, days: DataFrame) -> list[str]:
+        """Merge day rows into the hourly table; return the parts that change."""
+        table = self.out.table(HOURLY)
+        with temporary_results(self.out.spark):
+            days = materialize(_merge_days(days))
+            if table.exists():
+                return table.merge(days, self.layout(), _merge_days)
+            return table.merge(days, by_bucket("date", self.buckets or buckets_for(days)), _merge_days)
+
+    def days(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The stored day rows, or only those of some parts."""
+        return self.out.table(HOURLY).read(parts=parts)
 
     def readings(self) -> DataFrame:
         """The hourly table with one row per reading, and the ``row_id`` that supplied it."""
         return long_readings(self.days(), "origins[hour] AS row_id")
 
-    def refresh_daily(
-        self, periods: Collection[str], codes: DataFrame, loaded: Collection[str] = ()
-    ) -> None:
-        """Bring some periods' daily rows in line with the hourly table; record files as loaded."""
-        daily, period = supported_daily_means(self.days(periods), codes), self.period("date")
-        files = sorted({*self.loaded_files(), *loaded})
-        table = self.out.table(DAILY)
-        table.write_parts(by_part(daily, period), period, periods, loaded_files=files)
+    def backlog(self, derived: str) -> tuple[set[str], dict[str, int] | None]:
+        """The hourly parts that a derived table lacks, and the note to publish it with.
+
+        The note is None if the table is up to date. As it names the hourly version, a job that
+        stopped between the two tables catches up when it is repeated.
+        """
+        hourly = self.out.table(HOURLY)
+        latest, seen = hourly.version(), self.out.table(derived).notes().get("hourly_version", 0)
+        note = None if seen == latest.number else {"hourly_version": latest.number}
+        return hourly.parts_changed(seen, latest), note
+
+    def refresh_daily(self, codes: DataFrame) -> None:
+        """Bring the daily table in line with the hourly one."""
+        parts, note = self.backlog(DAILY)
+        if note:
+            daily = supported_daily_means(self.days(parts), codes)
+            self.out.table(DAILY).write_parts(daily, self.layout(), parts, **note)
 
     def daily(self) -> DataFrame:
         """The daily table."""
         return self.out.read(DAILY)
 
-    def loaded_files(self) -> list[str]:
-        """The files whose load was completed."""
-        return self.out.table(DAILY).notes().get("loaded_files", [])
+    def loaded_files(self) -> DataFrame:
+        """Each ``source_file`` whose load was completed."""
+        return self.out.read(LOADED_FILES)
+
+    def _load(self, days: DataFrame, codes: DataFrame) -> None:
+        self.merge(days)
+        self.refresh_daily(codes)
+        names = materialize(days.select("source_file").distinct())
+        by_digest = Layout("digest of the name", F.expr("left(md5(concat_ws('', source_file)), 2)"))
+        self.out.table(LOADED_FILES).merge(names, by_digest, lambda rows: rows.distinct())
+
+    def load(self, wide: DataFrame, codes: DataFrame) -> None:
+        """Load the wide rows of any number of files in one step, and then record the files."""
+        with temporary_results(self.out.spark):
+            self._load(delivered_days(spread(wide, ["row_id"])), codes)
 
-    def load_files(self, wide: DataFrame, codes: DataFrame) -> list[str]:
-        """Load wide rows one ``source_file`` at a time, in name order; return the files' names.
+    def load_in_turn(self, wide: DataFrame, codes: DataFrame) -> None:
+        """Load one ``source_file`` at a time, in name order, so that each has its own versions.
 
-        All rows are parsed in one pass and set down by file, so that a load reads only its own.
-        A file is recorded as loaded in the same step that publishes its daily rows.
+        The rows are parsed once and stored in that order, so that a load reads only its own.
         """
-        hourly, period = self.out.table(HOURLY), self.period("date")
-        days = merge_copies(delivered_days(spread(wide, ["row_id"])), ["source_file", *DAY_KEY])
-        draft_of, names = together(
-            self.out.spark,
-            lambda: hourly.draft_groups(days, "source_file", period),
-            lambda: sorted(name for (name,) in wide.select("source_file").distinct().collect()),
-        )
-        for name in names:
-            periods = hourly.merge_draft(draft_of(name), period, _merge_days)
-            self.refresh_daily(periods, codes, loaded=[name])
-        if not hourly.exists():
-            # A first load of no files still starts both tables, empty.
-            self.refresh_daily(self.merge(days.drop("source_file")), codes)
-        return names
+        with temporary_results(self.out.spark):
+            days = materialize(delivered_days(wide.orderBy("source_file", "row_id")))
+            names = days.select("source_file").distinct().orderBy("source_file")
+            for (name,) in names.toLocalIterator():
+                self._load(days.where(F.col("source_file").eqNullSafe(name)), codes)
+            if not self.out.table(LOADED_FILES).exists():
+                # A first load of no files still starts the tables, empty.
+                self._load(days, codes)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airshed.operators.expectations import Rules, rows_breaking
 from airshed.session import fresh_folder
-from airshed.sources.tables import Table, Version
+from airshed.sources.layouts import Layout
+from airshed.sources.tables import Export, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +77,8 @@ class Workspace:
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it is published yet."""
-        return Table(self.spark, f"{self.path}/{name}")
+        kind = Export if name.startswith("exports/") else Table
+        return kind(self.spark, f"{self.path}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table."""
@@ -89,6 +91,7 @@ class Workspace:
         rules: Rules | None = None,
         measures: Mapping[str, str] | None = None,
         format: str = "parquet",
+        layout: Layout | None = None,
     ) -> Draft:
         """Write a table, and in that pass count rows, broken ``rules`` and SQL ``measures``."""
         rules = rules or {}
@@ -100,7 +103,7 @@ class Workspace:
             *(rows_breaking(rule).alias(check) for check, rule in rules.items()),
         )
         table = self.table(name)
-        version = table.draft(observed, format=format)
+        version = table.draft(observed, layout, format)
         seen = observation.get
         counts = {count: seen[count] for count in measures}
         violations = {check: seen[check] for check in rules}
@@ -129,11 +132,11 @@ class Workspace:
         table = self.table(draft.name)
         table.publish(draft.version, counts=counts, violations=violations, **self.labels)
         log.info("published %s: %s", table.folder.path, counts)
-        return draft.rows
+        return table.read(draft.version) if isinstance(table, Export) else draft.rows
 
-    def write(self, name: str, rows: DataFrame, **counts: Any) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Publish a table that has no checks; return it as stored."""
-        return self.publish(self.draft(name, rows), counts)
+        return self.publish(self.draft(name, rows, layout=layout))
 
     def quarantine(self, name: str, rows: DataFrame, reasons: Iterable[str] = ()) -> Draft:
         """Set the rejected rows of a table aside, counting those of each given ``reason``."""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airshed.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these; they only save time.
@@ -29,6 +33,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -69,13 +75,28 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     folder = fresh_folder(spark, "step")
     frame.write.parquet(folder, compression=compression)
+    _temporary_folders.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the copies that ``materialize`` made in it, and only those."""
+    made: list[str] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
+    """A folder on a Hadoop-compatible file system. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -50,3 +50,13 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(hidden, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a new path on the same file system; fail if that is taken."""
+        source, target = self._hadoop_path(self.path), self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the caller has just made itself."""
+        self._fs.delete(self._hadoop_path(self.path), True)

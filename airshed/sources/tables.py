@@ -16,25 +16,33 @@ earlier versions stay readable. A table has one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from functools import reduce
+from itertools import groupby
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.sources.files import Folder
+from airshed.sources.layouts import PART, Layout
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_PART = "table_part"
+# Appended batches are folded into larger parts, this many at a time.
+BATCHES_PER_FOLD = 16
+# A CSV file may have line breaks inside fields, so one task has to read all of it.
+MAX_CSV_RECORDS = 1_000_000
+
 _WHOLE = ""
+_NAMED = "name"
 
 # CSV as in RFC 4180, so that padding, quotes and line breaks inside fields survive.
 _FORMAT_OPTIONS = {
@@ -45,6 +53,7 @@ _FORMAT_OPTIONS = {
         "escape": '"',
         "lineSep": "\n",
         "multiLine": True,
+        "maxRecordsPerFile": MAX_CSV_RECORDS,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
@@ -59,14 +68,19 @@ class NotPublished(LookupError):
     """A table was asked for that has no published version."""
 
 
+class LayoutMismatch(ValueError):
+    """Parts were to be replaced in a table that is cut into parts in another way."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """The folder of each part of a table, with whatever its writer noted about it."""
+    """The folder of each part of a table, what the parts go by, and what its writer noted."""
 
     number: int
     format: str
     schema: Mapping[str, Any]
     parts: Mapping[str, str]
+    layout: str = _WHOLE
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -104,19 +118,44 @@ class Table:
         number = self._latest_number()
         return self.version(number).notes if number else {}
 
+    def _path(self, folder: str) -> str:
+        return f"{self.folder.path}/{folder}"
+
+    def _reader(self, version: Version, *more_columns: str) -> DataFrameReader:
+        schema = StructType.fromJson(version.schema)
+        for name in more_columns:
+            schema.add(name, "string")
+        reader = self.spark.read.format(version.format).schema(schema)
+        return reader.options(**_FORMAT_OPTIONS[version.format])
+
     def read(
         self, version: Version | None = None, parts: Collection[str] | None = None
     ) -> DataFrame:
         """The rows of a version, by default the latest, or only of some of its parts."""
         version = version or self.version()
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.folder.path}/{folder}"
-            for part, folder in version.parts.items()
-            if parts is None or part in parts
-        ]
-        reader = self.spark.read.format(version.format).schema(schema)
-        return reader.load(paths, **_FORMAT_OPTIONS[version.format])
+        chosen = version.parts if parts is None else sorted(version.parts.keys() & set(parts))
+        return self._reader(version).load([self._path(version.parts[part]) for part in chosen])
+
+    def read_with_part(self) -> DataFrame:
+        """The rows of a table that has a layout, with ``table_part``; a filter on it skips files."""
+        version = self.version()
+        paths = sorted(map(self._path, version.parts.values()))
+        scans = (
+            self._reader(version, PART).load(list(written), basePath=folder)
+            for folder, written in groupby(paths, key=lambda path: path.rpartition("/")[0])
+        )
+        return reduce(DataFrame.union, scans) if paths else self._reader(version, PART).load([])
+
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The rows from one date to another, of a table stored by month or by date."""
+        # A month's name sorts just before those of its days, and a day's buckets just after it.
+        in_reach = F.col(PART).between(first.isoformat()[:7], f"{last}~")
+        return self.read_with_part().where(in_reach & F.col("date").between(first, last)).drop(PART)
+
+    def parts_changed(self, since: int, until: Version) -> set[str]:
+        """The parts written or removed after the version numbered ``since``; 0 is before all."""
+        earlier = self.version(since).parts if since else {}
+        return {part for part, _ in earlier.items() ^ until.parts.items()}
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the latest versions uses, for a retention job to remove.
@@ -130,25 +169,23 @@ class Table:
         return [f"{self.folder.path}/{name}" for name in unused if name.startswith("data-")]
 
     def draft(
-        self, frame: DataFrame, part: Column | None = None, format: str = "parquet"
+        self, frame: DataFrame, layout: Layout | None = None, format: str = "parquet"
     ) -> Version:
-        """Write the next version without publishing it, split by the text ``part`` if given.
+        """Write the next version without publishing it, in the parts of a layout if one is given.
 
-        Each task writes a file for every part that it has rows of; ``by_part`` makes them fewer.
+        Each task writes a file for every part that it has rows of; ``Layout.gather`` makes them
+        fewer.
         """
         number = self._latest_number() + 1
         folder = f"data-{uuid.uuid4().hex}"
-        writer = frame.write
-        if part is not None:
-            writer = frame.withColumn(_PART, part).write.partitionBy(_PART)
+        writer = frame.withColumn(PART, layout.part).write.partitionBy(PART) if layout else frame.write
         writer.save(f"{self.folder.path}/{folder}", format, **_FORMAT_OPTIONS[format])
-        parts = {_WHOLE: folder}
-        if part is not None:
-            parts = {
-                unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
-                for name in self.folder.names(folder)
-            }
-        return Version(number, format, frame.drop(_PART).schema.jsonValue(), parts)
+        whole = Version(number, format, frame.drop(PART).schema.jsonValue(), {_WHOLE: folder})
+        if not layout:
+            return whole
+        names = self.folder.names(folder)
+        parts = {unquote(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in names}
+        return replace(whole, parts=parts, layout=layout.name)
 
     def publish(self, draft: Version, **notes: Any) -> Version:
         """Make a draft the table's content; fail if another version was published meanwhile."""
@@ -158,75 +195,114 @@ class Table:
         return version
 
     def write(
-        self, frame: DataFrame, part: Column | None = None, format: str = "parquet", **notes: Any
+        self, frame: DataFrame, layout: Layout | None = None, format: str = "parquet", **notes: Any
     ) -> DataFrame:
         """Publish ``frame`` as the whole table and return it as stored."""
-        return self.read(self.publish(self.draft(frame, part, format), **notes))
-
-    def _parts_before(self, draft: Version) -> Mapping[str, str]:
-        return self.version(draft.number - 1).parts if draft.number > 1 else {}
+        return self.read(self.publish(self.draft(frame, layout, format), **notes))
+
+    def parts(self, layout: str) -> Mapping[str, str]:
+        """The published parts, which must go by the named layout: mixed ones would overlap."""
+        if not self.exists():
+            return {}
+        version = self.version()
+        if version.layout != layout:
+            stored = f"by {version.layout}" if version.layout else "whole"
+            raise LayoutMismatch(f"{self.folder.path} is stored {stored}, not by {layout}")
+        return version.parts
 
     def _publish_over(self, draft: Version, replaced: Collection[str], **notes: Any) -> None:
-        earlier = self._parts_before(draft)
-        kept = {name: folder for name, folder in earlier.items() if name not in replaced}
+        earlier = self.parts(draft.layout)
+        kept = {name: earlier[name] for name in sorted(earlier.keys() - set(replaced))}
         self.publish(replace(draft, parts={**kept, **draft.parts}), **notes)
 
-    def write_part(self, frame: DataFrame, name: str, **notes: Any) -> None:
-        """Publish ``frame`` as one part, in place of any part of that name. Others stay as is."""
+    def write_part(self, frame: DataFrame, name: str, replaced: Collection[str] = ()) -> None:
+        """Publish ``frame`` as one part, in place of any of that name and of those ``replaced``."""
         draft = self.draft(frame)
-        self._publish_over(replace(draft, parts={name: draft.parts[_WHOLE]}), [name], **notes)
+        named = replace(draft, parts={name: draft.parts[_WHOLE]}, layout=_NAMED)
+        self._publish_over(named, replaced)
+
+    def append(self, frame: DataFrame, batch: int) -> None:
+        """Add the rows of a stream's batch, in place of any that an earlier try at it added.
+
+        Earlier batches are final, and are folded so that the parts grow only with their logarithm.
+        """
+
+        def name(first: int, count: int) -> str:
+            return f"batches-{first}-{first + count - 1}"
+
+        self.write_part(frame, name(batch, 1))
+        small, large = 1, BATCHES_PER_FOLD
+        while batch and batch % large == 0:
+            names = {name(first, small) for first in range(batch - large, batch, small)}
+            if names & self.parts(_NAMED).keys():
+                self.write_part(self.read(parts=names), name(batch - large, large), names)
+            small, large = large, large * BATCHES_PER_FOLD
 
     def write_parts(
-        self, frame: DataFrame, part: Column, names: Collection[str], **notes: Any
+        self, frame: DataFrame, layout: Layout, names: Collection[str], **notes: Any
     ) -> None:
         """Publish ``frame`` in place of the named parts; one that gets no rows disappears."""
-        self._publish_over(self.draft(frame, part), names, **notes)
+        self._publish_over(self.draft(layout.gather(frame), layout), names, **notes)
 
-    def merge(self, changes: DataFrame, part: Column, combine: Combine) -> list[str]:
-        """Merge rows into the table and return the names of the parts that they touch.
+    def merge(self, changes: DataFrame, layout: Layout, combine: Combine) -> list[str]:
+        """Merge rows into the table, and return the parts that this changes; no other is written.
 
-        Rows of a new part are stored as they are. For the parts that exist, ``combine`` gets the
-        changes together with the stored rows, and returns the rows to keep. Other parts are
-        neither read nor written.
+        The rows of a part that is new are stored as they are. For any other, ``combine`` gets the
+        changes together with the stored rows and returns one row per key. ``changes`` is read
+        more than once; pass a stored frame.
         """
-        return self.merge_draft(self.draft(by_part(changes, part), part), part, combine)
-
-    def draft_groups(self, frame: DataFrame, group: str, part: Column) -> Callable[[str], Version]:
-        """Write the drafts for all values of a text column in one pass; return their look-up."""
-        labelled = frame.withColumn(_PART, F.concat(F.md5(group), part)).drop(group)
-        whole = self.draft(labelled.hint("rebalance", _PART), F.col(_PART))
-
-        def draft_of(value: str) -> Version:
-            digest = hashlib.md5(value.encode()).hexdigest()
-            own = (name for name in whole.parts if name.startswith(digest))
-            return replace(
-                whole, parts={name.removeprefix(digest): whole.parts[name] for name in own}
-            )
-
-        return draft_of
-
-    def merge_draft(self, changes: Version, part: Column, combine: Combine) -> list[str]:
-        """Like ``merge``, for changes that are already written as a draft of this table."""
-        draft = replace(changes, number=self._latest_number() + 1)
-        contested = draft.parts.keys() & self._parts_before(draft).keys()
-        parts = {name: folder for name, folder in draft.parts.items() if name not in contested}
-        if contested:
-            both = self.read(draft, contested).unionByName(self.read(parts=contested))
-            parts |= self.draft(by_part(combine(both), part), part).parts
-        self._publish_over(replace(draft, parts=parts), contested)
-        return sorted(draft.parts)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, part: Column, **notes: Any) -> None:
+        existing = self.parts(layout.name).keys()
+        rows, touched = changes, layout.parts_of(changes)
+        changed = touched - existing
+        if contested := touched & existing:
+            stored = self.read(parts=contested)
+            merged = combine(layout.select(rows, contested).unionByName(stored))
+            altered = layout.parts_of(merged.select(stored.columns).exceptAll(stored))
+            changed |= altered
+            rows = combine(layout.select(rows, changed).unionByName(self.read(parts=altered)))
+        if changed or not self.exists():
+            self.write_parts(rows, layout, changed)
+        return sorted(changed)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, layout: Layout) -> list[str]:
         """In one version, delete the rows that match a row of ``keys`` and insert ``rows``.
 
-        Every new row must have one of the keys. Only the parts that the keys fall into are read
-        and written. ``keys`` is read twice; pass a stored frame.
+        Every new row must have one of the keys. Returns the parts that this changes; no other is
+        written. Both frames are read more than once; pass stored ones.
         """
-        touched = {name for (name,) in keys.select(part).distinct().collect()}
-        others = self.read(parts=touched).join(keys, keys.columns, "left_anti")
-        self.write_parts(by_part(rows, part).unionByName(others), part, touched, **notes)
+        touched = layout.parts_of(keys) & self.parts(layout.name).keys()
+        old = self.read(parts=touched).join(keys, keys.columns, "left_semi").select(rows.columns)
+        if changed := layout.parts_of(old.exceptAll(rows).union(rows.exceptAll(old))):
+            others = self.read(parts=changed).join(keys, keys.columns, "left_anti")
+            self.write_parts(layout.select(rows, changed).unionByName(others), layout, changed)
+        return sorted(changed)
+
+
+class Export(Table):
+    """A table for other tools, whose latest files, and only those, lie directly in ``path``.
 
+    Its versions are kept in ``_history`` beside it, to where the files move back when newer ones
+    take their place. For the moment between the two moves, ``path`` does not exist.
+    """
 
-def by_part(frame: DataFrame, part: Column) -> DataFrame:
-    """Gather rows for writing: a small part goes to one task, and a large one is split."""
-    return frame.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+    _HOME = "_data_folder"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        parent, _, name = path.rpartition("/")
+        super().__init__(spark, f"{parent}/_history/{name}")
+        self.current = Folder(spark, path)
+
+    def _path(self, folder: str) -> str:
+        is_out = self.current.has(self._HOME) and self.current.read_text(self._HOME) == folder
+        return self.current.path if is_out else super()._path(folder)
+
+    def publish(self, draft: Version, **notes: Any) -> Version:
+        """Publish a draft and move its files to the fixed path."""
+        folder = draft.parts[_WHOLE]
+        files = Folder(self.spark, super()._path(folder))
+        files.create_text(self._HOME, folder)
+        if self.current.has(self._HOME):
+            self.current.move_to(super()._path(self.current.read_text(self._HOME)))
+        # The version comes last, because a resumed run takes it as proof that the files are out.
+        files.move_to(self.current.path)
+        return super().publish(draft, **notes)

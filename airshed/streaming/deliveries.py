@@ -23,14 +23,14 @@ def follow_deliveries(files: DataFrame, out: Workspace) -> DataStreamWriter:
     """
 
     def load(batch: DataFrame, number: int) -> None:
-        records, part = Deliveries(batch).parse(), f"batch-{number}"
+        records = Deliveries(batch).parse()
         tables = {
             **{f"raw_{kind}": records.accepted(kind) for kind in KINDS},
             "quarantine/refused_files": records.refused_files(),
             "quarantine/malformed_records": records.malformed(),
         }
-        writes = (partial(out.table(name).write_part, rows, part) for name, rows in tables.items())
+        writes = (partial(out.table(name).append, rows, number) for name, rows in tables.items())
         together(out.spark, *writes)
-        out.table(LEDGER).write_part(records.ledger(), part)
+        out.table(LEDGER).append(records.ledger(), number)
 
     return for_each_batch(files, out, LEDGER, load)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.jobs.workspace import Workspace
 from airshed.operators.balance import SMALL_INPUT_BYTES, estimated_bytes
-from airshed.session import fresh_folder
+from airshed.session import fresh_folder, temporary_results
 from airshed.sources.inputs import input_path, read_input, schema_of
 
 REPLAY_BATCHES = 3
@@ -49,10 +49,10 @@ def replay(
     A table with enough files is streamed where it lies; any other is first cut into more.
     """
     rows, folder = read_input(spark, data_dir, table), input_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
+    if (files := spark.read.load(folder, "binaryFile").count()) < batches:
         folder = _cut_into_files(rows, batches)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch(spark, folder, table, max(1, round(len(rows.inputFiles()) / batches)))
+        files = spark.read.load(folder, "binaryFile").count()
+    return watch(spark, folder, table, max(1, round(files / batches)))
 
 
 def for_each_batch(
@@ -61,10 +61,15 @@ def for_each_batch(
     """A writer that hands every batch to ``action`` and keeps its progress in the workspace.
 
     After a stop, the last batch may be handed over again under the same number, so the action
-    must be harmless to repeat.
+    must be harmless to repeat. Its intermediate results are removed when it ends.
     """
+
+    def run(batch: DataFrame, number: int) -> None:
+        with temporary_results(out.spark):
+            action(batch, number)
+
     progress = f"{out.path}/checkpoints/{job}"
-    return stream.writeStream.foreachBatch(action).option("checkpointLocation", progress)
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", progress)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

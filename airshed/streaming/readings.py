@@ -1,25 +1,28 @@
 """Tables that follow the stream of wide reading rows.
 
 A row counts however late it is, so no watermark could ever release state. The history is
-therefore kept in the published tables, of which a batch rewrites only the weeks it touches.
+therefore kept in the published tables, of which a batch rewrites only the parts it changes.
 Each function returns a writer; start it with a trigger, or pass it to ``inbox.catch_up``. A table
 has one writer at a time, so jobs that run side by side need a workspace each.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airshed.functions.calendar import local_epoch, year_month, year_week
+from airshed.functions.calendar import local_epoch
 from airshed.jobs.incremental import DAILY, HOURLY, ReadingStore
 from airshed.jobs.workspace import Workspace
 from airshed.operators.columns import compute_once
-from airshed.operators.hourly import first_hour, hour_mask, last_hour, merge_copies
+from airshed.operators.hourly import first_hour, hour_mask, last_hour
 from airshed.plans import exposure, quality, readings
 from airshed.rules import DEFAULT_POLLUTANT
 from airshed.session import materialize, together
+from airshed.sources.layouts import by_month
 from airshed.streaming.inbox import for_each_batch
 
 WEEKLY = "live_weekly_exposure"
@@ -28,8 +31,10 @@ BOARD = "latest_readings"
 SILENT_AFTER_S = 86_400
 
 
-def _merge(store: ReadingStore, delivered: DataFrame) -> list[str]:
-    return store.merge(merge_copies(delivered, readings.DAY_KEY))
+def _week_part(day_part: str) -> str:
+    day, bucket = day_part.split("_")
+    year, week, _ = date.fromisoformat(day).isocalendar()
+    return f"{year:04d}-W{week:02d}_{bucket}"
 
 
 def follow_hourly(wide: DataFrame, store: ReadingStore) -> DataStreamWriter:
@@ -39,8 +44,8 @@ def follow_hourly(wide: DataFrame, store: ReadingStore) -> DataStreamWriter:
     def load(batch: DataFrame, number: int) -> None:
         together(
             store.out.spark,
-            lambda: _merge(store, readings.delivered_days(batch)),
-            lambda: quarantine.write_part(readings.unusable_rows(batch), f"batch-{number}"),
+            lambda: store.merge(readings.delivered_days(batch)),
+            lambda: quarantine.append(readings.unusable_rows(batch), number),
         )
 
     return for_each_batch(wide, store.out, HOURLY, load)
@@ -50,7 +55,8 @@ def follow_daily(wide: DataFrame, store: ReadingStore, codes: DataFrame) -> Data
     """Keep the hourly and the daily table current, correcting days when late hours arrive."""
 
     def load(batch: DataFrame, _number: int) -> None:
-        store.refresh_daily(_merge(store, batch), codes)
+        store.merge(batch)
+        store.refresh_daily(codes)
 
     return for_each_batch(readings.delivered_days(wide), store.out, DAILY, load)
 
@@ -65,16 +71,22 @@ def follow_weekly_exposure(
 ) -> DataStreamWriter:
     """Keep every school's weekly exposure to one pollutant current.
 
-    Touched weeks are replaced whole, so a week that has lost its last usable day disappears.
+    A changed week is replaced for the whole bucket of stations, so a week that has lost its last
+    usable day disappears.
     """
-    store = ReadingStore(out, year_week)
+    store = ReadingStore(out)
 
     def load(batch: DataFrame, _number: int) -> None:
-        weeks = _merge(store, batch)
-        daily = readings.supported_daily_means(store.days(weeks), codes)
-        station_weeks = exposure.weekly_means(exposure.usable_days(daily, bounds))
-        rows = exposure.for_schools(station_weeks, school_map)
-        out.table(WEEKLY).write_parts(rows, F.col("year_week"), weeks)
+        store.merge(batch)
+        changed, note = store.backlog(WEEKLY)
+        if note:
+            weeks = set(map(_week_part, changed))
+            parts = [part for part in out.table(HOURLY).version().parts if _week_part(part) in weeks]
+            named = readings.with_names(store.days(parts), codes)
+            daily = readings.daily_means(readings.keep_pollutants(named, [pollutant]))
+            station_weeks = exposure.weekly_means(exposure.usable_days(daily, bounds))
+            rows = exposure.for_schools(station_weeks, school_map, "station_id")
+            out.table(WEEKLY).write_parts(rows, store.layout("year_week"), weeks, **note)
 
     delivered = readings.delivered_days(readings.rows_of_pollutants(wide, codes, [pollutant]))
     return for_each_batch(delivered, out, WEEKLY, load)
@@ -101,7 +113,7 @@ def follow_alerts(
         )
 
     def load(batch: DataFrame, _number: int) -> None:
-        out.table(ALERTS).merge(as_alerts(batch), year_month("date"), as_alerts)
+        out.table(ALERTS).merge(materialize(as_alerts(batch)), by_month(), as_alerts)
 
     return for_each_batch(offences, out, ALERTS, load)
 
@@ -124,8 +136,11 @@ def follow_latest(wide: DataFrame, out: Workspace) -> DataStreamWriter:
     )
 
     def publish(batch: DataFrame, _number: int) -> None:
-        board = materialize(batch)
-        now = F.lit(board.agg(F.max("epoch_s")).first()[0])
-        out.table(BOARD).write(board.withColumn("silent", now - F.col("epoch_s") > SILENT_AFTER_S))
+        board = batch.persist()
+        try:
+            silence = F.lit(board.agg(F.max("epoch_s")).first()[0]) - F.col("epoch_s")
+            out.table(BOARD).write(board.withColumn("silent", silence > SILENT_AFTER_S))
+        finally:
+            board.unpersist()
 
     return for_each_batch(newest, out, BOARD, publish).outputMode("complete")

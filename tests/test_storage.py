@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from airshed.session import materialize, shared_folder, small_frame
+from airshed.session import materialize, shared_folder, small_frame, temporary_results, together
 from airshed.sources.inputs import InputError, input_path, read_input
-from airshed.sources.tables import NotPublished
+from airshed.sources.layouts import by_column
+from airshed.sources.tables import LayoutMismatch, NotPublished
 from tests.builders import arrow_table, rows_of, station_row
 
 
@@ -39,6 +40,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in stored.inputFiles())
 
 
+def test_only_the_results_made_in_a_block_are_removed_after_it(spark):
+    def is_there(frame) -> bool:
+        return Path(frame.inputFiles()[0].removeprefix("file:")).exists()
+
+    before = materialize(spark.range(1))
+    with temporary_results(spark):
+        inside = [materialize(before), *together(spark, lambda: materialize(before))]
+        assert all(map(is_there, inside))
+    assert is_there(before) and not any(map(is_there, inside))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -91,7 +103,7 @@ def test_merging_and_replacing_leave_other_parts_alone(spark, out):
     def add_up(rows):
         return rows.groupBy("month", "key").agg(F.sum("amount").alias("amount"))
 
-    table, month = out.table("t"), F.col("month")
+    table, month = out.table("t"), by_column("month")
     table.merge(sales(spark, ("a/1", "x", 1), ("b", "x", 2), ("c", "x", 3)), month, add_up)
     untouched = table.version().parts["a/1"]
     assert table.merge(sales(spark, ("b", "x", 10), ("d", "x", 4)), month, add_up) == ["b", "d"]
@@ -102,6 +114,49 @@ def test_merging_and_replacing_leave_other_parts_alone(spark, out):
     assert sorted(table.version().parts) == ["a/1", "b", "d"]
 
 
+@pytest.mark.parametrize("stored_by", [None, "key"])
+def test_parts_of_one_layout_never_join_those_of_another(spark, out, stored_by):
+    table, rows, month = out.table("t"), sales(spark, ("a", "x", 1)), by_column("month")
+    table.write(rows, stored_by and by_column(stored_by))
+    updates = (
+        lambda: table.merge(rows, month, lambda both: both),
+        lambda: table.replace_keys(rows, rows, month),
+        lambda: table.write_parts(rows, month, ["a"]),
+        lambda: table.append(rows, 0),
+    )
+    for update in updates:
+        with pytest.raises(LayoutMismatch):
+            update()
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_filter_on_the_part_skips_the_other_folders(spark, out, capsys):
+    table, month = out.table("t"), by_column("month")
+    table.write(sales(spark, ("01", "x", 1), ("02", "x", 2)), month)
+    table.write_parts(sales(spark, ("02", "x", 3)), month, ["02"])
+    february = table.read_with_part().where("table_part = '02'")
+    assert rows_of(february) == [("02", "x", 3, "02")]
+    february.explain("formatted")
+    assert capsys.readouterr().out.count("PartitionFilters: [isnotnull(table_part") == 2
+
+
+def test_appended_batches_are_folded_and_count_once(spark, out, monkeypatch):
+    monkeypatch.setattr("airshed.sources.tables.BATCHES_PER_FOLD", 2)
+    table = out.table("t")
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert rows_of(table.read()) == [(batch,) for batch in range(5)]
+    assert sorted(table.version().parts) == ["batches-0-3", "batches-4-4"]
+
+
+def test_an_export_has_one_copy_at_a_fixed_path_and_keeps_the_earlier_ones(spark, out):
+    for count in (2, 3):
+        out.publish(out.draft("exports/t", spark.range(count, numPartitions=1), format="csv"))
+    assert [file.read_text() for file in Path(out.path, "exports/t").rglob("*.csv")] == ["id\n0\n1\n2\n"]
+    table = out.table("exports/t")
+    assert [table.read(table.version(number)).count() for number in (1, 2)] == [2, 3]
+
+
 def test_csv_keeps_awkward_text(spark, out):
     texts = [
         "007",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,31 +14,66 @@ from airshed.operators.hourly import hour_values
 from airshed.plans import exposure, readings
 from airshed.plans.revisions import latest_revisions, revise
 from airshed.plans.study import Study
+from airshed.session import shared_folder
 from tests.builders import MONDAY, RECEIVED, archive_row, input_frame, rows_of, wide_frame, wide_row
 from tests.comparison import assert_same_rows
 from tests.faults import stopping_before
 
+TUESDAY = MONDAY + timedelta(1)
 FEBRUARY = date(2025, 2, 10)
 
 
+def parquet_files(out) -> set[Path]:
+    return set(Path(out.path).rglob("*.parquet"))
+
+
+def parts_written(out, before: set[Path]) -> list[tuple[str, str]]:
+    """The table and part of each data file that is new."""
+    new = (file.relative_to(out.path).parts for file in parquet_files(out) - before)
+    return sorted((path[0], path[2].removeprefix("table_part=")) for path in new)
+
+
 def test_a_late_file_corrects_its_days_and_a_stopped_load_can_be_repeated(spark, out, codes):
     store = ReadingStore(out)
     first = [wide_row(values=[4, 4], row_id=5), wide_row(day=FEBRUARY, values=[9], row_id=6)]
-    store.load_files(wide_frame(spark, *first), codes)
-    february = [out.table(name).version().parts["2025-W07"] for name in (HOURLY, DAILY)]
+    store.load(wide_frame(spark, *first), codes)
     late = wide_frame(
         spark,
         wide_row(values=[None, 1, 7], row_id=2, source_file="late.csv"),
         wide_row(flags="N", source_file="void.csv"),
     )
     with stopping_before(DAILY):
-        store.load_files(late, codes)
-    assert store.loaded_files() == ["air.csv"]
-    store.load_files(late, codes)
-    assert store.loaded_files() == ["air.csv", "late.csv", "void.csv"]
+        store.load_in_turn(late, codes)
+    assert rows_of(store.loaded_files()) == [("air.csv",)]
+    store.load_in_turn(late, codes)
+    assert rows_of(store.loaded_files()) == [("air.csv",), ("late.csv",), ("void.csv",)]
     daily = rows_of(store.daily(), "date", "valid_hours", "value_mean")
     assert daily == [(MONDAY, 3, 4.0), (FEBRUARY, 1, 9.0)]
-    assert [out.table(name).version().parts["2025-W07"] for name in (HOURLY, DAILY)] == february
+
+
+def test_a_late_row_rewrites_one_day_and_bucket_and_a_repeated_row_nothing(spark, out, codes):
+    rows = [wide_row(str(n), day=day, values=[1]) for n in range(12) for day in (MONDAY, TUESDAY)]
+    ReadingStore(out, buckets=4).load(wide_frame(spark, *rows), codes)
+    store, before = ReadingStore(out), parquet_files(out)
+    steps = set(Path(shared_folder(spark), "airshed").iterdir())
+    assert len(out.table(HOURLY).version().parts) == 8
+    store.load(wide_frame(spark, *rows[:5], wide_row("3", values=[99], row_id=50)), codes)
+    assert parts_written(out, before) == [] and out.table(HOURLY).version().number == 1
+    store.load(wide_frame(spark, *rows, wide_row("3", values=[99, 5])), codes)
+    (_, part), *_ = written = parts_written(out, before)
+    assert written == [(HOURLY, part), (DAILY, part)] and part.startswith("2025-01-06_")
+    assert rows_of(store.daily().where("valid_hours > 1"), "station_id", "value_mean") == [("3", 3)]
+    assert store.daily().count() == 24
+    assert set(Path(shared_folder(spark), "airshed").iterdir()) == steps
+
+
+def test_a_revision_rewrites_one_day_and_bucket_and_only_once(spark, out):
+    rows = [wide_row(str(n), day=day) for n in range(12) for day in (MONDAY, TUESDAY)]
+    revisions.store_originals(out, readings.clean_days(wide_frame(spark, *rows)).drop("origins"), 4)
+    table = out.table(revisions.REVISED_HOURLY)
+    for _ in range(2):
+        revisions.apply_revisions(out, wide_frame(spark, wide_row("3", values=7)))
+        assert table.version().number == 2 and len(table.parts_changed(1, table.version())) == 1
 
 
 @pytest.mark.parametrize("packed", [True, False], ids=["day rows", "long table"])
@@ -89,7 +125,7 @@ def test_a_restated_table_equals_one_built_from_the_revised_readings(spark, out,
     changes = revisions.restate_exposure(out, days, revised, school_map, study.codes, study.bounds)
     assert set(rows_of(changes, "change_type")) == {("insert",), ("update",), ("delete",)}
     daily = readings.supported_daily_means(revise(days, latest_revisions(revised)), study.codes)
-    rebuilt = exposure.for_schools(exposure.usable_days(daily, study.bounds), school_map)
+    rebuilt = exposure.for_schools(exposure.usable_days(daily, study.bounds), school_map, "station_id")
     assert_same_rows(out.read(revisions.CLEAN_EXPOSURE), rebuilt)
 
 
