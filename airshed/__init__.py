@@ -1,3 +1,3 @@
 """Air-pollution exposure of schools and other places, computed with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

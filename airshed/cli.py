@@ -10,6 +10,8 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from airshed.jobs.archive import check_exposure_csv
+from airshed.jobs.exchange import import_station_layer
 from airshed.jobs.incremental import ReadingStore
 from airshed.jobs.ingest import import_inputs, run_from_csv
 from airshed.jobs.run import STAGES, recorded_checks, run_all, run_summary
@@ -19,8 +21,8 @@ from airshed.plans.study import Study
 from airshed.queries import named_queries
 from airshed.rules import Settings
 from airshed.session import build_session
-from airshed.sources.inputs import InputError, read_input
-from airshed.sources.tables import NotPublished
+from airshed.sources.inputs import InputError, read_input, standard_pollutants
+from airshed.sources.tables import LayoutMismatch, NotPublished
 from airshed.streaming import readings
 from airshed.streaming.deliveries import follow_deliveries
 from airshed.streaming.inbox import catch_up, watch
@@ -52,6 +54,17 @@ def _run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     run_from_csv(spark, args.input, args.output, args.settings)
 
 
+def _import_stations(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make an input folder's station catalog from a Parquet layer of WKB points."""
+    import_station_layer(Workspace(spark, args.input), spark.read.parquet(args.layer), args.id)
+
+
+def _check_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the clean rows, quality report and weekly means of daily exposure in CSV."""
+    _, bounds = standard_pollutants(spark)
+    check_exposure_csv(Workspace(spark, args.output), args.input, bounds, args.min_coverage_pct)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the published tables of a run; fail unless all checks pass."""
     validate(Workspace(spark, args.output, strict=True), args.settings.min_coverage_pct)
@@ -61,7 +74,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new reading files into the stored hourly and daily tables."""
     wide = read_input(spark, args.input, "air_readings_wide")
     codes = read_input(spark, args.input, "pollutant_codes")
-    ReadingStore(Workspace(spark, args.output)).load_files(wide, codes)
+    ReadingStore(Workspace(spark, args.output), args.buckets).load(wide, codes)
 
 
 _STREAMS: dict[str, Callable[[DataFrame, Workspace, Study], DataStreamWriter]] = {
@@ -113,8 +126,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "input", "output")
     command("import-csv", _import_csv, "input", "output")
     run_csv = command("run-csv", _run_csv, "input", "output")
+    layer = command("import-stations", _import_stations, "layer", "input")
+    layer.add_argument("--id", default="station_id", help="the layer's column of station ids")
+    check_csv = command("check-csv", _check_csv, "input", "output")
     check = command("validate", _validate, "output")
-    command("load", _load, "input", "output")
+    load = command("load", _load, "input", "output")
+    load.add_argument("--buckets", type=int, help="station buckets of new tables; default: by size")
     follow = command("follow", _follow, "landing", "input", "output")
     follow.add_argument("--job", choices=_STREAMS, default="daily", help="the table to keep")
     follow.add_argument("--every", help="such as '10 minutes'; without it, stop when caught up")
@@ -126,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     defaults = Settings()
     for options in (run, run_csv):
         options.add_argument("--municipality", default=defaults.municipality)
-    for options in (run, run_csv, check):
+    for options in (run, run_csv, check_csv, check):
         options.add_argument(
             "--min-coverage", dest="min_coverage_pct", type=float, default=defaults.min_coverage_pct
         )
@@ -156,7 +173,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.action(build_session(), args)
     except Held as stop:
         log.info("%s", stop)
-    except (InputError, NotPublished, ChecksFailed) as error:
+    except (InputError, NotPublished, LayoutMismatch, ChecksFailed) as error:
         log.error("%s", error)
         return FAILURE
     return 0

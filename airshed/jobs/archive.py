@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.functions.calendar import iso_date
-from airshed.functions.text import folded
+from airshed.functions.text import folded, number
+from airshed.jobs import stages
 from airshed.jobs.workspace import Workspace, verdict_lines
-from airshed.plans.archive import archive_weeks, check_archive
+from airshed.plans.archive import archive_weeks, check_archive, tidy
+from airshed.plans.exposure import EXPOSURE_COLUMNS
 from airshed.plans.quality import IS_OK, with_qc_flag
+from airshed.rules import MIN_COVERAGE_PCT
 from airshed.session import small_frame, together
-from airshed.sources.inputs import SCHEMAS, require_columns
+from airshed.sources.inputs import SCHEMAS, InputError, require_columns
 
 ARCHIVE = "exposure_archive"
 
@@ -60,3 +65,26 @@ def publish_archive_weeks(out: Workspace, archive: DataFrame, bounds: DataFrame)
         archive.where(iso_date("date_text").isNotNull()).isEmpty,
     )
     return out.publish(draft, violations={"some_date_parses": int(undated)})
+
+
+def check_exposure_csv(
+    out: Workspace, path: str, bounds: DataFrame, min_coverage_pct: float = MIN_COVERAGE_PCT
+) -> DataFrame:
+    """Publish the clean rows, quality report and weekly means of daily exposure in CSV files.
+
+    The files have the columns of the daily export. An unreadable figure counts as missing.
+    """
+    try:
+        sheet = out.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    except AnalysisException as error:
+        raise InputError(f"no exposure can be read at {path}") from error
+    typed = {
+        "date_text": F.col("date"),
+        **{name: number(name) for name in ("value_agg", "coverage_pct")},
+        **{name: number(name).try_cast("bigint") for name in ("valid_hours", "station_count")},
+    }
+    rows = tidy(require_columns(sheet, EXPOSURE_COLUMNS, path).withColumns(typed))
+    flagged = out.write("checked_sheet", with_qc_flag(rows, bounds))
+    stages.publish_quality_report(out, flagged, min_coverage_pct)
+    clean = stages.publish_by_flag(out, flagged, min_coverage_pct)
+    return publish_archive_weeks(out, clean, bounds)

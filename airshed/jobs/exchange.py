@@ -10,7 +10,9 @@ from airshed.jobs.workspace import Workspace
 from airshed.operators.hourly import is_packed
 from airshed.plans.places import decode_layer, encode_layer, tag_crs
 from airshed.plans.readings import DAY_KEY, SERIES_KEY, long_readings
+from airshed.rules import GEOGRAPHIC_CRS
 from airshed.session import together
+from airshed.sources.inputs import SCHEMAS, require_columns, write_input
 
 
 def export_readings(out: Workspace, readings: DataFrame) -> DataFrame:
@@ -43,3 +45,24 @@ def import_places(out: Workspace, features: DataFrame) -> DataFrame:
         lambda: out.quarantine("places", decoded.where("status <> 'ok'")),
     )
     return usable.unionByName(quarantine.rows.select(usable.columns))
+
+
+def import_station_layer(out: Workspace, features: DataFrame, id_column: str) -> None:
+    """Write a layer of WKB ``geometry`` as the ``station_catalog`` of the input folder ``out``.
+
+    Without a ``crs`` column the points are in degrees. Columns of the catalog are kept, and
+    features without a usable point are quarantined.
+    """
+    require_columns(features, [id_column, "geometry"], "the station layer")
+    present = {name.lower() for name in features.columns}
+    defaults = {
+        **{name: F.lit(None).cast(kind) for name, kind in SCHEMAS["station_catalog"].items()},
+        "row_id": F.monotonically_increasing_id(),
+        "list_year": F.lit(0),
+        "crs": F.lit(GEOGRAPHIC_CRS),
+    }
+    lacking = {name: value for name, value in defaults.items() if name not in present}
+    decoded = decode_layer(features.withColumns(lacking).drop("lon", "lat", "status"), "geometry")
+    out.quarantine("station_layer", decoded.where("status <> 'ok'"))
+    position = {"estacio": F.col(id_column), "longitud": F.col("lon"), "latitud": F.col("lat")}
+    write_input(decoded.where("status = 'ok'").withColumns(position), out.path, "station_catalog")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.projection import with_metres
 from airshed.functions.text import whole_number
-from airshed.jobs.stages import publish_quality_report
+from airshed.jobs.stages import publish_quality_report, quarantine_schools
 from airshed.jobs.workspace import Workspace
+from airshed.operators.balance import look_up
 from airshed.operators.dedup import keep_first
 from airshed.plans import exposure, quality, readings
 from airshed.plans.places import tag_crs
@@ -60,8 +61,16 @@ def ingest_stations(out: Workspace, records: Records) -> DataFrame:
 def ingest_schools(
     out: Workspace, records: Records, municipality: str = DEFAULT_MUNICIPALITY
 ) -> DataFrame:
-    """Publish each school's first usable record, choosing the coordinate source file by file."""
-    directory = with_source(records.accepted("schools"), by=["file_id"])
+    """Publish each school's first usable record, choosing the coordinate source file by file.
+
+    Records without an id are quarantined.
+    """
+    rows = records.accepted("schools")
+    directory, _ = together(
+        out.spark,
+        lambda: with_source(rows, by=["file_id"]),
+        lambda: quarantine_schools(out, "schools", rows),
+    )
     return out.write("schools", tag_crs(locate_schools(directory, municipality, FILE_ORDER)))
 
 
@@ -77,15 +86,25 @@ def _wide_rows(records: Records) -> DataFrame:
     return rows.withColumns({name: whole_number(name) for name in ("any_num", "mes", "dia")})
 
 
+def _publish_readings(out: Workspace, name: str, rows: DataFrame, wide: DataFrame) -> DataFrame:
+    """Publish a table made from wide rows; quarantine those without a station, code or date."""
+    published, _ = together(
+        out.spark,
+        lambda: out.write(name, rows),
+        lambda: out.quarantine("readings", readings.unusable_rows(wide), readings.ROW_FAULTS),
+    )
+    return published
+
+
 def ingest_readings(out: Workspace, records: Records) -> DataFrame:
     """Publish the clean hourly readings, each with the file and record that supplied it."""
-    record_no = f"pmod(origins[hour], {_RECORDS_PER_FILE})"
+    wide, record_no = _wide_rows(records), f"pmod(origins[hour], {_RECORDS_PER_FILE})"
     long_table = readings.long_readings(
-        readings.clean_days(_wide_rows(records)),
+        readings.clean_days(wide),
         f"(origins[hour] - {record_no}) DIV {_RECORDS_PER_FILE} AS file_id",
         f"BIGINT({record_no}) AS record_no",
     )
-    return out.write("readings_long", long_table)
+    return _publish_readings(out, "readings_long", long_table, wide)
 
 
 def import_inputs(spark: SparkSession, csv_dir: str, input_dir: str) -> None:
@@ -99,15 +118,17 @@ def import_inputs(spark: SparkSession, csv_dir: str, input_dir: str) -> None:
         raise InputError(f"{input_dir} is not empty; import into a new folder")
     records = admit(Workspace(spark, str(input_dir)), Deliveries.read(spark, csv_dir))
     year = "coalesce(try_cast(regexp_extract(file_name, '(19|20)[0-9]{2}', 0) AS INT), 0)"
-    files = records.lines.where("record_no = 0").selectExpr(
-        "file_id", "file_name AS source_file", "now() AS received_at", f"{year} AS list_year"
+    files = materialize(
+        records.lines.where("record_no = 0").selectExpr(
+            "file_id", "file_name AS source_file", "received_at", f"{year} AS list_year"
+        )
     )
     directory = with_axes_repaired(records.accepted("schools"), ["file_id"])
     codes, bounds = standard_pollutants(spark)
     tables = {
-        "station_catalog": _with_row_id(records.accepted("stations")).join(files, "file_id"),
+        "station_catalog": look_up(_with_row_id(records.accepted("stations")), files, ["file_id"]),
         "school_directory": _with_row_id(directory),
-        "air_readings_wide": _wide_rows(records).join(files, "file_id"),
+        "air_readings_wide": look_up(_wide_rows(records), files, ["file_id"]),
         "pollutant_codes": codes,
         "pollutant_bounds": bounds,
     }
@@ -133,8 +154,9 @@ def run_from_csv(
     records = admit(out, Deliveries.read(spark, input_dir))
 
     def flag_station_days() -> DataFrame:
-        days = readings.clean_days(_wide_rows(records))
-        daily = out.write("station_daily", readings.supported_daily_means(days, codes))
+        wide = _wide_rows(records)
+        means = readings.supported_daily_means(readings.clean_days(wide), codes)
+        daily = _publish_readings(out, "station_daily", means, wide)
         covered = exposure.covered_days(daily, settings.min_coverage_pct)
         return materialize(quality.with_qc_flag(covered, bounds))
 

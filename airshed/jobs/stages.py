@@ -1,7 +1,8 @@
 """The stages of the exposure method. Each publishes one table with its counts and checks.
 
 No stage edits its input: that stays published under its own name, in all its versions, as the
-record of what the stage was given.
+record of what the stage was given. The tables of hours and of school days are stored by month, and
+the weekly one by pollutant.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airshed.functions.text import identifier
-from airshed.jobs.workspace import Workspace, figure_lines, verdict_lines
+from airshed.jobs.workspace import Draft, Workspace, figure_lines, verdict_lines
 from airshed.operators.balance import broadcast_if_small, spread
 from airshed.operators.dedup import surplus_rows
-from airshed.operators.hourly import merge_copies, repeated_hours, value_count
+from airshed.operators.hourly import merge_copies, value_count
 from airshed.plans import exposure, quality, readings, schools, stations
 from airshed.plans.places import HAS_POINT, tag_crs
 from airshed.rules import (
@@ -26,6 +27,7 @@ from airshed.rules import (
 )
 from airshed.session import materialize, together
 from airshed.sources.inputs import require_columns
+from airshed.sources.layouts import by_column, by_month
 
 UNMATCHED_IDS_SHOWN = 10
 ABSENT_KEY_POLLUTANTS = " + ".join(
@@ -47,17 +49,22 @@ def publish_stations(out: Workspace, catalog: DataFrame) -> DataFrame:
     return out.publish(draft, counts)
 
 
+def quarantine_schools(out: Workspace, name: str, directory: DataFrame) -> Draft:
+    """Set the directory rows without a school id aside."""
+    without_id = directory.where(identifier("codi_centre").isNull())
+    return out.quarantine(name, without_id.withColumn("reason", F.lit("no_school_id")))
+
+
 def publish_schools(
     out: Workspace, directory: DataFrame, municipality: str = DEFAULT_MUNICIPALITY
 ) -> DataFrame:
     """Publish one point per school of the municipality; quarantine rows without an id."""
     name = "schools_clean"
     local_rows = F.count_if(schools.in_municipality(municipality)).alias("municipality_rows")
-    without_id = directory.where(identifier("codi_centre").isNull())
     census, quarantine = together(
         out.spark,
         schools.coordinate_sources(directory, measures=[local_rows]).first,
-        lambda: out.quarantine(name, without_id.withColumn("reason", F.lit("no_school_id"))),
+        lambda: quarantine_schools(out, name, directory),
     )
     sourced = directory.withColumn("geo_source", F.lit(census.geo_source))
     draft = out.draft(name, tag_crs(schools.locate_schools(sourced, municipality)), HAS_POINT)
@@ -71,39 +78,38 @@ def publish_schools(
 def publish_long_readings(out: Workspace, wide: DataFrame) -> DataFrame:
     """Publish the clean hourly readings; quarantine rows without a station, code or date."""
     name = "readings_long"
-    before_merging = Observation()
     delivered = readings.delivered_days(spread(wide, ["row_id"]))
-    days = (
-        merge_copies(delivered, readings.DAY_KEY, F.sum(value_count()).alias("cells"))
-        .drop("origins")
-        .observe(before_merging, F.expr("coalesce(sum(cells), 0) AS passing_cells"))
+    merged = merge_copies(delivered, readings.DAY_KEY, F.sum(value_count()).alias("cells"))
+    screened = Observation()
+    unusable = readings.unusable_rows(wide.observe(screened, F.expr("count(*) AS input_rows")))
+    days, quarantine = together(
+        out.spark,
+        lambda: materialize(merged.drop("origins")),
+        lambda: out.quarantine(name, unusable, readings.ROW_FAULTS),
     )
     rules = {"value_not_negative": "value >= 0", "flag_valid": "validity = 1"}
     period = {"first_epoch_s": "min(epoch_s)", "last_epoch_s": "max(epoch_s)"}
-    draft, quarantine, input_rows = together(
-        out.spark,
-        lambda: out.draft(name, readings.long_readings(days), rules, period),
-        lambda: out.quarantine(name, readings.unusable_rows(wide), readings.ROW_FAULTS),
-        wide.count,
-    )
-    audit = (
-        draft.rows.groupBy(*readings.DAY_KEY)
-        .agg(repeated_hours().alias("repeats"))
-        .groupBy(*readings.SERIES_KEY)
-        .agg(F.expr("sum(repeats) AS repeats"))
+    # A day row has each hour once, so the hours are unique if the days are.
+    census = (
+        days.groupBy(*readings.SERIES_KEY)
+        .agg(F.expr("count(*) - size(collect_set(date)) repeats"), F.expr("sum(cells) cells"))
         .selectExpr(
             "coalesce(sum(repeats), 0) AS repeats",
+            "coalesce(sum(cells), 0) AS cells",
             "count(DISTINCT station_id) AS stations",
             "count(DISTINCT pollutant_code) AS codes",
         )
-        .first()
     )
-    passing_cells = before_merging.get["passing_cells"]
+    draft, audit = together(
+        out.spark,
+        lambda: out.draft(name, readings.long_readings(days), rules, period, layout=by_month()),
+        census.first,
+    )
     counts = {
-        "input_rows": input_rows,
+        **screened.get,
         **{reason: quarantine.counts[reason] for reason in readings.ROW_FAULTS},
-        "passing_cells": passing_cells,
-        "duplicates_removed": passing_cells - draft.counts["rows"],
+        "passing_cells": audit.cells,
+        "duplicates_removed": audit.cells - draft.counts["rows"],
         "stations": audit.stations,
         "codes": audit.codes,
     }
@@ -116,7 +122,8 @@ def publish_named_readings(out: Workspace, long_table: DataFrame, codes: DataFra
     rules = {"name_present": "pollutant_name IS NOT NULL"}
     for code, name in VERIFIED_CODES.items():
         rules[f"code_{code}_is_{name}"] = f"pollutant_code <> '{code}' OR pollutant_name = '{name}'"
-    return out.publish(out.draft("readings_named", readings.with_names(long_table, codes), rules))
+    named = readings.with_names(long_table, codes)
+    return out.publish(out.draft("readings_named", named, rules, layout=by_month()))
 
 
 def publish_supported_readings(out: Workspace, named: DataFrame) -> DataFrame:
@@ -127,9 +134,10 @@ def publish_supported_readings(out: Workspace, named: DataFrame) -> DataFrame:
         "names_whitelisted": readings.IS_WHITELISTED,
     }
     measures = {"absent_key_pollutants": ABSENT_KEY_POLLUTANTS}
+    kept = readings.keep_pollutants(named)
     draft, input_rows = together(
         out.spark,
-        lambda: out.draft("readings_whitelisted", readings.keep_pollutants(named), rules, measures),
+        lambda: out.draft("readings_whitelisted", kept, rules, measures, layout=by_month()),
         named.count,
     )
     return out.publish(
@@ -154,7 +162,7 @@ def publish_located_readings(
         out.enforce(name, {"readings_have_station": unmatched.count()})
     draft, quarantine, station_count, repeated_stations = together(
         out.spark,
-        lambda: out.draft(name, tag_crs(located), HAS_POINT),
+        lambda: out.draft(name, tag_crs(located), HAS_POINT, layout=by_month()),
         lambda: out.quarantine(name, unmatched.withColumn("reason", F.lit("unknown_station"))),
         points.count,
         lambda: surplus_rows(points, ["station_id"]),
@@ -208,20 +216,22 @@ def publish_school_map(
     return out.publish(draft, audit.asDict(), {"each_school_once": repeated_or_lost})
 
 
-def _exposure_census(daily: DataFrame, school_map: DataFrame, min_coverage_pct: float) -> dict:
-    """Counts of daily exposure, taken per station and so without reading that table."""
-    kept = exposure.is_covered(min_coverage_pct)
-    series = daily.groupBy("station_id", "pollutant_name").agg(
-        F.expr("count(*) AS days"), F.expr(f"bool_or({kept}) AS kept")
-    )
-    census = (
-        exposure.weighted_by_schools(series, school_map)
-        .withColumn("nth", F.expr("row_number() OVER (PARTITION BY station_id ORDER BY kept DESC)"))
-        .selectExpr(
-            "coalesce(sum(days * schools), 0) AS rows_before_filter",
-            "coalesce(sum(IF(kept AND nth = 1, schools, 0)), 0) AS schools",
-            "count(DISTINCT IF(kept, pollutant_name, NULL)) AS pollutants",
-        )
+def _exposure_census(
+    daily: DataFrame, single: DataFrame, several: DataFrame | None, min_coverage_pct: float
+) -> dict:
+    """Counts of daily exposure, taken per station where they can be, without reading that table."""
+    kept = F.expr(f"bool_or({exposure.is_covered(min_coverage_pct)}) AS kept")
+    series = daily.groupBy("station_id", "pollutant_name").agg(F.expr("count(*) AS days"), kept)
+    series = exposure.weighted_by_schools(series, single).withColumn("school_id", F.lit(""))
+    if several is not None:
+        pooled = exposure.pooled_days(daily, several, 0).withColumnRenamed("value_agg", "value_mean")
+        own = pooled.groupBy("school_id", "pollutant_name").agg(F.expr("count(*) AS days"), kept)
+        series = series.unionByName(own.withColumn("schools", F.lit(1)), allowMissingColumns=True)
+    nth = "row_number() OVER (PARTITION BY station_id, school_id ORDER BY kept DESC)"
+    census = series.withColumn("nth", F.expr(nth)).selectExpr(
+        "coalesce(sum(days * schools), 0) AS rows_before_filter",
+        "coalesce(sum(IF(kept AND nth = 1, schools, 0)), 0) AS schools",
+        "count(DISTINCT IF(kept, pollutant_name, NULL)) AS pollutants",
     )
     return census.first().asDict()
 
@@ -232,21 +242,27 @@ def publish_daily_exposure(
     school_map: DataFrame,
     min_coverage_pct: float = MIN_COVERAGE_PCT,
 ) -> DataFrame:
-    """Publish each school's well-covered days: as Parquet for later stages, and as CSV."""
+    """Publish each school's well-covered days: as Parquet for later stages, and as CSV.
+
+    A school that the map gives several stations gets their pooled days, which fail a check.
+    """
     name = "school_exposure_daily"
     require_columns(daily, readings.DAILY_COLUMNS, "the daily table")
     require_columns(school_map, ["school_id", "station_id"], "the school map")
-    rows = exposure.for_schools(exposure.covered_days(daily, min_coverage_pct), school_map)
+    single, several = exposure.split_map(school_map)
+    rows = exposure.for_schools(exposure.covered_days(daily, min_coverage_pct), single)
+    if several is not None:
+        rows = rows.unionByName(exposure.pooled_days(daily, several, min_coverage_pct))
+    rules = quality.exposure_rules(min_coverage_pct)
     period = {"first_date": "STRING(min(date))", "last_date": "STRING(max(date))"}
-    draft, export, census = together(
+    draft, census = together(
         out.spark,
-        lambda: out.draft(name, rows, quality.exposure_rules(min_coverage_pct), period),
-        lambda: out.draft(f"exports/{name}", rows, format="csv"),
-        lambda: _exposure_census(daily, school_map, min_coverage_pct),
+        lambda: out.draft(name, rows, rules, period, layout=by_month()),
+        lambda: _exposure_census(daily, single, several, min_coverage_pct),
     )
     # The table comes last, because a resumed run takes it as proof that the stage is done.
     out.enforce(name, draft.violations)
-    out.publish(export)
+    out.publish(out.draft(f"exports/{name}", draft.rows, format="csv"))
     return out.publish(draft, census)
 
 
@@ -257,13 +273,20 @@ def publish_clean_exposure(
     min_coverage_pct: float = MIN_COVERAGE_PCT,
 ) -> DataFrame:
     """Publish the plausible rows beside the unchecked table, which stays; quarantine the rest."""
-    name = "school_exposure_qc"
     require_columns(daily_exposure, exposure.EXPOSURE_COLUMNS, "the exposure table")
-    flagged = quality.with_qc_flag(daily_exposure, bounds)
+    return publish_by_flag(out, quality.with_qc_flag(daily_exposure, bounds), min_coverage_pct)
+
+
+def publish_by_flag(
+    out: Workspace, flagged: DataFrame, min_coverage_pct: float = MIN_COVERAGE_PCT
+) -> DataFrame:
+    """Like ``publish_clean_exposure``, for rows that have their ``qc_flag`` from their station."""
+    name = "school_exposure_qc"
+    require_columns(flagged, [*exposure.EXPOSURE_COLUMNS, "qc_flag"], "the exposure table")
     rules = quality.exposure_rules(min_coverage_pct)
     draft, quarantine = together(
         out.spark,
-        lambda: out.draft(name, flagged.where(quality.IS_OK), rules),
+        lambda: out.draft(name, flagged.where(quality.IS_OK), rules, layout=by_month()),
         lambda: out.quarantine(name, flagged.where(f"NOT {quality.IS_OK}")),
     )
     flagged_rows = quarantine.counts["rows"]
@@ -291,4 +314,11 @@ def publish_weekly_exposure(
 ) -> DataFrame:
     """Publish each school's weekly means of its clean days, which are those of its station."""
     weeks = exposure.weekly_means(exposure.usable_days(daily, bounds, min_coverage_pct))
-    return out.write("weekly_exposure", exposure.for_schools(materialize(weeks), school_map))
+    weeks, (single, several) = together(
+        out.spark, lambda: materialize(weeks), lambda: exposure.split_map(school_map)
+    )
+    rows = exposure.for_schools(weeks, single)
+    if several is not None:
+        pooled = quality.plausible(exposure.pooled_days(daily, several, min_coverage_pct), bounds)
+        rows = rows.unionByName(exposure.weekly_means(pooled, "school_id"))
+    return out.write("weekly_exposure", rows, by_column("pollutant_name"))

@@ -85,17 +85,22 @@ def describe(
 ) -> DataFrame:
     """Exact statistics of ``value_counts``, in which a value counts ``weight`` times.
 
-    Per group: ``value_count``, ``value_mean``, ``value_min``, ``value_max`` and one column per
-    entry of ``quantiles``, linearly interpolated. The columns ``by`` must not be null. Without
-    them the result is a single row, even for no input.
+    Per group: ``value_count``, ``value_mean``, ``value_std``, ``value_min``, ``value_max`` and one
+    column per entry of ``quantiles``, linearly interpolated. The columns ``by`` must not be null.
+    Without them the result is a single row, even for no input.
     """
+    groups = counts.groupBy(*by).agg(F.count("*").alias("size"), F.avg("value").alias("centre"))
+    largest, centre = (figure or 0 for figure in groups.agg(F.max("size"), F.avg("centre")).first())
+    # Squares are taken around a typical value, so that large ones do not cancel each other.
+    weight, offset = F.col("weight"), F.col("value") - centre
+    squares = F.sum(weight * offset**2) - F.sum(weight * offset) ** 2 / F.sum(weight)
     moments = [
         F.expr("coalesce(sum(weight), 0) AS value_count"),
         F.expr("sum(value * weight) / sum(weight) AS value_mean"),
+        F.sqrt(F.try_divide(F.abs(squares), F.sum(weight) - 1)).alias("value_std"),
         F.expr("min(value) AS value_min"),
         F.expr("max(value) AS value_max"),
     ]
-    largest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_values_in_memory:
         found = f"percentile(value, {_fractions(quantiles)}, weight)"
         columns = [F.expr(f"{found}[{i}] AS {name}") for i, name in enumerate(quantiles)]

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import iso_year, week_start, year_week
 from airshed.functions.projection import with_metres
 from airshed.operators.balance import broadcast_if_small, fan_out
+from airshed.operators.dedup import surplus_rows
 from airshed.operators.nearest import nearest
 from airshed.plans.quality import plausible
-from airshed.rules import MIN_COVERAGE_PCT, NEAREST_STATION_METHOD
+from airshed.rules import HOURS_PER_DAY, MIN_COVERAGE_PCT, NEAREST_STATION_METHOD
+from airshed.session import materialize
 
 EXPOSURE_FIGURES = ["value_agg", "valid_hours", "coverage_pct", "station_count", "method"]
 EXPOSURE_KEY = ["school_id", "pollutant_name", "date"]
@@ -56,7 +58,7 @@ def is_covered(min_coverage_pct: float = MIN_COVERAGE_PCT) -> str:
 
 
 def covered_days(daily: DataFrame, min_coverage_pct: float = MIN_COVERAGE_PCT) -> DataFrame:
-    """The well-covered days of each station, in the columns of daily exposure."""
+    """The well-covered days of each station, as the exposure of a place that has only this one."""
     return daily.where(is_covered(min_coverage_pct)).selectExpr(
         "station_id",
         "pollutant_name",
@@ -69,6 +71,38 @@ def covered_days(daily: DataFrame, min_coverage_pct: float = MIN_COVERAGE_PCT) -
     )
 
 
+def split_map(school_map: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The links of the schools that have one station, and those of the others if there are any.
+
+    A map that was made here has none, but a stored one may have been edited.
+    """
+    links = school_map.select("school_id", "station_id").dropna()
+    if not surplus_rows(links, ["school_id"]):
+        return school_map, None
+    links = materialize(links.distinct())
+    several = materialize(links.groupBy("school_id").count().where("count > 1"))
+    return tuple(materialize(links.join(several, "school_id", how)) for how in ("anti", "semi"))
+
+
+def pooled_days(
+    daily: DataFrame, links: DataFrame, min_coverage_pct: float = MIN_COVERAGE_PCT
+) -> DataFrame:
+    """Each school's well-covered days over all of its stations, weighted by their valid hours."""
+    return (
+        for_schools(daily.where("value_mean >= 0"), links, "station_id")
+        .groupBy(*EXPOSURE_KEY)
+        .agg(
+            F.expr("try_divide(sum(valid_hours * value_mean), sum(valid_hours)) AS value_agg"),
+            F.expr("sum(valid_hours) AS valid_hours"),
+            F.expr("count(DISTINCT station_id) AS station_count"),
+        )
+        .withColumn("coverage_pct", F.expr(f"valid_hours / ({HOURS_PER_DAY} * station_count) * 100"))
+        .where(F.col("coverage_pct") >= min_coverage_pct)
+        .withColumn("method", F.lit(NEAREST_STATION_METHOD))
+        .select(*EXPOSURE_COLUMNS)
+    )
+
+
 def usable_days(
     daily: DataFrame, bounds: DataFrame, min_coverage_pct: float = MIN_COVERAGE_PCT
 ) -> DataFrame:

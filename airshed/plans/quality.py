@@ -98,10 +98,7 @@ def with_limit_test(days: DataFrame, limits: Mapping[str, float]) -> DataFrame:
 
 def _statistics(kept: DataFrame, weight: str) -> dict[str, float | None]:
     counts = value_counts(kept, "value_agg", weight=weight)
-    summary = describe(counts, REPORT_QUANTILES).first().asDict()
-    squares = F.sum(F.col("weight") * (F.col("value") - summary["value_mean"]) ** 2)
-    deviation = F.sqrt(F.try_divide(squares, F.lit(summary["value_count"] - 1)))
-    return {**summary, "value_std": counts.agg(deviation).first()[0]}
+    return describe(counts, REPORT_QUANTILES).first().asDict()
 
 
 def quality_report(

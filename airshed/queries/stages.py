@@ -17,6 +17,7 @@ from airshed.plans.study import Study
 from airshed.rules import DEFAULT_POLLUTANT, LATEST_WEEK, week_dates, week_label
 from airshed.session import fresh_folder, together
 from airshed.sources.inputs import read_input
+from airshed.sources.layouts import by_month
 
 _NAMED_COLUMNS = [*readings.DAY_KEY, "hour", "pollutant_name", "epoch_s", "value"]
 
@@ -94,8 +95,12 @@ def school_exposure_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily school exposure with a flag that says whether each value is plausible."""
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "qc")
     days, school_map = study.with_school_map(exposure.covered_days(study.daily))
-    unchecked = out.write("school_exposure_daily", exposure.for_schools(days, school_map))
-    clean = stages.publish_clean_exposure(out, unchecked, study.bounds)
+    flagged = exposure.for_schools(with_qc_flag(days, study.bounds), school_map)
+    clean, _ = together(
+        spark,
+        lambda: stages.publish_by_flag(out, flagged),
+        lambda: out.write("school_exposure_daily", flagged.drop("qc_flag"), by_month()),
+    )
     return clean.unionByName(out.read("quarantine/school_exposure_qc"))
 
 

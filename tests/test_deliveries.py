@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import os
+import random
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -16,9 +18,16 @@ from airshed.jobs import exchange, ingest, maps
 from airshed.plans.study import Study
 from airshed.queries import exchange as queries
 from airshed.queries.stages import weekly_exposure
-from airshed.sources.csv_folder import read_csv_folder
 from airshed.sources.deliveries import HEADERS, REQUIRED_HEADERS, Deliveries
-from tests.builders import input_frame, rows_of, school_row, station_row, wide_row, write_inputs
+from tests.builders import (
+    input_frame,
+    rows_of,
+    school_row,
+    station_row,
+    wide_row,
+    wkb_point,
+    write_inputs,
+)
 from tests.comparison import PlainResults, assert_same_rows
 from tests.towns import csv_bytes, delivery
 
@@ -149,21 +158,67 @@ def delivered(spark, files: list[dict]) -> Deliveries:
     return Deliveries(input_frame(spark, "csv_deliveries", files))
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_large_files_read_in_splits_give_the_same_records(spark, awkward_dir, tmp_path, setting):
-    files = pq.read_table(f"{awkward_dir}/csv_deliveries.parquet")["file_bytes"].to_pylist()
-    plain_rows = [station_row(str(n), nom_barri='a;"b"') for n in range(400)]
-    for encoding in ("utf-8-sig", "latin1"):
-        rows = [*plain_rows, station_row(nom_barri="Gràcia")]
-        files.append(csv_bytes("stations", rows, ";", encoding, "\r\n\r\n") + b";" * 20)
+def tricky_station_files() -> list[bytes]:
+    """Deliberately corrupted files, made up for the test."""
+    header = b"Estacio,Latitud,Longitud,Nom_districte,Nom_barri,nom_cabina"
+    mark, rng = b"\xef\xbb\xbf", random.Random(5)
+    bits = [b'"', b'"', b'""', b",", b";", b"\n", b"\n", b"\r\n", b"\r", b"a", "é".encode()]
+    return [
+        header + b'\n1,41.3,2.1,pipe 5","two\nlines",mast 3"\n2,41,2,,,',
+        mark + header + b"\n1,41,2,,Gr\xe0cia,\n",
+        mark + b"\n" * 300 + header + b'\n1,41,2,,,"never closed\n\nat all',
+        mark + b'"long\n\n\nname";' + header.replace(b",", b";") + b'\r\n"a\n";1\n",";2\n',
+        mark,
+        b"",
+        *(
+            header.replace(b",", rng.choice([b",", b";"])) + b"\n" + b"".join(rng.choices(bits, k=400))
+            for _ in range(8)
+        ),
+    ]
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 3, 10_000])
+def test_files_give_the_same_records_however_they_are_cut(
+    request, spark, tmp_path, monkeypatch, lines_per_block
+):
+    files = tricky_station_files()
     for number, content in enumerate(files):
-        (tmp_path / f"{number} à.csv").write_bytes(content or b"")
-    whole = Deliveries.read(spark, tmp_path).parse()
-    setting("spark.sql.files.maxPartitionBytes", "3000")
-    in_splits = Deliveries(*read_csv_folder(spark, str(tmp_path), large_bytes=100))
-    assert in_splits.bodies.count() >= 800
-    assert rows_of(in_splits.parse().lines) == rows_of(whole.lines)
-    assert whole.ledger().count() == len(files)
+        (tmp_path / f"stations {number:02d} à.csv").write_bytes(content)
+    whole = delivered(spark, [delivery("stations", content) for content in files])
+    expected = [whole.inspect(), whole.parse().lines]
+    monkeypatch.setattr("airshed.sources.csv_folder.LINES_PER_BLOCK", lines_per_block)
+    if lines_per_block == 3:
+        request.getfixturevalue("no_broadcast")
+    folder = Deliveries.read(spark, tmp_path)
+    for found, wanted in zip([folder.inspect(), folder.parse().lines], expected):
+        ours, theirs = (rows.drop("file_name", "received_at") for rows in (found, wanted))
+        assert rows_of(ours) == rows_of(theirs)
+    statuses = [status for _, status in rows_of(folder.inspect(), "file_id", "status")]
+    assert statuses[:6] == ["ok", "missing_columns", "ok", "ok", "empty", "empty"]
+
+
+def test_a_large_file_with_line_breaks_in_fields_is_cut_by_many_tasks(spark, tmp_path, setting):
+    rows = [station_row(str(n), nom_barri=f'{n};"a"\n\nGràcia') for n in range(3_000)]
+    (tmp_path / "large.csv").write_bytes(csv_bytes("stations", rows, ";", "latin1"))
+    setting("spark.sql.files.maxPartitionBytes", "20000")
+    folder = Deliveries.read(spark, tmp_path)
+    assert folder.blocks.select("split").distinct().count() > 5
+    assert len(folder.files.first().file_bytes) < 20_000
+    found = rows_of(folder.parse().accepted("stations"), "record_no", "nom_barri")
+    assert found == [(number, row["nom_barri"]) for number, row in enumerate(rows, start=1)]
+
+
+def test_records_without_a_key_are_quarantined(spark, out):
+    files = [
+        delivery("schools", csv_bytes("schools", [school_row(), school_row(" ")])),
+        delivery("readings", csv_bytes("readings", [wide_row(""), wide_row(day=(2025, 2, 30))])),
+    ]
+    records = ingest.admit(out, delivered(spark, files))
+    assert ingest.ingest_schools(out, records).count() == 1
+    assert ingest.ingest_readings(out, records).isEmpty()
+    assert rows_of(out.read("quarantine/schools"), "record_no", "reason") == [(2, "no_school_id")]
+    reasons = rows_of(out.read("quarantine/readings"), "record_no", "reason")
+    assert reasons == [(1, "no_key"), (2, "bad_date")]
 
 
 def test_any_file_id_keeps_its_order(spark, out):
@@ -219,11 +274,13 @@ def raw_dir(tmp_path) -> str:
 
 def test_a_folder_of_raw_files_becomes_an_input_folder(spark, raw_dir, out):
     Path(raw_dir, "swapped.csv").write_bytes(csv_bytes("schools", [school_row("02", 41.39, 2.15)]))
+    os.utime(Path(raw_dir, "2025_02.csv"), (0, 1_740_000_000))
     assert main(["import-csv", raw_dir, out.path]) == 0
     assert main(["import-csv", raw_dir, out.path]) == FAILURE
     study = Study(spark, out.path)
     assert rows_of(study.stations, "station_id", "list_year", "lon") == [("1", 2025, 2.15)]
     assert set(rows_of(study.wide, "source_file")) == {("2025_01.csv",), ("2025_02.csv",)}
+    assert study.wide.selectExpr("unix_seconds(min(received_at))").first()[0] == 1_740_000_000
     weeks = rows_of(weekly_exposure(spark, out.path), "school_id", "value_week")
     assert weeks == [("01", 20.0), ("02", 20.0)]
 
@@ -240,6 +297,31 @@ def test_a_folder_of_raw_files_becomes_clean_exposure(raw_dir, out):
     assert out.read("reports/qc_report").first().flagged_rows == 1
 
 
+def test_the_export_of_a_second_run_can_be_checked_again(spark, raw_dir, out, tmp_path):
+    for _ in range(2):
+        assert main(["run-csv", raw_dir, f"{tmp_path}/run"]) == 0
+    export = tmp_path / "run/exports/clean_exposure"
+    rows = [row for file in export.rglob("*.csv") for row in csv.DictReader(file.read_text().split())]
+    assert [row["value_agg"] for row in rows] == ["20.0"]
+    changes = [{"date": "2025-01-07", "value_agg": "30"}, {"date": "2025-01-08", "value_agg": "401"}]
+    by_hand = [rows[0], *((rows[0] | change).values() for change in changes)]
+    (export / "own.csv").write_text("\r\n".join(map(",".join, by_hand)))
+    assert main(["check-csv", str(export), out.path]) == 0
+    assert rows_of(out.read("quarantine/school_exposure_qc"), "qc_flag") == [("above_max",)]
+    assert rows_of(out.read("archive_weekly_exposure"), "school_id", "value_week") == [("01", 25.0)]
+    assert out.read("reports/qc_report").first().kept_rows == 2
+    assert main(["check-csv", f"{raw_dir}/2025_01.csv", out.path]) == FAILURE
+
+
+def test_a_foreign_point_layer_becomes_the_station_catalog(spark, out, tmp_path):
+    layer = {"Estacio": [4, 5], "Nom_barri": ["Sants", None], "geometry": [wkb_point(2.1, 41.4), None]}
+    pq.write_table(pa.table(layer), tmp_path / "layer.parquet")
+    assert main(["import-stations", f"{tmp_path}/layer.parquet", out.path, "--id", "Estacio"]) == 0
+    stations = rows_of(Study(spark, out.path).stations, "station_id", "lon", "lat", "nom_barri")
+    assert stations == [("4", 2.1, 41.4, "Sants")]
+    assert rows_of(out.read("quarantine/station_layer"), "status") == [("missing",)]
+
+
 def test_each_exported_file_is_sorted(spark, small_dir, out):
     exchange.export_readings(out, Study(spark, small_dir).supported_days.repartition(2))
     files = list(Path(out.path).rglob("*.csv"))

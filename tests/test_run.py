@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airshed.cli import FAILURE, main
+from airshed.jobs.incremental import DAILY
 from airshed.jobs.run import STAGES, recorded_checks, run_all
 from airshed.jobs.validation import validate
 from airshed.jobs.workspace import ChecksFailed
@@ -77,6 +78,16 @@ def test_a_run_rebuilds_only_what_is_missing_or_out_of_date(spark, tmp_path, out
     assert main(["validate", out.path]) == FAILURE
 
 
+def test_a_load_and_a_stream_after_a_run_double_no_row(spark, tmp_path, out):
+    inputs = write_inputs(tmp_path / "in", **tidy_town(schools=3))
+    (tmp_path / "landing").mkdir()
+    write_input(tmp_path / "landing", "air_readings_wide", tidy_town()["air_readings_wide"])
+    for command in (["run"], ["load"], ["follow", str(tmp_path / "landing")]):
+        assert main([*command, inputs, out.path]) == 0
+    assert out.read("station_daily").count() == 2 * 3 * 7
+    assert rows_of(out.read(DAILY)) == rows_of(out.read("station_daily"))
+
+
 def test_queries_can_be_listed_and_published(spark, small_dir, out, capsys):
     assert main(["list"]) == 0
     assert "station_sites: One site per station" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -186,6 +187,35 @@ def test_eighteen_hours_make_a_day_and_seventeen_do_not(spark, out, codes):
     assert counts(out, "school_exposure_daily").items() >= reported.items()
 
 
+def test_a_school_at_two_stations_gets_one_pooled_row_and_stops_a_strict_run(
+    spark, out, codes, bounds
+):
+    days = [wide_row("1", values=10), wide_row("2", values=[40] * 12)]
+    daily = readings.supported_daily_means(long_table(spark, *days), codes)
+    links = [("01", "1"), ("01", "2"), ("02", "1"), ("02", "1")]
+    school_map = small_frame(spark, links, "school_id string, station_id string")
+    with pytest.raises(ChecksFailed, match="single_station"):
+        stages.publish_daily_exposure(replace(out, strict=True), daily, school_map)
+    assert not out.table("school_exposure_daily").exists()
+    assert rows_of(stages.publish_daily_exposure(out, daily, school_map)) == [
+        ("01", "no2", MONDAY, 20.0, 36, 75.0, 2, "A"),
+        ("02", "no2", MONDAY, 10.0, 24, 100.0, 1, "A"),
+    ]
+    assert failed(out, "school_exposure_daily") == {"single_station": 1}
+    reported = {"rows_before_filter": 2, "schools": 2}
+    assert counts(out, "school_exposure_daily").items() >= reported.items()
+    weeks = stages.publish_weekly_exposure(out, daily, school_map, bounds)
+    assert rows_of(weeks, "school_id", "value_week", "station_count") == [("01", 20, 2), ("02", 10, 1)]
+
+
+def test_a_week_of_readings_is_read_from_its_month_alone(spark, out, capsys):
+    stages.publish_long_readings(out, wide_frame(spark, wide_row(), wide_row(day=date(2025, 3, 3))))
+    week = out.table("readings_long").read_dates(MONDAY, MONDAY + timedelta(6))
+    assert week.count() == 24
+    week.explain("formatted")
+    assert re.search(r"PartitionFilters: .*table_part#\d+ <= 2025-01", capsys.readouterr().out)
+
+
 def test_the_quality_report_describes_only_the_kept_rows(spark, out, bounds):
     values = [[value] for value in (1.0, 2.0, 3.0, 10.0, 400.5, -1.0)]
     rows = small_frame(spark, values, "value_agg double").selectExpr(
