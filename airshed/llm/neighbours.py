@@ -1,13 +1,18 @@
 """Approximate nearest neighbours by inner product, from a forest of hash prefixes.
 
 See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search", WWW 2005.
+A query descends to its longest matching prefix and then ascends in all trees at once, until a
+vector as good as its k-th best would almost surely have been met (Aumüller et al., "PUFFINN",
+ESA 2019). So recall holds on any data, and a query with close neighbours ends early.
+
 The vectors are dealt at random into shards of bounded size, each with its own forest, and every
-block of queries visits every shard. So a crowd of equal vectors is spread like any other rows,
-and recall does not fall as the table grows.
+block of queries visits every shard. So a crowd of equal vectors is spread like any other rows.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,10 +35,10 @@ _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The defaults reach a recall of 0.95 even on directions that are uniformly random."""
+    """``recall`` is the least chance, for each true neighbour, that it is found."""
 
+    recall: float = 0.9
     trees: int = 128
-    entries_per_tree: int = 64
     shard_vectors: int = 16_384
     block_queries: int = 16_384
     seed: int = 0
@@ -42,67 +47,96 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
-def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    largest = np.abs(vectors).max(axis=1)
-    return vectors / largest[:, None], largest
+def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's direction in single precision, and its length."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    lengths = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
+    return (vectors / largest / lengths).astype(np.float32), (largest * lengths).ravel()
+
+
+def hash_strings(directions: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Per direction and tree: the tree's number, and then one sign bit for each of its planes."""
+    blocks = np.split(directions, range(VECTORS_AT_ONCE, len(directions), VECTORS_AT_ONCE))
+    signs = np.vstack([np.packbits(block @ planes > 0, axis=1) for block in blocks]).view(">u4")
+    return np.arange(signs.shape[1]) << HASH_BITS | signs
 
 
 class Forest:
-    """Sign-of-projection strings in one sorted array, each led by the number of its tree."""
-
-    def __init__(self, vectors: np.ndarray, planes: np.ndarray) -> None:
-        self.planes, self.trees = planes, planes.shape[1] // HASH_BITS
-        strings = np.concatenate(list(self._strings(vectors))).ravel()
-        order = np.argsort(strings)
-        self.sorted, self.owner, self.size = strings[order], order // self.trees, len(vectors)
-
-    def _strings(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        for at in range(0, len(vectors), VECTORS_AT_ONCE):
-            directions = _scaled(vectors[at : at + VECTORS_AT_ONCE])[0].astype(np.float32)
-            signs = np.packbits(directions @ self.planes > 0, axis=1).view(">u4")
-            yield np.arange(self.trees) << HASH_BITS | signs
-
-    def _descend(self, strings: np.ndarray) -> np.ndarray:
-        """Per query, the longest prefix that any tree shares with it."""
-        at = np.searchsorted(self.sorted, strings)
-        beside = [self.sorted.take(at + side, mode="clip") ^ strings for side in (-1, 0)]
-        return HASH_BITS - np.frexp(np.minimum(*beside).min(axis=1))[1]
-
-    def _ascend(self, strings: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """Shorten a query's prefix in all trees at once, until it covers ``wanted`` entries."""
-        cut = HASH_BITS - self._descend(strings).astype(np.int64)[:, None]
-        firsts, counts = np.zeros_like(strings), np.zeros_like(strings)
-        while (short := counts.sum(axis=1) < wanted).any():
-            # Searching tree by tree keeps each search within a small stretch of the array.
-            low = (strings[short] >> cut[short] << cut[short]).T
-            firsts[short] = np.searchsorted(self.sorted, low).T
-            counts[short] = np.searchsorted(self.sorted, low + (1 << cut[short].T)).T - firsts[short]
-            cut += 1
-        return firsts, counts
-
-    def candidates(self, queries: np.ndarray, per_tree: int) -> Iterator[np.ndarray]:
-        """Per query, the rows under its prefixes: at least ``per_tree`` of them, or all."""
-        wanted = min(per_tree, self.size) * self.trees
-        for strings in self._strings(queries):
-            for firsts, counts in zip(*self._ascend(strings, wanted), strict=True):
-                found = np.zeros(self.size, bool)
-                found[self.owner[ranges(firsts, counts)]] = True
-                yield np.flatnonzero(found)
-
-
-def _bands(vectors: np.ndarray) -> list[np.ndarray]:
-    scaled, largest = _scaled(vectors)
-    log_length = np.log(largest) + np.log(np.linalg.norm(scaled, axis=1))
-    band = (log_length.max() - log_length) // np.log(BAND_RATIO)
-    return [np.flatnonzero(band == number) for number in np.unique(band)]
-
-
-def _best(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
-    # Unlike a matrix product, this rounds equal rows alike wherever they stand, so ties stay ties.
-    scores = np.einsum("ij,j->i", vectors, query)
-    close = np.flatnonzero(~(scores < np.sort(scores)[-k:].min(initial=np.inf)))
-    best = close[np.lexsort((ids[close], -scores[close]))[:k]]
-    return [ids[best], scores[best]]
+    """The sorted hash strings of each tree, one tree after another. A prefix is a run of them."""
+
+    def __init__(self, strings: np.ndarray) -> None:
+        self.size, self.trees = strings.shape
+        order = np.argsort(strings, axis=None)
+        self.sorted, self.owner = strings.ravel()[order], (order // self.trees).astype(np.int32)
+
+    def _runs(self, strings: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        width = 1 << HASH_BITS - depth
+        firsts = self.sorted.searchsorted(strings & -width)
+        return firsts, self.sorted.searchsorted((strings & -width) + width) - firsts
+
+    def descend(self, strings: np.ndarray, per_tree: int) -> int:
+        """The longest prefix of a query's strings that has ``per_tree`` rows in the mean tree."""
+
+        def too_few(depth: int) -> bool:
+            return self._runs(strings, depth)[1].sum() < per_tree * self.trees
+
+        return bisect_left(range(1, HASH_BITS + 1), True, key=too_few)
+
+    def ascend(self, strings: np.ndarray, deepest: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each depth from ``deepest`` to 0, with the rows that some tree first meets there."""
+        met = np.zeros(self.size, bool)
+        for depth in range(deepest, -1, -1):
+            before = met.copy()
+            met[self.owner[ranges(*self._runs(strings, depth))]] = True
+            yield depth, np.flatnonzero(met ^ before)
+
+    def chance_met(self, cosine: float, depth: int) -> float:
+        """The chance that a direction at that cosine shares such a prefix in any tree."""
+        same_side = 1 - math.acos(max(-1, min(cosine, 1))) / math.pi
+        return 1 - (1 - same_side**depth) ** self.trees
+
+
+class Shard:
+    """Vectors in bands of similar length, the longest first, each band with its forest."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings) -> None:
+        self.ids, self.vectors, self.recall = ids, vectors, settings.recall
+        self.directions, self.lengths = _polar(vectors)
+        shape = (vectors.shape[1], settings.trees * HASH_BITS)
+        self.planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
+        band_of = (np.log(self.lengths.max()) - np.log(self.lengths)) // np.log(BAND_RATIO)
+        by_length = np.argsort(self.lengths)
+        bands = (by_length[band_of[by_length] == number] for number in np.unique(band_of))
+        strings = hash_strings(self.directions, self.planes)
+        self.bands = [(rows, Forest(strings[rows])) for rows in bands]
+
+    def _best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        # Unlike a matrix product, this rounds equal rows alike wherever they stand: ties stay ties.
+        scores = np.einsum("ij,j->i", self.vectors[rows], query)
+        order = np.lexsort((self.ids[rows], -scores))[:k]
+        return rows[order], scores[order]
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[list[np.ndarray]]:
+        """Per query, the columns of its ``k`` best matches."""
+        directions, _ = _polar(queries)
+        rounding = (queries.shape[1] + 4) * np.finfo(np.float32).eps
+        for number, strings in enumerate(hash_strings(directions, self.planes)):
+            # The bar is a score that k candidates surely reach, per unit of the query's length.
+            hopeful, cosines, bar = np.zeros(0, np.int64), np.zeros(0), -np.inf
+            for band, forest in self.bands:
+                for depth, met in forest.ascend(strings, forest.descend(strings, k + 1)):
+                    rows = band[met][self.ids[band[met]] != ids[number]]
+                    hopeful = np.append(hopeful, rows)
+                    cosines = np.append(cosines, self.directions.take(rows, 0) @ directions[number])
+                    if len(hopeful) >= k:
+                        bar = np.partition((cosines - rounding) * self.lengths[hopeful], -k)[-k]
+                        kept = (cosines + rounding) * self.lengths[hopeful] >= bar
+                        hopeful, cosines = hopeful[kept], cosines[kept]
+                    needed = (bar / self.lengths[band[[0, -1]]]).min()
+                    if forest.chance_met(needed, depth) >= self.recall:
+                        break
+            rows, scores = self._best(queries[number], hopeful, k)
+            yield [np.full(len(rows), ids[number]), self.ids[rows], scores]
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -114,18 +148,14 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, settings: ForestSett
     if not (block.num_rows and shard.num_rows):
         return _MATCHES.empty_table()
     (query_ids, queries), (ids, vectors) = _matrix(block), _matrix(shard)
-    shape = (vectors.shape[1], settings.trees * HASH_BITS)
-    planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
     # Rows that repeat an id must not crowd out other ids.
-    k += len(ids) - len(np.unique(ids))
-    per_tree, bands = max(settings.entries_per_tree, 3 * k), _bands(vectors)
-    searches = [Forest(vectors[band], planes).candidates(queries, per_tree) for band in bands]
+    index, wanted = Shard(ids, vectors, settings), k + len(ids) - len(np.unique(ids))
     matches = []
-    for query_id, query, *found in zip(query_ids, queries, *searches, strict=True):
-        rows = np.concatenate([band[some] for band, some in zip(bands, found, strict=True)])
-        rows = rows[ids[rows] != query_id]
-        best = _best(query, ids[rows], vectors[rows], k)
-        matches.append([np.full(len(best[0]), query_id), *best])
+    for at in range(0, len(queries), VECTORS_AT_ONCE):
+        some = slice(at, at + VECTORS_AT_ONCE)
+        for query_id, found, scores in index.search(query_ids[some], queries[some], wanted):
+            firsts = np.sort(np.unique(found, return_index=True)[1])[:k]
+            matches.append([query_id[firsts], found[firsts], scores[firsts]])
     return pa.table([np.concatenate(parts) for parts in zip(*matches, strict=True)], _MATCHES.names)
 
 

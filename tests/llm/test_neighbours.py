@@ -9,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from airshed.llm import queries
-from airshed.llm.neighbours import HASH_BITS, Forest, ForestSettings, nearest_neighbours
+from airshed.llm.neighbours import (
+    HASH_BITS,
+    Forest,
+    ForestSettings,
+    Shard,
+    hash_strings,
+    nearest_neighbours,
+)
 from airshed.session import small_frame
 from tests.builders import rows_of
 from tests.llm.corpora import with_clashes
@@ -44,22 +51,43 @@ def test_recall_on_random_directions_in_several_shards(spark, spread):
     assert recall(found, vectors, range(0, 24_000, 200)) >= 0.9
 
 
-def test_the_candidates_share_the_longest_prefix_that_gives_enough():
+def test_a_query_descends_to_its_longest_prefix_and_ascends_in_all_trees_at_once():
     random = np.random.default_rng(0)
     vectors, planes = random.standard_normal((3_000, 8)), random.standard_normal((8, 4 * HASH_BITS))
-    signs = (vectors @ planes > 0).reshape(-1, 4, HASH_BITS)
-    for query, found in enumerate(Forest(vectors[50:], planes).candidates(vectors[:50], 10)):
+    signs, strings = (vectors @ planes > 0).reshape(-1, 4, HASH_BITS), hash_strings(vectors, planes)
+    forest = Forest(strings[50:])
+    for query in range(50):
         shared = (signs[50:] == signs[query]).cumprod(axis=2).sum(axis=2)
-        depth = np.sort(shared.ravel())[-40]
-        assert found.tolist() == np.flatnonzero(shared.max(axis=1) >= depth).tolist()
-        assert 10 <= len(found) < 300
+        deepest = forest.descend(strings[query], 10)
+        assert deepest == np.sort(shared.ravel())[-40]
+        first_met = np.minimum(shared.max(axis=1), deepest)
+        for depth, met in forest.ascend(strings[query], deepest):
+            assert met.tolist() == np.flatnonzero(first_met == depth).tolist()
+
+
+def test_a_query_with_close_neighbours_meets_few_vectors(monkeypatch):
+    random, ascend, met = np.random.default_rng(0), Forest.ascend, []
+    centres = random.standard_normal((200, 64)).repeat(40, axis=0)
+    vectors, ids = centres + 0.4 * random.standard_normal(centres.shape), np.arange(8_000)
+
+    def counted(*args):
+        for depth, rows in ascend(*args):
+            met.extend(rows)
+            yield depth, rows
+
+    monkeypatch.setattr(Forest, "ascend", counted)
+    shard = Shard(ids, vectors, ForestSettings())
+    for query, found, _ in shard.search(ids[::400], vectors[::400], 5):
+        assert (found // 40 == query // 40).all()
+    assert len(met) / 20 < 0.3 * len(vectors)
 
 
 def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
     vectors = np.random.default_rng(0).standard_normal((1_500, 13)).astype(np.float32)
     vectors[::3] = 9 * vectors[0]
     table = embeddings(spark, list(enumerate(vectors)))
-    found = nearest_neighbours(table, table.where("vec_id = 6"), 4, ForestSettings(shard_vectors=400))
+    small_shards = ForestSettings(shard_vectors=400)
+    found = nearest_neighbours(table, table.where("vec_id = 6"), 4, small_shards)
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 3), (3, 9), (4, 12)]
 
 
@@ -83,7 +111,8 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     some, none = embeddings(spark, [(0, [1.0])]), embeddings(spark, [])
-    assert nearest_neighbours(some, none, 5).isEmpty() and nearest_neighbours(none, some, 5).isEmpty()
+    assert nearest_neighbours(some, none, 5).isEmpty()
+    assert nearest_neighbours(none, some, 5).isEmpty()
 
 
 def test_recall_of_the_query(spark, large_dir):
