@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from airshed.llm.corpus import texts_of
 from airshed.llm.genetic import Island
 from airshed.llm.tokens import token_ids
+from airshed.operators.balance import broadcast_if_small
 from airshed.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -61,13 +62,15 @@ def cut_pieces(
     )
 
 
-def breed_islands(packings: DataFrame, number: int, capacity: int, search: Search, tasks: int) -> DataFrame:
+def breed_islands(
+    packings: DataFrame, epoch: int, capacity: int, search: Search, tasks: int
+) -> DataFrame:
     """Breed every island, and address a copy of its best packing to the next one."""
 
     def breed(rows: pa.Table) -> pa.Table:
         lot, home = rows["lot"][0].as_py(), rows["island"][0].as_py()
         lengths = rows["lengths"][0].values.to_numpy()
-        island = Island(lengths, capacity, np.random.default_rng([search.seed, lot, home, number]))
+        island = Island(lengths, capacity, np.random.default_rng([search.seed, lot, home, epoch]))
         settled = [bins.values.to_numpy() for bins in rows["bins"].drop_null()]
         # A shuffle delivers rows in any order, and a retried task must breed the same packings.
         settled.sort(key=np.ndarray.tobytes)
@@ -108,9 +111,10 @@ def pack(
         )
     )
     lots = stored.count() // search.lot_size + 1
-    items = stored.withColumn("lot", F.pmod(F.xxhash64("number"), lots)).withColumn(
-        "slot", F.row_number().over(Window.partitionBy("lot").orderBy("length", "number")) - 1
-    )
+    # Only lengths take part in the search; the other columns rejoin them at the end.
+    items = stored.select("number", "length", F.pmod(F.xxhash64("number"), lots).alias("lot"))
+    by_length = Window.partitionBy("lot").orderBy("length", "number")
+    items = items.withColumn("slot", F.row_number().over(by_length) - 1)
     packings = (
         items.groupBy("lot")
         .agg(F.expr("sort_array(collect_list(length)) AS lengths"))
@@ -119,24 +123,26 @@ def pack(
     )
     # Islands are small but slow, so their tasks are counted out instead of being sized by bytes.
     tasks = max(spark.sparkContext.defaultParallelism, lots * search.islands // 16)
-    for number in range(search.epochs):
-        packings = breed_islands(packings, number, capacity, search, tasks)
+    for epoch in range(search.epochs):
+        packings = breed_islands(packings, epoch, capacity, search, tasks)
     places = (
         packings.groupBy("lot")
         .agg(F.expr("min(struct(cost, bins)).bins AS bins"))
         .selectExpr("lot", "posexplode(bins) AS (slot, bin)")
     )
     filled = F.sum("length").over(Window.partitionBy("lot", "bin").orderBy(F.desc("slot")))
-    kept = (name for name in pieces.columns if name.lower() not in ("sequence_id", "offset"))
-    return items.join(places.hint("merge"), ["lot", "slot"]).select(
-        *(F.col("row")[name].alias(name) for name in kept),
+    placement = items.join(places.hint("merge"), ["lot", "slot"]).select(
+        "number",
         (F.col("bin").cast("long") * lots + F.col("lot")).alias("sequence_id"),
         (filled - F.col("length")).alias("offset"),
     )
+    added = ("sequence_id", "offset")
+    kept = (F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in added)
+    return stored.join(broadcast_if_small(materialize(placement)), "number").select(*kept, *added)
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """The sequences of packed pieces: their ``ids``, and the ``doc_ids`` and ``offsets`` in them."""
+    """The sequences of packed pieces: their ``ids``, with each piece's document and offset."""
     return (
         placed.groupBy("sequence_id")
         .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))

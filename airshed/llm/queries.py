@@ -114,15 +114,15 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of each piece of the documents, with a checksum in place of its ids."""
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents by the default tokenizer, each with a checksum of its ids."""
     pieces = cut_pieces(docs, load_tokenizer(), PACKING_END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return pack(sequence_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

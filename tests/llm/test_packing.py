@@ -75,7 +75,8 @@ def test_each_elite_migrates_to_the_next_island(spark):
     start = small_frame(spark, [(0, island, HARD.tolist(), None) for island in range(3)], schema)
     alone = {}
     for island in range(3):
-        bred = breed_islands(start.where(f"island = {island}"), 0, HARD_CAPACITY, Search(islands=3), 1)
+        only = start.where(f"island = {island}")
+        bred = breed_islands(only, 0, HARD_CAPACITY, Search(islands=3), 1)
         alone[island] = rows_of(bred, "cost", "island")
     for island, rows in alone.items():
         assert [row for row in rows if row[1] != island] == [(rows[0][0], (island + 1) % 3)]
@@ -117,7 +118,7 @@ def test_an_impossible_length_is_an_error(spark, length):
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_plan(documents(spark, [])).isEmpty()
+    assert pack(queries.sequence_pieces(documents(spark, []))).isEmpty()
 
 
 def test_the_query_packs_every_token_within_one_sequence_of_the_bound(spark, small_dir):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from airshed.llm.queries import packing_plan
+from airshed.llm.packing import assemble
+from airshed.llm.queries import sequence_pieces
+from airshed.llm.tokens import load_tokenizer
 from airshed.session import materialize, small_frame
 from tests.builders import rows_of
 from tests.llm.corpora import documents, odd_documents, prose
@@ -26,7 +29,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, [*CLEAN, *JUNK, *PLANTED])
     tables = {
-        "documents": docs.selectExpr("*", "'xx' lang", "'web' source", "BIGINT(length(text)) n_chars"),
+        "documents": docs.selectExpr("*", "'xx' lang", "'web' source", "0L + len(text) n_chars"),
         "labels": docs.where("doc_id < 230").selectExpr("doc_id", "INT(doc_id < 200) AS quality"),
         "benchmark": small_frame(spark, [(1, QUESTION)], "item_id long, text string"),
     }
@@ -45,7 +48,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     assert changes == [[n for n, _ in JUNK], [300, 301], [302], [303]]
     assert docs.where("text LIKE '%password: [REDACTED]%' AND n_chars = length(text)").count() == 1
     pieces = ("doc_id", "piece", "length", "ids_crc32")
-    assert rows_of(corpus_pipeline.run(spark, corpus_dir), *pieces) == rows_of(packing_plan(docs), *pieces)
+    placed = corpus_pipeline.run(spark, corpus_dir)
+    assert rows_of(placed, *pieces) == rows_of(sequence_pieces(docs), *pieces)
+    sequences = [np.frombuffer(row.ids, "<u4").tolist() for row in assemble(placed).collect()]
+    trained_on = "".join(load_tokenizer().decode_batch(sequences))
+    assert all(text in trained_on for _, text in CLEAN) and "swordfish" not in trained_on
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
