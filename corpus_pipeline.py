@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.llm.corpus import read_table
 from airshed.llm.decontamination import drop_contaminated
+from airshed.llm.packing import pack
 from airshed.llm.quality import drop_low_quality, train_quality_model
-from airshed.llm.queries import QUALITY_FOLD, packing_plan
+from airshed.llm.queries import QUALITY_FOLD, sequence_pieces
 from airshed.llm.secret_scan import mask_secrets
 from airshed.llm.simhash import drop_near_duplicates
 from airshed.session import materialize
@@ -42,8 +43,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null or empty text is the end id alone."""
-    return packing_plan(docs)
+    """Every piece of every row, with its ``ids`` and its place in a sequence.
+
+    A null or empty text is the end id alone. ``packing.assemble`` joins the pieces up.
+    """
+    return pack(sequence_pieces(docs))
 
 
 STAGES = [
