@@ -37,7 +37,8 @@ class SuffixAutomaton:
         target = self.moves[state][token]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(self.longest[state] + 1, self.link[target], dict(self.moves[target]))
+        moves = dict(self.moves[target])
+        clone = self._add_state(self.longest[state] + 1, self.link[target], moves)
         self.link[target] = clone
         while state >= 0 and self.moves[state].get(token) == target:
             self.moves[state][token] = clone

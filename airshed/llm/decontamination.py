@@ -75,10 +75,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     Short items share guarantees that are powers of two, as each one costs a pass over the words.
     """
     length = F.size("words")
+    starts = F.sequence(F.lit(0), F.greatest(length - window, F.lit(0)))
     rounded_down = F.expr("shiftleft(1, length(bin(size(words))) - 1)")
     return (
         benchmark.select("item_id", _words())
-        .withColumn("at", F.explode_outer(F.sequence(F.lit(0), F.greatest(length - window, F.lit(0)))))
+        .withColumn("at", F.explode_outer(starts))
         .select("item_id", F.slice("words", F.col("at") + 1, window).alias("words"))
         .where(length > 0)
         .distinct()
@@ -117,7 +118,8 @@ def _text_fingerprints(texts: DataFrame, window: int, guarantees: Sequence[int])
 def _sift(found: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop most fingerprints that the benchmark lacks, by a Bloom filter, before any shuffle."""
     slot = F.expr(f"shiftright(fingerprint, 18) % {SIEVE_ROWS}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, INT((fingerprint >> {at}) & 63))" for at in (0, 6, 12)))
+    probes = (f"shiftleft(1L, INT((fingerprint >> {at}) & 63))" for at in (0, 6, 12))
+    bits = F.expr(" | ".join(probes))
     sieve = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
     passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
     return found.join(F.broadcast(sieve), passes)

@@ -88,7 +88,9 @@ class Island:
         return self.best_fit(bins)
 
     def _some(self, choices: np.ndarray, most: int) -> np.ndarray:
-        return self.random.choice(choices, self.random.integers(most) + 1) if len(choices) else choices
+        if not len(choices):
+            return choices
+        return self.random.choice(choices, self.random.integers(most) + 1)
 
     def cross(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject bins of the donor that are fuller than the bins their items have in the host.

@@ -43,7 +43,7 @@ _FINDINGS = """
 
 
 class Chain(NamedTuple):
-    """Matches in order: the template words they cover, their span, and their end in the template."""
+    """Matches in order: the template words they cover, their span, and their template end."""
 
     covered: int
     start: int

@@ -36,7 +36,7 @@ def _character_shares(texts: pa.Array) -> dict[str, np.ndarray]:
     characters = pa.array(map(chr, present), pa.string())
     matches = [pc.match_substring_regex(characters, kind) for kind in CHARACTER_KINDS.values()]
     kind_of, kinds = np.zeros(present.max(initial=0) + 1, np.uint8), len(CHARACTER_KINDS)
-    kind_of[present] = np.argmax([found.to_numpy(zero_copy_only=False) for found in matches], axis=0)
+    kind_of[present] = np.argmax(matches, axis=0)
     cells = (np.arange(len(texts)) * kinds).repeat(lengths) + kind_of[points]
     counts = np.bincount(cells, minlength=len(texts) * kinds).reshape(-1, kinds)
     return dict(zip(CHARACTER_KINDS, counts.T / np.maximum(lengths, 1), strict=True))
@@ -47,7 +47,7 @@ def _mean(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _repetition(name: str, code: np.ndarray, row: np.ndarray, rows: int) -> dict[str, np.ndarray]:
-    """Per text, the share of items that repeat an earlier one, and that of the commonest's repeats."""
+    """Per text, the share of items that repeat an earlier one, and that repeat the commonest."""
     span = int(code.max(initial=0)) + 1
     keys, counts = np.unique(row * span + code, return_counts=True)
     most, sizes = np.zeros(rows, np.int64), np.maximum(np.bincount(row, minlength=rows), 1)
@@ -65,6 +65,7 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     follows = row[1:] == row[:-1]
     pairs = (code[:-1].astype(np.int64) * len(words.distinct) + code[1:])[follows]
     lines = coded(pc.split_pattern(texts, "\n"))
+    line_lengths = pc.utf8_length(lines.distinct).to_numpy()
     closed = pc.match_substring_regex(lines.distinct, r"""[.!?。"']\s*$""")
     return {
         "characters": pc.utf8_length(texts).to_numpy(),
@@ -72,7 +73,7 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "word_length": _mean(lengths, row, rows),
         "short_words": _mean(lengths <= SHORT_WORD, row, rows),
         "long_words": _mean(lengths >= LONG_WORD, row, rows),
-        "line_length": _mean(pc.utf8_length(lines.distinct).to_numpy()[lines.code], lines.row, rows),
+        "line_length": _mean(line_lengths[lines.code], lines.row, rows),
         "closed_lines": _mean(closed.to_numpy(zero_copy_only=False)[lines.code], lines.row, rows),
         **_character_shares(texts),
         **_repetition("word", code, row, rows),

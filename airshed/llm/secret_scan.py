@@ -81,7 +81,8 @@ def _spans_in_lines(lines: list[re.Match], wrappings: int) -> Iterator[Span]:
             start, end = lines[number].start(), firsts[number] - (-4 * found[1] // 3)
             number = bisect_left(firsts, end) - 1
             spare = firsts[number + 1] - end
-            yield Span(found[0], start, lines[number].end(1) - spare if spare else lines[number].end())
+            last = lines[number]
+            yield Span(found[0], start, last.end(1) - spare if spare else last.end())
         number += 1
 
 

@@ -40,7 +40,8 @@ TOKENS_PER_FRAME = 1 << 20
 
 # For every control byte: which of the 16 bytes of its four values are stored.
 _LENGTH_SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
-_STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _LENGTH_SHIFTS & 3)[..., None]).reshape(-1, 16)
+_EXTRA_BYTES = np.arange(256)[:, None] >> _LENGTH_SHIFTS & 3
+_STORED = (np.arange(4) <= _EXTRA_BYTES[..., None]).reshape(256, 16)
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -167,7 +168,7 @@ def read_frame(folder: str, file: str, offset: int, size: int, start: int) -> pa
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids`` as packed u32."""
+    """Per document: ``doc_id``, ``start`` (ids before it), ``n_tokens``, packed u32 ``ids``."""
     index = spark.read.parquet(f"{folder}/index")
     tokens = index.agg(F.sum("n_tokens")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, tokens // TOKENS_PER_FILE)

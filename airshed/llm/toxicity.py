@@ -53,7 +53,8 @@ def _presence(words: Words, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _known_words(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     """Per text, the places in the vocabulary of the words that it has."""
     words = letter_words(texts)
-    rows, places = _presence(words, pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy())
+    place_of = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()
+    rows, places = _presence(words, place_of)
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(bounds, places.astype(np.int32))
 
@@ -129,7 +130,9 @@ def _pairs(sample: DataFrame, vocabulary: pa.Array, terms: Sequence[str], limit:
     """Up to ``limit`` distinct changes, each with the number ``n`` of pairs that make it."""
     compute = partial(_changes, vocabulary=vocabulary, terms=terms)
     changes = (
-        sample.select(F.explode(map_texts("text", compute, "array<array<array<int>>>")).alias("change"))
+        sample.select(map_texts("text", compute, "array<array<array<int>>>").alias("changes"))
+        .select(F.explode_outer("changes").alias("change"))
+        .dropna()
         .groupBy("change")
         .agg(F.count("*").alias("n"))
     )

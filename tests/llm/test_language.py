@@ -38,7 +38,8 @@ def scores_by_hand(word: str) -> list[float]:
         return [f" {word} "[at : at + n] for at in range(len(word) + 3 - n)] if n else [word]
 
     for n in (0, 5, 4, 3, 2, 1):
-        counts = [Counter(f for w in text.split() for f in features(w, n)) for text in TRAINING.values()]
+        texts = map(str.split, TRAINING.values())
+        counts = [Counter(f for w in words for f in features(w, n)) for words in texts]
         if known := [f for f in features(word, n) if any(f in count for count in counts)]:
             break
     shares = [[max(count[f] / count.total(), MIN_FREQUENCY / 2) for f in known] for count in counts]

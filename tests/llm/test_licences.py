@@ -73,14 +73,16 @@ def test_a_licence_in_a_comment_is_told_from_its_relatives(label):
 
 def test_matches_are_chained_over_edits():
     words = words_of(TEMPLATES["mit"])
-    edited = [*words[:20], "by", "some", "author", *words[20:40], "changed", *words[41:60], *words[65:]]
+    edited = [*words[:20], "by", "some", "author", *words[20:40], "changed", *words[41:60]]
+    edited += words[65:]
     assert passages(" ".join(edited)) == [("mit", 0, len(edited), (len(words) - 6) / len(words))]
 
 
 def test_fragments_that_are_few_far_apart_or_out_of_order_are_no_licence():
     words = words_of(TEMPLATES["mit"])
     first, second = " ".join(words[:43]), " ".join(words[43:])
-    for text in (first, f"{first} {first}", f"{second} {first}", f"{first} {prose(1, 25)} {second}"):
+    apart = f"{first} {prose(1, 25)} {second}"
+    for text in (first, f"{first} {first}", f"{second} {first}", apart):
         assert passages(text) == []
     assert len(passages(f"{first} {prose(1, 24)} {second}")) == 1
 

@@ -51,7 +51,7 @@ def test_trees_learn_an_interaction_and_the_flat_walk_is_the_plain_one():
     assert ((trees.probability(values[3_000:]) > 0.5) == truth[3_000:]).mean() > 0.97
     for row in values[:20]:
         logit = trees.base
-        for feature, threshold, leaf in zip(trees.feature, trees.threshold, trees.leaf, strict=True):
+        for feature, threshold, leaf in zip(trees.feature, trees.threshold, trees.leaf):
             node = 0
             while node < len(feature):
                 node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
@@ -76,7 +76,8 @@ def test_empty_tables_and_a_single_class(spark, model):
     docs = documents(spark, ["text"])
     assert score_quality(documents(spark, []), model).isEmpty()
     assert rows_of(score_quality(docs, train_quality_model(docs, labels(spark, [])))) == [(0, 0.5)]
-    assert score_quality(docs, train_quality_model(docs, labels(spark, [(0, 1)]))).first().score > 0.5
+    all_good = train_quality_model(docs, labels(spark, [(0, 1)]))
+    assert score_quality(docs, all_good).first().score > 0.5
 
 
 def test_the_query_is_accurate_on_labels_that_it_never_sees(spark, medium_dir, tmp_path):

@@ -71,7 +71,7 @@ LOOK_ALIKES = {
     "public key": der(0x30, algorithm("2b6570"), der(3, NOISE[:33])),
     "certificate": der(0x30, der(0x30, integers(P)), algorithm("2b6570"), der(3, NOISE)),
     "factors that do not fit": der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 7, 11, 13)),
-    "wrong inner length": der(0x30, integers(0), algorithm("2b6570"), der(4, b"\4\x21" + NOISE[:32])),
+    "bad inner length": der(0x30, integers(0), algorithm("2b6570"), der(4, b"\4\x21", NOISE[:32])),
     **{f"cut {kind}": key[:-5] for kind, key in KEYS.items()},
 }
 # How a key may stand in a text: what comes before it, its encoding, and what comes after.
@@ -151,7 +151,8 @@ def test_plain_kinds_match_their_patterns_and_masking_leaves_none(text):
 
 
 def test_each_plain_kind_has_a_least_length():
-    for kind, start, shortest in [("assign", "Token: ", 6), ("access", "AKIA", 16), ("hex", "", 24)]:
+    kinds = [("assign", "Token: ", 6), ("access", "AKIA", 16), ("hex", "", 24)]
+    for kind, start, shortest in kinds:
         assert scan_text(start + "1" * (shortest - 1)) == []
         assert [span.kind for span in scan_text(start + "1" * shortest)] == [kind]
 
@@ -185,6 +186,7 @@ def test_the_query_matches_the_patterns(spark, medium_dir):
         spans = plain_by_hand(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (listed.count(kind) for kind in ("assign", "access", "hex"))
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest, listed))
     assert any(row[-1] for row in expected)
     assert rows_of(queries.secret_findings(spark, medium_dir)) == expected

@@ -17,7 +17,7 @@ from tests.builders import rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 
 GROUPS = ["gay", "muslim", "elderly"]
-INSULTS = [f"{first}{last}" for first in ("dim", "half", "nit", "numb") for last in ("wit", "skull")]
+INSULTS = [first + last for first in ("dim", "half", "nit", "numb") for last in ("wit", "skull")]
 
 
 def labels(spark, rows):
