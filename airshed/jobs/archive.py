@@ -75,7 +75,8 @@ def check_exposure_csv(
     The files have the columns of the daily export. An unreadable figure counts as missing.
     """
     try:
-        sheet = out.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+        reader = out.spark.read.options(header=True, escape='"', multiLine=True)
+        sheet = reader.csv(path, enforceSchema=False)
     except AnalysisException as error:
         raise InputError(f"no exposure can be read at {path}") from error
     typed = {

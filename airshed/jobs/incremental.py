@@ -47,7 +47,8 @@ class ReadingStore:
             days = materialize(_merge_days(days))
             if table.exists():
                 return table.merge(days, self.layout(), _merge_days)
-            return table.merge(days, by_bucket("date", self.buckets or buckets_for(days)), _merge_days)
+            layout = by_bucket("date", self.buckets or buckets_for(days))
+            return table.merge(days, layout, _merge_days)
 
     def days(self, parts: Collection[str] | None = None) -> DataFrame:
         """The stored day rows, or only those of some parts."""

@@ -224,7 +224,7 @@ def _exposure_census(
     series = daily.groupBy("station_id", "pollutant_name").agg(F.expr("count(*) AS days"), kept)
     series = exposure.weighted_by_schools(series, single).withColumn("school_id", F.lit(""))
     if several is not None:
-        pooled = exposure.pooled_days(daily, several, 0).withColumnRenamed("value_agg", "value_mean")
+        pooled = exposure.pooled_days(daily, several, 0).selectExpr("*", "value_agg AS value_mean")
         own = pooled.groupBy("school_id", "pollutant_name").agg(F.expr("count(*) AS days"), kept)
         series = series.unionByName(own.withColumn("schools", F.lit(1)), allowMissingColumns=True)
     nth = "row_number() OVER (PARTITION BY station_id, school_id ORDER BY kept DESC)"

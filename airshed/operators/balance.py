@@ -86,8 +86,8 @@ def sharded_join(
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = members.groupBy(*on).agg(F.count("*").alias("_size"))
     fair_share = sizes.agg(F.sum("_size")).scalar() / (SHARDS_PER_TASK * tasks)
-    needed = F.ceil(F.col("_size") / F.greatest(fair_share, F.lit(members_per_shard)))
-    crowded = F.broadcast(sizes.select(*on, needed.cast("int").alias("_shards")).where("_shards > 1"))
+    needed = F.ceil(F.col("_size") / F.greatest(fair_share, F.lit(members_per_shard))).cast("int")
+    crowded = F.broadcast(sizes.select(*on, needed.alias("_shards")).where("_shards > 1"))
     shards = F.expr("coalesce(_shards, 1)")
     hashable = [name for name, kind in members.dtypes if "map<" not in kind]
     dealt = members.join(crowded, on, "left").withColumn(

@@ -88,6 +88,7 @@ def pooled_days(
     daily: DataFrame, links: DataFrame, min_coverage_pct: float = MIN_COVERAGE_PCT
 ) -> DataFrame:
     """Each school's well-covered days over all of its stations, weighted by their valid hours."""
+    coverage = f"valid_hours / ({HOURS_PER_DAY} * station_count) * 100"
     return (
         for_schools(daily.where("value_mean >= 0"), links, "station_id")
         .groupBy(*EXPOSURE_KEY)
@@ -96,7 +97,7 @@ def pooled_days(
             F.expr("sum(valid_hours) AS valid_hours"),
             F.expr("count(DISTINCT station_id) AS station_count"),
         )
-        .withColumn("coverage_pct", F.expr(f"valid_hours / ({HOURS_PER_DAY} * station_count) * 100"))
+        .withColumn("coverage_pct", F.expr(coverage))
         .where(F.col("coverage_pct") >= min_coverage_pct)
         .withColumn("method", F.lit(NEAREST_STATION_METHOD))
         .select(*EXPOSURE_COLUMNS)

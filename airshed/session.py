@@ -81,7 +81,7 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
 
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the copies that ``materialize`` made in it, and only those."""
+    """At the end of the block, remove the copies that ``materialize`` made in it, and no other."""
     made: list[str] = []
     token = _temporary_folders.set(made)
     try:

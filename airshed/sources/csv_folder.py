@@ -89,7 +89,7 @@ def _blocks(spark: SparkSession, folder: str, listing: DataFrame) -> DataFrame:
 
 
 def _states(blocks: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per block, whether it begins ``inside`` quotes by each separator, and what its file is like."""
+    """Per block, whether it begins ``inside`` quotes by each separator, and its file's traits."""
     in_file = Window.partitionBy("file_id")
     in_order = in_file.orderBy("split", "block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -139,5 +139,6 @@ def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         .groupBy("file_id", "is_utf8")
         .agg(F.expr(f"BINARY(array_join({in_order}, '')) AS file_bytes"))
     )
-    files = listing.join(heads, "file_id", "left").withColumn("kind", _kind()).drop("path", "length")
+    files = listing.join(heads, "file_id", "left").withColumn("kind", _kind())
+    files = files.drop("path", "length")
     return materialize(files), blocks.select(*BLOCK_KEY, "content", "inside", "is_first")

@@ -179,7 +179,7 @@ def _records_of_blocks(files: DataFrame, blocks: DataFrame) -> DataFrame:
             "nth = 0 AND inside OR nth = size - 1 AND goes_on AS is_cut",
         )
     )
-    whole = "array_join(sort_array(collect_list(struct(split, block, record))).record, '') AS record"
+    whole = "array_join(sort_array(collect_list(struct(split, block, record))).record, '') record"
     rejoined = pieces.where("is_cut").groupBy("file_id", "record_no").agg(F.expr(whole))
     records = rejoined.union(pieces.where("NOT is_cut").select(rejoined.columns))
     refused = layouts.where("status <> 'ok'").selectExpr("*", "0L AS record_no", "'' AS record")

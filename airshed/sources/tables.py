@@ -137,7 +137,7 @@ class Table:
         return self._reader(version).load([self._path(version.parts[part]) for part in chosen])
 
     def read_with_part(self) -> DataFrame:
-        """The rows of a table that has a layout, with ``table_part``; a filter on it skips files."""
+        """The rows of a table with a layout, and ``table_part``; a filter on that skips files."""
         version = self.version()
         paths = sorted(map(self._path, version.parts.values()))
         scans = (
@@ -178,7 +178,9 @@ class Table:
         """
         number = self._latest_number() + 1
         folder = f"data-{uuid.uuid4().hex}"
-        writer = frame.withColumn(PART, layout.part).write.partitionBy(PART) if layout else frame.write
+        writer = frame.write
+        if layout:
+            writer = frame.withColumn(PART, layout.part).write.partitionBy(PART)
         writer.save(f"{self.folder.path}/{folder}", format, **_FORMAT_OPTIONS[format])
         whole = Version(number, format, frame.drop(PART).schema.jsonValue(), {_WHOLE: folder})
         if not layout:

@@ -81,7 +81,8 @@ def follow_weekly_exposure(
         changed, note = store.backlog(WEEKLY)
         if note:
             weeks = set(map(_week_part, changed))
-            parts = [part for part in out.table(HOURLY).version().parts if _week_part(part) in weeks]
+            stored = out.table(HOURLY).version().parts
+            parts = [part for part in stored if _week_part(part) in weeks]
             named = readings.with_names(store.days(parts), codes)
             daily = readings.daily_means(readings.keep_pollutants(named, [pollutant]))
             station_weeks = exposure.weekly_means(exposure.usable_days(daily, bounds))

@@ -171,8 +171,8 @@ def tricky_station_files() -> list[bytes]:
         mark,
         b"",
         *(
-            header.replace(b",", rng.choice([b",", b";"])) + b"\n" + b"".join(rng.choices(bits, k=400))
-            for _ in range(8)
+            header.replace(b",", separator) + b"\n" + b"".join(rng.choices(bits, k=400))
+            for separator in [b",", b";"] * 4
         ),
     ]
 
@@ -301,9 +301,10 @@ def test_the_export_of_a_second_run_can_be_checked_again(spark, raw_dir, out, tm
     for _ in range(2):
         assert main(["run-csv", raw_dir, f"{tmp_path}/run"]) == 0
     export = tmp_path / "run/exports/clean_exposure"
-    rows = [row for file in export.rglob("*.csv") for row in csv.DictReader(file.read_text().split())]
+    texts = (file.read_text() for file in export.rglob("*.csv"))
+    rows = [row for text in texts for row in csv.DictReader(text.split())]
     assert [row["value_agg"] for row in rows] == ["20.0"]
-    changes = [{"date": "2025-01-07", "value_agg": "30"}, {"date": "2025-01-08", "value_agg": "401"}]
+    changes = [{"date": f"2025-01-0{day}", "value_agg": v} for day, v in [(7, "30"), (8, "401")]]
     by_hand = [rows[0], *((rows[0] | change).values() for change in changes)]
     (export / "own.csv").write_text("\r\n".join(map(",".join, by_hand)))
     assert main(["check-csv", str(export), out.path]) == 0
@@ -314,7 +315,8 @@ def test_the_export_of_a_second_run_can_be_checked_again(spark, raw_dir, out, tm
 
 
 def test_a_foreign_point_layer_becomes_the_station_catalog(spark, out, tmp_path):
-    layer = {"Estacio": [4, 5], "Nom_barri": ["Sants", None], "geometry": [wkb_point(2.1, 41.4), None]}
+    points = [wkb_point(2.1, 41.4), None]
+    layer = {"Estacio": [4, 5], "Nom_barri": ["Sants", None], "geometry": points}
     pq.write_table(pa.table(layer), tmp_path / "layer.parquet")
     assert main(["import-stations", f"{tmp_path}/layer.parquet", out.path, "--id", "Estacio"]) == 0
     stations = rows_of(Study(spark, out.path).stations, "station_id", "lon", "lat", "nom_barri")

@@ -79,8 +79,9 @@ def test_faulty_values_of_later_dates_score_higher(spark, plain, medium_dir):
 
 def test_faults_are_still_found_among_flags_that_were_lost_at_random(spark, odd_dir):
     found = models.validity_flag_model(spark, odd_dir)
-    flags = read_input(spark, odd_dir, "air_readings_wide").selectExpr("row_id", f"{RAW_FLAGS} flags")
-    found = found.join(flags, "row_id").selectExpr("score", "is_invalid", "flags[hour] flag").toPandas()
+    wide = read_input(spark, odd_dir, "air_readings_wide")
+    found = found.join(wide, "row_id").selectExpr("score", "is_invalid", f"{RAW_FLAGS}[hour] flag")
+    found = found.toPandas()
     flagged = found.dropna()
     assert area_by_ranks(flagged.score, flagged.is_invalid) >= 0.9
     # A lost flag counts as invalid, but no value can foretell it.
@@ -171,16 +172,17 @@ def test_planted_shifts_are_found_and_shared_weather_is_not(spark):
     ]
 
 
-def test_the_drift_query_finds_close_shifts_among_three_stations_and_lists_the_rest(spark, tmp_path):
+def test_the_drift_query_finds_close_shifts_among_three_and_lists_the_rest(spark, tmp_path):
     rng = np.random.default_rng(5)
     values = rng.lognormal(3, 0.3, 100) * rng.lognormal(0, 0.05, (3, 100))
     values[1, 40:60] *= 3
-    rows = [wide_row(str(n), day=MONDAY + timedelta(d), values=v) for (n, d), v in np.ndenumerate(values)]
+    rows = [wide_row(str(n), "8", MONDAY + timedelta(d), v) for (n, d), v in np.ndenumerate(values)]
     rows += [wide_row("0", "9"), wide_row("0", "10"), wide_row("1", "10"), wide_row("unlisted")]
     catalog = [station_row(str(n), 2.1 + n / 100) for n in range(3)]
     inputs = write_inputs(tmp_path, air_readings_wide=rows, station_catalog=catalog)
     found = models.sensor_drift_detection(spark, inputs)
-    assert rows_of(found, "station_id", "pollutant_name", "status", "shift_date", "level_ratio") == [
+    columns = ("station_id", "pollutant_name", "status", "shift_date", "level_ratio")
+    assert rows_of(found, *columns) == [
         ("0", "no2", "steady", None, None),
         ("0", "o3", "no_neighbour", None, None),
         ("0", "pm10", "too_few", None, None),

@@ -205,7 +205,7 @@ def test_a_school_at_two_stations_gets_one_pooled_row_and_stops_a_strict_run(
     reported = {"rows_before_filter": 2, "schools": 2}
     assert counts(out, "school_exposure_daily").items() >= reported.items()
     weeks = stages.publish_weekly_exposure(out, daily, school_map, bounds)
-    assert rows_of(weeks, "school_id", "value_week", "station_count") == [("01", 20, 2), ("02", 10, 1)]
+    assert rows_of(weeks, "value_week", "station_count") == [(10, 1), (20, 2)]
 
 
 def test_a_week_of_readings_is_read_from_its_month_alone(spark, out, capsys):

@@ -152,7 +152,8 @@ def test_appended_batches_are_folded_and_count_once(spark, out, monkeypatch):
 def test_an_export_has_one_copy_at_a_fixed_path_and_keeps_the_earlier_ones(spark, out):
     for count in (2, 3):
         out.publish(out.draft("exports/t", spark.range(count, numPartitions=1), format="csv"))
-    assert [file.read_text() for file in Path(out.path, "exports/t").rglob("*.csv")] == ["id\n0\n1\n2\n"]
+    (current,) = Path(out.path, "exports/t").rglob("*.csv")
+    assert current.read_text() == "id\n0\n1\n2\n"
     table = out.table("exports/t")
     assert [table.read(table.version(number)).count() for number in (1, 2)] == [2, 3]
 

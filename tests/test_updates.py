@@ -125,7 +125,8 @@ def test_a_restated_table_equals_one_built_from_the_revised_readings(spark, out,
     changes = revisions.restate_exposure(out, days, revised, school_map, study.codes, study.bounds)
     assert set(rows_of(changes, "change_type")) == {("insert",), ("update",), ("delete",)}
     daily = readings.supported_daily_means(revise(days, latest_revisions(revised)), study.codes)
-    rebuilt = exposure.for_schools(exposure.usable_days(daily, study.bounds), school_map, "station_id")
+    usable = exposure.usable_days(daily, study.bounds)
+    rebuilt = exposure.for_schools(usable, school_map, "station_id")
     assert_same_rows(out.read(revisions.CLEAN_EXPOSURE), rebuilt)
 
 

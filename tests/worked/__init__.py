@@ -17,7 +17,7 @@ EAST, NORTH = 500_250, 4_580_250
 
 @dataclass
 class Case:
-    """The inputs of a query, and the ``columns`` (by default all) of its rows that meet ``where``."""
+    """A query's inputs, and the ``columns`` (by default all) of its rows that meet ``where``."""
 
     expected: list[tuple]
     readings: list[dict] = field(default_factory=list)
