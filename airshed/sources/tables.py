@@ -300,6 +300,8 @@ class Export(Table):
 
     def publish(self, draft: Version, **notes: Any) -> Version:
         """Publish a draft and move its files to the fixed path."""
+        if self.folder.has(_version_file(draft.number)):
+            raise FileExistsError(f"{self.current.path} was published meanwhile")
         folder = draft.parts[_WHOLE]
         files = Folder(self.spark, super()._path(folder))
         files.create_text(self._HOME, folder)

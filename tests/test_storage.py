@@ -90,8 +90,9 @@ def test_the_latest_of_many_versions_is_found(spark, out):
         assert table.version().number == number
 
 
-def test_the_second_of_two_writers_fails(spark, out):
-    table = out.table("t")
+@pytest.mark.parametrize("name", ["t", "exports/t"])
+def test_the_second_of_two_writers_fails(spark, out, name):
+    table = out.table(name)
     first, second = table.draft(spark.range(1)), table.draft(spark.range(2))
     table.publish(first)
     with pytest.raises(FileExistsError):
