@@ -8,14 +8,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from airshed.llm.batches import map_texts, ranges
+from airshed.llm.batches import map_texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_BYTES = 24 << 20
 WORDS_PER_CALL = 256
 
 
@@ -38,7 +38,7 @@ def _word_starts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     letter, space = _between(data | 0x20, "a", "z"), data == ord(" ")
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = _between(data[:-1], "!", "~") & (space | (data == ord("\n")))[1:]
-    starts[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    starts[1:-1] |= letter[:-1] & _between(data[1:], "!", "/")
     # A space belongs to the letter after it, unless that letter begins the next string.
     letter[offsets[offsets < len(data)]] = False
     starts[:-2] |= space[:-1] & letter[1:]
@@ -57,7 +57,8 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         and all(
             token.content.isascii()
             and not (token.lstrip or token.rstrip or token.single_word)
-            and not (token.content[0].isalpha() or set(token.content) & set(" \n.,"))
+            and not token.content[0].isalpha()
+            and min(token.content) > "/"
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -77,7 +78,7 @@ def cut_at(offsets: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Array
 
 
 class Encoder:
-    """Encodes the blocks of one task, giving the tokenizer each distinct word only once.
+    """Encodes blocks of texts, giving the tokenizer each distinct word only once.
 
     Nine words in ten have been seen before, which makes this several times faster than encoding
     whole texts. The ids are the same. Tokenizers for which that cannot be shown get whole texts.
@@ -85,7 +86,6 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer, end_id: int, dtype: str = "<u4") -> None:
         self.tokenizer, self.end_id, self.dtype = tokenizer, end_id, dtype
-        self.special_as_text = tokenizer.encode_special_tokens
         self.by_words = _encodes_words_alone(tokenizer)
         vocabulary = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -93,12 +93,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, self.dtype)
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # This setting does not survive the trip to the task.
-        self.tokenizer.encode_special_tokens = self.special_as_text
         ids = [
             self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
             for text in texts.to_pylist()
@@ -112,14 +109,13 @@ class Encoder:
         opens_call = ~_word_starts(offsets, data)[offsets]
         opens_call[::WORDS_PER_CALL] = True
         _, ids = self._encode(cut_at(offsets[opens_call], data, pa.string()))
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets[1:], side="right")
+        bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, side="right")
         self.words = pa.concat_arrays([self.words, words])
-        self.bounds = np.append(self.bounds, ends + len(self.ids))
-        self.ids = np.append(self.ids, ids)
+        self.ids = pa.concat_arrays([self.ids, cut_at(bounds, ids, pa.binary())])
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each of the distinct words is remembered."""
-        if len(self.words) > MAX_REMEMBERED_WORDS:
+        if self.words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         seen = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
@@ -136,11 +132,10 @@ class Encoder:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = cut_at(starts, data, pa.string()).dictionary_encode()
-        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        firsts = self.bounds[entries]
-        counts = self.bounds[entries + 1] - firsts
-        bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)]
-        return bounds, self.ids[ranges(firsts, counts)]
+        entries = self._entries(words.dictionary)
+        bounds, ids = _buffers(self.ids.take(entries).take(words.indices))
+        ids = ids.view(self.dtype)
+        return bounds[np.searchsorted(starts, offsets)] // ids.itemsize, ids
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         # Spark already runs one task per core.
@@ -152,4 +147,16 @@ class Encoder:
 
 def token_ids(text: Column | str, tokenizer: Tokenizer, end_id: int, dtype: str = "<u4") -> Column:
     """A whole text's ids and then ``end_id``, as packed integers. Null counts as empty."""
-    return map_texts(text, Encoder(tokenizer, end_id, dtype), "binary")
+    # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
+    shared = SparkSession.active().sparkContext.broadcast({"tokenizer": tokenizer})
+    special_as_text = tokenizer.encode_special_tokens
+
+    def encode(texts: pa.Array) -> pa.Array:
+        kept = shared.value
+        if "encoder" not in kept:
+            # Pickling a tokenizer loses this setting.
+            kept["tokenizer"].encode_special_tokens = special_as_text
+            kept["encoder"] = Encoder(kept["tokenizer"], end_id, dtype)
+        return kept["encoder"](texts)
+
+    return map_texts(text, encode, "binary")
