@@ -47,7 +47,7 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """The ``text`` and ``label`` of at most ``max_rows`` labelled documents.
+    """The ``doc_id``, ``label`` and ``text`` of at most ``max_rows`` labelled documents.
 
     Null ids and labels other than 0 and 1 are ignored. An id counts once: with the mean of its
     labels, and the first of its texts in sort order.
@@ -64,5 +64,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .join(F.broadcast(bounded_sample(known, "doc_id", max_rows)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(readable(F.min("text")).alias("text"))
-        .select("text", "label")
     )

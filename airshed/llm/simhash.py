@@ -26,16 +26,20 @@ HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 15
 
 
-def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The signed 64-bit value whose bits are set in over half of the shingles' XXH64 hashes.
+def shingle_hashes(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The XXH64 of every shingle, repeats included. A text with too few words is one shingle.
 
-    Words are split at ASCII white space, with A-Z lower-cased. Repeated shingles count each time.
-    A text with too few words is one shingle, and one without any has the value 0.
+    Words are split at ASCII white space, with A-Z lower-cased.
     """
     words = text.lower().split()
     columns = (words[i:] for i in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*columns, strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+
+
+def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The signed 64-bit value whose bits are set in over half of the hashes; 0 without any."""
+    hashes = shingle_hashes(text, shingle_words)
     votes = np.zeros(64, np.int64)
     for at in range(0, len(hashes), HASHES_AT_ONCE):
         votes += bits_of(hashes[at : at + HASHES_AT_ONCE]).sum(axis=0, dtype=np.uint16)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.batches import Words, letter_words, map_texts, sigmoid, text_cuts
 from airshed.llm.corpus import MAX_TRAINING_ROWS, bounded_sample, labelled_sample, texts_of
+from airshed.llm.simhash import shingle_hashes
 from airshed.session import materialize
 
 # Words that name a group, by orientation, gender, religion, origin, and age or disability.
@@ -41,6 +42,31 @@ MAX_WORDS = 4096
 MAX_SWEEPS = 60
 # Before any label is seen, so many of all words are expected to be abusive.
 EXPECTED_ABUSIVE_WORDS = 10
+# Odd multipliers, each of which puts the hashes of a text's shingles into another order.
+_ORDERINGS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+
+def _independent_rows(sample: DataFrame) -> DataFrame:
+    """The bounded sample without near copies of one label, whose every word would look telling.
+
+    A row stays if no earlier row has the same first shingle in any of the orderings.
+    """
+
+    def firsts(texts: pa.Array) -> pa.Array:
+        hashed = map(shingle_hashes, texts.cast(pa.binary()).to_pylist())
+        minima = [np.outer(_ORDERINGS, hashes).min(axis=1, initial=2**63 - 1) for hashes in hashed]
+        return pa.array(np.array(minima).tolist(), pa.list_(pa.int64()))
+
+    rows = materialize(sample.withColumn("firsts", map_texts("text", firsts, "array<long>")))
+    leaders = materialize(
+        rows.select("doc_id", "label", F.posexplode("firsts"))
+        .groupBy("label", "pos", "col")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") == len(_ORDERINGS))
+    )
+    return rows.join(F.broadcast(leaders), "doc_id", "left_semi").drop("firsts")
 
 
 def _presence(words: Words, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,17 +242,13 @@ def train_toxicity_model(
     against a document's log loss; 0 turns the penalty off. The fit holds at most ``max_words``
     numbers for each of ``max_rows`` documents and changes. Without labels every text scores 0.1.
     """
-    sample = materialize(labelled_sample(docs, labels, "toxic", max_rows))
+    sample = _independent_rows(labelled_sample(docs, labels, "toxic", max_rows))
     leanings = _vocabulary(sample, max_words)
     vocabulary = leanings["word"].combine_chunks().cast(pa.string())
     words = map_texts("text", partial(_known_words, vocabulary=vocabulary), "array<int>")
-    texts = sample.select(words.alias("words"), "label", F.xxhash64("text").alias("key")).toArrow()
-    weights, bias = _fit(
-        texts.sort_by([("key", "ascending"), ("label", "ascending")]),
-        _pairs(sample, vocabulary, identity_terms, max_rows),
-        leanings,
-        fairness,
-    )
+    texts = sample.select("doc_id", "label", words.alias("words")).toArrow().sort_by("doc_id")
+    pairs = _pairs(sample, vocabulary, identity_terms, max_rows)
+    weights, bias = _fit(texts, pairs, leanings, fairness)
     return ToxicityModel(vocabulary.filter(weights > 0), weights[weights > 0], bias)
 
 

@@ -65,4 +65,4 @@ def test_an_id_is_sampled_once_with_the_mean_of_its_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     rows = [(1, 0), (1, 1), (2, 1), (3, None), (4, 7), (None, 1), (9, 1)]
     labels = small_frame(spark, rows, "doc_id long, good int")
-    assert rows_of(labelled_sample(docs, labels, "good", 10)) == [("", 1.0), ("a", 0.5)]
+    assert rows_of(labelled_sample(docs, labels, "good", 10)) == [(1, 0.5, "a"), (2, 1.0, "")]

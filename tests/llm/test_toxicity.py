@@ -57,6 +57,17 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark, mode
     assert min(scores(spark, model, [f"You {insult.upper()}!" for insult in INSULTS])) > 0.8
 
 
+def test_near_copies_of_one_abusive_text_do_not_taint_its_other_words(spark):
+    report = " ".join(first + last for first in "abcdefghijklmn" for last in "opqrstuvwxyz")
+    abuse = [f"{report} dimwit {n}" for n in range(100)]
+    abuse += [f"{prose(n, 30)} dimwit" for n in range(15)]
+    texts = [*abuse, *(prose(n, 30) for n in range(300))]
+    marks = labels(spark, [(n, int(text in abuse)) for n, text in enumerate(texts)])
+    model = train_toxicity_model(documents(spark, texts), marks)
+    harmless, insult = scores(spark, model, [report, "dimwit"])
+    assert harmless < 0.1 and insult > 0.8
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     clean, abusive = scores(spark, model, [LONG_TEXT, f"{LONG_TEXT} {INSULTS[0]}"])
     assert clean < 0.1 and abusive > 0.8
