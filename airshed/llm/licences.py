@@ -28,9 +28,23 @@ NAMES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+# One-line notices that tell a licence's version and terms, with its SPDX identifier.
+NOTICES = {
+    "Apache License, Version 2.0": "apache-2.0",
+    "GNU General Public License, version 2": "gpl-2.0",
+    "GNU General Public License, version 3": "gpl-3.0",
+    "Mozilla Public License, Version 2.0": "mpl-2.0",
+    **{
+        f"CC {terms} {version}": f"cc-{terms.lower()}-{version}"
+        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+        for version in ("3.0", "4.0")
+    },
+}
 MIN_MATCH_WORDS = 4
 MAX_GAP_WORDS = 24
+# A passage covers this share of its template, and this many words or else all of them.
 MIN_COVERAGE = 0.6
+MIN_COVERED_WORDS = 16
 # The score of a document that names a licence but holds no licence text.
 NAME_SCORE = 0.5
 
@@ -52,9 +66,10 @@ class Chain(NamedTuple):
 
 
 def standard_templates() -> dict[str, str]:
-    """The wording of common licences and licence notices, by label."""
+    """The wording of common licences and licence notices, each with its label."""
     entries = sorted((files(__package__) / "licence_texts").iterdir(), key=lambda entry: entry.name)
-    return {entry.name.removesuffix(".txt"): entry.read_text(encoding="utf-8") for entry in entries}
+    texts = {entry.read_text("utf-8"): entry.name.removesuffix(".txt") for entry in entries}
+    return texts | NOTICES
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -83,8 +98,8 @@ class LicenceMatcher:
     """The automaton of some names and templates, small enough to send to every task."""
 
     def __init__(self, names: Mapping[str, str], templates: Mapping[str, str]) -> None:
-        sequences = [split_words(text.encode()) for text in (*names, *templates.values())]
-        self.labels, self.sizes = [*names.values(), *templates], [len(s) for s in sequences]
+        sequences = [split_words(text.encode()) for text in (*names, *templates)]
+        self.labels, self.sizes = [*names.values(), *templates.values()], [*map(len, sequences)]
         self.automaton, self.first_template = SuffixAutomaton(sequences), len(names)
         # Per state, the names with which its longest string ends.
         self.names_at: list[list[int]] = [[] for _ in self.automaton.link]
@@ -112,6 +127,7 @@ class LicenceMatcher:
             for number, found in matches.items()
             for chain in _chains(found)
             if chain.covered >= MIN_COVERAGE * self.sizes[number]
+            and chain.covered >= min(MIN_COVERED_WORDS, self.sizes[number])
         )
         taken: set[int] = set()
         passages = []
@@ -140,6 +156,8 @@ def find_licences(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``names``, ``passages``, ``labels`` and ``score``.
 
+    The arguments ``names`` and ``templates`` map a wording to its label.
+
     Names and passages have a ``label``, a ``start`` and an exclusive ``end``, in words from 0. A
     passage also has the ``coverage`` of its template; ties go to the template listed first.
     ``labels`` are those of both, sorted. ``score`` is the best coverage, else ``NAME_SCORE`` for a

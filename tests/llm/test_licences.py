@@ -11,12 +11,12 @@ from hypothesis import strategies as st
 
 from airshed.llm import queries
 from airshed.llm.automaton import SuffixAutomaton
-from airshed.llm.licences import NAMES, LicenceMatcher, find_licences, standard_templates
+from airshed.llm.licences import NAMES, NOTICES, LicenceMatcher, find_licences, standard_templates
 from tests.builders import rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, odd_documents, prose
 
-TEMPLATES = standard_templates()
-MATCHER = LicenceMatcher(NAMES, TEMPLATES)
+TEMPLATES = {label: text for text, label in standard_templates().items() if text not in NOTICES}
+MATCHER = LicenceMatcher(NAMES, standard_templates())
 
 
 def words_of(text: str | None) -> list[str]:
@@ -71,6 +71,11 @@ def test_a_licence_in_a_comment_is_told_from_its_relatives(label):
     assert passages(f"{prose(1, 40)} /* {comment} */ {prose(2, 40)}") == [(label, 40, 40 + size, 1)]
 
 
+def test_a_short_notice_must_be_whole():
+    assert passages("Shared under CC BY-NC-SA 4.0.") == [("cc-by-nc-sa-4.0", 2, 8, 1)]
+    assert passages("CC BY-NC-SA 2.5, or the Apache License, Version 1.1") == []
+
+
 def test_matches_are_chained_over_edits():
     words = words_of(TEMPLATES["mit"])
     edited = [*words[:20], "by", "some", "author", *words[20:40], "changed", *words[41:60]]
