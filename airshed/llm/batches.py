@@ -9,10 +9,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Have Spark send Python about one block at a time, unless the session has its own limit.
+
+    By default it sends 64 MB, of which the JVM and the worker each hold several copies.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BLOCK_BYTES))
 
 
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -46,6 +57,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], kind:
             for block in text_cuts(texts):
                 yield compute(texts[block].cast(pa.string()))
 
+    use_small_batches()
     return per_block(readable(text))
 
 

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import code_points, letter_words, map_texts, ranges, readable, text_cuts
+from airshed.llm.batches import (
+    code_points,
+    letter_words,
+    map_texts,
+    ranges,
+    readable,
+    text_cuts,
+    use_small_batches,
+)
 from airshed.llm.corpus import texts_of
 from airshed.operators.balance import look_up, spread
 from airshed.session import materialize
@@ -126,6 +134,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, min_frequency: float = MIN_FREQUENCY) -> LanguageModel:
     """Count the words and n-grams of every ``text`` that has a ``lang``, repeated rows included."""
+    use_small_batches()
     known = docs.where("lang IS NOT NULL").select("lang", readable("text").alias("text"))
     words = materialize(
         spread(known, source=docs)
