@@ -96,4 +96,5 @@ def sharded_join(
     copied = rows.join(crowded, on, "left").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    return dealt.drop("_shards").join(copied.drop("_shards"), [*on, "_shard"], how).drop("_shard")
+    kind = {"inner": "inner", "left": "right"}[how]
+    return copied.drop("_shards").join(dealt.drop("_shards"), [*on, "_shard"], kind).drop("_shard")
