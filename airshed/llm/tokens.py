@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from airshed.llm.batches import map_texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_BYTES = 24 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 256
 
 
@@ -77,6 +78,24 @@ def cut_at(offsets: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Array
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
 
 
+class _Pile:
+    """Strings or binaries in buffers that grow in place, and so leave no large copies behind."""
+
+    def __init__(self, kind: pa.DataType) -> None:
+        self.kind, self.offsets, self.data = kind, array("i", [0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def extend(self, offsets: np.ndarray, data: np.ndarray) -> None:
+        self.offsets.extend((len(self.data) + offsets[1:] * data.itemsize).tolist())
+        self.data += data.tobytes()
+
+    def view(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(self.kind, len(self), buffers)
+
+
 class Encoder:
     """Encodes blocks of texts, giving the tokenizer each distinct word only once.
 
@@ -93,7 +112,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.words, self.ids = _Pile(pa.string()), _Pile(pa.binary())
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [
@@ -110,14 +129,14 @@ class Encoder:
         opens_call[::WORDS_PER_CALL] = True
         _, ids = self._encode(cut_at(offsets[opens_call], data, pa.string()))
         bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, side="right")
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids = pa.concat_arrays([self.ids, cut_at(bounds, ids, pa.binary())])
+        self.words.extend(offsets, data)
+        self.ids.extend(bounds, ids)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each of the distinct words is remembered."""
-        if self.words.nbytes > MAX_REMEMBERED_BYTES:
+        if len(self.words.data) + len(self.ids.data) > MAX_REMEMBERED_BYTES:
             self._forget()
-        seen = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        seen = pc.index_in(self.words.view(), distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[seen[seen >= 0]] = np.flatnonzero(seen >= 0)
         new = np.flatnonzero(entries < 0)
@@ -133,7 +152,7 @@ class Encoder:
         starts = np.flatnonzero(is_start)
         words = cut_at(starts, data, pa.string()).dictionary_encode()
         entries = self._entries(words.dictionary)
-        bounds, ids = _buffers(self.ids.take(entries).take(words.indices))
+        bounds, ids = _buffers(self.ids.view().take(entries).take(words.indices))
         ids = ids.view(self.dtype)
         return bounds[np.searchsorted(starts, offsets)] // ids.itemsize, ids
 

@@ -21,7 +21,7 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, odd_documents
 
 TOKENIZER = load_tokenizer()
 ENCODER = Encoder(TOKENIZER, 2)
-FRAGMENTS = [*" \n\t.,'aZ1é北 \x85\x1c", "  ", "\n\n", "...", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!'aZ1é北 \x85\x1c", "  ", "\n\n", "...", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def ids_of(text: str | None, tokenizer=TOKENIZER) -> bytes:
