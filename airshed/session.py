@@ -76,7 +76,11 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     folder = fresh_folder(spark, "step")
     frame.write.parquet(folder, compression=compression)
     _temporary_folders.get([]).append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    reader = spark.read.schema(frame.schema)
+    if folder.startswith(("/", "file:")):
+        # On a mounted disk, each thread of a vectored read keeps an off-heap copy of its range.
+        reader = reader.option("parquet.hadoop.vectored.io.enabled", False)
+    return reader.parquet(folder)
 
 
 @contextmanager
