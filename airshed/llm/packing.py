@@ -18,7 +18,6 @@ from tokenizers import Tokenizer
 from airshed.llm.corpus import texts_of
 from airshed.llm.genetic import Island
 from airshed.llm.tokens import token_ids
-from airshed.operators.balance import broadcast_if_small
 from airshed.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -138,7 +137,7 @@ def pack(
     )
     added = ("sequence_id", "offset")
     kept = (F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in added)
-    return stored.join(broadcast_if_small(materialize(placement)), "number").select(*kept, *added)
+    return stored.join(materialize(placement).hint("shuffle_hash"), "number").select(*kept, *added)
 
 
 def assemble(placed: DataFrame) -> DataFrame:
