@@ -27,7 +27,7 @@ from airshed.rules import (
 )
 from airshed.session import materialize, together
 from airshed.sources.inputs import require_columns
-from airshed.sources.layouts import by_column, by_month
+from airshed.sources.layouts import by_column, by_month_start
 
 UNMATCHED_IDS_SHOWN = 10
 ABSENT_KEY_POLLUTANTS = " + ".join(
@@ -100,9 +100,10 @@ def publish_long_readings(out: Workspace, wide: DataFrame) -> DataFrame:
             "count(DISTINCT pollutant_code) AS codes",
         )
     )
+    hours = readings.long_readings(days)
     draft, audit = together(
         out.spark,
-        lambda: out.draft(name, readings.long_readings(days), rules, period, layout=by_month()),
+        lambda: out.draft(name, hours, rules, period, layout=by_month_start()),
         census.first,
     )
     counts = {
@@ -123,7 +124,7 @@ def publish_named_readings(out: Workspace, long_table: DataFrame, codes: DataFra
     for code, name in VERIFIED_CODES.items():
         rules[f"code_{code}_is_{name}"] = f"pollutant_code <> '{code}' OR pollutant_name = '{name}'"
     named = readings.with_names(long_table, codes)
-    return out.publish(out.draft("readings_named", named, rules, layout=by_month()))
+    return out.publish(out.draft("readings_named", named, rules, layout=by_month_start()))
 
 
 def publish_supported_readings(out: Workspace, named: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def publish_supported_readings(out: Workspace, named: DataFrame) -> DataFrame:
     kept = readings.keep_pollutants(named)
     draft, input_rows = together(
         out.spark,
-        lambda: out.draft("readings_whitelisted", kept, rules, measures, layout=by_month()),
+        lambda: out.draft("readings_whitelisted", kept, rules, measures, layout=by_month_start()),
         named.count,
     )
     return out.publish(
@@ -162,7 +163,7 @@ def publish_located_readings(
         out.enforce(name, {"readings_have_station": unmatched.count()})
     draft, quarantine, station_count, repeated_stations = together(
         out.spark,
-        lambda: out.draft(name, tag_crs(located), HAS_POINT, layout=by_month()),
+        lambda: out.draft(name, tag_crs(located), HAS_POINT, layout=by_month_start()),
         lambda: out.quarantine(name, unmatched.withColumn("reason", F.lit("unknown_station"))),
         points.count,
         lambda: surplus_rows(points, ["station_id"]),
@@ -257,7 +258,7 @@ def publish_daily_exposure(
     period = {"first_date": "STRING(min(date))", "last_date": "STRING(max(date))"}
     draft, census = together(
         out.spark,
-        lambda: out.draft(name, rows, rules, period, layout=by_month()),
+        lambda: out.draft(name, rows, rules, period, layout=by_month_start()),
         lambda: _exposure_census(daily, single, several, min_coverage_pct),
     )
     # The table comes last, because a resumed run takes it as proof that the stage is done.
@@ -286,7 +287,7 @@ def publish_by_flag(
     rules = quality.exposure_rules(min_coverage_pct)
     draft, quarantine = together(
         out.spark,
-        lambda: out.draft(name, flagged.where(quality.IS_OK), rules, layout=by_month()),
+        lambda: out.draft(name, flagged.where(quality.IS_OK), rules, layout=by_month_start()),
         lambda: out.quarantine(name, flagged.where(f"NOT {quality.IS_OK}")),
     )
     flagged_rows = quarantine.counts["rows"]

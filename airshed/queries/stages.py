@@ -17,7 +17,7 @@ from airshed.plans.study import Study
 from airshed.rules import DEFAULT_POLLUTANT, LATEST_WEEK, week_dates, week_label
 from airshed.session import fresh_folder, together
 from airshed.sources.inputs import read_input
-from airshed.sources.layouts import by_month
+from airshed.sources.layouts import by_month_start
 
 _NAMED_COLUMNS = [*readings.DAY_KEY, "hour", "pollutant_name", "epoch_s", "value"]
 
@@ -99,7 +99,7 @@ def school_exposure_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, _ = together(
         spark,
         lambda: stages.publish_by_flag(out, flagged),
-        lambda: out.write("school_exposure_daily", flagged.drop("qc_flag"), by_month()),
+        lambda: out.write("school_exposure_daily", flagged.drop("qc_flag"), by_month_start()),
     )
     return clean.unionByName(out.read("quarantine/school_exposure_qc"))
 

@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task that writes a few months at once need not sort its rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Jobs share most of their generated code; these let them share its compiled classes too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -28,7 +28,7 @@ class Layout:
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that any of the rows falls into."""
-        return {name for (name,) in rows.select(self.part).distinct().collect()}
+        return {name for (name,) in rows.select(self.part.cast("string")).distinct().collect()}
 
     def select(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
         """The rows that fall into the given parts."""
@@ -45,6 +45,11 @@ def by_month() -> Layout:
     return Layout("month", year_month("date"))
 
 
+def by_month_start() -> Layout:
+    """Like ``by_month``, named ``2025-01-01``. It builds no text per row, so suits long tables."""
+    return Layout("first of the month", F.trunc("date", "month"))
+
+
 def by_bucket(period: str, buckets: int) -> Layout:
     """One part per value of the column ``period`` and bucket of stations, like ``2025-01-06_3``."""
     bucket = F.pmod(F.xxhash64("station_id"), buckets)
