@@ -23,6 +23,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of all the tables that a frame is computed from."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """A look-up table, marked for broadcast if its size allows; otherwise its join shuffles."""
     return F.broadcast(frame) if estimated_bytes(frame) <= MAX_BROADCAST_BYTES else frame

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import year_month
+from airshed.operators.balance import scanned_bytes
 
 PART = "table_part"
 # A table that is updated gets so many station buckets that a day's part has about this many rows.
 ROWS_PER_PART = 500_000
+_FEW_BYTES = 64 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,6 +26,9 @@ class Layout:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows for writing: a small part goes to one task, and a large one is split."""
+        if scanned_bytes(rows) < _FEW_BYTES:
+            # Sized by bytes, a single task would be left to open the files of all the parts.
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.part)
         return rows.withColumn(PART, self.part).hint("rebalance", PART).drop(PART)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
