@@ -3,7 +3,7 @@
 See Garg et al., "Counterfactual Fairness in Text Classification through Robustness", AIES 2019.
 Abuse often names a group, so a plain classifier learns to flag the name. Here every labelled
 sentence that names a group is paired with copies in which the names are swapped, and the loss of
-a logistic regression over words includes the squared change of the log-odds within each pair.
+a logistic regression over words and stems includes the squared change of each pair's log-odds.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ NEUTRAL_TERM = "people"
 FAIRNESS = 5.0
 MAX_WORDS = 4096
 MAX_SWEEPS = 60
+STEM_LETTERS = range(3, 9)
 # Before any label is seen, so many of all words are expected to be abusive.
 EXPECTED_ABUSIVE_WORDS = 10
 # Odd multipliers, each of which puts the hashes of a text's shingles into another order.
@@ -69,38 +70,64 @@ def _independent_rows(sample: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(leaders), "doc_id", "left_semi").drop("firsts")
 
 
-def _presence(words: Words, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct pairs of a text and its words' ``number``, leaving out number -1."""
-    numbers = number[words.code]
-    keys = np.sort(words.row[numbers >= 0] << 32 | numbers[numbers >= 0])
-    return np.divmod(keys[np.diff(keys, prepend=-1) > 0], 1 << 32)
+def _tallied(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct pairs of a row and a code, and how often each occurs."""
+    keys, counts = np.unique(rows << 32 | codes, return_counts=True)
+    return *np.divmod(keys, 1 << 32), counts
 
 
-def _known_words(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
-    """Per text, the places in the vocabulary of the words that it has."""
-    words = letter_words(texts)
-    place_of = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()
-    rows, places = _presence(words, place_of)
+def _is_among(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
+    return pc.is_in(words, pa.array(terms, pa.string())).to_numpy(zero_copy_only=False)
+
+
+def cues(texts: pa.Array, terms: Sequence[str]) -> Words:
+    """Once per text: each word, and each stem (such as ``idio-``) that two different words share.
+
+    Stems carry what was learned over to unseen forms of an insult. The names of groups have none,
+    or a stem could take up the weight that the penalty keeps off the names themselves.
+    """
+    words = letter_words(texts.cast(pa.string()))
+    rows, codes, _ = _tallied(words.row, words.code)
+    stemless = _is_among(words.distinct, [*terms, NEUTRAL_TERM])
+    lengths = np.where(stemless, 0, pc.utf8_length(words.distinct))[codes]
+    names, all_codes, all_rows = [words.distinct], [codes], [rows]
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
+        longer = lengths > letters
+        stem_rows, found, forms = _tallied(rows[longer], stems.indices.to_numpy()[codes[longer]])
+        shared, numbers = np.unique(found[forms > 1], return_inverse=True)
+        all_codes.append(sum(map(len, names)) + numbers)
+        all_rows.append(stem_rows[forms > 1])
+        names.append(pc.binary_join_element_wise(stems.dictionary.take(shared), "-", ""))
+    return Words(pa.concat_arrays(names), np.concatenate(all_codes), np.concatenate(all_rows))
+
+
+def _known_words(texts: pa.Array, vocabulary: pa.Array, terms: Sequence[str]) -> pa.ListArray:
+    """Per text, the places in the vocabulary of the words and stems that it has."""
+    words = cues(texts, terms)
+    places = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()[words.code]
+    rows, places, _ = _tallied(words.row[places >= 0], places[places >= 0])
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(bounds, places.astype(np.int32))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    batches: Iterator[pa.RecordBatch], terms: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_cuts(batch["text"]):
-            words = letter_words(batch["text"][block])
-            rows, codes = _presence(words, np.arange(len(words.distinct)))
+            words, codes, rows = cues(batch["text"][block], terms)
             toxic = np.bincount(codes, batch["label"][block].to_numpy()[rows]).astype(np.float64)
-            yield pa.record_batch({"word": words.distinct, "n": np.bincount(codes), "toxic": toxic})
+            yield pa.record_batch({"word": words, "n": np.bincount(codes), "toxic": toxic})
 
 
-def _vocabulary(sample: DataFrame, max_words: int) -> pa.Table:
-    """The words that lean most clearly towards toxic texts, the clearest first.
+def _vocabulary(sample: DataFrame, terms: Sequence[str], max_words: int) -> pa.Table:
+    """The words and stems that lean most clearly towards toxic texts, the clearest first.
 
     ``lift`` is a word's own effect on the log-odds, and ``trust`` the chance that it is no fluke.
     """
     counts = materialize(
-        sample.mapInArrow(_count_words, "word string, n long, toxic double")
+        sample.mapInArrow(partial(_count_words, terms=terms), "word string, n long, toxic double")
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where("n > 1")
@@ -137,7 +164,7 @@ def _changes(texts: pa.Array, vocabulary: pa.Array, terms: Sequence[str]) -> pa.
     place = {word: at for at, word in enumerate(vocabulary.to_pylist())}
     sentences = pc.split_pattern_regex(texts, r"[.!?\n]+")
     words, text_of = letter_words(sentences.flatten()), pc.list_parent_indices(sentences).to_numpy()
-    names = pc.is_in(words.distinct, pa.array(terms, pa.string())).to_numpy(zero_copy_only=False)
+    names = _is_among(words.distinct, terms)
     found: list[list] = [[] for _ in range(len(texts))]
     for number in np.unique(words.row[names[words.code]]):
         first, end = np.searchsorted(words.row, [number, number + 1])
@@ -212,14 +239,15 @@ def _fit(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds are ``bias`` plus the weight of each distinct word, so padding hides no abuse."""
+    """Log-odds are ``bias`` plus the weights of a text's ``cues``, so padding hides no abuse."""
 
     words: pa.Array
     weights: np.ndarray
     bias: float
+    identity_terms: Sequence[str]
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        found = _known_words(texts, self.words)
+        found = _known_words(texts, self.words, self.identity_terms)
         rows, places = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
         return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[places], len(texts))))
 
@@ -243,13 +271,14 @@ def train_toxicity_model(
     numbers for each of ``max_rows`` documents and changes. Without labels every text scores 0.1.
     """
     sample = _independent_rows(labelled_sample(docs, labels, "toxic", max_rows))
-    leanings = _vocabulary(sample, max_words)
+    leanings = _vocabulary(sample, identity_terms, max_words)
     vocabulary = leanings["word"].combine_chunks().cast(pa.string())
-    words = map_texts("text", partial(_known_words, vocabulary=vocabulary), "array<int>")
+    known = partial(_known_words, vocabulary=vocabulary, terms=identity_terms)
+    words = map_texts("text", known, "array<int>")
     texts = sample.select("doc_id", "label", words.alias("words")).toArrow().sort_by("doc_id")
     pairs = _pairs(sample, vocabulary, identity_terms, max_rows)
     weights, bias = _fit(texts, pairs, leanings, fairness)
-    return ToxicityModel(vocabulary.filter(weights > 0), weights[weights > 0], bias)
+    return ToxicityModel(vocabulary.filter(weights > 0), weights[weights > 0], bias, identity_terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

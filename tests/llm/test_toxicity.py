@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from airshed.llm import queries
@@ -9,6 +10,7 @@ from airshed.llm.corpus import read_table
 from airshed.llm.toxicity import (
     IDENTITY_TERMS,
     counterfactuals,
+    cues,
     score_toxicity,
     train_toxicity_model,
 )
@@ -57,6 +59,28 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark, mode
     assert min(scores(spark, model, [f"You {insult.upper()}!" for insult in INSULTS])) > 0.8
 
 
+def test_a_stem_counts_if_two_words_of_one_text_share_it_and_neither_names_a_group():
+    texts = ["Dummer, dumme dumme!", "dummes", "", "muslim muslims music", "größe größer"]
+    words, codes, rows = cues(pa.array(texts), IDENTITY_TERMS)
+    assert [sorted(words.take(codes[rows == row]).to_pylist()) for row in range(len(texts))] == [
+        ["dum-", "dumm-", "dumme", "dummer"],
+        ["dummes"],
+        [],
+        ["music", "muslim", "muslims"],
+        ["grö-", "größ-", "größe", "größer"],
+    ]
+
+
+def test_forms_of_an_insult_that_were_never_labelled_are_caught(spark):
+    forms = [f"dimwit{first}{last}" for first in "abcdefghij" for last in "klmnopqr"]
+    abuse = [f"{forms[2 * n]} {prose(n, 30)} {forms[2 * n + 1]}" for n in range(40)]
+    texts = [*abuse, *(prose(n, 30) for n in range(300))]
+    marks = labels(spark, [(n, int(text in abuse)) for n, text in enumerate(texts)])
+    model = train_toxicity_model(documents(spark, texts), marks)
+    harmless, insult = scores(spark, model, ["a dimly lit room", "you dimwitted dimwits"])
+    assert harmless < 0.1 and insult > 0.8
+
+
 def test_near_copies_of_one_abusive_text_do_not_taint_its_other_words(spark):
     report = " ".join(first + last for first in "abcdefghijklmn" for last in "opqrstuvwxyz")
     abuse = [f"{report} dimwit {n}" for n in range(100)]
