@@ -125,14 +125,18 @@ def _sift(found: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(F.broadcast(sieve), passes)
 
 
-def _shared_windows(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Every occurrence (``text_key``, ``start``, ``length``) of a window, with its ``item_id``."""
+def shared_windows(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Every occurrence (``text_key``, ``start``, ``length``) of a window, with its ``item_id``.
+
+    The key is the SHA-256 of a ``text``, which counts once however many rows have it.
+    """
     if not 1 <= window <= BLOCK_WORDS:
         raise ValueError(f"window must be between 1 and {BLOCK_WORDS}")
     windows = materialize(_item_windows(benchmark, window))
     guarantees = sorted(size for (size,) in windows.select("guarantee").distinct().collect())
     guarantees = guarantees or [window]
     wanted = materialize(_item_fingerprints(windows, guarantees))
+    # Copies of a text have equal hits, which no join could spread over tasks, so they are merged.
     hits = materialize(
         _sift(_text_fingerprints(texts, window, guarantees), wanted)
         .withColumn("before", F.least("place", F.lit(window // 2)))
@@ -143,6 +147,7 @@ def _shared_windows(texts: DataFrame, benchmark: DataFrame, window: int) -> Data
             "before",
             f"slice(words, place - before + 1, before + {window}) AS context",
         )
+        .distinct()
     )
     extended = (
         look_up(hits, wanted, ["fingerprint"])
@@ -178,7 +183,7 @@ def find_contamination(
     lasts = "filter(hit, (at, i) -> NOT get(hit, i + 1) <=> at + 1)"
     covered = "flatten(transform(found, w -> sequence(w.start, w.start + w.length - 1)))"
     overlaps = materialize(
-        _shared_windows(texts, benchmark, window)
+        shared_windows(texts, benchmark, window)
         .groupBy("text_key")
         .agg(
             F.expr("collect_set(struct(start, length)) AS found"),
@@ -208,7 +213,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` would find no hit."""
     contaminated = materialize(
-        _shared_windows(texts_of(docs), benchmark, window)
+        shared_windows(texts_of(docs), benchmark, window)
         .selectExpr("text_key", "true AS contaminated")
         .distinct()
     )

@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.llm import queries
-from airshed.llm.decontamination import BLOCK_WORDS, drop_contaminated, find_contamination, winnow
+from airshed.llm.decontamination import (
+    BLOCK_WORDS,
+    drop_contaminated,
+    find_contamination,
+    shared_windows,
+    winnow,
+)
 from airshed.session import small_frame
 from tests.builders import evaluated, rows_of
 from tests.comparison import assert_same_rows
@@ -84,6 +90,13 @@ def test_hits_are_extended_to_whole_spans_also_across_blocks(spark):
     ]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_crowd_of_copies_enters_the_joins_once_and_every_copy_is_reported(spark):
+    docs, items = documents(spark, [PASSAGE] * 3000), benchmark(spark, [(1, PASSAGE)])
+    assert rows_of(shared_windows(docs, items, 10), "start") == [(0,), (1,), (2,)]
+    assert find_contamination(docs, items).where("n_hit = 12").count() == 3000
+
+
 def test_winnowing_keeps_two_hashes_in_seven(spark):
     words = [str(number) for number in range(BLOCK_WORDS)]
     (kept,) = evaluated(spark, F.size(winnow(F.col("words"), 10)), "words array<string>", words)
