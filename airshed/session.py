@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from airshed.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark refuses to change that setting in a running session, so a stand-in is noted under this one.
+_LOCAL_FOLDER_SETTING = "airshed.local.folder"
 
 # No result depends on these; they only save time.
 RECOMMENDED_SETTINGS = {
@@ -58,8 +60,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="airshed-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        folder = spark.conf.get(_LOCAL_FOLDER_SETTING, None) or tempfile.mkdtemp(prefix="airshed-")
+        spark.conf.set(_LOCAL_FOLDER_SETTING, folder)
     return folder.rstrip("/")
 
 
@@ -98,6 +100,13 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
             Folder(spark, folder).remove()
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a step, and remove the copies that it made on the way."""
+    outside = copy_context()
+    with temporary_results(spark):
+        return outside.run(materialize, step())
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -11,7 +11,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from airshed.session import materialize, shared_folder, small_frame, temporary_results, together
+from airshed.session import (
+    materialize,
+    materialize_step,
+    shared_folder,
+    small_frame,
+    temporary_results,
+    together,
+)
 from airshed.sources.inputs import InputError, input_path, read_input
 from airshed.sources.layouts import by_column
 from airshed.sources.tables import LayoutMismatch, NotPublished
@@ -51,6 +58,24 @@ def test_only_the_results_made_in_a_block_are_removed_after_it(spark):
     assert is_there(before) and not any(map(is_there, inside))
 
 
+def test_a_step_leaves_only_its_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("airshed.session.shared_folder", lambda _: str(tmp_path))
+    result = materialize_step(spark, lambda: materialize(materialize(spark.range(2))))
+    assert rows_of(result) == [(0,), (1,)]
+    assert len(list(tmp_path.glob("airshed/*"))) == 1
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it(spark):
+    settings = spark.newSession().conf
+
+    def get(name, default):
+        return default if name == "spark.checkpoint.dir" else settings.get(name, default)
+
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=get, set=settings.set), sparkContext=context)
+    assert "airshed-" in shared_folder(session) == shared_folder(session)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
