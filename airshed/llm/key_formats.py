@@ -17,6 +17,19 @@ PKCS7_DATA = bytes.fromhex("2a864886f70d010701")
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP (RFC 9580): the type of a secret key's packet, and those of the signatures, subkeys,
+# trust marks and user ids that may follow it.
+PGP_SECRET_KEY = 5
+PGP_FOLLOWERS = (2, 5, 7, 12, 13, 14, 17)
+# Per public-key algorithm (RSA, Elgamal, DSA, ECDH, ECDSA, EdDSA): whether its public part begins
+# with a curve, and how many numbers it has.
+PGP_ALGORITHMS = {
+    **dict.fromkeys((1, 2, 3), (False, 2)),
+    16: (False, 3),
+    17: (False, 4),
+    **dict.fromkeys((18, 19, 22), (True, 1)),
+}
+
 # The signature sizes in bytes that each algorithm of RFC 7518 and RFC 8037 allows.
 SIGNATURE_BYTES = {
     **{f"HS{bits}": (bits // 8,) for bits in (256, 384, 512)},
@@ -91,6 +104,51 @@ def _after_strings(data: bytes, at: int, count: int) -> int:
     return at
 
 
+def _packet(data: bytes, at: int = 0) -> tuple[int, bytes, int]:
+    """The type, body and end of the OpenPGP packet at a place, in the current or the old format."""
+    header, first = data[at : at + 2]
+    if header < 0x80:
+        raise ValueError("no packet begins here")
+    if header < 0xC0:
+        kind, start = header >> 2 & 15, at + 1 + (1 << (header & 3))
+        size = int.from_bytes(data[at + 1 : start])
+    else:
+        kind, start, size = header & 63, at + 2, first
+        if first == 255:
+            start, size = at + 6, int.from_bytes(data[at + 2 : at + 6])
+        elif first >= 192:
+            start, size = at + 3, int.from_bytes(data[at + 1 : at + 3]) - (192 << 8) + 192
+    if start + size > len(data):
+        raise ValueError("a packet is longer than what holds it")
+    return kind, data[start : start + size], start + size
+
+
+def _has_secret_part(body: bytes) -> bool:
+    """Whether a key packet of version 4 has a well-formed public part, and more after it."""
+    version, _, _, _, _, algorithm, curve_size = body[:7]
+    if version != 4 or algorithm not in PGP_ALGORITHMS:
+        return False
+    on_curve, numbers = PGP_ALGORITHMS[algorithm]
+    at = 7 + curve_size if on_curve else 6
+    for _ in range(numbers):
+        bits, start = int.from_bytes(body[at : at + 2]), at + 2
+        at = start + (bits + 7) // 8
+        if not bits or int.from_bytes(body[start:at]).bit_length() != bits:
+            return False
+    return at < len(body)
+
+
+def _pgp_key_size(data: bytes) -> int:
+    """The size of a secret key together with the packets that belong to it; 0 if there is none."""
+    kind, body, end = _packet(data)
+    if kind != PGP_SECRET_KEY or not _has_secret_part(body):
+        return 0
+    with suppress(ValueError):
+        while (following := _packet(data, end))[0] in PGP_FOLLOWERS:
+            end = following[2]
+    return end
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and size of the private key with which the bytes begin, if they do."""
     with suppress(ValueError):
@@ -99,6 +157,8 @@ def private_key(data: bytes) -> tuple[str, int] | None:
             at = _after_strings(data, len(OPENSSH_MAGIC), 3)
             keys = int.from_bytes(data[at : at + 4])
             return ("openssh_key", _after_strings(data, at + 4, keys + 1)) if keys else None
+        if len(data) and data[0] >= 0x80:
+            return ("pgp_key", size) if (size := _pgp_key_size(data)) else None
         tag, content, size = _element(data)
         if tag == SEQUENCE and (kind := _der_kind(*_children(content))):
             return kind, size

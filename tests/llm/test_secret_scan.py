@@ -42,6 +42,17 @@ def strings(*values: bytes) -> bytes:
     return b"".join(len(value).to_bytes(4) + value for value in values)
 
 
+def numbers(*values: int) -> bytes:
+    return b"".join(
+        value.bit_length().to_bytes(2) + value.to_bytes((value.bit_length() + 7) // 8)
+        for value in values
+    )
+
+
+def packet(kind: int, body: bytes) -> bytes:
+    return bytes([0x81 | kind << 2]) + len(body).to_bytes(2) + body
+
+
 def wrapped(data: bytes, line_break: str = "\n") -> str:
     return line_break.join(textwrap.wrap(base64.b64encode(data).decode(), 64))
 
@@ -55,6 +66,8 @@ def token(header, signature_bytes: int) -> str:
     return ".".join(map(url_safe, parts))
 
 
+PGP_PUBLIC = b"\4time\1" + numbers(P * Q, 65537)
+PGP_SECRET = PGP_PUBLIC + b"\0" + numbers(5, P, Q, 7) + b"ck"
 KEYS = {
     "rsa_key": der(0x30, integers(0, P * Q, 65537, 5, P, Q, 7, 11, 13)),
     "dsa_key": der(0x30, integers(0, 2 * P + 1, P, 2, 3, 5)),
@@ -65,6 +78,7 @@ KEYS = {
     "openssh_key": b"".join(
         [b"openssh-key-v1\0", strings(b"none", b"none", b""), b"\0\0\0\1", strings(b"pub", NOISE)]
     ),
+    "pgp_key": packet(5, PGP_SECRET),
 }
 LOOK_ALIKES = {
     "noise": NOISE,
@@ -72,6 +86,9 @@ LOOK_ALIKES = {
     "certificate": der(0x30, der(0x30, integers(P)), algorithm("2b6570"), der(3, NOISE)),
     "factors that do not fit": der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 7, 11, 13)),
     "bad inner length": der(0x30, integers(0), algorithm("2b6570"), der(4, b"\4\x21", NOISE[:32])),
+    "public packet": packet(6, PGP_PUBLIC),
+    "packet without a secret part": packet(5, PGP_PUBLIC),
+    "wrong bit count": packet(5, b"\4time\1\0\x09\xff\xff" + NOISE),
     **{f"cut {kind}": key[:-5] for kind, key in KEYS.items()},
 }
 # How a key may stand in a text: what comes before it, its encoding, and what comes after.
@@ -126,6 +143,19 @@ def test_keys_that_follow_each_other_are_all_found():
     assert [span.kind for span in scan_text(text)] == list(KEYS)
 
 
+def test_a_key_ring_is_covered_up_to_its_last_subkey_with_any_form_of_length():
+    curved = b"\4time\x16\5curve" + numbers(2**262) + b"\0" + numbers(2**255) + b"ck"
+    ring = b"".join(
+        [
+            bytes([0xC5, len(curved)]) + curved,
+            b"\xb4\6nobody",
+            b"\xc2\xc1\x98" + NOISE,
+            b"\xc7\xff" + len(PGP_SECRET).to_bytes(4) + PGP_SECRET,
+        ]
+    )
+    assert private_key(ring + b"and more") == ("pgp_key", len(ring))
+
+
 def test_a_token_needs_a_known_algorithm_and_a_signature_of_its_size():
     for valid in (token({"alg": "HS256"}, 32), token({"typ": "JWT", "alg": "RS256"}, 256)):
         assert scan_text(f"Bearer {valid}.") == [("signed_token", 7, 7 + len(valid))]
