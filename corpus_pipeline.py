@@ -2,29 +2,38 @@
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given, whatever their names. No rows give no rows.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER SEQUENCES_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.llm.corpus import read_table
 from airshed.llm.decontamination import drop_contaminated
-from airshed.llm.packing import pack
+from airshed.llm.packing import assemble, pack
 from airshed.llm.quality import drop_low_quality, train_quality_model
 from airshed.llm.queries import QUALITY_FOLD, sequence_pieces
 from airshed.llm.secret_scan import mask_secrets
 from airshed.llm.simhash import drop_near_duplicates
-from airshed.session import materialize
+from airshed.session import build_session, materialize_step, temporary_results
+from airshed.sources.files import Folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one.
 
-    The classifier learns from the labels of these documents; if they have none, all stay.
+    The classifier learns from the folder's labelled documents, so ``docs`` need no labels of their
+    own. If the folder has no labels, all stay.
     """
     labels = read_table(spark, sf_dir, "labels").where(~QUALITY_FOLD.held_out)
-    return drop_low_quality(docs, train_quality_model(docs, labels))
+    model = train_quality_model(read_table(spark, sf_dir, "documents"), labels)
+    return drop_low_quality(docs, model)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +69,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    What a stage stored on its way is removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus folder as Parquet, and leave nothing else behind."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("sequences", help="a new folder for the sequences")
+    folders = parser.parse_args(arguments)
+    spark = build_session()
+    if Folder(spark, folders.sequences).has(""):
+        parser.error(f"{folders.sequences} exists already")
+    with temporary_results(spark):
+        assemble(run(spark, folders.corpus)).write.parquet(folders.sequences)
+
+
+if __name__ == "__main__":
+    main()

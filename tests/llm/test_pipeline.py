@@ -26,11 +26,19 @@ PLANTED = [
 
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("corpus")
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), labelled="doc_id < 230")
+
+
+@pytest.fixture(scope="module")
+def unlabelled_dir(spark, tmp_path_factory) -> str:
+    return write_corpus(spark, tmp_path_factory.mktemp("unlabelled"), labelled="false")
+
+
+def write_corpus(spark, folder, labelled: str) -> str:
     docs = documents(spark, [*CLEAN, *JUNK, *PLANTED])
     tables = {
         "documents": docs.selectExpr("*", "'xx' lang", "'web' source", "0L + len(text) n_chars"),
-        "labels": docs.where("doc_id < 230").selectExpr("doc_id", "INT(doc_id < 200) AS quality"),
+        "labels": docs.where(labelled).selectExpr("doc_id", "INT(doc_id < 200) AS quality"),
         "benchmark": small_frame(spark, [(1, QUESTION)], "item_id long, text string"),
     }
     for name, rows in tables.items():
@@ -55,13 +63,31 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     assert all(text in trained_on for _, text in CLEAN) and "swordfish" not in trained_on
 
 
+def test_a_new_batch_is_judged_by_its_texts_even_if_it_reuses_labelled_ids(spark, corpus_dir):
+    batch = documents(spark, [(101, JUNK[5][1]), (201, CLEAN[5][1]), (999, JUNK[6][1])])
+    assert rows_of(corpus_pipeline.keep_good(spark, batch, corpus_dir), "doc_id") == [(201,)]
+
+
+def test_the_command_leaves_only_the_sequences_and_overwrites_nothing(
+    spark, corpus_dir, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("airshed.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    arguments = [corpus_dir, str(tmp_path / "sequences")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    packed = spark.read.parquet(arguments[1]).selectExpr("explode(doc_ids)")
+    assert rows_of(packed) == [(n,) for n, _ in [*CLEAN, PLANTED[-1]]]
+    assert not list(tmp_path.glob("shared/airshed/*"))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
+def test_each_stage_takes_odd_rows_and_no_rows(spark, unlabelled_dir, name, stage):
     docs = odd_documents(spark)
-    kept = stage(spark, docs, corpus_dir)
+    kept = stage(spark, docs, unlabelled_dir)
     if name == "best_fit_packing":
         assert kept.where("piece = 0").count() == docs.count()
     else:
         assert kept.dtypes == docs.dtypes
         assert kept.count() == (8 if name == "simhash_near_dedup" else docs.count())
-    assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
+    assert stage(spark, docs.limit(0), unlabelled_dir).isEmpty()
