@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airshed.llm import queries
+from airshed.llm.batches import BATCH_BYTES_SETTING, BLOCK_BYTES
 from airshed.llm.key_formats import private_key
 from airshed.llm.secret_scan import PLAIN_KINDS, find_secrets, mask_secrets, mask_text, scan_text
 from tests.builders import rows_of
@@ -206,6 +207,17 @@ def test_masking_changes_only_the_secrets(spark):
     )
 
 
+def test_every_block_of_a_large_batch_is_scanned_and_masked(spark, setting, monkeypatch):
+    setting(BATCH_BYTES_SETTING, "64MB")
+    monkeypatch.setattr("airshed.operators.balance.SMALL_INPUT_BYTES", 0)
+    rows = [(0, "so on " * (BLOCK_BYTES // 5))]
+    rows += [(n, f"é{' ' * n}token={'ab' * 12} AKIA{'Z' * 16}") for n in range(1, 9)]
+    docs = documents(spark, rows).coalesce(1)
+    assert rows_of(find_secrets(docs)) == [(n, plain_by_hand(text)) for n, text in rows]
+    masked = rows_of(mask_secrets(docs), "doc_id", "text")
+    assert masked == [(n, mask_text(text)) for n, text in rows]
+
+
 def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
