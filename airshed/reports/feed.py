@@ -43,8 +43,11 @@ def _kept_hours(wide: DataFrame) -> DataFrame:
 
 def audit_cells(wide: DataFrame) -> DataFrame:
     """Every hourly cell as delivered and as parsed, with its ``fate``: kept, or why it was not."""
+    # Spark takes this side for small because it is narrow, but it has a row per wide row. The
+    # hint rules out a broadcast, and spares the wide rows a sort.
+    kept = _kept_hours(wide).hint("shuffle_hash")
     cells = (
-        readings.with_day_key(wide.join(_kept_hours(wide), "row_id", "left"))
+        readings.with_day_key(wide.join(kept, "row_id", "left"))
         .withColumns({"texts": F.expr(readings.RAW_VALUES), "flags": F.expr(readings.RAW_FLAGS)})
         .selectExpr("*", "posexplode_outer(texts) AS (hour, value_raw)")
         .withColumn("flag_raw", F.expr("flags[hour]"))
