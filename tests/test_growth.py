@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from airshed.jobs.workspace import Workspace
 from airshed.reports.feed import audit_cells
-from airshed.session import materialize
+from airshed.session import OPEN_FILES_SETTING, materialize
+from airshed.sources.layouts import by_month_start
 from tests.builders import rows_of, wide_frame, wide_row
+from tests.effort import effort
 
 
 def test_the_audit_broadcasts_nothing_that_grows_with_the_feed(spark, capsys):
@@ -14,3 +17,13 @@ def test_the_audit_broadcasts_nothing_that_grows_with_the_feed(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
     fates = rows_of(cells.where("value IS NOT NULL"), "value", "fate")
     assert fates == [(1, "kept"), (2, "duplicate"), (3, "kept")]
+
+
+def test_a_session_with_default_settings_writes_months_without_a_sort(spark, out):
+    session = spark.newSession()
+    session.conf.unset(OPEN_FILES_SETTING)
+    rows = session.range(9000).selectExpr("date_add(DATE '2024-01-01', INT(id % 700)) AS date")
+    with effort(session) as most:
+        stored = Workspace(session, out.path).write("t", rows, by_month_start())
+    assert most.memory == 0
+    assert stored.count() == 9000 and len(out.table("t").version().parts) == 23
