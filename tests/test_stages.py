@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from dataclasses import replace
 from datetime import date, timedelta
@@ -187,6 +188,20 @@ def test_eighteen_hours_make_a_day_and_seventeen_do_not(spark, out, codes):
     assert counts(out, "school_exposure_daily").items() >= reported.items()
 
 
+def test_a_large_export_of_daily_exposure_is_compressed(spark, out, codes, monkeypatch):
+    monkeypatch.setattr("airshed.sources.tables.MAX_PLAIN_CSV_ROWS", 1)
+    daily = readings.supported_daily_means(long_table(spark, wide_row(values=4)), codes)
+    links = small_frame(spark, [("01", "1"), ("02", "1")], "school_id string, station_id string")
+    published = stages.publish_daily_exposure(out, daily, links)
+    files = Path(out.path, "exports/school_exposure_daily").glob("part-*")
+    assert {line for file in files for line in gzip.decompress(file.read_bytes()).split()} == {
+        b"school_id,pollutant_name,date,value_agg,valid_hours,coverage_pct,station_count,method",
+        b"01,no2,2025-01-06,4.0,24,100.0,1,A",
+        b"02,no2,2025-01-06,4.0,24,100.0,1,A",
+    }
+    assert rows_of(out.read("exports/school_exposure_daily")) == rows_of(published)
+
+
 def test_a_school_at_two_stations_gets_one_pooled_row_and_stops_a_strict_run(
     spark, out, codes, bounds
 ):
