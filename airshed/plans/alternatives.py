@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,15 +49,25 @@ def _ranked_choices(links: DataFrame) -> DataFrame:
     return links.groupBy("school_id", *POINT, "own_station_id", "pollutant_name").agg(*ranked)
 
 
-def _first_usable_backup(stranded: DataFrame, offered: DataFrame) -> DataFrame:
-    """Set ``station_id`` to the nearest backup that has the row's day; null if none has."""
+def _from_backups(
+    lacking: DataFrame, choices: DataFrame, values: DataFrame
+) -> tuple[list[DataFrame], DataFrame]:
+    """The school days that each backup in turn fills with its values, and those that none does.
+
+    Schools that agree on their stations so far lack the same days. So a backup is tried once for
+    all of them, and only for the days that the stations before it left open.
+    """
+    tried, filled = list(INSTRUMENT), []
     for backup in _BACKUPS:
-        usable = offered.selectExpr(
-            f"station_id {backup}", *_POLLUTANT_DAY, f"station_id {backup}_ok"
-        )
-        stranded = look_up(stranded, usable, [backup, *_POLLUTANT_DAY], "left", costly=True)
-    first = F.coalesce(*(f"{backup}_ok" for backup in _BACKUPS)).alias("station_id")
-    return stranded.select("school_id", *POINT, "own_station_id", *_POLLUTANT_DAY, first)
+        asked = fan_out(lacking, materialize(choices.select(*tried, backup).distinct()), tried)
+        usable = values.withColumnRenamed("station_id", backup).withColumn("_found", F.lit(True))
+        found = materialize(look_up(asked, usable, [backup, *_POLLUTANT_DAY], "left", costly=True))
+        tried = [*tried, backup]
+        served = fan_out(found.where("_found"), choices, tried)
+        filled.append(served.withColumn("station_id", F.col(backup)))
+        lacking = found.where("_found IS NULL").select(*tried, "date")
+    unserved = fan_out(lacking, choices, tried)
+    return filled, unserved.select("school_id", *POINT, "own_station_id", *_POLLUTANT_DAY)
 
 
 def with_stand_ins(
@@ -83,17 +93,16 @@ def with_stand_ins(
     calendar = offered.select(*_POLLUTANT_DAY).distinct()
     due = fan_out(calendar, choices.select(*INSTRUMENT).distinct(), ["pollutant_name"])
     lacking = materialize(due.join(offered, STATION_DAY_KEY, "left_anti"))
-    stranded = materialize(_first_usable_backup(fan_out(lacking, choices, INSTRUMENT), offered))
-    unserved = spread(stranded.where("station_id IS NULL").drop("station_id"))
+    filled, unserved = _from_backups(lacking, choices, values)
+    unserved = spread(materialize(unserved))
     searched = nearest(unserved, offered, "school_id", "station_id", by=_POLLUTANT_DAY)
-    stand_ins = stranded.where("station_id IS NOT NULL").union(searched.select(stranded.columns))
     columns = [
         *("school_id", *_POLLUTANT_DAY, "station_id", "value_agg", "valid_hours"),
         "station_id <> own_station_id AS is_fallback",
     ]
-    usual = fan_out(values, choices, INSTRUMENT).selectExpr(*columns)
-    others = look_up(stand_ins, values, STATION_DAY_KEY, costly=True)
-    return usual.union(others.selectExpr(*columns))
+    usual = fan_out(values, choices, INSTRUMENT)
+    remote = look_up(searched, values, STATION_DAY_KEY, costly=True)
+    return reduce(DataFrame.union, (days.selectExpr(*columns) for days in (usual, *filled, remote)))
 
 
 def _bundle_days(daily: DataFrame, bundles: DataFrame) -> DataFrame:

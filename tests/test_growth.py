@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from airshed.jobs.workspace import Workspace
+from airshed.plans import alternatives
 from airshed.reports.feed import audit_cells
 from airshed.session import OPEN_FILES_SETTING, materialize
 from airshed.sources.layouts import by_month_start
@@ -10,6 +11,26 @@ from tests.builders import rows_of, wide_frame, wide_row
 from tests.effort import effort
 
 
+def row_of_sites(spark, count: int):
+    """Stations 100 metres apart, eastwards from station 0."""
+    return spark.range(count).selectExpr("STRING(id) station_id", "id * 100D x_m", "0D y_m")
+
+
+def crowd_of_schools(spark, count: int):
+    """Schools just west of station 0."""
+    return spark.range(count).selectExpr(
+        "STRING(id) school_id", "-id / 100 x_m", "0D y_m", "'0' station_id"
+    )
+
+
+def station_days(sites, count: int):
+    """Whole days of no2, numbered by ``day``, whose value is the number of their station."""
+    return sites.selectExpr("station_id", f"explode(sequence(0, {count - 1})) AS day").selectExpr(
+        *("*", "'no2' pollutant_name", "date_add(DATE '2024-12-20', day) date"),
+        *("DOUBLE(station_id) value_agg", "DOUBLE(station_id) value_mean", "24L valid_hours"),
+    )
+
+
 def test_the_audit_broadcasts_nothing_that_grows_with_the_feed(spark, capsys):
     wide = wide_frame(spark, wide_row(values=[1]), wide_row(values=[2, 3]))
     cells = audit_cells(materialize(wide))
@@ -27,3 +48,17 @@ def test_a_session_with_default_settings_writes_months_without_a_sort(spark, out
         stored = Workspace(session, out.path).write("t", rows, by_month_start())
     assert most.memory == 0
     assert stored.count() == 9000 and len(out.table("t").version().parts) == 23
+
+
+def test_a_backup_is_tried_once_for_all_schools_that_share_it(spark):
+    sites = row_of_sites(spark, 6)
+    first_usable = "IF(day = 49, 5, day % 4)"
+    days = materialize(station_days(sites, 50).where(f"INT(station_id) >= {first_usable}"))
+    with effort(spark) as most:
+        filled = alternatives.with_stand_ins(days, crowd_of_schools(spark, 100), sites)
+    assert most.written_rows <= 6 * 50
+    assert rows_of(filled.groupBy("station_id", "value_agg", "is_fallback").count()) == [
+        ("0", 0, False, 1300),
+        *((str(n), n, True, 1200) for n in (1, 2, 3)),
+        ("5", 5, True, 100),
+    ]
