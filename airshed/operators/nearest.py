@@ -38,18 +38,22 @@ def _promising_blocks(
 ) -> DataFrame:
     """A search per point and smallest block no farther off than ``k`` sites known to exist."""
     known = "array_min(transform(_entries, b -> hypot(b._x - x_m, b._y - y_m) + b._r))"
+    in_reach = f"(_edge > _limit + {slack_m + _ROUNDING_M!r}D) IS NOT TRUE"
     searches = start_search(points).withColumn("_limit", F.lit(math.inf))
     for level, span in enumerate(blocks.spans):
-        limit = F.expr(f"least(_limit, {known})")
-        if level:
-            # The searches of a point share the tightest limit that any of them has found.
-            limit = F.min(limit).over(Window.partitionBy(*keys))
         searches = (
             blocks.list_blocks(searches, level, *_circle_around(k, span))
-            .withColumn("_limit", limit)
+            .withColumn("_limit", F.expr(f"least(_limit, {known})"))
             .selectExpr(*points.columns, "_limit", "inline_outer(_entries)")
-            .where(f"({NEAR_EDGE} > _limit + {slack_m + _ROUNDING_M!r}D) IS NOT TRUE")
+            .selectExpr(*points.columns, "_limit", "_block", f"{NEAR_EDGE} AS _edge")
+            .where(in_reach)
         )
+        if level:
+            # The searches of a point share the tightest limit that any of them has found. They
+            # meet only now, so that no list of entries is shuffled along with them.
+            tightest = F.min("_limit").over(Window.partitionBy(*keys))
+            searches = searches.withColumn("_limit", tightest).where(in_reach)
+        searches = searches.drop("_edge")
     return searches.select(*points.columns, "_block")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from airshed.jobs.workspace import Workspace
+from airshed.operators.nearest import nearest
 from airshed.plans import alternatives
 from airshed.reports.feed import audit_cells
 from airshed.session import OPEN_FILES_SETTING, materialize
@@ -62,3 +63,14 @@ def test_a_backup_is_tried_once_for_all_schools_that_share_it(spark):
         *((str(n), n, True, 1200) for n in (1, 2, 3)),
         ("5", 5, True, 100),
     ]
+
+
+def test_a_search_does_not_shuffle_the_lists_of_its_blocks(spark):
+    def scattered(count: int, name: str):
+        axes = (f"pmod(xxhash64(id, '{name}{axis}'), 1e9) / 1e5 AS {axis}_m" for axis in "xy")
+        return materialize(spark.range(count).selectExpr(f"id AS {name}", *axes))
+
+    points, sites = scattered(4000, "point"), scattered(20_000, "site")
+    with effort(spark) as most:
+        assert nearest(points, sites, "point", "site").where("site IS NOT NULL").count() == 4000
+    assert most.shuffled_bytes < 4000 * 600
