@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from airshed.jobs import revisions
 from airshed.jobs.workspace import Workspace
 from airshed.operators.nearest import nearest
 from airshed.plans import alternatives
 from airshed.reports.feed import audit_cells
 from airshed.session import OPEN_FILES_SETTING, materialize
-from airshed.sources.layouts import by_month_start
+from airshed.sources.layouts import by_bucket, by_month_start
 from tests.builders import rows_of, wide_frame, wide_row
 from tests.effort import effort
 
@@ -74,3 +75,23 @@ def test_a_search_does_not_shuffle_the_lists_of_its_blocks(spark):
     with effort(spark) as most:
         assert nearest(points, sites, "point", "site").where("site IS NOT NULL").count() == 4000
     assert most.shuffled_bytes < 4000 * 600
+
+
+def test_school_days_are_stored_and_replaced_without_a_shuffle_of_them_all(
+    spark, out, no_broadcast, monkeypatch
+):
+    days, schools = station_days(row_of_sites(spark, 1), 3), crowd_of_schools(spark, 2500)
+    with effort(spark) as most:
+        revisions.store_clean_exposure(out, days, schools)
+    assert most.shuffled_rows <= 2500
+    monkeypatch.setattr("airshed.sources.tables.MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr("airshed.sources.layouts.MAX_COMPACTED_BYTES", 0)
+    table = out.table(revisions.CLEAN_EXPOSURE)
+    old = materialize(table.read().where("day < 2 AND school_id IN ('7', '8')"))
+    new = old.where("school_id = '7'").replace(0.0, 9.0, "value_agg")
+    keys = old.select("school_id", "station_id", "date")
+    with effort(spark) as most:
+        changed = table.replace_keys(keys, new, by_bucket("date", 1))
+    assert most.shuffled_rows < 10
+    assert changed == ["2024-12-20_0", "2024-12-21_0"] and table.version().number == 2
+    assert rows_of(table.read().groupBy("value_agg").count()) == [(0, 7496), (9, 2)]
