@@ -99,13 +99,15 @@ class ReadingStore:
     def load_in_turn(self, wide: DataFrame, codes: DataFrame) -> None:
         """Load one ``source_file`` at a time, in name order, so that each has its own versions.
 
-        The rows are parsed once and stored in that order, so that a load reads only its own.
+        The rows are parsed once and stored by file, so that a load reads only its own.
         """
         with temporary_results(self.out.spark):
-            days = materialize(delivered_days(wide.orderBy("source_file", "row_id")))
+            parsed = delivered_days(spread(wide, ["row_id"]))
+            days = materialize(parsed.withColumn("digest", F.xxhash64("source_file")), by="digest")
             names = days.select("source_file").distinct().orderBy("source_file")
             for (name,) in names.toLocalIterator():
-                self._load(days.where(F.col("source_file").eqNullSafe(name)), codes)
+                folder = days.where(F.col("digest") == F.xxhash64(F.lit(name)))
+                self._load(folder.where(F.col("source_file").eqNullSafe(name)), codes)
             if not self.out.table(LOADED_FILES).exists():
                 # A first load of no files still starts the tables, empty.
                 self._load(days, codes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from airshed.jobs import revisions
+from airshed.jobs.incremental import LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
 from airshed.operators.nearest import nearest
 from airshed.plans import alternatives
@@ -95,3 +96,19 @@ def test_school_days_are_stored_and_replaced_without_a_shuffle_of_them_all(
     assert most.shuffled_rows < 10
     assert changed == ["2024-12-20_0", "2024-12-21_0"] and table.version().number == 2
     assert rows_of(table.read().groupBy("value_agg").count()) == [(0, 7496), (9, 2)]
+
+
+def test_files_are_set_apart_for_loading_without_a_shuffle_of_their_rows(
+    spark, out, codes, monkeypatch
+):
+    names, loads = [None, "", "a/1.csv", "b.csv"], []
+    wide = wide_frame(spark, *(wide_row(source_file=name) for name in names * 50)).coalesce(1)
+    monkeypatch.setattr("airshed.operators.balance.SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(
+        ReadingStore, "_load", lambda _store, days, _: loads.append(rows_of(days, "source_file"))
+    )
+    out.write(LOADED_FILES, wide.select("source_file").limit(0))
+    with effort(spark) as most:
+        ReadingStore(out).load_in_turn(wide, codes)
+    assert most.shuffled_rows < 50
+    assert loads == [[(name,)] * 50 for name in names]
