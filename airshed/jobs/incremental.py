@@ -46,9 +46,9 @@ class ReadingStore:
         with temporary_results(self.out.spark):
             days = materialize(_merge_days(days))
             if table.exists():
-                return table.merge(days, self.layout(), _merge_days)
+                return table.merge_keys(days, DAY_KEY, self.layout(), _merge_days)
             layout = by_bucket("date", self.buckets or buckets_for(days))
-            return table.merge(days, layout, _merge_days)
+            return table.merge_keys(days, DAY_KEY, layout, _merge_days)
 
     def days(self, parts: Collection[str] | None = None) -> DataFrame:
         """The stored day rows, or only those of some parts."""

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.session import write_parts_unsorted
+from airshed.session import materialize, write_parts_unsorted
 from airshed.sources.files import Folder
 from airshed.sources.layouts import PART, Layout
 
@@ -289,6 +289,31 @@ class Table:
             self.write_parts(rows, layout, changed)
         return sorted(changed)
 
+    def merge_keys(
+        self, changes: DataFrame, key: list[str], layout: Layout, combine: Combine
+    ) -> list[str]:
+        """Like ``merge``, for a table and changes that each have one row per non-null ``key``.
+
+        The keys on both sides are found first, and only their rows are combined and compared.
+        A row's part must follow from its key.
+        """
+        existing, touched = self.parts(layout.name).keys(), layout.parts_of(changes)
+        rows, changed = changes, touched - existing
+        if contested := touched & existing:
+            stored, rivals = self.read(parts=contested), layout.select(changes, contested)
+            shared = materialize(rivals.select(key).join(stored.select(key).hint("merge"), key))
+            # Keys take so little room on disk that Spark would broadcast millions of them.
+            shared = shared.hint("broadcast" if shared.count() <= MAX_BROADCAST_KEYS else "merge")
+            old, new = (side.join(shared, key, "left_semi") for side in (stored, rivals))
+            merged = materialize(combine(new.unionByName(old)))
+            added = rivals.join(shared, key, "left_anti")
+            changed |= layout.parts_of(_differing(old, merged).select(key).union(added.select(key)))
+            both = layout.select(changes, changed).unionByName(self.read(parts=changed))
+            rows = both.join(shared, key, "left_anti").unionByName(layout.select(merged, changed))
+        if changed or not self.exists():
+            self.write_parts(rows, layout, changed)
+        return sorted(changed)
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, layout: Layout) -> list[str]:
         """In one version, delete the rows that match a row of ``keys`` and insert ``rows``.
 

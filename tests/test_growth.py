@@ -112,3 +112,16 @@ def test_files_are_set_apart_for_loading_without_a_shuffle_of_their_rows(
         ReadingStore(out).load_in_turn(wide, codes)
     assert most.shuffled_rows < 50
     assert loads == [[(name,)] * 50 for name in names]
+
+
+def test_a_late_row_sends_the_rest_of_its_part_through_one_shuffle(spark, out):
+    days = spark.range(3000).selectExpr(
+        *("STRING(id) station_id", "'8' pollutant_code", "DATE '2025-01-06' date", "9L row_id"),
+        "transform(sequence(0, 23), hour -> abs(xxhash64(id, hour)) / 1e17) AS hourly",
+    )
+    store = ReadingStore(out, buckets=1)
+    store.merge(days)
+    with effort(spark) as spent:
+        assert store.merge(days.where("station_id = '5'").replace(9, 1, "row_id"))
+    assert spent.all_shuffled_bytes < 2 * spent.shuffled_bytes
+    assert rows_of(store.readings().groupBy("row_id").count()) == [(1, 24), (9, 2999 * 24)]
