@@ -46,14 +46,21 @@ FAR_CORNER = length("greatest(x_m - _west, _east - x_m)", "greatest(y_m - _south
 
 def _curve_position() -> Column:
     """A point's place on the Z-order curve: reading bits in base 4 spaces them out by zeros."""
-    steps = (f"floor({axis} * {_CURVE_STEPS_PER_M}) + {_CURVE_STEPS // 2}" for axis in POINT)
+    steps = (f"{axis} * {_CURVE_STEPS_PER_M} + {_CURVE_STEPS // 2}" for axis in POINT)
     east, north = (
-        f"BIGINT(conv(bin(least(greatest({step}, 0), {_CURVE_STEPS - 1})), 4, 10))"
+        f"BIGINT(conv(bin(floor(least(greatest({step}, 0), {_CURVE_STEPS - 1}))), 4, 10))"
         for step in steps
     )
     return F.expr(f"2 * {east} + {north}")
 
 
+def curve_runs(points: DataFrame, point_id: str, size: int) -> DataFrame:
+    """Each point's id and ``_run``, which it shares with ``size`` neighbours along the curve."""
+    on_curve = points.select(point_id, _curve_position().alias("_curve"), F.lit(1).alias("_one"))
+    ranked = with_running_total(on_curve, "_one", ["_curve", point_id])
+    return ranked.selectExpr(point_id, f"before DIV {size} AS _run")
+
+
 def start_search(points: DataFrame) -> DataFrame:
     """The points, each about to look into the top block."""
     return points.withColumn("_block", F.expr(_TOP_BLOCK))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.balance import fan_out, look_up, spread
+from airshed.operators.blending import weighted_sums
 from airshed.operators.blocks import POINT
 from airshed.operators.nearest import nearest, nearest_others
 from airshed.operators.proximity import within_radius
@@ -127,34 +128,22 @@ def pooled_within_radius(
 ) -> DataFrame:
     """Each school's days pooled over all stations in range, weighted by their valid hours.
 
-    Schools with the same stations in range form a catchment, named by a 128-bit digest of these,
-    and days are pooled once per catchment.
+    Days are added up per bundle of stations first, and then over the bundles of each school.
     """
-    catchment = ["digest_1", "digest_2"]
-    digests = [F.expr(f"bit_xor(xxhash64('{name}', bundle)) AS {name}") for name in catchment]
     in_range, bundles = within_radius(schools, sites, "station_id", radius_m)
-    in_range = materialize(in_range.select("school_id", "bundle"))
-    needed = bundles.join(in_range.select("bundle").distinct(), "bundle")
-    bundle_days, members = together(
-        daily.sparkSession,
-        lambda: materialize(_bundle_days(daily, needed)),
-        lambda: materialize(in_range.groupBy("school_id").agg(*digests)),
-    )
-    examples = members.groupBy(*catchment).agg(F.expr("min(school_id) AS school_id"))
-    sources = materialize(examples.join(in_range, "school_id").drop("school_id"))
-    figures = {
-        "value_agg": "sum(total) / sum(hours)",
-        "valid_hours": "sum(hours)",
-        "coverage_pct": f"sum(hours) / ({HOURS_PER_DAY} * sum(stations)) * 100",
-        "station_count": "sum(stations)",
-    }
-    pooled = (
-        fan_out(bundle_days, sources, ["bundle"])
-        .groupBy(*catchment, *_POLLUTANT_DAY)
-        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
-        .where(F.col("coverage_pct") >= min_coverage_pct)
+    links = materialize(in_range.selectExpr("school_id", "bundle", "1D AS weight"))
+    needed = bundles.join(links.select("bundle").distinct(), "bundle")
+    days = materialize(_bundle_days(daily, needed))
+    measures = ["total", "hours", "stations"]
+    pooled = weighted_sums(schools, links, days, "school_id", "bundle", measures).selectExpr(
+        "school_id",
+        *_POLLUTANT_DAY,
+        "total / hours AS value_agg",
+        "BIGINT(hours) AS valid_hours",
+        f"hours / ({HOURS_PER_DAY} * stations) * 100 AS coverage_pct",
+        "BIGINT(stations) AS station_count",
     )
-    return fan_out(pooled, members, catchment).select("school_id", *_POLLUTANT_DAY, *figures)
+    return pooled.where(F.col("coverage_pct") >= min_coverage_pct)
 
 
 def blended_by_distance(

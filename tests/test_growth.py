@@ -125,3 +125,16 @@ def test_a_late_row_sends_the_rest_of_its_part_through_one_shuffle(spark, out):
         assert store.merge(days.where("station_id = '5'").replace(9, 1, "row_id"))
     assert spent.all_shuffled_bytes < 2 * spent.shuffled_bytes
     assert rows_of(store.readings().groupBy("row_id").count()) == [(1, 24), (9, 2999 * 24)]
+
+
+def test_pooling_shuffles_the_days_of_stations_and_not_those_of_schools(spark, monkeypatch):
+    monkeypatch.setattr("airshed.operators.blending.POINTS_PER_RUN", 20)
+    sites = row_of_sites(spark, 40)
+    schools, days = sites.withColumnRenamed("station_id", "school_id"), station_days(sites, 30)
+    with effort(spark) as most:
+        pooled = alternatives.pooled_within_radius(materialize(days), schools, sites)
+        found = rows_of(pooled, "school_id", "value_agg", "valid_hours", "station_count")
+    assert most.shuffled_rows < 2 * 40 * 30
+    in_range = {str(n): range(max(n - 5, 0), min(n + 6, 40)) for n in range(40)}
+    means = [(n, sum(near) / len(near), 24 * len(near), len(near)) for n, near in in_range.items()]
+    assert found == sorted(means * 30)
