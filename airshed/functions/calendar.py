@@ -99,3 +99,12 @@ def local_time_text(epoch_s: str) -> Column:
         F.when(offset < 0, "-").otherwise("+"),
         F.concat_ws(":", hours, minutes, F.when(size % 60 > 0, seconds)),
     )
+
+
+def epoch_of_text(text: str) -> Column:
+    """The inverse of ``local_time_text``. A cast would look the offset up as a zone in each row."""
+    fields = [f"INT(substr({text}, {at}, 2))" for at in range(12, 28, 3)]
+    fields[-1] = f"IF(octet_length({text}) > 25, {fields[-1]}, 0)"
+    clock, offset = ("{} * 3600 + {} * 60 + {}".format(*hms) for hms in (fields[:3], fields[3:]))
+    sign = f"IF(substr({text}, 20, 1) = '-', -1, 1)"
+    return F.expr(f"unix_date(DATE({text})) * 86400L + {clock} - {sign} * ({offset})")

@@ -5,14 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.calendar import local_time_text
+from airshed.functions.calendar import epoch_of_text, local_epoch, local_time_text
 from airshed.jobs.workspace import Workspace
-from airshed.operators.hourly import is_packed
+from airshed.operators.columns import compute_once
+from airshed.operators.hourly import LAST_HOUR, is_packed, value_count
 from airshed.plans.places import decode_layer, encode_layer, tag_crs
 from airshed.plans.readings import DAY_KEY, SERIES_KEY, long_readings
 from airshed.rules import GEOGRAPHIC_CRS
-from airshed.session import together
+from airshed.session import materialize, together
 from airshed.sources.inputs import SCHEMAS, require_columns, write_input
+from airshed.sources.tables import csv_compression
+
+
+def _with_day_text(days: DataFrame) -> DataFrame:
+    """Add the text ``_before`` and ``_after`` the hour in a day's local times.
+
+    On a day on which the clocks change, the hours have no such text in common: ``_after`` is null.
+    """
+    ends = {"_first": local_epoch("date", 0), "_last": local_epoch("date", LAST_HOUR)}
+    texts = compute_once(compute_once(days, ends), {end: local_time_text(end) for end in ends})
+    after = "':00:00' || substr(_first, 20)"
+    steady = f"_first = date || ' 00' || {after} AND _last = date || ' {LAST_HOUR}' || {after}"
+    shared = {"_before": "date || ' '", "_after": f"IF({steady}, {after}, NULL)"}
+    return compute_once(texts, {name: F.expr(text) for name, text in shared.items()})
 
 
 def export_readings(out: Workspace, readings: DataFrame) -> DataFrame:
@@ -20,14 +35,20 @@ def export_readings(out: Workspace, readings: DataFrame) -> DataFrame:
 
     Returns the files as read back, with the instant that each ``datetime`` denotes.
     """
+    local_time = local_time_text("epoch_s")
     if is_packed(readings):
-        ordered = long_readings(readings.sortWithinPartitions(*DAY_KEY), "pollutant_name")
+        days = materialize(readings)
+        count = days.agg(F.sum(value_count())).first()[0] or 0
+        days = _with_day_text(days.sortWithinPartitions(*DAY_KEY))
+        ordered = long_readings(days, "pollutant_name", "_before", "_after")
+        from_day = F.expr("_before || lpad(hour, 2, '0') || _after")
+        local_time = F.coalesce(from_day, local_time)
     else:
-        ordered = readings.sortWithinPartitions(*DAY_KEY, "hour")
-    local_time = local_time_text("epoch_s").alias("datetime")
+        count, ordered = readings.count(), readings.sortWithinPartitions(*DAY_KEY, "hour")
+    local_time = local_time.alias("datetime")
     rows = ordered.select(*SERIES_KEY, "pollutant_name", local_time, "value", "validity")
-    stored = out.publish(out.draft("exports/readings", rows, format="csv"))
-    return stored.withColumn("epoch_s", F.expr("unix_seconds(TIMESTAMP(datetime))"))
+    draft = out.draft("exports/readings", rows, format="csv", **csv_compression(count))
+    return out.publish(draft).withColumn("epoch_s", epoch_of_text("datetime"))
 
 
 def export_points(out: Workspace, name: str, points: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import local_epoch
+from airshed.operators.columns import compute_once
 from airshed.rules import HOURS_PER_DAY
 
 HOURS = range(HOURS_PER_DAY)
@@ -59,7 +60,7 @@ def unpack_hours(days: DataFrame) -> DataFrame:
     steady = local_epoch("date", LAST_HOUR) - midnight == LAST_HOUR * _SECONDS_PER_HOUR
     by_offset = F.expr(f"_midnight + hour * {_SECONDS_PER_HOUR}")
     return (
-        hour_values(days.withColumn("_midnight", F.when(steady, midnight)))
+        hour_values(compute_once(days, {"_midnight": F.when(steady, midnight)}))
         .withColumn("epoch_s", F.coalesce(by_offset, local_epoch("date", "hour")))
         .drop("_midnight")
     )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from airshed.jobs import revisions
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
+
+from airshed.jobs import exchange, revisions
 from airshed.jobs.incremental import LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
 from airshed.operators.nearest import nearest
-from airshed.plans import alternatives
+from airshed.plans import alternatives, readings
 from airshed.reports.feed import audit_cells
+from airshed.rules import TIME_ZONE
 from airshed.session import OPEN_FILES_SETTING, materialize
 from airshed.sources.layouts import by_bucket, by_month_start
 from tests.builders import rows_of, wide_frame, wide_row
@@ -138,3 +142,17 @@ def test_pooling_shuffles_the_days_of_stations_and_not_those_of_schools(spark, m
     in_range = {str(n): range(max(n - 5, 0), min(n + 6, 40)) for n in range(40)}
     means = [(n, sum(near) / len(near), 24 * len(near), len(near)) for n, near in in_range.items()]
     assert found == sorted(means * 30)
+
+
+def test_a_large_export_of_readings_is_compressed_and_keeps_every_instant(spark, out, monkeypatch):
+    monkeypatch.setattr("airshed.sources.tables.MAX_PLAIN_CSV_ROWS", 100)
+    clock_changes = [date(2024, 10, 27), date(2025, 3, 30), date(1974, 4, 13), date(1974, 10, 6)]
+    dates = [*clock_changes, date(2025, 1, 6), date(2025, 7, 1), date(24, 5, 1)]
+    days = readings.clean_days(wide_frame(spark, *(wide_row(day=day) for day in dates)))
+    stored = exchange.export_readings(out, days.selectExpr("*", "'no2' AS pollutant_name"))
+    assert all(file.endswith(".csv.gz") for file in stored.inputFiles())
+    zone = ZoneInfo(TIME_ZONE)
+    hours = (datetime(*day.timetuple()[:3], n, tzinfo=zone) for day in dates for n in range(24))
+    instants = sorted(int(hour.timestamp()) for hour in hours)
+    expected = [(instant, str(datetime.fromtimestamp(instant, zone))) for instant in instants]
+    assert rows_of(stored, "epoch_s", "datetime") == expected
