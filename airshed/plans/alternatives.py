@@ -149,41 +149,13 @@ def pooled_within_radius(
 def blended_by_distance(
     usable_days: DataFrame, schools: DataFrame, sites: DataFrame, k: int = BLENDED_STATIONS
 ) -> DataFrame:
-    """Each school's days as the mean over its ``k`` nearest stations, weighted by 1 / distance².
-
-    Neighbouring schools share their stations and differ only in the weights. So the stations'
-    days are laid side by side once per combination, and each school weighs them row by row.
-    """
-    slots = range(k)
-    combination = [f"station_{slot}" for slot in slots]
-    blend = "struct(station_id, pow(greatest(distance_m, 1D), -2) AS weight)"
-    blends = materialize(
-        nearest(schools.select("school_id", *POINT), sites, "school_id", "station_id", k=k)
-        .groupBy("school_id")
-        .agg(F.expr(f"sort_array(collect_list({blend})) AS blend"))
-        .selectExpr(
-            "school_id",
-            *(f"coalesce(get(blend, {slot}).station_id, '') AS station_{slot}" for slot in slots),
-            *(f"get(blend, {slot}).weight AS weight_{slot}" for slot in slots),
-        )
-    )
-    members = f"posexplode(array({', '.join(combination)})) AS (slot, station_id)"
-    sources = materialize(blends.select(*combination).distinct().selectExpr("*", members))
-    side_by_side = (
-        fan_out(usable_days.select(*STATION_DAY_KEY, "value_agg"), sources, ["station_id"])
-        .groupBy(*combination, *_POLLUTANT_DAY)
-        .agg(
-            *(F.expr(f"max(IF(slot = {slot}, value_agg, NULL)) AS value_{slot}") for slot in slots)
-        )
-    )
-    total = " + ".join(f"coalesce(weight_{slot} * value_{slot}, 0D)" for slot in slots)
-    weight = " + ".join(f"IF(value_{slot} IS NULL, 0D, weight_{slot})" for slot in slots)
-    count = " + ".join(f"BIGINT(value_{slot} IS NOT NULL)" for slot in slots)
-    return fan_out(side_by_side, blends, combination).selectExpr(
-        "school_id",
-        *_POLLUTANT_DAY,
-        f"({total}) / ({weight}) AS value_agg",
-        f"{count} AS station_count",
+    """Each school's days as the mean of its ``k`` nearest stations, weighted by 1 / distance²."""
+    links = nearest(schools.select("school_id", *POINT), sites, "school_id", "station_id", k=k)
+    links = links.withColumn("weight", F.expr("pow(greatest(distance_m, 1D), -2)"))
+    days = usable_days.selectExpr(*STATION_DAY_KEY, "value_agg AS total", "1D AS weights")
+    sums = weighted_sums(schools, links, days, "school_id", "station_id", ["total", "weights"])
+    return sums.selectExpr(
+        "school_id", *_POLLUTANT_DAY, "total / weights AS value_agg", "sources AS station_count"
     )
 
 

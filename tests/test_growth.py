@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
+import pytest
+
 from airshed.jobs import exchange, revisions
 from airshed.jobs.incremental import LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
@@ -156,3 +158,15 @@ def test_a_large_export_of_readings_is_compressed_and_keeps_every_instant(spark,
     instants = sorted(int(hour.timestamp()) for hour in hours)
     expected = [(instant, str(datetime.fromtimestamp(instant, zone))) for instant in instants]
     assert rows_of(stored, "epoch_s", "datetime") == expected
+
+
+def test_blending_sends_a_day_once_to_all_the_schools_around_its_station(spark):
+    sites = row_of_sites(spark, 40)
+    schools = sites.selectExpr("station_id AS school_id", "x_m + 20 AS x_m", "y_m")
+    days = materialize(station_days(sites, 90).where("day % 3 = INT(station_id) % 3 OR day = 0"))
+    with effort(spark) as most:
+        blended = alternatives.blended_by_distance(days, schools, sites)
+        found = rows_of(blended, "school_id", "date", "value_agg", "station_count")
+    assert most.shuffled_rows <= days.count() and len(found) == 40 * 90
+    mean = (1 / 80**2 + 2 / 180**2) / (1 / 20**2 + 1 / 80**2 + 1 / 180**2)
+    assert [row[2:] for row in found[:3]] == [(pytest.approx(mean), 3), (1, 1), (2, 1)]
