@@ -10,6 +10,7 @@ import pytest
 from airshed.jobs import exchange, revisions
 from airshed.jobs.incremental import LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
+from airshed.operators.balance import estimated_bytes
 from airshed.operators.nearest import nearest
 from airshed.plans import alternatives, readings
 from airshed.reports.feed import audit_cells
@@ -170,3 +171,10 @@ def test_blending_sends_a_day_once_to_all_the_schools_around_its_station(spark):
     assert most.shuffled_rows <= days.count() and len(found) == 40 * 90
     mean = (1 / 80**2 + 2 / 180**2) / (1 / 20**2 + 1 / 80**2 + 1 / 180**2)
     assert [row[2:] for row in found[:3]] == [(pytest.approx(mean), 3), (1, 1), (2, 1)]
+
+
+def test_a_published_table_is_smaller_than_one_written_with_default_settings(spark, out):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("STRING(abs(xxhash64(id))) AS school_id")
+    stored = out.write("t", rows)
+    assert estimated_bytes(stored) < 0.7 * estimated_bytes(materialize(rows))
+    assert stored.count() == 100_000 and stored.exceptAll(rows).isEmpty()
