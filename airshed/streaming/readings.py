@@ -77,7 +77,7 @@ def follow_weekly_exposure(
     store = ReadingStore(out)
 
     def load(batch: DataFrame, _number: int) -> None:
-        store.merge(batch)
+        store.merge(readings.delivered_days(readings.rows_of_pollutants(batch, codes, [pollutant])))
         changed, note = store.backlog(WEEKLY)
         if note:
             weeks = set(map(_week_part, changed))
@@ -89,8 +89,7 @@ def follow_weekly_exposure(
             rows = exposure.for_schools(station_weeks, school_map, "station_id")
             out.table(WEEKLY).write_parts(rows, store.layout("year_week"), weeks, **note)
 
-    delivered = readings.delivered_days(readings.rows_of_pollutants(wide, codes, [pollutant]))
-    return for_each_batch(delivered, out, WEEKLY, load)
+    return for_each_batch(wide, out, WEEKLY, load)
 
 
 def follow_alerts(

@@ -6,11 +6,13 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.jobs import exchange, revisions
 from airshed.jobs.incremental import LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
 from airshed.operators.balance import estimated_bytes
+from airshed.operators.hourly import merge_copies
 from airshed.operators.nearest import nearest
 from airshed.plans import alternatives, readings
 from airshed.reports.feed import audit_cells
@@ -41,6 +43,14 @@ def station_days(sites, count: int):
     )
 
 
+def varied_days(spark, count: int):
+    """A day row for each of so many stations, with values that do not compress."""
+    return spark.range(count).selectExpr(
+        *("STRING(id) station_id", "'8' pollutant_code", "DATE '2025-01-06' date", "9L row_id"),
+        "transform(sequence(0, 23), hour -> abs(xxhash64(id, hour)) / 1e17) AS hourly",
+    )
+
+
 def test_the_audit_broadcasts_nothing_that_grows_with_the_feed(spark, capsys):
     wide = wide_frame(spark, wide_row(values=[1]), wide_row(values=[2, 3]))
     cells = audit_cells(materialize(wide))
@@ -178,3 +188,11 @@ def test_a_published_table_is_smaller_than_one_written_with_default_settings(spa
     stored = out.write("t", rows)
     assert estimated_bytes(stored) < 0.7 * estimated_bytes(materialize(rows))
     assert stored.count() == 100_000 and stored.exceptAll(rows).isEmpty()
+
+
+@pytest.mark.parametrize("count", [3000, 12_000])
+def test_a_task_merges_no_more_days_as_the_feed_grows(spark, monkeypatch, count):
+    monkeypatch.setattr("airshed.operators.balance.MAX_GROUPED_BYTES", 100_000)
+    merged = merge_copies(materialize(varied_days(spark, count)), readings.DAY_KEY)
+    loads = [load for (load,) in rows_of(merged.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(loads) == count and max(loads) < 700
