@@ -1,7 +1,8 @@
 """Exact nearest-neighbour join of planar points, for any number and density of both sides.
 
 A point descends through the blocks of sites, one equi-join per level, and follows only those
-whose box can still hold one of its nearest sites. A few sites make a single block, and then
+whose box can still hold one of its nearest sites. While the levels can be broadcast, a point is
+shuffled once and all its searches stay in that task. A few sites make a single block, and then
 finding the one nearest does not shuffle the points at all.
 """
 
@@ -13,11 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.balance import scanned_bytes
 from airshed.operators.blocks import NEAR_EDGE, Blocks, length, start_search
 from airshed.operators.columns import compute_once
 from airshed.operators.ranking import top_rows
 
 _ROUNDING_M = 1e-6
+_POINT_BYTES_PER_TASK = 1 << 20
+
+
+def deal_points(points: DataFrame, *key: str) -> DataFrame:
+    """Deal points out to tasks by their key, so that their searches meet without a shuffle."""
+    spark = points.sparkSession
+    wanted = scanned_bytes(points) // _POINT_BYTES_PER_TASK
+    tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return points.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
 
 
 def _circle_around(k: int, span: int) -> list[str]:
@@ -85,6 +96,7 @@ def nearest(
     k: int = 1,
     by: Sequence[str] = (),
     tie_within_m: float = 0.0,
+    dealt: bool = False,
 ) -> DataFrame:
     """Join every point to its ``k`` nearest sites, however far they are.
 
@@ -94,12 +106,15 @@ def nearest(
     without any site keeps one row, in which those three are null.
 
     For ``k=1``, sites within ``tie_within_m`` of the least distance count as equally near.
+    Points that are ``dealt`` by their id already, see ``deal_points``, stay where they are.
     ``sites`` is read more than once; pass a stored frame.
     """
     if tie_within_m and k != 1:
         raise ValueError("a tolerance for ties needs k=1")
     keys = [point_id, *by]
     blocks = Blocks.of(sites, site_id, by, k)
+    if blocks.spans and not dealt:
+        points = deal_points(points, *keys)
     searches = blocks.list_sites(_promising_blocks(points, blocks, keys, k, tie_within_m))
     found = _best_of_block(searches, k, tie_within_m).select(*points.columns, "_site", "distance_m")
     if tie_within_m:

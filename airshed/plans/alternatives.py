@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airshed.operators.balance import fan_out, look_up, spread
 from airshed.operators.blending import weighted_sums
 from airshed.operators.blocks import POINT
-from airshed.operators.nearest import nearest, nearest_others
+from airshed.operators.nearest import deal_points, nearest, nearest_others
 from airshed.operators.proximity import within_radius
 from airshed.plans.readings import INSTRUMENT, STATION_DAY_KEY
 from airshed.rules import HOURS_PER_DAY, KEY_POLLUTANTS, MIN_COVERAGE_PCT, WHITELIST
@@ -35,9 +35,12 @@ def nearest_measuring(
 ) -> DataFrame:
     """Per school and pollutant, the ``k`` nearest of the stations that have any of the ``days``."""
     measuring = materialize(days.select(*INSTRUMENT).distinct().join(sites, "station_id"))
-    points = spread(school_map.selectExpr("school_id", *POINT, "station_id AS own_station_id"))
+    schools = school_map.selectExpr("school_id", *POINT, "station_id AS own_station_id")
+    points = deal_points(schools, "school_id")
     wanted = points.withColumn("pollutant_name", F.explode(F.lit(list(pollutants))))
-    links = nearest(wanted, measuring, "school_id", "station_id", k=k, by=["pollutant_name"])
+    links = nearest(
+        wanted, measuring, "school_id", "station_id", k=k, by=["pollutant_name"], dealt=True
+    )
     return links.where("station_id IS NOT NULL")
 
 

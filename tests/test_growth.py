@@ -51,6 +51,12 @@ def varied_days(spark, count: int):
     )
 
 
+def scattered_points(spark, count: int, name: str):
+    """Stored points all over a square of ten kilometres, with their id in the column ``name``."""
+    axes = (f"pmod(xxhash64(id, '{name}{axis}'), 1e9) / 1e5 AS {axis}_m" for axis in "xy")
+    return materialize(spark.range(count).selectExpr(f"STRING(id) AS {name}", *axes))
+
+
 def test_the_audit_broadcasts_nothing_that_grows_with_the_feed(spark, capsys):
     wide = wide_frame(spark, wide_row(values=[1]), wide_row(values=[2, 3]))
     cells = audit_cells(materialize(wide))
@@ -196,3 +202,13 @@ def test_a_task_merges_no_more_days_as_the_feed_grows(spark, monkeypatch, count)
     merged = merge_copies(materialize(varied_days(spark, count)), readings.DAY_KEY)
     loads = [load for (load,) in rows_of(merged.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(loads) == count and max(loads) < 700
+
+
+def test_a_school_is_shuffled_once_for_all_its_pollutants(spark):
+    sites, names = scattered_points(spark, 1100, "station_id"), ["no2", "o3"]
+    days = sites.select("station_id", F.explode(F.lit(names)).alias("pollutant_name"))
+    schools = scattered_points(spark, 5000, "school_id").withColumn("station_id", F.lit("0"))
+    with effort(spark) as most:
+        links = materialize(alternatives.nearest_measuring(days, schools, sites, names))
+    assert most.shuffled_rows <= 5000
+    assert rows_of(links.groupBy("pollutant_name").count()) == [("no2", 5000), ("o3", 5000)]
