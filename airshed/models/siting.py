@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.balance import spread
-from airshed.operators.nearest import nearest
+from airshed.operators.nearest import deal_points, nearest
 from airshed.session import materialize, small_frame
 
 SERVED_WITHIN_M = 1.0
@@ -41,9 +40,11 @@ def relocate(sites: DataFrame, schools: DataFrame, steps: int = 5) -> DataFrame:
     This is Lloyd's algorithm started from the present network. A station without schools stays.
     Both frames are read more than once; pass stored ones.
     """
-    points = spread(schools.select("school_id", "x_m", "y_m"))
+    points = deal_points(schools.select("school_id", "x_m", "y_m"), "school_id")
     for _ in range(steps):
-        assigned = nearest(points, sites, "school_id", "station_id", tie_within_m=TIE_WITHIN_M)
+        assigned = nearest(
+            points, sites, "school_id", "station_id", tie_within_m=TIE_WITHIN_M, dealt=True
+        )
         pulls = assigned.where("station_id IS NOT NULL").selectExpr(
             "station_id", "x_m", "y_m", "true AS is_school"
         )

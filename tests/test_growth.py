@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airshed.jobs import exchange, revisions
 from airshed.jobs.incremental import LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
+from airshed.models.siting import relocate
 from airshed.operators.balance import estimated_bytes
 from airshed.operators.hourly import merge_copies
 from airshed.operators.nearest import nearest
@@ -212,3 +213,13 @@ def test_a_school_is_shuffled_once_for_all_its_pollutants(spark):
         links = materialize(alternatives.nearest_measuring(days, schools, sites, names))
     assert most.shuffled_rows <= 5000
     assert rows_of(links.groupBy("pollutant_name").count()) == [("no2", 5000), ("o3", 5000)]
+
+
+@pytest.mark.parametrize("stations", [50, 1100])
+def test_a_move_of_the_stations_shuffles_each_school_once(spark, stations):
+    sites = scattered_points(spark, stations, "station_id")
+    schools = scattered_points(spark, 40_000, "school_id")
+    with effort(spark) as spent:
+        moved = relocate(sites, schools, steps=1)
+    assert spent.shuffled_rows <= 40_000 and spent.all_shuffled_bytes < 40_000 * 50
+    assert rows_of(moved.selectExpr("count(*)", "sum(schools)")) == [(stations, 40_000)]
