@@ -15,7 +15,7 @@ from airshed.models.siting import relocate
 from airshed.operators.balance import estimated_bytes
 from airshed.operators.hourly import merge_copies
 from airshed.operators.nearest import nearest
-from airshed.plans import alternatives, readings
+from airshed.plans import alternatives, exposure, readings
 from airshed.reports.feed import audit_cells
 from airshed.rules import TIME_ZONE
 from airshed.session import OPEN_FILES_SETTING, materialize
@@ -58,6 +58,14 @@ def scattered_points(spark, count: int, name: str):
     return materialize(spark.range(count).selectExpr(f"STRING(id) AS {name}", *axes))
 
 
+def mixed_days_and_map(spark):
+    """Ten days of 400 stations in no order, and 25 schools for each station; both stored."""
+    days = station_days(row_of_sites(spark, 400), 10).drop("x_m", "y_m", "day")
+    mixed = days.coalesce(1).sortWithinPartitions(F.xxhash64("station_id", "date"))
+    links = spark.range(10_000).selectExpr("STRING(id) school_id", "STRING(id % 400) station_id")
+    return materialize(mixed), materialize(links)
+
+
 def test_the_audit_broadcasts_nothing_that_grows_with_the_feed(spark, capsys):
     wide = wide_frame(spark, wide_row(values=[1]), wide_row(values=[2, 3]))
     cells = audit_cells(materialize(wide))
@@ -223,3 +231,11 @@ def test_a_move_of_the_stations_shuffles_each_school_once(spark, stations):
         moved = relocate(sites, schools, steps=1)
     assert spent.shuffled_rows <= 40_000 and spent.all_shuffled_bytes < 40_000 * 50
     assert rows_of(moved.selectExpr("count(*)", "sum(schools)")) == [(stations, 40_000)]
+
+
+@pytest.mark.parametrize("small_bytes", [1 << 30, 0], ids=["broadcast", "sharded"])
+def test_schools_get_their_days_station_by_station(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr("airshed.operators.balance.SMALL_INPUT_BYTES", small_bytes)
+    rows = exposure.for_schools(*mixed_days_and_map(spark), "station_id")
+    found = rows.select(F.spark_partition_id(), "station_id").collect()
+    assert len(found) == 100_000 and all(a <= b for a, b in zip(found, found[1:]))
