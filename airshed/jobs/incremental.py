@@ -44,7 +44,7 @@ class ReadingStore:
         """Merge day rows into the hourly table; return the parts that change."""
         table = self.out.table(HOURLY)
         with temporary_results(self.out.spark):
-            days = materialize(_merge_days(days))
+            days = materialize(_merge_days(days), "zstd")
             if table.exists():
                 return table.merge_keys(days, DAY_KEY, self.layout(), _merge_days)
             layout = by_bucket("date", self.buckets or buckets_for(days))

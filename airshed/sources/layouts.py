@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import year_month
 from airshed.operators.balance import scanned_bytes
+from airshed.session import materialize
 
 PART = "table_part"
 # A table that is updated gets so many station buckets that a day's part has about this many rows.
@@ -63,6 +64,15 @@ class Layout:
         """The rows that fall into the given parts."""
         return rows.where(self.part.isin(sorted(parts)))
 
+    def split(self, rows: DataFrame, groups: Sequence[Collection[str]]) -> list[DataFrame]:
+        """The rows of each group of parts, stored apart so that reading one skips the others."""
+        if len(groups) == 1:
+            return [self.select(rows, groups[0])]
+        numbers = (F.when(self.part.isin(sorted(parts)), n) for n, parts in enumerate(groups))
+        numbered = rows.withColumn("part_group", F.coalesce(*numbers))
+        apart = materialize(numbered, "zstd", by="part_group")
+        return [apart.where(f"part_group = {n}").drop("part_group") for n in range(len(groups))]
+
 
 def by_column(name: str) -> Layout:
     """One part per value of a text column."""

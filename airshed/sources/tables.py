@@ -241,6 +241,11 @@ class Table:
         kept = {name: earlier[name] for name in sorted(earlier.keys() - set(replaced))}
         self.publish(replace(draft, parts={**kept, **draft.parts}), **notes)
 
+    def _publish_together(self, drafts: list[Version], replaced: Collection[str]) -> None:
+        if drafts:
+            written = {name: folder for draft in drafts for name, folder in draft.parts.items()}
+            self._publish_over(replace(drafts[0], parts=written), replaced)
+
     def write_part(self, frame: DataFrame, name: str, replaced: Collection[str] = ()) -> None:
         """Publish ``frame`` as one part, in place of any of that name and of those ``replaced``."""
         draft = self.draft(frame)
@@ -296,23 +301,33 @@ class Table:
         """Like ``merge``, for a table and changes that each have one row per non-null ``key``.
 
         The keys on both sides are found first, and only their rows are combined and compared.
-        A row's part must follow from its key.
+        Parts are taken in groups in which those keys can be broadcast, so that the rows that stay
+        are not shuffled. A row's part must follow from its key.
         """
         existing, touched = self.parts(layout.name).keys(), layout.parts_of(changes)
-        rows, changed = changes, touched - existing
-        if contested := touched & existing:
-            stored, rivals = self.read(parts=contested), layout.select(changes, contested)
-            shared = materialize(rivals.select(key).join(stored.select(key).hint("merge"), key))
+        if not (contested := touched & existing):
+            if touched or not self.exists():
+                self.write_parts(changes, layout, touched)
+            return sorted(touched)
+        stored, rivals = self.read(parts=contested), layout.select(changes, contested)
+        shared = materialize(rivals.select(key).join(stored.select(key).hint("merge"), key))
+        groups, counts = zip(*(list(layout.groups_of(shared, MAX_BROADCAST_KEYS)) or [(set(), 0)]))
+        groups[0].update(touched.difference(*groups))
+        changed, drafts = set(), []
+        for parts, key_count, rows in zip(groups, counts, layout.split(changes, groups)):
             # Keys take so little room on disk that Spark would broadcast millions of them.
-            shared = shared.hint("broadcast" if shared.count() <= MAX_BROADCAST_KEYS else "merge")
-            old, new = (side.join(shared, key, "left_semi") for side in (stored, rivals))
+            strategy = "broadcast" if key_count <= MAX_BROADCAST_KEYS else "merge"
+            keys = layout.select(shared, parts).hint(strategy)
+            old, new = (side.join(keys, key, "semi") for side in (self.read(parts=parts), rows))
             merged = materialize(combine(new.unionByName(old)))
-            added = rivals.join(shared, key, "left_anti")
-            changed |= layout.parts_of(_differing(old, merged).select(key).union(added.select(key)))
-            both = layout.select(changes, changed).unionByName(self.read(parts=changed))
-            rows = both.join(shared, key, "left_anti").unionByName(layout.select(merged, changed))
-        if changed or not self.exists():
-            self.write_parts(rows, layout, changed)
+            added = rows.join(keys, key, "left_anti")
+            news = _differing(old, merged).select(key).union(added.select(key))
+            if altered := layout.parts_of(news):
+                others = self.read(parts=altered).join(keys, key, "left_anti")
+                arriving = added.unionByName(layout.select(merged, altered))
+                drafts.append(self.draft(layout.add(arriving, others), layout))
+                changed |= altered
+        self._publish_together(drafts, changed)
         return sorted(changed)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, layout: Layout) -> list[str]:
@@ -332,9 +347,7 @@ class Table:
                 others = self.read(parts=altered).join(gone, keys.columns, "left_anti")
                 drafts.append(self.draft(layout.add(layout.select(new, altered), others), layout))
                 changed |= altered
-        if drafts:
-            written = {name: folder for draft in drafts for name, folder in draft.parts.items()}
-            self._publish_over(replace(drafts[0], parts=written), changed)
+        self._publish_together(drafts, changed)
         return sorted(changed)
 
 

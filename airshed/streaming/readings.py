@@ -55,10 +55,10 @@ def follow_daily(wide: DataFrame, store: ReadingStore, codes: DataFrame) -> Data
     """Keep the hourly and the daily table current, correcting days when late hours arrive."""
 
     def load(batch: DataFrame, _number: int) -> None:
-        store.merge(batch)
+        store.merge(readings.delivered_days(batch))
         store.refresh_daily(codes)
 
-    return for_each_batch(readings.delivered_days(wide), store.out, DAILY, load)
+    return for_each_batch(wide, store.out, DAILY, load)
 
 
 def follow_weekly_exposure(

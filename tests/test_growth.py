@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.jobs import exchange, revisions
-from airshed.jobs.incremental import LOADED_FILES, ReadingStore
+from airshed.jobs.incremental import HOURLY, LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
 from airshed.models.siting import relocate
 from airshed.operators.balance import estimated_bytes
@@ -239,3 +239,18 @@ def test_schools_get_their_days_station_by_station(spark, monkeypatch, small_byt
     rows = exposure.for_schools(*mixed_days_and_map(spark), "station_id")
     found = rows.select(F.spark_partition_id(), "station_id").collect()
     assert len(found) == 100_000 and all(a <= b for a, b in zip(found, found[1:]))
+
+
+def test_more_late_rows_than_one_broadcast_holds_leave_the_rest_unshuffled(spark, out, monkeypatch):
+    monkeypatch.setattr("airshed.sources.layouts.MAX_COMPACTED_BYTES", 0)
+    monkeypatch.setattr("airshed.sources.tables.MAX_BROADCAST_KEYS", 1)
+    days = varied_days(spark, 3000).withColumn("date", F.expr("date + INT(station_id) % 2"))
+    late = days.where("station_id IN ('5', '6')").replace(9, 1, "row_id")
+    store = ReadingStore(out, buckets=1)
+    store.merge(days)
+    with effort(spark) as spent:
+        changed = store.merge(late.union(late.withColumn("date", F.expr("DATE '2025-01-09'"))))
+    assert spent.all_shuffled_bytes < 3000 * 50
+    assert changed == ["2025-01-06_0", "2025-01-07_0", "2025-01-09_0"]
+    assert store.merge(days) == [] and out.table(HOURLY).version().number == 2
+    assert rows_of(store.readings().groupBy("row_id").count()) == [(1, 4 * 24), (9, 2998 * 24)]
