@@ -63,7 +63,7 @@ def readings_with_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "located")
     days, stations = together(
         spark,
-        lambda: out.write("supported_days", study.supported_days),
+        lambda: out.write("supported_days", study.supported_days, by_month_start()),
         lambda: out.write("stations_clean", study.stations),
     )
     supported = readings.long_readings(days, "pollutant_name")

@@ -8,7 +8,7 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.jobs import exchange, revisions
+from airshed.jobs import exchange, revisions, stages
 from airshed.jobs.incremental import HOURLY, LOADED_FILES, ReadingStore
 from airshed.jobs.workspace import Workspace
 from airshed.models.siting import relocate
@@ -16,11 +16,12 @@ from airshed.operators.balance import estimated_bytes
 from airshed.operators.hourly import merge_copies
 from airshed.operators.nearest import nearest
 from airshed.plans import alternatives, exposure, readings
+from airshed.queries import named_queries
 from airshed.reports.feed import audit_cells
 from airshed.rules import TIME_ZONE
 from airshed.session import OPEN_FILES_SETTING, materialize
 from airshed.sources.layouts import by_bucket, by_month_start
-from tests.builders import rows_of, wide_frame, wide_row
+from tests.builders import rows_of, station_row, wide_frame, wide_row, write_inputs
 from tests.effort import effort
 
 
@@ -254,3 +255,31 @@ def test_more_late_rows_than_one_broadcast_holds_leave_the_rest_unshuffled(spark
     assert changed == ["2025-01-06_0", "2025-01-07_0", "2025-01-09_0"]
     assert store.merge(days) == [] and out.table(HOURLY).version().number == 2
     assert rows_of(store.readings().groupBy("row_id").count()) == [(1, 4 * 24), (9, 2998 * 24)]
+
+
+@pytest.fixture
+def months_per_file(spark, tmp_path, monkeypatch):
+    """Runs a query on a year's readings; gives the most months in a file that its stage reads.
+
+    A task that meets more months than it can keep files open for has to sort its hours.
+    """
+    wide = [wide_row(day=date(2024, month, 5)) for month in range(1, 13)]
+    data_dir = write_inputs(tmp_path, air_readings_wide=wide, station_catalog=[station_row()])
+
+    def run(query: str, stage: str) -> int:
+        publish, given = getattr(stages, stage), []
+
+        def note_and_publish(out, rows, *others):
+            given.extend(rows.inputFiles())
+            return publish(out, rows, *others)
+
+        monkeypatch.setattr(stages, stage, note_and_publish)
+        assert named_queries()[query](spark, data_dir).count() == 12 * 24
+        files = spark.read.parquet(*given).groupBy(F.input_file_name())
+        return max(rows_of(files.agg(F.expr("count(DISTINCT month(date)) n")), "n"))[0]
+
+    return run
+
+
+def test_readings_are_located_from_files_of_one_month(months_per_file):
+    assert months_per_file("readings_with_coords", "publish_located_readings") == 1
