@@ -46,7 +46,7 @@ def readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly readings with their pollutant's name from the code book."""
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "named")
-    long_table = out.write("readings_long", readings.long_readings(study.days))
+    long_table = out.write("readings_long", readings.long_readings(study.days), by_month_start())
     return stages.publish_named_readings(out, long_table, study.codes).select(_NAMED_COLUMNS)
 
 

@@ -283,3 +283,7 @@ def months_per_file(spark, tmp_path, monkeypatch):
 
 def test_readings_are_located_from_files_of_one_month(months_per_file):
     assert months_per_file("readings_with_coords", "publish_located_readings") == 1
+
+
+def test_readings_are_named_from_files_of_one_month(months_per_file):
+    assert months_per_file("readings_named", "publish_named_readings") == 1
