@@ -54,7 +54,8 @@ def readings_whitelisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly readings of the eleven supported pollutants."""
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "supported")
     named_days = readings.with_names(study.days, study.codes)
-    named = out.write("readings_named", readings.long_readings(named_days, "pollutant_name"))
+    hours = readings.long_readings(named_days, "pollutant_name")
+    named = out.write("readings_named", hours, by_month_start())
     return stages.publish_supported_readings(out, named).select(_NAMED_COLUMNS)
 
 

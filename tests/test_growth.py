@@ -287,3 +287,7 @@ def test_readings_are_located_from_files_of_one_month(months_per_file):
 
 def test_readings_are_named_from_files_of_one_month(months_per_file):
     assert months_per_file("readings_named", "publish_named_readings") == 1
+
+
+def test_readings_are_filtered_from_files_of_one_month(months_per_file):
+    assert months_per_file("readings_whitelisted", "publish_supported_readings") == 1
