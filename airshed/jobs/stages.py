@@ -31,6 +31,9 @@ from airshed.sources.layouts import by_column, by_month_start
 from airshed.sources.tables import csv_compression
 
 UNMATCHED_IDS_SHOWN = 10
+# A station's list of schools repeats day after day, which compresses far better as text than as
+# the bit-packed numbers of a dictionary.
+PLAIN_IDS = {"parquet.enable.dictionary#school_id": "false"}
 ABSENT_KEY_POLLUTANTS = " + ".join(
     f"INT(count_if(pollutant_name = '{name}') = 0)" for name in KEY_POLLUTANTS
 )
@@ -259,7 +262,7 @@ def publish_daily_exposure(
     period = {"first_date": "STRING(min(date))", "last_date": "STRING(max(date))"}
     draft, census = together(
         out.spark,
-        lambda: out.draft(name, rows, rules, period, layout=by_month_start()),
+        lambda: out.draft(name, rows, rules, period, layout=by_month_start(), **PLAIN_IDS),
         lambda: _exposure_census(daily, single, several, min_coverage_pct),
     )
     # The table comes last, because a resumed run takes it as proof that the stage is done.
@@ -287,9 +290,10 @@ def publish_by_flag(
     name = "school_exposure_qc"
     require_columns(flagged, [*exposure.EXPOSURE_COLUMNS, "qc_flag"], "the exposure table")
     rules = quality.exposure_rules(min_coverage_pct)
+    clean = flagged.where(quality.IS_OK)
     draft, quarantine = together(
         out.spark,
-        lambda: out.draft(name, flagged.where(quality.IS_OK), rules, layout=by_month_start()),
+        lambda: out.draft(name, clean, rules, layout=by_month_start(), **PLAIN_IDS),
         lambda: out.quarantine(name, flagged.where(f"NOT {quality.IS_OK}")),
     )
     flagged_rows = quarantine.counts["rows"]

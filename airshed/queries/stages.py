@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import maps, stages
 from airshed.jobs.run import recorded_checks, run_all, run_summary
+from airshed.jobs.stages import PLAIN_IDS
 from airshed.jobs.validation import validate
 from airshed.jobs.workspace import Held, Workspace
 from airshed.plans import exposure, readings
@@ -97,10 +98,13 @@ def school_exposure_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     study, out = Study(spark, data_dir), Workspace.fresh(spark, "qc")
     days, school_map = study.with_school_map(exposure.covered_days(study.daily))
     flagged = exposure.for_schools(with_qc_flag(days, study.bounds), school_map)
+    unchecked = flagged.drop("qc_flag")
     clean, _ = together(
         spark,
         lambda: stages.publish_by_flag(out, flagged),
-        lambda: out.write("school_exposure_daily", flagged.drop("qc_flag"), by_month_start()),
+        lambda: out.publish(
+            out.draft("school_exposure_daily", unchecked, layout=by_month_start(), **PLAIN_IDS)
+        ),
     )
     return clean.unionByName(out.read("quarantine/school_exposure_qc"))
 

@@ -291,3 +291,11 @@ def test_readings_are_named_from_files_of_one_month(months_per_file):
 
 def test_readings_are_filtered_from_files_of_one_month(months_per_file):
     assert months_per_file("readings_whitelisted", "publish_supported_readings") == 1
+
+
+def test_clean_exposure_of_a_large_network_takes_under_a_byte_per_row(spark, out, no_broadcast):
+    days, school_map = mixed_days_and_map(spark)
+    covered = exposure.covered_days(days.withColumn("coverage_pct", F.lit(100.0)))
+    flagged = exposure.for_schools(covered.withColumn("qc_flag", F.lit("ok")), school_map)
+    clean = stages.publish_by_flag(out, flagged)
+    assert clean.count() == 100_000 and estimated_bytes(clean) < 100_000
